@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tablehaul.errors import SourceNotFound
+from tablehaul.functions.names import quote
 from tablehaul.operators.column_types import SourceColumn, describe_schema
 from tablehaul.sources.catalog import describe_table, split_table_name
 from tablehaul.storage import Storage
@@ -75,3 +76,9 @@ class SparkSource:
         if not self.spark.catalog.tableExists(name):
             raise SourceNotFound(f"Spark has no table or view {name}")
         return SourceTable.of(name, self.spark.table(name), self.widths.get(name))
+
+
+def expose_tables(source: Source, names: Sequence[str]) -> None:
+    """Let SQL scripts read source tables, as temporary views under their bare names."""
+    for name in names:
+        source.table(name).read().createOrReplaceTempView(quote(split_table_name(name)[1]))
