@@ -34,6 +34,7 @@ class TextFormat:
         doubled_quotes: Two quotes inside a quoted field stand for one. Otherwise they spoil the line.
         null_marker: The field that stands for null.
         shapes: Patterns by column name, for senders whose rules are stricter than the column's type.
+        trusted: The files were written from typed values, so the shape of their fields is not checked.
     """
 
     delimiter: str = "|"
@@ -42,6 +43,7 @@ class TextFormat:
     doubled_quotes: bool = True
     null_marker: str = "None"
     shapes: Mapping[str, str] = field(default_factory=dict, hash=False)
+    trusted: bool = False
 
     def __post_init__(self):
         forbidden = "\r\n" + (QUOTE if self.quoted else "") + self.null_marker
@@ -108,16 +110,17 @@ def unquote(text: Column, text_format: TextFormat) -> Column:
 
 def null_if_marked(text: Column, data_type: T.DataType, text_format: TextFormat) -> Column:
     """Null for the null marker and, unless the column holds text, for an empty field."""
-    text = F.nullif(text, F.lit(text_format.null_marker))
-    return text if isinstance(data_type, T.StringType | T.BinaryType) else F.nullif(text, F.lit(""))
+    may_be_empty = isinstance(data_type, T.StringType | T.BinaryType)
+    return F.when(~text.isin([text_format.null_marker] + ([] if may_be_empty else [""])), text)
 
 
-def read_field(text: Column, data_type: T.DataType, shape: str | None = None) -> Column:
-    """A field as a value of ``data_type``; null if it does not fit.
+def read_field(text: Column, target: T.StructField, text_format: TextFormat) -> Column:
+    """A field as a value of the column ``target``; null if it does not fit.
 
     A cast alone is too lenient for a loader: it takes ``2020`` for a date and rounds away digits.
-    So the text must first match ``shape``, by default the form in which the type is written.
+    So the text must first have the column's shape, by default the form in which its type is written.
     """
+    data_type = target.dataType
     match data_type:
         case T.StringType():
             value = text
@@ -129,7 +132,7 @@ def read_field(text: Column, data_type: T.DataType, shape: str | None = None) ->
             value = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z")).try_cast("timestamp")
         case _:
             value = text.try_cast(data_type.simpleString())
-    shape = shape or _default_shape(data_type)
+    shape = None if text_format.trusted else text_format.shapes.get(target.name, _default_shape(data_type))
     return F.when(_matches(text, shape), value) if shape else value
 
 

@@ -172,8 +172,8 @@ def all_tables_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
         "dbo.user_preferences": "stg_user_preferences",
         "dbo.facility_visits": "stg_facility_visits",
     }
-    warehouse = new_warehouse(spark)
-    results = stage_tables(catalogued_source(spark, data_dir), warehouse, list(pairs), list(pairs.values()), NIGHTLY)
+    source, warehouse = catalogued_source(spark, data_dir), new_warehouse(spark)
+    results = stage_tables(source, warehouse, list(pairs), list(pairs.values()), NIGHTLY, at_once=len(pairs))
     targets = {name: warehouse.table(name).read() for name in pairs.values()}
     report = report_frame(
         spark,
@@ -226,7 +226,7 @@ def changes_of_several_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole nightly load: stage the visits and the facilities, then summarise them by region and day."""
-    warehouse, sources = new_warehouse(spark), ["facility_visits", "facilities"]
-    stage_tables(file_source(spark, data_dir), warehouse, sources, [f"stg_{name}" for name in sources], NIGHTLY)
+    source, warehouse, names = file_source(spark, data_dir), new_warehouse(spark), ["facility_visits", "facilities"]
+    stage_tables(source, warehouse, names, [f"stg_{name}" for name in names], NIGHTLY, at_once=len(names))
     run_script(warehouse, SCRIPTS / "region_days.sql", batch_id=NIGHTLY.run_id)
     return warehouse.table("region_days").read()

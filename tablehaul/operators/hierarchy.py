@@ -1,11 +1,10 @@
 """Flatten a parent-child column into each row's root and depth."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablehaul.functions.names import column
+from tablehaul.operators.upsert import matching
 
 # Jumps per pass. A pass multiplies the length of the paths that are covered by one more than this.
 JUMPS = 3
@@ -17,50 +16,56 @@ def find_roots(rows: DataFrame, key: str, parent: str, folder: str) -> DataFrame
     A chain is ``rooted`` if it ends at a row without a parent, ``broken`` if it ends at a row whose
     parent is unknown, and a ``cycle``, without root or depth, if it never ends.
 
-    This is pointer jumping: every unfinished row takes over the pointer of the row it points at, so
-    the passes grow with the logarithm of the greatest depth. A pass writes only the rows it worked
-    on, to the shared ``folder``, from which the result is read.
+    This is pointer jumping: a row takes over the pointer of the row that it points at, so the passes
+    grow with the logarithm of the greatest depth. Only rows with children take part; the others need
+    one jump at the end. The passes are written to the shared ``folder``, from which the result reads.
     """
-    links = rows.select(column(key).alias("node"), column(parent).alias("parent"))
-    known = links.select(F.col("node").alias("parent"), F.lit(True).alias("known"))
-    status = F.when(F.isnull("parent"), "rooted").when(F.isnull("known"), "broken")
-    pointers = links.join(known, "parent", "left").select(
-        "node",
-        F.when(F.col("known"), F.col("parent")).otherwise(F.col("node")).alias("ancestor"),
-        F.isnotnull("known").cast("bigint").alias("steps"),
-        status.alias("status"),
+    pointers = rows.select(
+        column(key).alias("node"),
+        column(key).alias("reached"),
+        column(parent).alias("next"),
+        F.lit(0).cast("bigint").alias("steps"),
+        F.when(F.isnull(column(parent)), "rooted").alias("status"),
+    )
+    parents = matching(pointers, pointers.select(F.col("next").alias("node")), ["node"])
+    ended = F.isnotnull("status")
+    return _jump(pointers, _follow(parents, folder)).select(
+        F.col("node").alias(key),
+        F.coalesce("status", F.lit("cycle")).alias("status"),
+        F.when(ended, F.col("reached")).alias("root_id"),
+        F.when(ended, F.col("steps")).cast("int").alias("depth"),
     )
 
-    reader, passes = rows.sparkSession.read.schema(pointers.schema), []
+
+def _follow(pointers: DataFrame, folder: str) -> DataFrame:
+    """Jump until every chain that has an end has reached it. A pass writes only the rows that it worked on."""
+    reader, passes = pointers.sparkSession.read.schema(pointers.schema), []
     is_open = F.isnull("status")
-    for number in count():
+    while True:
         seen = Observation()
-        passes.append(f"{folder}/pass-{number}")
-        counted = pointers.observe(seen, F.count_if(is_open).alias("open"), F.count("status").alias("finished"))
+        passes.append(f"{folder}/pass-{len(passes)}")
+        counted = pointers.observe(seen, F.count_if(is_open).alias("open"), F.count("status").alias("ended"))
         counted.write.parquet(passes[-1])
-        unfinished = reader.parquet(passes[-1]).where(is_open)
-        latest = reader.parquet(*passes).where(~is_open).unionByName(unfinished)
-        # While any chain has an end, its unfinished row nearest to that end finishes in the next pass.
-        if 0 in seen.get.values():
-            break
-        pointers = unfinished
+        pointers = reader.parquet(passes[-1]).where(is_open)
+        latest = reader.parquet(*passes).where(~is_open).unionByName(pointers)
+        # While any chain has an end, each pass of jumps brings the open row nearest to it there.
+        if seen.get["open"] == 0 or (seen.get["ended"] == 0 and len(passes) > 1):
+            return latest
         for _ in range(JUMPS):
             pointers = _jump(pointers, latest)
 
-    return latest.select(
-        F.col("node").alias(key),
-        F.coalesce("status", F.lit("cycle")).alias("status"),
-        F.when(~is_open, F.col("ancestor")).alias("root_id"),
-        F.when(~is_open, F.col("steps")).cast("int").alias("depth"),
-    )
-
 
 def _jump(pointers: DataFrame, latest: DataFrame) -> DataFrame:
-    """Follow each pointer once. A root points at itself with no steps, so finished rows stay as they are."""
-    onward = latest.toDF("ancestor", "next_ancestor", "next_steps", "next_status")
-    return pointers.join(onward, "ancestor").select(
+    """Extend each open chain by the chain of the row that comes next."""
+    is_open = F.isnull("status")
+    # Rows that have ended look themselves up, which spreads them instead of piling them on null.
+    lookups = pointers.withColumn("wanted", F.when(is_open, F.col("next")).otherwise(F.col("node")))
+    onward = latest.select(F.col("node").alias("wanted"), F.struct("reached", "next", "steps", "status").alias("onward"))
+    moves = is_open & F.isnotnull("onward")
+    return lookups.join(onward, "wanted", "left").select(
         "node",
-        F.col("next_ancestor").alias("ancestor"),
-        (F.col("steps") + F.col("next_steps")).alias("steps"),
-        F.col("next_status").alias("status"),
+        F.when(moves, F.col("onward.reached")).otherwise(F.col("reached")).alias("reached"),
+        F.when(moves, F.col("onward.next")).alias("next"),
+        (F.col("steps") + F.when(moves, F.col("onward.steps") + 1).otherwise(0)).alias("steps"),
+        F.when(moves, F.col("onward.status")).otherwise(F.coalesce("status", F.lit("broken"))).alias("status"),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,17 +29,9 @@ def check_lines(lines: DataFrame, schema: StructType, text_format: TextFormat) -
     # Each step is a projection of its own, so that a line is split once and a field is read once.
     parts = F.col("_parts")
     steps = lines.withColumn("_parts", fields.split_line(F.col("line_text"), text_format))
-    steps = steps.withColumns(
-        {f"_text{i}": fields.unquote(F.get(parts, i), text_format) for i in range(len(schema))}
-    )
-    texts = [fields.null_if_marked(F.col(f"_text{i}"), f.dataType, text_format) for i, f in enumerate(schema)]
-    steps = steps.withColumns(
-        {
-            f"_value{i}": fields.read_field(texts[i], f.dataType, text_format.shapes.get(f.name))
-            for i, f in enumerate(schema)
-        }
-    )
-    values = [F.col(f"_value{i}") for i in range(len(schema))]
+    steps, texts = _step(steps, "_bare", [fields.unquote(F.get(parts, i), text_format) for i in range(len(schema))])
+    steps, texts = _step(steps, "_text", [fields.null_if_marked(t, f.dataType, text_format) for t, f in zip(texts, schema)])
+    steps, values = _step(steps, "_value", [fields.read_field(t, f, text_format) for t, f in zip(texts, schema)])
 
     faults = [F.when(fields.badly_quoted(parts, text_format), "quotes")] if text_format.quoted else []
     faults.append(F.when(F.size(parts) != len(schema), "field_count"))
@@ -61,3 +53,9 @@ def good_rows(checked: DataFrame, schema: StructType, keep: Sequence[str] = ())
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The other lines from ``check_lines``, unchanged, with their ``field_count`` and ``reason``."""
     return checked.where(F.isnotnull("reason")).drop("row")
+
+
+def _step(rows: DataFrame, prefix: str, values: Sequence[Column]) -> tuple[DataFrame, list[Column]]:
+    """Add ``values`` as working columns, and refer to them."""
+    named = {f"{prefix}{position}": value for position, value in enumerate(values)}
+    return rows.withColumns(named), [F.col(name) for name in named]

@@ -45,7 +45,7 @@ def estimate_percentiles(rows: DataFrame, groups: Sequence[str], name: str, frac
     sketch = {"sketch": F.kll_sketch_agg_bigint(column(name), QUANTILE_SIZE)}
     merged = _sketch(values, groups, sketch, lambda sketches: F.kll_merge_agg_bigint(sketches, QUANTILE_SIZE))
     ranks = F.array(*(F.lit(float(fraction)) for fraction in fractions))
-    found = F.when(F.col("row_count") > 0, F.kll_sketch_get_quantile_bigint("sketch", ranks))
+    found = F.kll_sketch_get_quantile_bigint("sketch", ranks)
     return merged.select(*map(column, groups), F.posexplode(found).alias("position", "value"), "row_count")
 
 
@@ -68,7 +68,7 @@ def hot_keys(rows: DataFrame, names: Sequence[str], share: float) -> DataFrame:
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(ceil(2 / share)))
     return (
         merged.unpivot(["row_count"], [column(name) for name in names], "column_name", "sketch")
-        .select("column_name", F.inline(F.when(F.col("row_count") > 0, top)), "row_count")
+        .select("column_name", F.inline(top), "row_count")
         .where(F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("row_count")))
         .toDF("column_name", "key_value", "row_estimate", "row_total")
     )
@@ -84,7 +84,8 @@ def _sketch(
         .groupBy(*keys, "_merge_group")
         .agg(F.count("*").alias("row_count"), *(sketch.alias(name) for name, sketch in sketches.items()))
     )
-    return partial.groupBy(keys).agg(
+    # With a constant key, no rows give no result instead of an empty sketch that cannot be read.
+    return partial.groupBy(keys or [F.lit("all")]).agg(
         F.sum("row_count").alias("row_count"), *(merge(column(name)).alias(name) for name in sketches)
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablehaul.functions.names import column, quote, resolve
+from tablehaul.session import report_frame
 
 
 def require_keys(keys: Sequence[str], columns: Sequence[str]) -> list[str]:
@@ -71,9 +72,7 @@ def preview_upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) ->
     """Per key of the delta, how many rows an upsert would insert and how many it would delete."""
     names = [quote(key) for key in require_keys(keys, delta.columns)]
     inserted = delta.groupBy(names).agg(F.count("*").alias("inserted_rows"))
-    # Joining before counting keeps the target's other keys out of the shuffle when the delta is small.
-    replaced = target.select(names).join(inserted, list(keys), "left_semi")
-    deleted = replaced.groupBy(names).agg(F.count("*").alias("deleted_rows"))
+    deleted = target.groupBy(names).agg(F.count("*").alias("deleted_rows"))
     action = F.when(~has_key(keys), "null_key").when(F.isnull("deleted_rows"), "insert").otherwise("replace")
     return inserted.join(deleted, list(keys), "left").select(
         *names, action.alias("action"), "inserted_rows", F.zeroifnull("deleted_rows").alias("deleted_rows")
@@ -84,13 +83,13 @@ def upsert_steps(target: DataFrame, extracts: DataFrame, keys: Sequence[str], ve
     """Per extract, oldest first, the rows that upserting it inserts and deletes, and the target's size then.
 
     An extract deletes exactly the rows that the same key had in its previous extract, or in the target.
-    So all steps follow from row counts per key and extract, and both windows span one row per extract.
+    So one pass over the row counts per key and extract gives every step; only those few totals are fetched.
     """
     names = [quote(key) for key in require_keys(keys, extracts.columns)]
     step = column(version)
-    old_keys = matching(target.select(names), extracts, keys)
-    counts = extracts.select(*names, step).unionByName(old_keys, allowMissingColumns=True)
-    counts = counts.groupBy(*names, step).agg(F.count("*").alias("key_rows"))
+    key_rows = F.count("*").alias("key_rows")
+    in_target = matching(target.groupBy(names).agg(key_rows), extracts, keys)
+    counts = extracts.groupBy(*names, step).agg(key_rows).unionByName(in_target, allowMissingColumns=True)
     before = F.lag("key_rows", 1, 0).over(Window.partitionBy(names).orderBy(step.asc_nulls_first()))
     steps = (
         counts.withColumn("replaced", F.when(has_key(keys), before).otherwise(0))
@@ -98,15 +97,11 @@ def upsert_steps(target: DataFrame, extracts: DataFrame, keys: Sequence[str], ve
         .groupBy(step)
         .agg(F.sum("key_rows").alias("inserted_rows"), F.sum("replaced").alias("deleted_rows"))
     )
-    in_order = Window.orderBy(step)
-    growth = F.sum(F.col("inserted_rows") - F.col("deleted_rows")).over(in_order)
-    return steps.select(
-        F.row_number().over(in_order).alias("step_no"),
-        step,
-        "inserted_rows",
-        "deleted_rows",
-        (target.agg(F.count("*")).scalar() + growth).alias("target_rows"),
-    )
+    report, target_rows = [], target.count()
+    for step_no, (value, inserted, deleted) in enumerate(sorted(steps.collect()), 1):
+        target_rows += inserted - deleted
+        report.append((step_no, value, inserted, deleted, target_rows))
+    return report_frame(target.sparkSession, report, f"step_no int, {steps.schema.toDDL()}, target_rows bigint")
 
 
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

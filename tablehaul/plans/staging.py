@@ -6,9 +6,11 @@ is counted against the source before it is published, so a run that fails leaves
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
 
@@ -83,7 +85,8 @@ class StageResult:
 
 def stage_table(table: SourceTable, target: Target, run: Run, options: StageOptions = StageOptions()) -> StageResult:
     """Stage one table. Raises ``CountCheckFailed`` and publishes nothing if the target would be too short."""
-    return _TableJob(table, target, options).run(run)
+    job = _TableJob(table, target, options)
+    return job.publish(*job.write(run))
 
 
 def stage_tables(
@@ -94,11 +97,15 @@ def stage_tables(
     run: Run,
     options: StageOptions = StageOptions(),
     overrides: Mapping[str, Mapping[str, object]] | None = None,
+    at_once: int = 1,
 ) -> list[StageResult]:
     """Stage pairs of tables in order, under one run. ``overrides`` changes options by source table.
 
     Every pair is validated before the first is staged. The first failure raises ``RunStopped``, and
     the tables before it stay loaded. Running the same command again needs no clean-up.
+
+    Up to ``at_once`` tables are written side by side, which keeps a cluster busy when tables are small
+    or their source is slow. They are still published in order.
     """
     if len(source_tables) != len(target_tables):
         raise ValueError(f"{len(source_tables)} source tables cannot pair with {len(target_tables)} targets")
@@ -109,12 +116,17 @@ def stage_tables(
         _TableJob(source.table(name), warehouse.table(target), replace(options, **overrides.get(name, {})))
         for name, target in zip(source_tables, target_tables)
     ]
-    results = []
-    for job in jobs:
-        try:
-            results.append(job.run(run))
-        except Exception as error:
-            raise RunStopped(f"run {run.run_id} stopped at {job.table.name}: {error}", results) from error
+    results, writes = [], []
+    with ThreadPoolExecutor(at_once) as pool:
+        for number, job in enumerate(jobs):
+            if at_once > 1:
+                starting = jobs[len(writes) : number + at_once]
+                writes += [pool.submit(inheritable_thread_target(warehouse.spark)(j.write), run) for j in starting]
+            try:
+                results.append(job.publish(*(writes[number].result() if writes else job.write(run))))
+            except Exception as error:
+                _discard(writes[number + 1 :])
+                raise RunStopped(f"run {run.run_id} stopped at {job.table.name}: {error}", results) from error
     return results
 
 
@@ -148,13 +160,16 @@ class _TableJob:
             require_same_columns(names, existing, target.name)
             self.mappings = _with_widths_of(existing, self.mappings)
 
-    def run(self, run: Run) -> StageResult:
+    def write(self, run: Run) -> tuple[Draft, StageResult]:
         from_date = self._from_date()
         src_cnt = self.table.count()
         draft = self._draft(changed_since(self.table.read(), self.options.date_fields, from_date), run)
         counts = draft.counts()
         check = CountCheck(src_cnt, counts.total, self.options.threshold)
-        result = StageResult(self.table.name, self.target.name, from_date, counts.added, check)
+        return draft, StageResult(self.table.name, self.target.name, from_date, counts.added, check)
+
+    def publish(self, draft: Draft, result: StageResult) -> StageResult:
+        check = result.check
         if not check.passed:
             draft.discard()
             raise CountCheckFailed(
@@ -165,7 +180,7 @@ class _TableJob:
         if self.options.before_publish:
             self.options.before_publish(draft)
         draft.publish()
-        log.info("staged %s into %s: %d new rows, %s", self.table.name, self.target.name, counts.added, check)
+        log.info("staged %s into %s: %d new rows, %s", result.source, result.target, result.new_rows, check)
         return result
 
     def _from_date(self) -> datetime | None:
@@ -184,10 +199,16 @@ class _TableJob:
         typed = conform(rows, self.mappings, scrub=False, cut=False)
         extract = area.export(with_audit_columns(typed, run), self.target.name)
         lines = read_lines(self.target.spark, extract.folder, area.text_format)
-        load = replace(load, text_format=area.text_format, schema=_target_schema(self.mappings))
+        load = replace(load, text_format=replace(area.text_format, trusted=True), schema=_target_schema(self.mappings))
         return draft_load(lines, self.target, load)[0]
 
 
+def _discard(writes: Sequence[Future]) -> None:
+    for write in writes:
+        if write.exception() is None:
+            write.result()[0].discard()
+
+
 def _target_schema(mappings: Sequence[ColumnMapping]) -> StructType:
     data = [m.target for m in mappings if m.target.name.lower() not in AUDIT_SCHEMA.names]
     return StructType([*data, *AUDIT_SCHEMA])

@@ -16,6 +16,8 @@ from tablehaul.storage import FreshFolder, Storage
 
 # A gzip file is read by a single task, so no file may grow with its input.
 ROWS_PER_FILE = 2_000_000
+# An extract is read once; this level takes half the time of the default for a seventh more bytes.
+GZIP_LEVEL = "BEST_SPEED"
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def export_rows(
     lines = lines.observe(seen, F.count("*").alias("rows"), F.count_if(clashes).alias("clashes"))
 
     draft = FreshFolder(rows.sparkSession, f"{parent}/_drafts", name)
-    writer = lines.write.option("maxRecordsPerFile", rows_per_file)
+    writer = lines.write.option("maxRecordsPerFile", rows_per_file).option("zlib.compress.level", GZIP_LEVEL)
     writer.text(draft.path, compression="gzip" if text_format.gzip else "none")
     counts = seen.get
     if counts["clashes"]:

@@ -190,7 +190,7 @@ class TableDraft(Draft):
         self._schema: StructType | None = None
         self._added: DataFrame | None = None
         self._carried = False
-        self._untouched: list[Partition] = []
+        self._untouched: set[Partition] = set()
 
     def add(self, rows: DataFrame) -> None:
         """Write the new rows."""
@@ -199,15 +199,19 @@ class TableDraft(Draft):
 
     def carry_over(self, affected: Transform, change: Transform) -> None:
         """Take the table's rows into the draft, through ``change`` where it or the new rows touch them."""
-        old = self.table.read()
+        old, schema = self.table.read(), self.table.schema()
         self._carried = True
-        if self._partitioning and self._base.repointable:
-            touched = self._partitions_of(affected(old)) | set(self._new_partitions())
-            self._untouched = [p for p in self.table.entry.partitions() if p not in touched]
-            if not touched:
-                return
-            old = old.where(self._in_partitions(touched))
-        self._write(change(old).to(self.table.schema()))
+        if not (self._partitioning and self._base.repointable):
+            self._write(change(old).to(schema))
+            return
+        existing = set(self.table.entry.partitions())
+        touched = self._partitions_of(affected(old)) | (existing & self._new_partitions().keys())
+        if touched:
+            self._write(change(old.where(self._in_partitions(touched))).to(schema))
+        # A partition is one folder, so one into which the change has moved rows needs its own rows too.
+        if entered := (existing - touched) & self._new_partitions().keys():
+            self._write(old.where(self._in_partitions(entered)).to(schema))
+        self._untouched = existing - touched - entered
 
     def added(self) -> DataFrame:
         return self._added

@@ -1,7 +1,9 @@
 """Compare a Spark result with what DuckDB computes from the same files."""
 
+import io
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -41,3 +43,9 @@ def _comparable(value):
     if not isinstance(value, float):
         return value
     return "NaN" if value != value else round(value, 9)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
