@@ -54,14 +54,19 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
         via_files=args.extracts and ExtractArea(args.extracts, args.environment, _text_format(args)),
     )
     source, run = _source(spark, args), Run.start(args.run_start, args.source_system)
-    for done in stage_tables(source, _warehouse(spark, args), args.source_tables, args.target_tables, run, options):
+    pairs = args.source_tables, args.target_tables
+    for done in stage_tables(source, _warehouse(spark, args), *pairs, run, options, at_once=args.at_once):
         print(f"{done.source} -> {done.target}: {done.new_rows} new, {done.check.tgt_cnt} of {done.check.src_cnt} rows")
 
 
 def _clone(spark: SparkSession, args: Namespace) -> None:
     """Create an empty warehouse table in the shape of a source table."""
+    if args.connection and args.partition_by:
+        raise ValueError("only tables in Spark's catalog can be partitioned")
+    layout = {"partition_by": dict(args.partition_by)} if args.partition_by else {}
+    target = _warehouse(spark, args).table(args.target_table, **layout)
     options = StageOptions(args.select_fields, incremental=args.incremental)
-    clone_table(_source(spark, args).table(args.source_table), _warehouse(spark, args).table(args.target_table), options)
+    clone_table(_source(spark, args).table(args.source_table), target, options)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -139,6 +144,11 @@ def _selector(text: str) -> str | tuple[str, ...]:
     return tuple(text.split("=", 1)) if "=" in text else text
 
 
+def _partition(text: str) -> tuple[str, str | None]:
+    name, _, sql = text.partition("=")
+    return name, sql or None
+
+
 def _source_arguments(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("source, by default Spark's own catalog")
     choice = group.add_mutually_exclusive_group()
@@ -200,6 +210,7 @@ def _parser() -> ArgumentParser:
     stage = command("stage", _stage, *both_ends, _extract_arguments, _upsert_arguments, _format_arguments)
     stage.add_argument("--source-tables", nargs="+", required=True, metavar="TABLE")
     stage.add_argument("--target-tables", nargs="+", required=True, metavar="TABLE")
+    stage.add_argument("--at-once", type=int, default=1, help="how many tables to write side by side")
     stage.add_argument("--overlap-hours", type=float, help="start this long before the target's last load")
     stage.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="how short a target may be")
     stage.add_argument("--extracts", metavar="PATH", help="pass the rows through delimited files under this folder")
@@ -208,6 +219,7 @@ def _parser() -> ArgumentParser:
     clone.add_argument("--source-table", required=True)
     clone.add_argument("--target-table", required=True)
     clone.add_argument("-i", "--incremental", action="store_true", help="keep the target if it exists")
+    clone.add_argument("--partition-by", nargs="+", type=_partition, metavar="NAME[=SQL]", help="later loads keep it")
 
     export = command("export", _export, _source_arguments, _extract_arguments, _format_arguments)
     export.add_argument("--source-table", required=True)

@@ -16,10 +16,11 @@ from tablehaul.operators.column_types import SourceColumn
 
 CONNECTION_SETTINGS = "spark.tablehaul.connection"
 FETCH_ROWS = 20_000
+EVERY_ROW = "1 = 1"
 
 TABLE_NAME = re.compile(r'(?:(?:\w+|\[[^\]]+\]|"[^"]+")(?:\.(?!$)|$))+')
 SECRET_OPTION = re.compile(r"(?i)password|pwd|secret|token")
-SECRET_IN_URL = re.compile(r"(?i)(?:password|pwd|secret|token)\w*=([^;&]+)|//[^/:@;]+:([^@]+)@")
+SECRET_IN_URL = re.compile(r"(?i)(?:password|pwd|secret|token)\w*=|//[^/:@;]+:[^/@;]+@")
 # SQLSTATE classes with which databases report an unknown table.
 UNKNOWN_TABLE_STATES = ("42", "S0", "3F")
 
@@ -31,6 +32,7 @@ class Family:
     Attributes:
         catalog: The view that lists the columns of every table, if there is one.
         read_without_locks: The statement that keeps a session from blocking writers, where readers do.
+        count: The aggregate that can count beyond 32 bits.
         rename: Gives table ``{old}`` the name ``{new}`` within its schema.
         sized_text: The type of text with a ``{width}`` of at most ``max_width``.
         compare_text: Makes the text ``{column}`` comparable.
@@ -40,6 +42,7 @@ class Family:
 
     catalog: str | None = None
     read_without_locks: str | None = None
+    count: str = "COUNT"
     rename: str = "ALTER TABLE {old} RENAME TO {new}"
     sized_text: str = "VARCHAR({width})"
     max_width: int = 65535
@@ -52,6 +55,7 @@ FAMILIES = {
     "sqlserver": Family(
         catalog="information_schema.columns",
         read_without_locks="SET TRANSACTION ISOLATION LEVEL READ UNCOMMITTED",
+        count="COUNT_BIG",
         rename="EXEC sp_rename '{old}', {new}",
         sized_text="NVARCHAR({width})",
         max_width=4000,
@@ -76,10 +80,12 @@ class Database:
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
         if not url.startswith("jdbc:"):
             raise ValueError("a database url must start with 'jdbc:'")
+        if SECRET_IN_URL.search(url):
+            raise ValueError("give credentials as options, not in the url, which JDBC quotes in logs and errors")
         self.spark = spark
         self.family_name = url.split(":")[1]
         self.family = FAMILIES.get(self.family_name, Family())
-        self._url = url
+        self.url = url
         self._options = dict(options or {})
 
     @classmethod
@@ -101,7 +107,7 @@ class Database:
             options["sessionInitStatement"] = self.family.read_without_locks
         with self.hiding_secrets():
             rows = self.spark.read.jdbc(
-                self._url, table, predicates=list(predicates) or None, properties=options | self._options
+                self.url, table, predicates=list(predicates) or None, properties=options | self._options
             )
         return self._shift_clock(rows, "UTC", self._jvm_zone())
 
@@ -110,14 +116,14 @@ class Database:
         with self.hiding_secrets():
             return self.read(f"({sql}) answer").collect()
 
-    def count(self, table: str, where: str = "1 = 1") -> int:
-        return int(self.query(f"SELECT COUNT(*) AS row_count FROM {table} WHERE {where}")[0][0])
+    def count(self, table: str, where: str = EVERY_ROW) -> int:
+        return int(self.query(f"SELECT {self.family.count}(*) AS total FROM {table} WHERE {where}")[0][0])
 
     def insert(self, rows: DataFrame, table: str, writers: int) -> None:
         """Add rows to an existing table over at most ``writers`` connections."""
         options = {"batchsize": str(FETCH_ROWS), "numPartitions": str(writers)} | self._options
         with self.hiding_secrets():
-            self._shift_clock(rows, self._jvm_zone(), "UTC").write.jdbc(self._url, table, "append", options)
+            self._shift_clock(rows, self._jvm_zone(), "UTC").write.jdbc(self.url, table, "append", options)
 
     def execute(self, *statements: str) -> None:
         """Run statements inside the database, as one transaction."""
@@ -148,15 +154,14 @@ class Database:
 
     @contextmanager
     def hiding_secrets(self) -> Iterator[None]:
-        """Turn failures into a ``DatabaseError`` without credentials, which JDBC likes to quote."""
+        """Turn failures into a ``DatabaseError`` without stack traces or credentials."""
         try:
             yield
         except (Py4JError, PySparkException) as error:
             message = "\n".join(line for line in str(error).splitlines() if not line.startswith("\t"))
-            secrets = [value for key, value in self._options.items() if SECRET_OPTION.search(key)]
-            secrets += [named or positional for named, positional in SECRET_IN_URL.findall(self._url)]
-            for secret in filter(None, secrets):
-                message = message.replace(secret, "***")
+            for key, value in self._options.items():
+                if value and SECRET_OPTION.search(key):
+                    message = message.replace(value, "***")
             raise DatabaseError(message) from None
 
     @contextmanager
@@ -169,9 +174,9 @@ class Database:
         with self.hiding_secrets():
             if class_name := self._options.get("driver"):
                 loaded = java.lang.Thread.currentThread().getContextClassLoader().loadClass(class_name)
-                connection = loaded.newInstance().connect(self._url, properties)
+                connection = loaded.newInstance().connect(self.url, properties)
             else:
-                connection = java.sql.DriverManager.getConnection(self._url, properties)
+                connection = java.sql.DriverManager.getConnection(self.url, properties)
             try:
                 connection.setAutoCommit(False)
                 yield connection.createStatement()

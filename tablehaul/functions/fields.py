@@ -117,7 +117,7 @@ def null_if_marked(text: Column, data_type: T.DataType, text_format: TextFormat)
 def read_field(text: Column, target: T.StructField, text_format: TextFormat) -> Column:
     """A field as a value of the column ``target``; null if it does not fit.
 
-    A cast alone is too lenient for a loader: it takes ``2020`` for a date and rounds away digits.
+    A cast alone is too lenient for a loader: it takes ``2020`` for a date and drops surplus decimals.
     So the text must first have the column's shape, by default the form in which its type is written.
     """
     data_type = target.dataType
@@ -141,7 +141,8 @@ def _default_shape(data_type: T.DataType) -> str | None:
         case T.IntegralType():
             return INTEGER_SHAPE
         case T.DecimalType(scale=scale):
-            return rf"{INTEGER_SHAPE}(\.\d{{0,{scale}}}0*)?(E-\d+)?"
+            # Java and Python write a decimal with an exponent once it is below a millionth.
+            return rf"{INTEGER_SHAPE}(\.\d{{0,{scale}}}0*)?" + (r"(E-\d+)?" if scale > 6 else "")
         case T.FloatType() | T.DoubleType():
             return FLOAT_SHAPE
         case T.BooleanType():

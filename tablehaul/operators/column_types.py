@@ -5,7 +5,7 @@ A text column's width counts UTF-8 bytes and travels in the metadata of its fiel
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import chain
 
@@ -73,14 +73,17 @@ def width_of(field: T.StructField) -> int | None:
     return field.metadata.get("width", int(declared[1]) if declared else None)
 
 
-def target_name(name: str) -> str:
-    """``name``, with a prefix if the warehouse reserves it."""
-    return RESERVED_PREFIX + name if name.lower() in RESERVED_NAMES else name
+def is_whole_number(source: SourceColumn) -> bool:
+    return isinstance(WAREHOUSE_TYPES.get(source.data_type), T.IntegralType) and source.data_type != "bit"
 
 
-def target_field(source: SourceColumn, name: str | None = None) -> T.StructField:
+def target_field(
+    source: SourceColumn, name: str | None = None, reserved_names: Collection[str] = RESERVED_NAMES
+) -> T.StructField:
     """The warehouse column for ``source``, under ``name`` if one is given."""
-    name = target_name(name or source.name)
+    name = name or source.name
+    if name.lower() in reserved_names:
+        name = RESERVED_PREFIX + name
     if source.data_type in WAREHOUSE_TYPES:
         return T.StructField(name, WAREHOUSE_TYPES[source.data_type])
     if source.data_type in DECIMAL_TYPES:

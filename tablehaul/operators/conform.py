@@ -1,7 +1,7 @@
 """Bring source rows into warehouse form: choose and rename columns, convert types and clean text."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -13,7 +13,14 @@ from tablehaul.functions import text
 from tablehaul.functions.fields import as_text
 from tablehaul.functions.names import column
 from tablehaul.functions.times import time_of_day, utc_wall_time
-from tablehaul.operators.column_types import TIME_OF_DAY, SourceColumn, describe_schema, target_field, width_of
+from tablehaul.operators.column_types import (
+    RESERVED_NAMES,
+    TIME_OF_DAY,
+    SourceColumn,
+    describe_schema,
+    target_field,
+    width_of,
+)
 
 Selector = str | tuple[str, str]
 
@@ -26,7 +33,9 @@ class ColumnMapping:
     target: T.StructField
 
 
-def map_columns(columns: Sequence[SourceColumn], selectors: Sequence[Selector] = ()) -> list[ColumnMapping]:
+def map_columns(
+    columns: Sequence[SourceColumn], selectors: Sequence[Selector] = (), reserved: Collection[str] = RESERVED_NAMES
+) -> list[ColumnMapping]:
     """Plan the target columns, in source order.
 
     A selector is a name or a pair of name and new name; without selectors every column is taken.
@@ -38,7 +47,7 @@ def map_columns(columns: Sequence[SourceColumn], selectors: Sequence[Selector] =
         name, new_name = (selector, selector) if isinstance(selector, str) else selector
         new_names.setdefault(name.lower(), new_name)
     mappings = [
-        ColumnMapping(source, target_field(source, new_names.get(source.name.lower())))
+        ColumnMapping(source, target_field(source, new_names.get(source.name.lower()), reserved))
         for source in columns
         if not selectors or source.name.lower() in new_names
     ]

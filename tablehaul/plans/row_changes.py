@@ -1,165 +1,118 @@
 """Run the statements that warehouse scripts rely on and that Spark refuses for Parquet tables.
 
 ``DELETE``, ``UPDATE``, ``MERGE``, ``TRUNCATE`` and ``CREATE OR REPLACE TABLE ... AS`` become one rewrite
-of the table each, so a statement that fails is never half applied. Their conditions and values are
-handed to Spark as they are written. Statements on tables of other formats are left to Spark.
+of the table each, so a statement that fails is never half applied. Only their clauses are told apart
+here; conditions, values and queries go to Spark as they are written.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from tablehaul.functions.names import quote, resolve
+from tablehaul.functions.names import quote
+from tablehaul.operators.merge import Action, Merge, apply_actions
 from tablehaul.plans.sql_text import SqlText
 from tablehaul.sinks.warehouse import Table, Transform, Warehouse
 
 Clauses = Mapping[str, SqlText]
 
+# These patterns match a statement's outline, in which anything quoted or bracketed is a run of ``#``.
 _TABLE = r"(?P<table>[\w#]+(?:\.[\w#]+)?)"
-_ALIAS = r"(?:\s+(?:AS\s+)?(?P<alias>[\w#]+))??"
+_TARGET = rf"{_TABLE} (?:\s+(?:AS\s+)?(?!WHERE\b|USING\b)(?P<alias>[\w#]+))?"
+_SOURCE = r"\s*(?P<source>[\w.#]+) (?:\s+(?:AS\s+)?(?P<source_alias>[\w#]+))??"
 _WHERE = r"(?:\s*\bWHERE\b(?P<where>.+))?"
-_WHEN = r"""
-    (?P<unmatched>NOT\s+)? MATCHED (?:\s+BY\s+(?:TARGET|(?P<by_source>SOURCE)))? (?:\s+AND\b(?P<where>.+?))?
-    \s*\bTHEN\s+ (?: DELETE | UPDATE\s+SET\b(?P<set>.+)
-                   | INSERT\s*(?:(?P<star>\*) | (?P<names>\#+)?\s*VALUES\s*(?P<values>\#+)) )"""
+
+CREATE = rf"""CREATE\s+OR\s+REPLACE\s+TABLE\s+{_TABLE} (?:\s+USING\s+PARQUET)?
+              (?:\s+PARTITIONED\s+BY\s*(?P<partition_by>\#+))? \s*\bAS\b(?P<query>.+)"""
+DELETE = rf"DELETE\s+FROM\s+{_TARGET} (?:\s+USING\b(?P<using>.+?))? {_WHERE}"
+TRUNCATE = rf"TRUNCATE\s+(?:TABLE\s+)?{_TABLE}"
+UPDATE = rf"UPDATE\s+{_TARGET} \s+SET\b(?P<set>.+?) (?:(?<!DISTINCT)(?<!\s)\s+FROM\b{_SOURCE})? {_WHERE}"
+MERGE = rf"MERGE\s+INTO\s+{_TARGET} \s+USING\b{_SOURCE} \s+ON\b(?P<where>.+?) (?P<whens>\bWHEN\b.+)"
+WHEN = r"""(?: (?P<matched>MATCHED) | (?P<only_in_target>NOT\s+MATCHED\s+BY\s+SOURCE)
+             | (?P<only_in_source>NOT\s+MATCHED(?:\s+BY\s+TARGET)?) ) (?:\s+AND\b(?P<where>.+?))?
+           \s*\bTHEN\s+ (?: DELETE | UPDATE\s+SET\b(?P<set>.+)
+                          | (?P<insert>INSERT)\s*(?:\* | (?P<names>\#+)?\s*VALUES\s*(?P<values>\#+)) )"""
 
 
 def run_row_change(warehouse: Warehouse, statement: SqlText) -> bool:
-    """Run ``statement`` if it is one of those above on a Parquet table, and tell whether it was."""
-    if clauses := statement.match(
-        rf"CREATE\s+OR\s+REPLACE\s+TABLE\s+{_TABLE} (?:\s+USING\s+PARQUET)?"
-        r"(?:\s+PARTITIONED\s+BY\s*(?P<partition_by>\#+))? \s*\bAS\b(?P<query>.+)"
-    ):
-        partition_by = [_bare_name(name) for name in _items(clauses.get("partition_by"))]
-        table = warehouse.table(_qualified(warehouse, clauses), partition_by)
-        if table.exists() and not _is_parquet(table):
-            return False
-        table.replace(warehouse.spark.sql(clauses["query"].text))
-        return True
-    for pattern, run in (
-        (rf"DELETE\s+FROM\s+{_TABLE}{_ALIAS} (?:\s+USING\b(?P<using>.+?))? {_WHERE}", _delete),
-        (rf"TRUNCATE\s+(?:TABLE\s+)?{_TABLE}", _delete),
-        (rf"UPDATE\s+{_TABLE}{_ALIAS} \s+SET\b(?P<set>.+?) {_WHERE}", _update),
-        (
-            rf"MERGE\s+INTO\s+{_TABLE}{_ALIAS} \s+USING\s*(?P<source>[\w.#]+)"
-            r"(?:\s+(?:AS\s+)?(?P<source_alias>[\w#]+))? \s+ON\b(?P<on>.+?) (?P<whens>\bWHEN\b.+)",
-            _merge,
-        ),
-    ):
-        if clauses := statement.match(pattern):
-            table = warehouse.table(_qualified(warehouse, clauses))
-            if _is_parquet(table) and not warehouse.spark.catalog.getTable(clauses["table"].text).isTemporary:
-                run(table, _bare_name(clauses.get("alias") or clauses["table"]), clauses)
-                return True
+    """Run ``statement`` and return true if it is one of those above. Those on other formats are left to Spark."""
+    for pattern, run in ((CREATE, _create), (DELETE, _delete), (TRUNCATE, _delete), (UPDATE, _update), (MERGE, _merge)):
+        clauses = statement.match(pattern)
+        if clauses and (table := _parquet_table(warehouse, clauses)):
+            run(table, clauses)
+            return True
     return False
 
 
-def _delete(table: Table, alias: str, clauses: Clauses) -> None:
-    condition = _condition(clauses)
-    if "using" in clauses:
-        condition = f"EXISTS (SELECT 1 FROM {clauses['using'].text} WHERE {condition})"
-    _rewrite_where(table, alias, condition, lambda rows: rows.alias(alias).where(~_holds(condition)))
-
+def _parquet_table(warehouse: Warehouse, clauses: Clauses) -> Table | None:
+    """The table that a statement names, if it is stored as Parquet or is about to be created."""
+    catalog, written = warehouse.spark.catalog, clauses["table"].text
+    if catalog.currentCatalog() != "spark_catalog":
+        return None
+    name = written if "." in written else f"{catalog.currentDatabase()}.{written}"
+    table = warehouse.table(name.replace("`", ""), [_bare_name(item) for item in _items(clauses.get("partition_by"))])
+    layout = table.entry.layout()
+    if layout is None:
+        return table if "query" in clauses else None
+    return table if layout.provider == "parquet" and not catalog.getTable(written).isTemporary else None
 
-def _update(table: Table, alias: str, clauses: Clauses) -> None:
-    schema, condition = table.schema(), _condition(clauses)
-    values = _typed(_assignments(clauses["set"]), schema)
 
-    def change(rows: DataFrame) -> DataFrame:
-        updated = {name: F.when(F.col("_hit"), value).otherwise(F.col(quote(name))) for name, value in values.items()}
-        return rows.alias(alias).withColumn("_hit", _holds(condition)).withColumns(updated)
+def _create(table: Table, clauses: Clauses) -> None:
+    table.replace(table.spark.sql(clauses["query"].text))
 
-    _rewrite_where(table, alias, condition, change)
-
-
-def _rewrite_where(table: Table, alias: str, condition: str, change: Transform) -> None:
-    """Looking for a first hit reads only the condition's columns, and spares the rewrite if there is none."""
 
-    def affected(rows: DataFrame) -> DataFrame:
-        return rows.alias(alias).where(condition)
-
-    if not affected(table.read()).isEmpty():
-        table.rewrite(affected, change)
-
-
-@dataclass(frozen=True)
-class _Action:
-    """One ``WHEN`` clause of a merge. Without ``values`` it deletes."""
+def _delete(table: Table, clauses: Clauses) -> None:
+    condition = _condition(clauses)
+    if "using" in clauses:
+        condition = f"EXISTS (SELECT 1 FROM {clauses['using'].text} WHERE {condition})"
+    _rewrite_where(table, _alias(clauses), condition, lambda rows: rows.where(f"NOT coalesce({condition}, false)"))
 
-    applies: Column
-    values: Mapping[str, Column] | None
 
+def _update(table: Table, clauses: Clauses) -> None:
+    alias, condition, values = _alias(clauses), _condition(clauses), _assignments(clauses["set"])
+    if "source" in clauses:
+        _run_merge(table, clauses, matched=[Action(values)])
+    else:
+        actions = [Action(values, condition)]
+        _rewrite_where(table, alias, condition, lambda rows: apply_actions(rows, alias, actions, rows.schema))
 
-def _merge(table: Table, alias: str, clauses: Clauses) -> None:
-    schema, on = table.schema(), F.expr(clauses["on"].text)
-    source_alias = _bare_name(clauses.get("source_alias") or clauses["source"])
-    source = table.spark.sql(f"SELECT *, true AS _matched FROM {clauses['source'].text}").alias(source_alias)
-    from_source = {name: f"{quote(source_alias)}.{quote(name)}" for name in schema.names}
 
-    changes, inserts = [], []
+def _merge(table: Table, clauses: Clauses) -> None:
+    names, actions = table.schema().names, {"matched": [], "only_in_source": [], "only_in_target": []}
     for clause in clauses["whens"].split(r"\bWHEN\b"):
-        parts = clause.match(_WHEN)
-        inserting = parts is not None and "unmatched" in parts and "by_source" not in parts
-        if parts is None or inserting != ("star" in parts or "values" in parts):
+        parts = clause.match(WHEN)
+        if parts is None or ("insert" in parts) != ("only_in_source" in parts):
             raise ValueError(f"cannot read the merge clause WHEN {clause.text}")
-        if "values" in parts:
-            names = map(_bare_name, _items(parts["names"])) if "names" in parts else schema.names
-            values = dict(zip(names, (value.text for value in _items(parts["values"])), strict=True))
-        elif "set" in parts and parts["set"].text != "*":
-            values = _assignments(parts["set"])
-        else:
-            values = from_source if "set" in parts or "star" in parts else None
-        applies = _holds(_condition(parts))
-        if not inserting:
-            applies &= F.isnull("_matched") == ("by_source" in parts)
-        (inserts if inserting else changes).append(_Action(applies, values and _typed(values, schema)))
-
-    def joined(rows: DataFrame) -> DataFrame:
-        return _with_action(rows.alias(alias).join(source, on, "left"), changes)
-
-    def affected(rows: DataFrame) -> DataFrame:
-        return joined(rows).where(F.isnotnull("_action")).select(f"{quote(alias)}.*")
+        (side,) = actions.keys() & parts.keys()
+        actions[side].append(Action(_new_values(parts, names, _source_alias(clauses)), _condition(parts)))
+    _run_merge(table, clauses, **actions)
 
-    def change(rows: DataFrame) -> DataFrame:
-        return _apply(joined(rows), changes, schema, alias) if changes else rows
 
-    if changes:
-        _refuse_double_matches(table.read(), alias, source, on)
-    unmatched = _with_action(source.join(table.read().alias(alias), on, "left_anti"), inserts)
-    added = _apply(unmatched.where(F.isnotnull("_action")), inserts, schema, None) if inserts else None
-    table.rewrite(affected, change, added)
+def _run_merge(table: Table, clauses: Clauses, **actions: list[Action]) -> None:
+    source = table.spark.sql(f"SELECT * FROM {clauses['source'].text}")
+    merge = Merge(_alias(clauses), _source_alias(clauses), source, _condition(clauses), **actions)
+    merge.refuse_double_matches(table.read())
+    added = merge.inserted(table.read(), table.schema()) if merge.only_in_source else None
+    table.rewrite(merge.affected, merge.changed, added)
 
 
-def _refuse_double_matches(rows: DataFrame, alias: str, source: DataFrame, on: Column) -> None:
-    numbered = rows.withColumn("_row", F.struct("_metadata.file_path", "_metadata.row_index"))
-    matches = numbered.alias(alias).join(source, on).groupBy("_row").count()
-    if not matches.where("count > 1").isEmpty():
-        raise ValueError("a target row matches several source rows, so the merge has no single outcome")
+def _rewrite_where(table: Table, alias: str, condition: str, change: Transform) -> None:
+    """Looking for a first hit reads only the condition's columns, and spares the rewrite if there is none."""
 
+    def affected(rows: DataFrame) -> DataFrame:
+        return rows.alias(alias).where(condition)
 
-def _with_action(rows: DataFrame, actions: list[_Action]) -> DataFrame:
-    """Number each row with the first action that applies to it."""
-    numbers = [F.when(action.applies, number) for number, action in enumerate(actions)]
-    return rows.withColumn("_action", F.coalesce(*numbers, F.lit(None).cast("int")))
+    if not affected(table.read()).isEmpty():
+        table.rewrite(affected, lambda rows: change(rows.alias(alias)))
 
 
-def _apply(rows: DataFrame, actions: list[_Action], schema: StructType, alias: str | None) -> DataFrame:
-    """Carry out each row's action. Columns it does not set come from the table ``alias``, or are null."""
-    chosen = [F.col("_action").eqNullSafe(number) for number in range(len(actions))]
-    columns = []
-    for field in schema:
-        value = F.col(f"{quote(alias)}.{quote(field.name)}") if alias else F.lit(None).cast(field.dataType)
-        for is_chosen, action in zip(chosen, actions):
-            if action.values and field.name in action.values:
-                value = F.when(is_chosen, action.values[field.name]).otherwise(value)
-        columns.append(value.alias(field.name))
-    for is_chosen, action in zip(chosen, actions):
-        if action.values is None:
-            rows = rows.where(~is_chosen)
-    return rows.select(columns)
+def _new_values(parts: Clauses, names: list[str], source_alias: str) -> dict[str, str] | None:
+    if "values" in parts:
+        listed = map(_bare_name, _items(parts["names"])) if "names" in parts else names
+        return dict(zip(listed, (value.text for value in _items(parts["values"])), strict=True))
+    if "insert" in parts or ("set" in parts and parts["set"].text == "*"):
+        return {name: f"{quote(source_alias)}.{quote(name)}" for name in names}
+    return _assignments(parts["set"]) if "set" in parts else None
 
 
 def _assignments(clause: SqlText) -> dict[str, str]:
@@ -169,17 +122,16 @@ def _assignments(clause: SqlText) -> dict[str, str]:
     return {_bare_name(item["name"]): item["value"].text for item in items}
 
 
-def _typed(values: Mapping[str, str], schema: StructType) -> dict[str, Column]:
-    names = resolve(values, schema.names, "columns")
-    return {name: F.expr(sql).cast(schema[name].dataType) for name, sql in zip(names, values.values())}
-
-
 def _condition(clauses: Clauses) -> str:
     return clauses["where"].text if "where" in clauses else "true"
 
 
-def _holds(condition: str) -> Column:
-    return F.coalesce(F.expr(condition), F.lit(False))
+def _alias(clauses: Clauses) -> str:
+    return _bare_name(clauses.get("alias", clauses["table"]))
+
+
+def _source_alias(clauses: Clauses) -> str:
+    return _bare_name(clauses.get("source_alias", clauses["source"]))
 
 
 def _items(bracketed: SqlText | None) -> list[SqlText]:
@@ -189,13 +141,3 @@ def _items(bracketed: SqlText | None) -> list[SqlText]:
 def _bare_name(name: SqlText) -> str:
     """The last part of a dotted name, without backticks."""
     return list(name.split(r"\."))[-1].text.strip("`")
-
-
-def _qualified(warehouse: Warehouse, clauses: Clauses) -> str:
-    name = clauses["table"].text.replace("`", "")
-    return name if "." in name else f"{warehouse.spark.catalog.currentDatabase()}.{name}"
-
-
-def _is_parquet(table: Table) -> bool:
-    layout = table.entry.layout() if table.spark.catalog.currentCatalog() == "spark_catalog" else None
-    return layout is not None and layout.provider == "parquet"

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablehaul.database import Database
 from tablehaul.errors import ScriptError
+from tablehaul.functions.names import quote
 from tablehaul.functions.times import Moment
 from tablehaul.plans.parameters import Parameters, fill_placeholders, resolve_parameters
 from tablehaul.plans.row_changes import run_row_change
@@ -33,12 +34,14 @@ def run_script(
     to_date: Moment | None = None,
     batch_id: int | str | None = None,
     whole_seconds: bool = False,
+    variables: Mapping[str, object] | None = None,
 ) -> DataFrame | None:
     """Fill the placeholders of the file ``script``, or else of the text ``sql``, and run its statements.
 
     In a ``Warehouse`` they run in order as Spark SQL, with the session's views and functions in sight.
     The first failure raises ``ScriptError``; earlier statements stay applied and nothing is retried.
-    If the last statement is a query, it is returned unevaluated.
+    If the last statement is a query, it is returned unevaluated. Placeholders are filled as plain text,
+    so values that cannot be trusted belong in ``variables``, which the script reads as ``session.name``.
 
     In a ``Database`` the script runs inside that database, in its dialect, as one transaction.
 
@@ -49,6 +52,8 @@ def run_script(
     values = resolve_parameters(params, from_date, to_date, batch_id, whole_seconds)
     text = fill_placeholders(sql if script is None else _read_script(where.spark, script), values)
     if isinstance(where, Warehouse):
+        for name, value in (variables or {}).items():
+            where.spark.sql(f"DECLARE OR REPLACE VARIABLE {quote(name)} = :value", args={"value": value})
         return _run_in_spark(where, text)
     where.execute(*([text] if where.family.runs_whole_scripts else (s.text for s in split_statements(text))))
     return None

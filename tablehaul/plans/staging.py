@@ -5,7 +5,7 @@ is counted against the source before it is published, so a run that fails leaves
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
@@ -18,8 +18,8 @@ from tablehaul.errors import CountCheckFailed, RunStopped
 from tablehaul.functions.names import resolve
 from tablehaul.functions.times import Moment
 from tablehaul.operators.audit import AUDIT_SCHEMA, Run, last_load_time, with_audit_columns
-from tablehaul.operators.changes import change_bound, changed_since
-from tablehaul.operators.column_types import text_field, width_of
+from tablehaul.operators.changes import change_bound
+from tablehaul.operators.column_types import RESERVED_NAMES, text_field, width_of
 from tablehaul.operators.conform import (
     ColumnMapping,
     Selector,
@@ -55,6 +55,7 @@ class StageOptions:
         threshold: The fraction of the whole source by which the target may be short.
         via_files: Pass the rows through a delimited extract, which stays there for other loaders.
         before_publish: Called with the draft once its counts have passed. Raising stops the run.
+        reserved_names: Names, in lower case, that target columns may have only with a prefix.
     """
 
     select_fields: Sequence[Selector] = ()
@@ -66,11 +67,15 @@ class StageOptions:
     threshold: float = DEFAULT_THRESHOLD
     via_files: ExtractArea | None = None
     before_publish: Callable[[Draft], None] | None = None
+    reserved_names: Collection[str] = RESERVED_NAMES
 
     def __post_init__(self):
         if self.overlap is not None and (self.from_date or not self.incremental):
             raise ValueError("an overlap is for incremental runs and takes the place of from_date")
 
+    def mappings(self, table: SourceTable) -> list[ColumnMapping]:
+        return map_columns(table.columns, self.select_fields, self.reserved_names)
+
 
 @dataclass(frozen=True)
 class StageResult:
@@ -132,16 +137,15 @@ def stage_tables(
 
 def clone_table(table: SourceTable, target: Target, options: StageOptions = StageOptions()) -> None:
     """Create an empty target for a source table. An incremental clone keeps a target that exists."""
-    schema = _target_schema(map_columns(table.columns, options.select_fields))
+    schema = _target_schema(options.mappings(table))
     if not (options.incremental and target.exists()):
         target.create(schema)
 
 
 def extract_rows(table: SourceTable, run: Run, options: StageOptions = StageOptions()) -> DataFrame:
     """The rows of an export: the changed rows' selected values as the source has them, and audit values."""
-    mappings = map_columns(table.columns, options.select_fields)
-    rows = changed_since(table.read(), options.date_fields, options.from_date)
-    return with_audit_columns(select_fields(rows, mappings), run)
+    rows = table.read(options.date_fields, options.from_date)
+    return with_audit_columns(select_fields(rows, options.mappings(table)), run)
 
 
 class _TableJob:
@@ -149,7 +153,7 @@ class _TableJob:
 
     def __init__(self, table: SourceTable, target: Target, options: StageOptions):
         self.table, self.target, self.options = table, target, options
-        self.mappings = map_columns(table.columns, options.select_fields)
+        self.mappings = options.mappings(table)
         resolve(options.date_fields, [source.name for source in table.columns], "date fields")
         if not options.incremental:
             return
@@ -163,7 +167,7 @@ class _TableJob:
     def write(self, run: Run) -> tuple[Draft, StageResult]:
         from_date = self._from_date()
         src_cnt = self.table.count()
-        draft = self._draft(changed_since(self.table.read(), self.options.date_fields, from_date), run)
+        draft = self._draft(self.table.read(self.options.date_fields, from_date), run)
         counts = draft.counts()
         check = CountCheck(src_cnt, counts.total, self.options.threshold)
         return draft, StageResult(self.table.name, self.target.name, from_date, counts.added, check)

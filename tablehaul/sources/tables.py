@@ -1,6 +1,7 @@
 """Source tables held in files or in Spark's own catalog."""
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -8,24 +9,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablehaul.errors import SourceNotFound
 from tablehaul.functions.names import quote
+from tablehaul.functions.times import Moment
+from tablehaul.operators.changes import changed_since
 from tablehaul.operators.column_types import SourceColumn, describe_schema
 from tablehaul.sources.catalog import describe_table, split_table_name
 from tablehaul.storage import Storage
 
 
 @dataclass(frozen=True)
-class SourceTable:
-    """A table to be staged. Its columns are known at once; ``read`` and ``count`` touch its rows."""
+class SourceTable(ABC):
+    """A table to be staged. Its columns are known at once; only ``read`` and ``count`` touch its rows."""
 
     name: str
     columns: Sequence[SourceColumn]
-    read: Callable[[], DataFrame]
-    count: Callable[[], int]
 
-    @classmethod
-    def of(cls, name: str, rows: DataFrame, widths: Mapping[str, int] | None = None) -> "SourceTable":
+    @staticmethod
+    def of(name: str, rows: DataFrame, widths: Mapping[str, int] | None = None) -> "SourceTable":
         """Any DataFrame, described by its own schema and the caller's text widths."""
-        return cls(name, describe_schema(rows.schema, widths), lambda: rows, rows.count)
+        return _FrameTable(name, describe_schema(rows.schema, widths), rows)
+
+    @abstractmethod
+    def read(self, date_fields: Sequence[str] = (), from_date: Moment | None = None) -> DataFrame:
+        """All rows or, given both arguments, those that ``changed_since`` keeps."""
+
+    @abstractmethod
+    def count(self) -> int:
+        """The number of all rows."""
+
+
+@dataclass(frozen=True)
+class _FrameTable(SourceTable):
+    rows: DataFrame
+
+    def read(self, date_fields: Sequence[str] = (), from_date: Moment | None = None) -> DataFrame:
+        return changed_since(self.rows, date_fields, from_date)
+
+    def count(self) -> int:
+        return self.rows.count()
 
 
 class Source(Protocol):
@@ -62,7 +82,7 @@ class FolderSource:
             raise SourceNotFound(f"{name} has no files at {self.path(name)}")
         rows = self.read(name)
         columns = declared or describe_schema(rows.schema, self.widths.get(split_table_name(name)[1]))
-        return SourceTable(name, columns, lambda: rows, rows.count)
+        return _FrameTable(name, columns, rows)
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,7 @@ def test_export_clone_and_load_equal_staging(tablehaul, warehouse, sample_tables
 
 def test_commands_reach_a_database_by_its_connection_name(spark, tablehaul, database, tmp_path):
     (tmp_path / "month.sql").write_text("INSERT INTO months VALUES ($[?batch_id])")
-    with session_settings(spark, {"spark.tablehaul.connection.crm.url": database._url}):
+    with session_settings(spark, {"spark.tablehaul.connection.crm.url": database.url}):
         tablehaul("sql --connection crm -c 'CREATE TABLE months (batch INT)'")
         months = f"-s {tmp_path}/month.sql -f 2024-01-01 -t 2024-04-01 --progress {tmp_path}/progress"
         assert "ran 3 of 3" in tablehaul(f"backfill --connection crm {months}")

@@ -93,6 +93,10 @@ def test_selection_keeps_source_order_and_matches_whole_names(selectors, names):
     assert [mapping.target.name for mapping in map_columns(PEOPLE, selectors)] == names
 
 
+def test_a_warehouse_may_reserve_other_names():
+    assert [mapping.target.name for mapping in map_columns(PEOPLE, reserved={"name"})] == ["Id", "v_Name", "c"]
+
+
 @pytest.mark.parametrize("selectors", [["nothing"], [("id", "same"), ("name", "SAME")]])
 def test_an_empty_or_ambiguous_selection_is_refused(selectors):
     with pytest.raises(ValueError):

@@ -13,6 +13,7 @@ from tablehaul.errors import CountCheckFailed, DatabaseError, SourceNotFound
 from tablehaul.operators.changes import changed_since
 from tablehaul.operators.column_types import SourceColumn, width_of
 from tablehaul.session import session_settings
+from tablehaul.sources.jdbc import range_conditions
 from tests.expected import bag, plan_of
 
 RUN = Run(datetime(2024, 7, 1), "crm")
@@ -92,13 +93,26 @@ def test_readers_get_similar_shares_despite_gaps_nulls_and_a_hot_key(spark, data
     assert max(bag(read.select(F.spark_partition_id())).values()) <= 2 * 1800 / 8 + 2
 
 
-def test_the_change_filter_reaches_the_database(people):
+def test_filters_and_selections_reach_the_database(people):
     plan = plan_of(changed_since(people.read(), ["changed"], "2024-06-01").select("id"))
     assert "GreaterThan(CHANGED" in plan and "ReadSchema: struct<ID:int>" in plan
 
 
+def test_the_readers_of_an_incremental_run_share_the_changed_rows(spark, database):
+    log = spark.sql("SELECT id, timestampadd(MINUTE, id, TIMESTAMP_NTZ '2024-01-01') AS changed FROM range(1000)")
+    JdbcWarehouse(database).table("events").replace(log)
+    changed = JdbcSource(database, readers=4).table("events").read(["CHANGED"], "2024-01-01 15:00:59")
+    assert bag(changed) == bag(log.where("id > 900"))
+    assert max(bag(changed.select(F.spark_partition_id())).values()) == 25
+
+
+def test_ranges_that_are_known_beforehand_are_used_as_they_are(database, people):
+    rows = JdbcSource(database, conditions={"people": range_conditions("ID", [1, 1])}).table("people").read()
+    assert bag(rows.select("id", F.spark_partition_id())) == bag([(1, 0), (2, 1), (None, 2)])
+
+
 def test_an_open_transaction_neither_blocks_a_read_nor_escapes_the_next_one(spark, database, people, warehouse):
-    other_session = spark._jvm.java.sql.DriverManager.getConnection(database._url)
+    other_session = spark._jvm.java.sql.DriverManager.getConnection(database.url)
     other_session.setAutoCommit(False)
     other_session.createStatement().execute("UPDATE people SET tier = 5 WHERE id = 2")
     target = warehouse.table("people")
@@ -144,14 +158,15 @@ def test_a_script_inside_a_database_is_one_transaction(database, people):
     assert people.count() == 3
 
 
-def test_credentials_stay_out_of_errors(spark):
-    # These credentials are made up for the test.
-    settings = {
-        "spark.tablehaul.connection.crm.url": "jdbc:unknown://db.example/crm;password=first-secret",
-        "spark.tablehaul.connection.crm.password": "second-secret",
-    }
+def test_credentials_stay_out_of_urls_and_errors(spark, database):
+    # The password is made up for the test.
+    password = "open-sesame"
+    for url in (f"jdbc:any://db.example/crm;password={password}", f"jdbc:any://etl:{password}@db.example/crm"):
+        with pytest.raises(ValueError, match="not in the url"):
+            Database(spark, url)
+    settings = {"spark.tablehaul.connection.crm.url": database.url, "spark.tablehaul.connection.crm.password": password}
     with session_settings(spark, settings):
-        database = Database.named(spark, "crm")
-    with pytest.raises(DatabaseError, match=r"password=\*\*\*") as failure:
-        JdbcSource(database).table("people")
-    assert "-secret" not in "".join(traceback.format_exception(failure.value)) + repr(JdbcSource(database))
+        guarded = Database.named(spark, "crm")
+    with pytest.raises(DatabaseError, match=r"\*\*\*") as failure:
+        guarded.count(f'"{password}"')
+    assert password not in "".join(traceback.format_exception(failure.value)) + repr(JdbcSource(guarded))

@@ -54,6 +54,7 @@ def test_an_unfilled_placeholder_fails_before_anything_runs(warehouse):
         ("SELECT * FROM nowhere", "nowhere"),
         ("SELECT assert_true(count(*) = 0, 'stock is left') FROM stock", "stock is left"),
         ("UPDATE stock SET qty = 10 DIV qty", "DIVIDE_BY_ZERO"),
+        ("DELETE FROM stock WHERE", "UNSUPPORTED|PARSE"),
         ("UPDATE stock SET colour = 1", "colour"),
         ("MERGE INTO stock s USING stock t ON s.id = t.id WHEN MATCHED THEN UPDATE SET qty = 1", "several source rows"),
     ],
@@ -76,6 +77,8 @@ def test_a_failed_statement_changes_nothing_and_ends_the_script(warehouse, stock
         "TRUNCATE TABLE stock",
         "UPDATE stock SET id = qty, qty = id, name = concat(name, ', set') WHERE qty > 0",
         "UPDATE stock s SET shelf = (SELECT max(m.shelf) FROM moves m WHERE m.id = s.id) WHERE id IN (SELECT id FROM moves)",
+        "UPDATE stock SET qty = if(name IS DISTINCT FROM 'b', 1, 0), name = id IS DISTINCT  FROM shelf",
+        "UPDATE stock SET qty = stock.qty + m.qty FROM moves m WHERE m.id = stock.id",
         "MERGE INTO stock USING moves ON stock.id = moves.id WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
         """MERGE INTO stock AS s USING (SELECT * FROM moves) m ON s.id = m.id
            WHEN MATCHED AND m.qty < 0 THEN DELETE
@@ -117,6 +120,12 @@ def test_scripts_see_source_tables_and_registered_functions(spark, warehouse, sa
     assert run_script(warehouse, sql="SELECT doubled(count(*)) FROM region").first()[0] == 2 * source.read("region").count()
 
 
+def test_a_variable_is_a_value_and_never_sql(warehouse, stock):
+    hostile = "x' WHERE true; -- ${spark.master} \\n"
+    run_script(warehouse, sql="UPDATE stock SET name = session.label WHERE id = 1", variables={"label": hostile})
+    assert [row.id for row in stock.read().collect() if row.name == hostile] == [1]
+
+
 def test_a_stopped_backfill_goes_on_from_the_unfinished_window(warehouse, tmp_path):
     script, progress = tmp_path / "month.sql", str(tmp_path / "progress")
     script.write_text(

@@ -25,10 +25,7 @@ def names(table):
 
 
 def unreadable(table):
-    def fail():
-        raise AssertionError("the source was touched")
-
-    return replace(table, read=fail, count=fail)
+    return SourceTable.of(table.name, table.read().where(F.raise_error("the source was read").cast("boolean")))
 
 
 def test_staging_in_full_twice_gives_the_same_rows(warehouse, people):
