@@ -6,6 +6,7 @@ from tablehaul.operators.audit import Run
 from tablehaul.plans.loading import LoadOptions, load_files, load_manifest
 from tablehaul.plans.scripts import BatchWindow, backfill, monthly_windows, run_script
 from tablehaul.plans.staging import StageOptions, clone_table, extract_rows, stage_table, stage_tables
+from tablehaul.plans.syncing import sync_table
 from tablehaul.session import start_session
 from tablehaul.sinks.delimited import ExtractArea, export_rows, write_manifest
 from tablehaul.sinks.jdbc import JdbcWarehouse
@@ -39,5 +40,6 @@ __all__ = [
     "stage_table",
     "stage_tables",
     "start_session",
+    "sync_table",
     "write_manifest",
 ]

@@ -45,6 +45,13 @@ def count_checks_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preference_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of creation whose preferences differ in the warehouse, found without comparing rows."""
+    source = conform_by_schema(read(spark, data_dir, "user_preferences"), WIDTHS["user_preferences"])
+    day = F.col("created_on").cast("date").alias("created_day")
+    return reconcile.reconcile_checksums(source, read(spark, data_dir, "landed_preferences"), day)
+
+
 def differing_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose copy is missing, deleted, changed or repeated: faults that cancel out in a count."""
     source = conform_by_schema(read(spark, data_dir, "user_accounts"), WIDTHS["user_accounts"])
@@ -55,7 +62,8 @@ def missed_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows that the warehouse lacks and whose dates keep the next incremental run from taking them."""
     unseen = unchanged_since(read(spark, data_dir, "user_preferences"), DATE_FIELDS, LAST_RUN_START)
     loaded_as = {"preference_value": clean(F.col("preference_value"), WIDTHS["user_preferences"]["preference_value"])}
-    absent = reconcile.absent_from_target(unseen, read(spark, data_dir, "landed_preferences"), PREFERENCE_KEY, loaded_as)
+    target = read(spark, data_dir, "landed_preferences")
+    absent = reconcile.absent_from_target(unseen, target, PREFERENCE_KEY, loaded_as)
     return absent.select(*PREFERENCE_KEY, "preference_value", F.greatest(*DATE_FIELDS).alias("last_change"), "reason")
 
 

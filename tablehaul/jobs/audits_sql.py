@@ -8,6 +8,7 @@ from tablehaul.jobs.membership_sql import (
     cleaned,
     cut,
     money,
+    preference_columns,
     scrubbed,
     shortfall,
 )
@@ -32,6 +33,20 @@ FULL JOIN (SELECT home_facility_id, count(*) AS row_count, sum(balance) AS total
     ON s.home_facility_id IS NOT DISTINCT FROM t.home_facility_id
 """
 
+PREFERENCE_CHECKSUMS = f"""
+WITH source AS (SELECT {preference_columns()} FROM user_preferences),
+target AS (SELECT * NOT LIKE 'etl%' FROM landed_preferences),
+unequal AS ((FROM source EXCEPT ALL FROM target) UNION ALL (FROM target EXCEPT ALL FROM source))
+SELECT CAST(created_on AS DATE) AS created_day, count(*) FILTER (side = 'source') AS src_cnt,
+       count(*) FILTER (side = 'target') AS tgt_cnt, count(*) FILTER (side = 'unequal') = 0 AS in_sync
+FROM (
+    SELECT 'source' AS side, created_on FROM source
+    UNION ALL SELECT 'target', created_on FROM target
+    UNION ALL SELECT 'unequal', created_on FROM unequal
+)
+GROUP BY 1
+"""
+
 _DIFFERENCES = ", ".join(
     f"CASE WHEN bool_or(s.user_id = t.user_id AND s.{name} IS DISTINCT FROM t.{name}) THEN '{name}' END"
     for name in ["display_name", "email", "home_facility_id", "balance", "is_active", "created_on", "modified_on"]

@@ -33,7 +33,8 @@ SELECT table_schema, table_name, column_name, ordinal_position,
             WHEN data_type = 'uuid' THEN 50
             WHEN data_type = 'uniqueidentifier' THEN 36
             WHEN data_type = 'timestamp' THEN 16
-            WHEN data_type IN ('char', 'nchar', 'bpchar', 'character', 'varchar', 'nvarchar', 'character varying', 'text')
+            WHEN data_type IN ('char', 'nchar', 'bpchar', 'character', 'varchar', 'nvarchar',
+                               'character varying', 'text')
                  AND character_maximum_length >= 0 THEN least(character_maximum_length, 65535)
             ELSE 2000
        END AS width

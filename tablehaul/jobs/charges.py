@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 
 from tablehaul import LoadOptions, TextFormat
 from tablehaul.functions.fields import DATE_SHAPE, TIME_SHAPE
-from tablehaul.jobs.membership import new_warehouse, read
+from tablehaul.jobs.membership import MONEY, new_warehouse, read
 from tablehaul.operators.column_types import text_field
-from tablehaul.operators.lines import check_lines, good_rows, rejected_lines
+from tablehaul.operators.lines import check_lines, good_rows, recover_lines, rejected_lines
 from tablehaul.operators.upsert import latest_versions
-from tablehaul.storage import scratch_folder
+from tablehaul.storage import written
 
 CHARGE_SCHEMA = T.StructType(
     [
@@ -61,6 +61,12 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def recovered_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescue the quarantined lines whose only fault is that their sender used another delimiter."""
+    others = [replace(FORMATS["tab"], delimiter=delimiter) for delimiter in ";|\t"]
+    return recover_lines(quarantined_lines(spark, data_dir), CHARGE_SCHEMA, others, keep=["file_url", "line_no"])
+
+
 def charges_of_two_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a month of deliveries into one table, whose key includes the system because their ids overlap.
 
@@ -73,10 +79,9 @@ def charges_of_two_systems(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("delivered_at").alias("etl_row_update_dts"),
     )
     keys, target = ["etl_source_system_cd", "charge_id"], new_warehouse(spark).table("charges")
-    with scratch_folder(spark, "charges") as folder:
-        # The rows are used three times; typed files spare parsing the lines that often.
-        charges.write.parquet(folder)
-        target.upsert(latest_versions(spark.read.schema(charges.schema).parquet(folder), keys, "etl_row_update_dts"), keys)
+    # The rows are used three times; typed files spare parsing the lines that often.
+    with written(charges, "charges") as backlog:
+        target.upsert(latest_versions(backlog, keys, "etl_row_update_dts"), keys)
     return target.read()
 
 
@@ -92,5 +97,5 @@ def file_totals(loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
     return lines.groupBy("file_url").agg(
         F.count_if(F.isnull("reason")).alias("loaded_rows"),
         F.count("reason").alias("rejected_lines"),
-        F.zeroifnull(F.sum("amount")).cast("decimal(38,2)").alias("amount_total"),
+        F.zeroifnull(F.sum("amount")).cast(MONEY).alias("amount_total"),
     )

@@ -22,7 +22,9 @@ def checked_lines(lines: str, fields: str) -> str:
         f"CASE WHEN regexp_full_match(f[{i}], '{shape}') THEN try_cast(f[{i}] AS {sql_type}) END AS {name}"
         for i, (name, (shape, sql_type)) in enumerate(rules.items(), 1)
     )
-    faults = " ".join(f"WHEN {name} IS NULL AND f[{i}] NOT IN ('None', '') THEN '{name}'" for i, name in enumerate(rules, 1))
+    faults = " ".join(
+        f"WHEN {name} IS NULL AND f[{i}] NOT IN ('None', '') THEN '{name}'" for i, name in enumerate(rules, 1)
+    )
     return f"""(
         SELECT *, CASE WHEN field_count <> 6 THEN 'field_count' {faults} END AS reason
         FROM (
@@ -34,7 +36,20 @@ def checked_lines(lines: str, fields: str) -> str:
 TAB_LINES = checked_lines("feed_lines WHERE dialect = 'tab'", AT_TABS)
 UNQUOTED_LINES = checked_lines("feed_lines WHERE dialect IN ('tab', 'pipe')", AT_OWN_DELIMITER)
 
-QUARANTINED_LINES = f"SELECT file_url, line_no, line_text, field_count, reason FROM {UNQUOTED_LINES} WHERE reason IS NOT NULL"
+QUARANTINED_LINES = f"""
+SELECT file_url, line_no, line_text, field_count, reason FROM {UNQUOTED_LINES} WHERE reason IS NOT NULL
+"""
+
+_RETRIES = f"""(
+    SELECT file_url, line_no, line_text, unnest([';', '|', chr(9)]) AS delimiter, unnest([1, 2, 3]) AS attempt
+    FROM ({QUARANTINED_LINES}))"""
+
+RECOVERED_CHARGES = f"""
+SELECT file_url, line_no, {CHARGE_COLUMNS}, delimiter
+FROM {checked_lines(_RETRIES, "string_split(line_text, delimiter)")}
+WHERE reason IS NULL
+QUALIFY attempt = min(attempt) OVER (PARTITION BY file_url, line_no)
+"""
 
 CHARGES_OF_TWO_SYSTEMS = f"""
 SELECT {CHARGE_COLUMNS}, dialect AS etl_source_system_cd, delivered_at AS etl_row_update_dts

@@ -5,7 +5,8 @@ WITH daily AS (
     SELECT facility_id, load_date, load_date - DATE '2024-01-01' AS day_no, dayofweek(load_date) AS weekday,
            coalesce(counted, 0) AS actual_rows
     FROM (
-        SELECT facility_id, CAST(unnest(range(DATE '2024-01-01', DATE '2024-07-01', INTERVAL 1 DAY)) AS DATE) AS load_date
+        SELECT facility_id,
+               CAST(unnest(range(DATE '2024-01-01', DATE '2024-07-01', INTERVAL 1 DAY)) AS DATE) AS load_date
         FROM facilities
     )
     LEFT JOIN (

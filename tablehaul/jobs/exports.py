@@ -41,7 +41,8 @@ def piped_visit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accounts_through_quoted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export free text as quoted, comma-separated files and load it again, commas and quotes intact."""
-    accounts = read(spark, data_dir, "user_accounts").select("user_id", "display_name", "balance", "notes", "modified_on")
+    fields = ["user_id", "display_name", "balance", "notes", "modified_on"]
+    accounts = read(spark, data_dir, "user_accounts").select(fields)
     area = ExtractArea(scratch_path(spark, "extracts"), text_format=TextFormat(",", quoted=True))
     target = new_warehouse(spark).table("exchanged_accounts")
     load_files(area.export(accounts, "accounts").folder, target, LoadOptions(area.text_format, accounts.schema))

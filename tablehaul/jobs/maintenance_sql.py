@@ -42,11 +42,13 @@ WITH every_row AS (
 ),
 lives AS (
     SELECT came_at,
-           (SELECT min(extracted_at) FROM preference_deltas d WHERE {SAME_PREFERENCE} AND extracted_at > came_at) AS went_at
+           (SELECT min(extracted_at) FROM preference_deltas d
+            WHERE {SAME_PREFERENCE} AND extracted_at > came_at) AS went_at
     FROM every_row t
 )
 SELECT CAST(row_number() OVER (ORDER BY extracted_at) AS INTEGER) AS step_no, extracted_at, inserted_rows,
        (SELECT count(*) FROM lives WHERE went_at = extracted_at) AS deleted_rows,
-       (SELECT count(*) FROM lives WHERE came_at <= extracted_at AND coalesce(went_at > extracted_at, true)) AS target_rows
+       (SELECT count(*) FROM lives
+        WHERE came_at <= extracted_at AND coalesce(went_at > extracted_at, true)) AS target_rows
 FROM (SELECT extracted_at, count(*) AS inserted_rows FROM preference_deltas GROUP BY ALL)
 """

@@ -70,7 +70,9 @@ WITH versions AS (
     SELECT user_id, coalesce(modified_on, created_on) AS valid_from, max(preference_value) AS preference_value
     FROM (FROM landed_preferences UNION ALL BY NAME FROM preference_deltas)
     WHERE valid_from IS NOT NULL
-      AND preference_type_id IN (SELECT preference_type_id FROM preference_types WHERE preference_name = 'NewsletterOptIn')
+      AND preference_type_id IN (
+          SELECT preference_type_id FROM preference_types WHERE preference_name = 'NewsletterOptIn'
+      )
     GROUP BY ALL
 )
 SELECT visit_id, v.user_id, visited_at, valid_from, preference_value
@@ -95,7 +97,8 @@ FACILITY_CALENDAR = """
 WITH daily AS (
     SELECT c.facility_id, visit_date, count(visit_id) AS visit_rows
     FROM (
-        SELECT facility_id, CAST(unnest(range(DATE '2024-01-01', DATE '2024-07-01', INTERVAL 1 DAY)) AS DATE) AS visit_date
+        SELECT facility_id,
+               CAST(unnest(range(DATE '2024-01-01', DATE '2024-07-01', INTERVAL 1 DAY)) AS DATE) AS visit_date
         FROM facilities
     ) c
     LEFT JOIN facility_visits v ON c.facility_id = v.facility_id AND visit_date = CAST(visited_at AS DATE)

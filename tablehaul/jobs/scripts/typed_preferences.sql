@@ -16,8 +16,10 @@ typed AS (
     SELECT *,
            CASE WHEN kind = 'bool' AND lower(value) IN ('true', 'false', '1', '0')
                 THEN lower(value) IN ('true', '1') END AS bool_value,
-           CASE WHEN kind = 'int' AND value RLIKE r'\A-?\d{1,18}\z' THEN try_cast(value AS BIGINT) END AS int_value,
-           CASE WHEN kind = 'date' AND value RLIKE r'\A\d{4}-\d\d-\d\d\z' THEN try_cast(value AS DATE) END AS date_value,
+           CASE WHEN kind = 'int' AND value RLIKE r'\A-?\d{1,18}\z'
+                THEN try_cast(value AS BIGINT) END AS int_value,
+           CASE WHEN kind = 'date' AND value RLIKE r'\A\d{4}-\d\d-\d\d\z'
+                THEN try_cast(value AS DATE) END AS date_value,
            CASE WHEN kind = 'text' THEN value END AS text_value
     FROM declared
 )

@@ -5,9 +5,8 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablehaul import ExtractArea, Run, SourceTable, StageOptions, run_script, stage_table, stage_tables
+from tablehaul import ExtractArea, Run, SourceTable, StageOptions, run_script, stage_table, stage_tables, sync_table
 from tablehaul.errors import CountCheckFailed, RunStopped, SchemaMismatch
 from tablehaul.functions.times import wall_time
 from tablehaul.jobs.membership import (
@@ -112,6 +111,13 @@ def accounts_since_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select("user_id", "balance", "modified_on", "etl_row_update_dts", "etl_run_id", from_date)
 
 
+def preferences_by_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair what upserts by date have missed: reload just the keys whose rows differ from the source's."""
+    target = landed(spark, data_dir, "landed_preferences")
+    sync_table(file_source(spark, data_dir).table("user_preferences"), target, NIGHTLY, PREFERENCE_KEY)
+    return target.read()
+
+
 def orders_from_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run an incremental job on two nights: the first creates and fills its target, the second updates it."""
     orders, target = file_source(spark, data_dir).table("orders"), new_warehouse(spark).table("stg_orders")

@@ -78,6 +78,15 @@ SELECT user_id, balance, modified_on, etl_row_update_dts, etl_run_id, (FROM boun
 FROM ({checked("merged", "landed_accounts", "user_accounts")})
 """
 
+PREFERENCES_BY_COMPARISON = f"""
+WITH source AS (SELECT {preference_columns()} FROM user_preferences),
+target AS (SELECT * NOT LIKE 'etl%' FROM landed_preferences),
+unequal AS ((FROM source EXCEPT ALL FROM target) UNION ALL (FROM target EXCEPT ALL FROM source))
+SELECT * FROM landed_preferences t ANTI JOIN unequal d ON {SAME_PREFERENCE.replace("=", "IS NOT DISTINCT FROM")}
+UNION ALL
+SELECT *, {audit()} FROM source t SEMI JOIN unequal d ON {SAME_PREFERENCE.replace("=", "IS NOT DISTINCT FROM")}
+"""
+
 ORDERS_FROM_NOTHING = f"""
 SELECT o_orderkey, o_custkey, {scrubbed("o_orderstatus")} AS o_orderstatus, o_totalprice, o_orderdate,
        {scrubbed("o_orderpriority")} AS o_orderpriority, {audit("erp", "last_run")}
@@ -141,7 +150,8 @@ def _upsert_counts(number: int, source: str, target: str, same_key: str) -> str:
     return f"""
     SELECT {number} AS table_no, '{source}' AS source_table, count(*) AS src_cnt,
            count(*) FILTER ({changed()}) AS delta_rows,
-           (SELECT count(*) FROM {target} t SEMI JOIN (FROM {source} WHERE {changed()}) d ON {same_key}) AS deleted_rows,
+           (SELECT count(*) FROM {target} t
+            SEMI JOIN (FROM {source} WHERE {changed()}) d ON {same_key}) AS deleted_rows,
            (SELECT count(*) FROM {target}) AS old_rows
     FROM {source}
     """
@@ -160,7 +170,10 @@ reached AS (
     WHERE NOT EXISTS (FROM checks earlier WHERE earlier.table_no < c.table_no AND earlier.pct_diff > 0.01::DOUBLE)
 )
 SELECT table_no, c.source_table,
-       CASE WHEN r.pct_diff IS NULL THEN 'skipped' WHEN r.pct_diff > 0.01::DOUBLE THEN 'failed' ELSE 'loaded' END AS status,
+       CASE WHEN r.pct_diff IS NULL THEN 'skipped'
+            WHEN r.pct_diff > 0.01::DOUBLE THEN 'failed'
+            ELSE 'loaded'
+       END AS status,
        r.src_cnt, r.delta_rows, r.deleted_rows, r.tgt_cnt, r.pct_diff
 FROM checks c LEFT JOIN reached r USING (table_no)
 """

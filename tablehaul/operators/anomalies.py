@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tablehaul.functions.names import quote
 
-# Scales the distance between the quartiles to a standard deviation.
-QUARTILE_SPAN = 1.349
+# Standard deviations between the first and the ninth decile. Quartiles would not do: most files have
+# no bad line at all, and yet some bad lines are normal.
+DECILE_SPAN = 2.563
 # A score is a distance from normal in standard deviations.
 DEFAULT_LIMIT = 4.0
 
@@ -21,8 +22,8 @@ DEFAULT_LIMIT = 4.0
 def delivery_traits(checked: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """One row per file and trait, from lines with ``sender`` and ``delivered_at`` that ``check_lines`` has read.
 
-    ``value`` is on a scale where chance gives it a variance of ``unit_variance / sample_size``: logs
-    for sizes, arcsines of roots for shares, and a signed log for amounts.
+    Sizes and amounts are on a log scale. Chance alone gives ``value`` a variance of
+    ``unit_variance / sample_size``.
     """
     names = checked.schema["row"].dataType.names
     good = {name: F.when(F.isnull("reason"), F.col(f"row.{quote(name)}")) for name in names}
@@ -37,7 +38,9 @@ def delivery_traits(checked: DataFrame, amounts: Sequence[str]) -> DataFrame:
         )
 
     def share(name: str, part: Column, whole: Column) -> Column:
-        return trait(name, F.asin(F.sqrt(F.try_divide(part, whole))), F.lit(0.25), whole)
+        # Smoothing as in the Agresti-Coull interval keeps the variance honest for shares near 0 and 1.
+        smoothed = (part + 2) / (whole + 4)
+        return trait(name, F.try_divide(part, whole), smoothed * (1 - smoothed), whole)
 
     traits = [trait("size", F.log(lines), F.lit(1.0), lines), share("bad_lines", lines - good_lines, lines)]
     traits += [share(f"nulls:{name}", good_lines - F.count(good[name]), good_lines) for name in names]
@@ -55,12 +58,12 @@ def delivery_traits(checked: DataFrame, amounts: Sequence[str]) -> DataFrame:
 
 def fit_normal(traits: DataFrame) -> DataFrame:
     """The model: per sender and trait, the ``centre`` and ``spread`` of the given deliveries."""
-    quartiles = F.percentile("value", [0.25, 0.5, 0.75])
+    deciles = F.percentile_approx("value", [0.1, 0.5, 0.9])
     return traits.groupBy("sender", "trait").agg(
         F.count("*").alias("deliveries"),
-        quartiles[1].alias("centre"),
-        ((quartiles[2] - quartiles[0]) / QUARTILE_SPAN).alias("spread"),
-        F.zeroifnull(F.median("unit_variance")).alias("unit_variance"),
+        deciles[1].alias("centre"),
+        ((deciles[2] - deciles[0]) / DECILE_SPAN).alias("spread"),
+        F.zeroifnull(F.percentile_approx("unit_variance", 0.5)).alias("usual_variance"),
     )
 
 
@@ -69,10 +72,10 @@ def score_deliveries(traits: DataFrame, model: DataFrame, limit: float = DEFAULT
 
     A file of a sender that the model does not know has no score and counts as unusual.
     """
-    variance = F.col("spread") ** 2 + F.col("unit_variance") / F.col("sample_size")
+    variance = F.col("spread") ** 2 + F.greatest("unit_variance", "usual_variance") / F.col("sample_size")
     # The floor keeps the score finite for a trait that has never varied.
     score = (F.col("value") - F.col("centre")) / F.sqrt(F.greatest(variance, F.lit(1e-6)))
-    scored = traits.drop("unit_variance").join(model, ["sender", "trait"], "left").withColumn("score", F.round(score, 3))
+    scored = traits.join(model, ["sender", "trait"], "left").withColumn("score", F.round(score, 3))
     worst = F.max(F.when(F.isnotnull("score"), F.struct(F.abs("score").alias("size"), "trait", "score")))
     return scored.groupBy("file_url", "sender", "delivered_at", "line_count", "bad_lines").agg(
         worst["trait"].alias("trait"),

@@ -60,7 +60,8 @@ def _jump(pointers: DataFrame, latest: DataFrame) -> DataFrame:
     is_open = F.isnull("status")
     # Rows that have ended look themselves up, which spreads them instead of piling them on null.
     lookups = pointers.withColumn("wanted", F.when(is_open, F.col("next")).otherwise(F.col("node")))
-    onward = latest.select(F.col("node").alias("wanted"), F.struct("reached", "next", "steps", "status").alias("onward"))
+    chain = F.struct("reached", "next", "steps", "status")
+    onward = latest.select(F.col("node").alias("wanted"), chain.alias("onward"))
     moves = is_open & F.isnotnull("onward")
     return lookups.join(onward, "wanted", "left").select(
         "node",

@@ -1,6 +1,7 @@
 """Turn rows into delimited lines, and delimited lines back into typed rows and rejects."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ def check_lines(lines: DataFrame, schema: StructType, text_format: TextFormat) -
     # Each step is a projection of its own, so that a line is split once and a field is read once.
     parts = F.col("_parts")
     steps = lines.withColumn("_parts", fields.split_line(F.col("line_text"), text_format))
-    steps, texts = _step(steps, "_bare", [fields.unquote(F.get(parts, i), text_format) for i in range(len(schema))])
-    steps, texts = _step(steps, "_text", [fields.null_if_marked(t, f.dataType, text_format) for t, f in zip(texts, schema)])
+    steps, bare = _step(steps, "_bare", [fields.unquote(F.get(parts, i), text_format) for i in range(len(schema))])
+    texts = [fields.null_if_marked(text, field.dataType, text_format) for text, field in zip(bare, schema)]
+    steps, texts = _step(steps, "_text", texts)
     steps, values = _step(steps, "_value", [fields.read_field(t, f, text_format) for t, f in zip(texts, schema)])
 
     faults = [F.when(fields.badly_quoted(parts, text_format), "quotes")] if text_format.quoted else []
@@ -55,6 +57,18 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).drop("row")
 
 
+def recover_lines(
+    rejects: DataFrame, schema: StructType, formats: Sequence[TextFormat], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The typed rows of rejected lines that are good in one of ``formats``, with the first such ``delimiter``."""
+    recovered = []
+    for text_format in formats:
+        checked = check_lines(rejects.select(*keep, "line_text"), schema, text_format)
+        recovered.append(good_rows(checked, schema, keep).withColumn("delimiter", F.lit(text_format.delimiter)))
+        rejects = rejected_lines(checked)
+    return reduce(DataFrame.unionByName, recovered)
+
+
 def _step(rows: DataFrame, prefix: str, values: Sequence[Column]) -> tuple[DataFrame, list[Column]]:
     """Add ``values`` as working columns, and refer to them."""
     named = {f"{prefix}{position}": value for position, value in enumerate(values)}

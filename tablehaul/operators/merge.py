@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,10 @@ def apply_actions(rows: DataFrame, alias: str | None, actions: Sequence[Action],
     chosen = F.col("_action")
     numbers = (F.when(F.expr(action.condition), number) for number, action in enumerate(actions, 1))
     dropped = [number for number, action in enumerate(actions, 1) if action.values is None] + ([] if alias else [0])
-    values = {f.name: F.col(f"{quote(alias)}.{quote(f.name)}") if alias else F.lit(None).cast(f.dataType) for f in schema}
+    values = {
+        field.name: F.col(f"{quote(alias)}.{quote(field.name)}") if alias else F.lit(None).cast(field.dataType)
+        for field in schema
+    }
     for number, action in enumerate(actions, 1):
         for given, sql in (action.values or {}).items():
             (name,) = resolve([given], schema.names, "column")

@@ -50,8 +50,8 @@ def labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
 
 def count_rows(**frames: DataFrame) -> DataFrame:
     """One row with a count per frame, from a single pass that reads no column."""
-    sides = labelled({name: frame.select() for name, frame in frames.items()}, "side")
-    return sides.agg(*(F.count_if(F.col("side") == name).alias(name) for name in frames))
+    sides = labelled({name: frame.select() for name, frame in frames.items()}, "_side")
+    return sides.agg(*(F.count_if(F.col("_side") == name).alias(name) for name in frames))
 
 
 def reconcile_groups(
@@ -62,7 +62,7 @@ def reconcile_groups(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """The count check per group, with the source's sum minus the target's as ``<total>_diff``."""
-    at_source = F.col("side") == "source"
+    at_source = F.col("_side") == "source"
     counts = (
         _both_sides(source, target, [*groups, *totals])
         .groupBy(*map(column, groups))
@@ -78,6 +78,39 @@ def reconcile_groups(
     return with_count_check(counts, threshold)
 
 
+def reconcile_checksums(source: DataFrame, target: DataFrame, group: Column) -> DataFrame:
+    """Per value of ``group``, the row counts and whether both sides have the same rows (``in_sync``).
+
+    ``source`` must already be in warehouse form. Each side's 64-bit row hashes are summed, so contents
+    are verified by two scans that shuffle only a few numbers per group.
+    """
+    values = [column(name) for name in source.columns]
+    # A hash skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
+    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(28,0)")
+    at_source = F.col("_side") == "source"
+    return (
+        _both_sides(source, target, source.columns)
+        .groupBy(group)
+        .agg(
+            F.count_if(at_source).alias("src_cnt"),
+            F.count_if(~at_source).alias("tgt_cnt"),
+            (F.sum(F.when(at_source, row_hash).otherwise(-row_hash)) == 0).alias("in_sync"),
+        )
+    )
+
+
+def packed_key(keys: Sequence[str]) -> Column:
+    """The key columns as one struct, in which null equals null."""
+    return F.struct(*map(column, keys))
+
+
+def differing_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``packed_key``, as ``_key``, whose rows are not the same on both sides. Repeats count."""
+    surplus = F.sum(F.when(F.col("_side") == "source", 1).otherwise(-1)).alias("_surplus")
+    versions = _both_sides(source, target, source.columns).groupBy(*map(column, source.columns)).agg(surplus)
+    return versions.where(F.col("_surplus") != 0).select(packed_key(keys).alias("_key")).distinct()
+
+
 def diff_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key whose copy is ``missing``, ``deleted`` at the source, ``changed`` or ``repeated``.
 
@@ -95,8 +128,8 @@ def diff_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
         _both_sides(source, target, [*keys, *compared])
         .groupBy(*map(column, keys))
         .agg(
-            F.count_if(F.col("side") == "source").alias("source_rows"),
-            F.count_if(F.col("side") == "target").alias("target_rows"),
+            F.count_if(F.col("_side") == "source").alias("source_rows"),
+            F.count_if(F.col("_side") == "target").alias("target_rows"),
             F.concat_ws(",", *(F.when(disagrees(column(name)), name) for name in compared)).alias("changed"),
         )
     )
@@ -134,4 +167,4 @@ def absent_from_target(
 
 def _both_sides(source: DataFrame, target: DataFrame, names: Sequence[str]) -> DataFrame:
     columns = [quote(name) for name in names]
-    return labelled({"source": source.select(columns), "target": target.select(columns)}, "side")
+    return labelled({"source": source.select(columns), "target": target.select(columns)}, "_side")

@@ -4,18 +4,26 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablehaul.errors import ManifestError, TooManyBadLines
 from tablehaul.functions.fields import TextFormat
-from tablehaul.operators.lines import check_lines, good_rows, rejected_lines
+from tablehaul.operators.lines import check_lines, good_rows
 from tablehaul.operators.upsert import require_keys
 from tablehaul.session import report_frame
 from tablehaul.sinks.target import Draft, Target
 from tablehaul.sinks.warehouse import Table
-from tablehaul.sources.delimited import delivered_files, read_delivered, read_lines
+from tablehaul.sources.delimited import (
+    delivered_files,
+    has_large_file,
+    numbered_rejects,
+    read_delivered,
+    read_lines,
+    spread,
+    with_places,
+)
 from tablehaul.sources.manifests import listed_files, manifest_entries, missing_file_message, unreadable_message
 
 log = logging.getLogger(__name__)
@@ -55,29 +63,27 @@ class LoadResult:
 def load_files(
     paths: str | Sequence[str], target: Target, options: LoadOptions, quarantine: Table | None = None
 ) -> LoadResult:
-    """Load files, folders or globs; see ``load_lines``."""
-    return load_lines(read_lines(target.spark, paths, options.text_format), target, options, quarantine)
+    """Publish the good lines of files, folders or globs as rows of ``target``.
 
-
-def load_manifest(path: str, target: Target, options: LoadOptions, quarantine: Table | None = None) -> LoadResult:
-    """Load exactly the files that a manifest lists. A missing mandatory file raises ``ManifestError``."""
-    return load_files(listed_files(target.spark, path), target, options, quarantine)
-
-
-def load_lines(lines: DataFrame, target: Target, options: LoadOptions, quarantine: Table | None = None) -> LoadResult:
-    """Publish the good lines as rows of ``target``, or raise ``TooManyBadLines`` and change nothing.
-
-    Skipped lines are added to ``quarantine`` with their reason, if one is given.
+    Too many bad lines raise ``TooManyBadLines`` and change nothing. Lines that are skipped are added to
+    ``quarantine``, if one is given, with their file, their line number and the reason.
     """
-    schema = options.schema or target.schema()
-    draft, result = draft_load(lines, target, options)
+    schema, lines = options.schema or target.schema(), read_lines(target.spark, paths, options.text_format)
+    one_task_each = options.text_format.gzip and has_large_file(target.spark, paths)
+    draft, result = draft_load(spread(lines) if one_task_each else lines, target, options)
     if quarantine and result.skipped_lines:
-        quarantine.append(rejected_lines(check_lines(lines, schema, options.text_format)))
+        with numbered_rejects(check_lines(with_places(lines), schema, options.text_format)) as rejects:
+            quarantine.append(rejects)
     draft.publish()
     log.info("loaded %d rows into %s and skipped %d lines", result.loaded_rows, target.name, result.skipped_lines)
     return result
 
 
+def load_manifest(path: str, target: Target, options: LoadOptions, quarantine: Table | None = None) -> LoadResult:
+    """Load exactly the files that a manifest lists. A missing mandatory file raises ``ManifestError``."""
+    return load_files(listed_files(target.spark, path), target, options, quarantine)
+
+
 def draft_load(lines: DataFrame, target: Target, options: LoadOptions) -> tuple[Draft, LoadResult]:
     """Write the good lines as a draft. Bad lines are counted on the way, so the lines are read once."""
     schema = options.schema or target.schema()
@@ -135,7 +141,8 @@ def load_each_manifest(
     def lines_by_manifest() -> DataFrame:
         sound = [entry for entry in entries if entry.path and entry.manifest_url not in failures]
         lines = read_delivered(spark, sorted({entry.path for entry in sound}))
-        routes = report_frame(spark, [(e.file_id, e.manifest_url) for e in sound], "file_id string, manifest_url string")
+        pairs = [(entry.file_id, entry.manifest_url) for entry in sound]
+        routes = report_frame(spark, pairs, "file_id string, manifest_url string")
         return check_lines(lines, schema, options.text_format).join(routes, "file_id")
 
     if options.max_errors is not None:
@@ -153,5 +160,5 @@ def _fields_after(origin: str, target: Target, options: LoadOptions) -> StructTy
     return options.schema or StructType([field for field in target.schema() if field.name != origin])
 
 
-def _within_budget(bad_lines, options: LoadOptions):
+def _within_budget(bad_lines: Column, options: LoadOptions) -> Column:
     return F.lit(True) if options.max_errors is None else bad_lines <= options.max_errors

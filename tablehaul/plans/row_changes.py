@@ -18,9 +18,10 @@ Clauses = Mapping[str, SqlText]
 
 # These patterns match a statement's outline, in which anything quoted or bracketed is a run of ``#``.
 _TABLE = r"(?P<table>[\w#]+(?:\.[\w#]+)?)"
-_TARGET = rf"{_TABLE} (?:\s+(?:AS\s+)?(?!WHERE\b|USING\b)(?P<alias>[\w#]+))?"
+_TARGET = rf"{_TABLE} (?:\s+(?:AS\s+)?(?!USING\b)(?P<alias>[\w#]+))??"
 _SOURCE = r"\s*(?P<source>[\w.#]+) (?:\s+(?:AS\s+)?(?P<source_alias>[\w#]+))??"
-_WHERE = r"(?:\s*\bWHERE\b(?P<where>.+))?"
+# A WHERE that an empty placeholder left without its condition must not pass for an alias.
+_WHERE = r"(?:\s*\bWHERE\b(?P<where>.+))? (?<!\bWHERE)"
 
 CREATE = rf"""CREATE\s+OR\s+REPLACE\s+TABLE\s+{_TABLE} (?:\s+USING\s+PARQUET)?
               (?:\s+PARTITIONED\s+BY\s*(?P<partition_by>\#+))? \s*\bAS\b(?P<query>.+)"""

@@ -1,0 +1,34 @@
+"""Bring a target in line with its source by comparing rows, for sources whose dates cannot be trusted."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tablehaul.operators.audit import AUDIT_SCHEMA, Run, with_audit_columns
+from tablehaul.operators.conform import Selector, conform, map_columns, require_same_columns
+from tablehaul.operators.reconcile import differing_keys, packed_key
+from tablehaul.operators.upsert import require_keys
+from tablehaul.sinks.warehouse import Table
+from tablehaul.sources.tables import SourceTable
+from tablehaul.storage import written
+
+
+def sync_table(
+    table: SourceTable, target: Table, run: Run, key_fields: Sequence[str], select_fields: Sequence[Selector] = ()
+) -> None:
+    """Replace the rows of exactly those keys in which an existing ``target`` differs from its source.
+
+    The target then holds what a full refresh would load, so back-dated changes and deletes are caught
+    and null keys do not pile up. Unlike in a full refresh, rows that were right keep their audit values,
+    by which later jobs can tell what changed, and partitions without a difference are not rewritten.
+    """
+    rows = conform(table.read(), map_columns(table.columns, select_fields))
+    keys = require_keys(key_fields, rows.columns)
+    require_same_columns([*rows.columns, *AUDIT_SCHEMA.names], target.schema(), target.name)
+    with written(rows, "source") as source, written(differing_keys(source, target.read(), keys), "keys") as stale:
+
+        def by_key(either: DataFrame, how: str) -> DataFrame:
+            return either.join(stale, packed_key(keys) == stale["_key"], how)
+
+        added = with_audit_columns(by_key(source, "left_semi"), run)
+        target.rewrite(lambda old: by_key(old, "left_semi"), lambda old: by_key(old, "left_anti"), added)

@@ -4,12 +4,16 @@ A line's ``file_url`` is the path of its file. A large delivery may instead come
 named ``file_url=<escaped url>``; its parts are read in parallel and count as the one file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablehaul.functions.fields import TextFormat
+from tablehaul.storage import written
+
+LARGE_FILE_BYTES = 512 * 2**20
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], text_format: TextFormat) -> DataFrame:
@@ -38,5 +42,40 @@ def read_delivered(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("line_text"))
 
 
-def _file_url(files: DataFrame):
+def has_large_file(spark: SparkSession, paths: str | Sequence[str]) -> bool:
+    """Whether a file is more than one task should have to parse. Only sizes are looked at."""
+    files = spark.read.load([paths] if isinstance(paths, str) else list(paths), format="binaryFile")
+    return files.where(F.col("length") > LARGE_FILE_BYTES).count() > 0
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Deal lines out evenly, so that the one task that can read a gzip file does nothing but unpack it."""
+    return lines.withColumn("_turn", F.monotonically_increasing_id()).hint("rebalance", "_turn").drop("_turn")
+
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """Note where ``read_lines`` found each line: in which block of which file, and at what position."""
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return lines.withColumns({"_block": block, "_position": F.monotonically_increasing_id()})
+
+
+@contextmanager
+def numbered_rejects(checked: DataFrame) -> Iterator[DataFrame]:
+    """The rejects of lines that went through ``with_places`` and ``check_lines``, with their ``line_no``.
+
+    No file is ordered as a whole: good lines shrink to one count per block, and a reject's number is
+    its position in its block plus the lines of the blocks before.
+    """
+    reject = F.when(F.isnotnull("reason"), F.struct("_position", "line_text", "field_count", "reason"))
+    extent = F.min("_position").alias("start"), F.count("*").alias("lines")
+    with written(checked.groupBy("file_url", "_block", reject.alias("reject")).agg(*extent), "rejects") as found:
+        blocks = found.groupBy("file_url", "_block").agg(F.min("start").alias("start"), F.sum("lines").alias("lines"))
+        before = F.sum("lines").over(Window.partitionBy("file_url").orderBy("_block")) - F.col("lines")
+        offsets = blocks.select("_block", (before - F.col("start") + 1).alias("offset"))
+        line_no = (F.col("reject._position") + F.col("offset")).alias("line_no")
+        rejects = found.where(F.isnotnull("reject")).join(offsets, "_block")
+        yield rejects.select("file_url", line_no, "reject.line_text", "reject.field_count", "reject.reason")
+
+
+def _file_url(files: DataFrame) -> Column:
     return F.col("file_url" if "file_url" in files.columns else "_metadata.file_path").cast("string").alias("file_url")

@@ -79,4 +79,5 @@ def missing_file_message(manifest_url: str, file_url: str | None) -> str:
 def _parse_whole(text: Column) -> Column:
     """The JSON value that makes up all of ``text``. Brackets make the parser look beyond the first value."""
     values = F.try_parse_json(F.concat(F.lit("[["), text, F.lit("]]")))
-    return F.when(F.isnull(F.try_variant_get(values, "$[0][1]", "variant")), F.try_variant_get(values, "$[0][0]", "variant"))
+    first, second = (F.try_variant_get(values, f"$[0][{position}]", "variant") for position in (0, 1))
+    return F.when(F.isnull(second), first)

@@ -1,7 +1,4 @@
-"""Small file operations on shared storage, through the Hadoop file systems that Spark is set up with.
-
-Rows never pass through here: only names, manifests, scripts and progress markers do.
-"""
+"""Shared storage: scratch folders, and small files such as manifests, scripts and progress markers."""
 
 import tempfile
 import uuid
@@ -9,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -113,3 +110,11 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder.path
     finally:
         folder.remove()
+
+
+@contextmanager
+def written(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``rows`` computed once and kept in shared files for the length of a block, safe from lost executors."""
+    with scratch_folder(rows.sparkSession, label) as folder:
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -21,7 +21,9 @@ def append_stream(rows: DataFrame, target: Table, options: StreamOptions) -> Str
     return options.start(target.spark, _file_sink(rows, target))
 
 
-def append_new_rows(rows: DataFrame, target: Table, options: StreamOptions, ignore: Sequence[str] = ()) -> StreamingQuery:
+def append_new_rows(
+    rows: DataFrame, target: Table, options: StreamOptions, ignore: Sequence[str] = ()
+) -> StreamingQuery:
     """Append each distinct row once, without the columns in ``ignore``, however much later it comes again.
 
     No watermark can bound that, so the rows seen are kept on disk, spread by a hash of all columns.

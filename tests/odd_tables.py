@@ -12,9 +12,10 @@ import pyarrow.parquet as pq
 from tests.expected import data_folder
 
 TEXTS = [
-    *["", " ", "None", "none", "NULL", " None", "app", "kiosk", "APP", "app ", "a@b", "true", " FALSE ", "1", "0", "1\n"],
-    *["-17", "+5", "1234567890123456789", "٣", "2024-02-29", "2023-02-29", "2024-1-1", "a|b", 'say "hi", ok', '"', "\\"],
-    *["a\r\nb\tc\vd\fe f\x85g", "￿", "😀", "\x00", "é" * 1100, "x" + "😀" * 600, "€" * 700, "ab\n" * 800],
+    *["", " ", "None", "none", "NULL", " None", "app", "kiosk", "APP", "app ", "a@b"],
+    *["true", " FALSE ", "1", "0", "1\n", "-17", "+5", "1234567890123456789", "٣"],
+    *["2024-02-29", "2023-02-29", "2024-1-1", "a|b", 'say "hi", ok', '"', "\\"],
+    *["a\r\nb\tc\vd\fe\u2028f\x85g", "\uffff", "😀", "\x00", "é" * 1100, "x" + "😀" * 600, "€" * 700, "ab\n" * 800],
 ]
 MOMENTS = [
     datetime(2024, 6, 1, 2),
@@ -41,8 +42,8 @@ FIELDS = [
     ["2024-06-01", "2024-02-29", "1582-10-10", "9999-12-31", "None", "", "2024-02-30", "2024-6-1", "2024"],
     ["1.50", "-0.5", "7", "9999999999.99", "None", "", "1.555", "1.", "+1", "1e2", "10000000000"],
     ["2024-03-10 02:30:00", "2024-06-01 00:00:00.1", "2024-06-01 23:59:59.999999", "None", "", "2024-06-01"]
-    + ["2024-06-01 24:00:00", "2024-06-01T10:00:00", "2024-06-01 10:00:00.1234567", "2024-06-01 10:00:00 "],
-    ["memo", "", "None", " padded ", "x" + "😀" * 30, "a,b", "a|b", 'in"side', '"', '""', "back\\", " \x85"],
+    + ["2024-06-01 24:00:00", "2024-06-01T10:00:00", "2024-06-01 10:00:00.1234567", "2024-06-01 10:00:00\u2028"],
+    ["memo", "", "None", " padded ", "x" + "😀" * 30, "a,b", "a|b", 'in"side', '"', '""', "back\\", "\u2028\x85"],
 ]
 DELIMITERS = {"tab": "\t", "pipe": "|", "quoted": ","}
 ROW_COUNTS = {

@@ -21,9 +21,9 @@ def tablehaul(spark, capsys):
 
 def test_stage_then_query(tablehaul, warehouse, sample_tables):
     stage = (
-        f"stage --source-folder {sample_tables} --catalog {sample_tables}/source_columns.parquet -d {warehouse.database} "
+        f"stage --source-folder {sample_tables} --catalog {sample_tables}/source_columns.parquet "
         "--source-tables facilities --target-tables sites --select-fields facility_id=id region_name "
-        "--date-fields modified_on --source-system crm"
+        f"--date-fields modified_on --source-system crm -d {warehouse.database}"
     )
     assert "240 of 240 rows" in tablehaul(stage)
     assert "0 new, 240 of 240 rows" in tablehaul(f"{stage} -f 2999-01-01 --incremental --key-fields id")

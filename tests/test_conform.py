@@ -114,13 +114,14 @@ def test_values_are_converted_as_the_catalog_declares(frame):
 
 
 def test_without_a_catalog_types_follow_the_rows_and_text_stays_whole(spark):
-    rows = spark.sql("SELECT TIMESTAMP '2024-01-01 03:00:00+02:00' at, array(1, 2) ids, repeat('x', 70000) body, 0.1D n")
+    rows = spark.sql("SELECT TIMESTAMP '2024-01-01 03:00:00+02:00' at, array(1, 2) ids, repeat('x', 70000) s, 0.1D n")
     assert tuple(conform_by_schema(rows).first()) == (datetime(2024, 1, 1, 1), "[1,2]", "x" * 70000, 0.1)
 
 
 def test_rows_must_have_the_columns_that_their_catalog_or_target_has(frame):
     rows = frame([("a", 1)], "name string, id int")
-    assert align(rows, StructType.fromDDL("ID bigint, name string"), "people").first().asDict() == {"ID": 1, "name": "a"}
+    aligned = align(rows, StructType.fromDDL("ID bigint, name string"), "people")
+    assert aligned.first().asDict() == {"ID": 1, "name": "a"}
     with pytest.raises(SchemaMismatch):
         conform(rows, map_columns(PEOPLE))
     for other in ["id int", "id int, name string, city string", "id int, name int"]:

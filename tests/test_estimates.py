@@ -38,7 +38,8 @@ def test_distinct_keys_are_within_five_percent(spark, tables):
         GROUP BY ROLLUP (load_day)
         """
     )
-    for found, wanted in zip(sorted(estimates.keys_per_load_day(spark, tables).collect()), sorted(exact.fetchall()), strict=True):
+    estimated = estimates.keys_per_load_day(spark, tables).collect()
+    for found, wanted in zip(sorted(estimated), sorted(exact.fetchall()), strict=True):
         assert found[:2] == wanted[:2]
         assert found[2:] == pytest.approx(wanted[2:], rel=0.05, abs=2)
 
@@ -135,6 +136,13 @@ def test_held_out_faults_are_flagged_and_normal_deliveries_are_not(frame):
     assert anomalies.without_unusual(held_out, scores).agg(F.count_distinct("file_url")).first()[0] == 20
 
 
+def test_a_file_of_mostly_bad_lines_stands_out_among_files_with_some(spark):
+    scores = estimates.unusual_deliveries(spark, data_folder("sf0.01")).collect()
+    spoiled = [row for row in scores if row.bad_lines > row.line_count / 2]
+    assert spoiled and all(row.unusual and row.trait == "bad_lines" for row in spoiled)
+    assert sum(row.unusual for row in scores) <= 0.05 * len(scores)
+
+
 def test_every_delivered_file_gets_a_score(spark, tables):
     files = duckdb_over(tables).sql("SELECT file_url, count(*), true FROM feed_lines GROUP BY file_url").fetchall()
     scores = estimates.unusual_deliveries(spark, tables)

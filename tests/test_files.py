@@ -16,7 +16,7 @@ from tablehaul import EXTRACT_FORMAT, LoadOptions, TextFormat, export_rows, load
 from tablehaul.errors import DelimiterClash, ManifestError, TooManyBadLines
 from tablehaul.operators.lines import check_lines, good_rows, to_lines
 from tablehaul.plans.loading import load_each_file, load_each_manifest
-from tablehaul.session import report_frame
+from tablehaul.session import report_frame, session_settings
 from tablehaul.sources.delimited import read_lines
 from tablehaul.sources.manifests import read_manifests
 from tests.expected import bag, plan_of
@@ -103,7 +103,8 @@ def test_quotes_must_close_where_their_field_ends(frame):
 
 
 def test_a_line_is_split_only_once(spark, write):
-    plan = plan_of(good_rows(check_lines(read_lines(spark, write("a", "1|a"), TextFormat()), PAIRS, TextFormat()), PAIRS))
+    lines = read_lines(spark, write("a", "1|a"), TextFormat())
+    plan = plan_of(good_rows(check_lines(lines, PAIRS, TextFormat()), PAIRS))
     assert plan.count("split(") == 1
 
 
@@ -117,11 +118,33 @@ def test_a_load_skips_bad_lines_within_its_budget_and_otherwise_changes_nothing(
     result = load_files(damaged, target, LoadOptions(max_errors=3), quarantine)
     assert (result.loaded_rows, result.skipped_lines) == (2, 3)
     assert bag(target.read()) == bag([(1, "a"), (5, None)])
-    assert bag(quarantine.read().select("line_text", "reason")) == bag(
-        [("x|b", "id"), ("3", "field_count"), ("4|d|e", "field_count")]
+    assert bag(quarantine.read().drop("file_url")) == bag(
+        [(2, "x|b", 2, "id"), (3, "3", 1, "field_count"), (4, "4|d|e", 3, "field_count")]
     )
 
 
+def test_rejects_get_their_line_number_although_many_tasks_share_their_file(spark, warehouse, write):
+    bad_lines, quarantine = {"a": {1, 2, 777, 2000}, "b": {1500}}, warehouse.table("rejects")
+    paths = [
+        write(name, "".join("bad\n" if number in bad else f"{number}|good\n" for number in range(1, 2001)))
+        for name, bad in bad_lines.items()
+    ]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "6000", "spark.sql.files.openCostInBytes": "0"}):
+        load_files(paths, warehouse.table("pairs"), replace(OPTIONS, max_errors=None), quarantine)
+    found = [(Path(row.file_url).name, row.line_no) for row in quarantine.read().collect()]
+    assert bag(found) == bag((name, number) for name, bad in bad_lines.items() for number in bad)
+
+
+def test_the_lines_of_a_large_gzip_file_are_parsed_by_several_tasks(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("tablehaul.sources.delimited.LARGE_FILE_BYTES", 10)
+    (tmp_path / "all.gz").write_bytes(gzip.compress(b"1\tsame\n" * 1000))
+    target = warehouse.table("pairs")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = load_files(str(tmp_path / "all.gz"), target, replace(OPTIONS, text_format=EXTRACT_FORMAT))
+    assert result.loaded_rows == target.count() == 1000
+    assert len(target.read().inputFiles()) == 4
+
+
 def test_an_incremental_load_upserts_and_cuts_to_the_declared_width(spark, warehouse, write):
     spark.sql(f"CREATE TABLE {warehouse.database}.pairs (id INT, name VARCHAR(3)) USING parquet")
     spark.sql(f"INSERT INTO {warehouse.database}.pairs VALUES (1, 'a'), (2, 'b')")
@@ -205,4 +228,5 @@ def test_a_failed_manifest_does_not_stop_the_others(spark, warehouse, write, tmp
     failures = load_each_manifest(manifests, str(tmp_path / "in"), target, OPTIONS)
     assert {Path(url).name for url in failures} == {"lost", "cut", "dirty"}
     assert f"{a}2" in str(failures[str(tmp_path / "lost")])
-    assert bag((Path(row[0]).name, row.id) for row in target.read().collect()) == bag([("both", 1), ("both", 2), ("again", 2)])
+    loaded = [(Path(row.manifest_url).name, row.id) for row in target.read().collect()]
+    assert bag(loaded) == bag([("both", 1), ("both", 2), ("again", 2)])

@@ -24,7 +24,7 @@ def tangle():
     return chain | broken_chain | ring | {500: 500} | {node: pick.randrange(700) for node in range(501, 700)}
 
 
-@pytest.mark.parametrize("parents", [tangle(), {1: 2, 2: 1}, {1: None, 2: 9}, {}], ids=["tangle", "ring", "flat", "empty"])
+@pytest.mark.parametrize("parents", [tangle(), {1: 2, 2: 1}, {1: None, 2: 9}, {}])
 def test_roots_equal_walking_every_chain(frame, tmp_path, parents):
     roots = find_roots(frame(parents.items(), "id int, parent int"), "id", "parent", str(tmp_path))
     assert bag(roots) == bag(walk(parents, node) for node in parents)

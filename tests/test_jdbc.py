@@ -8,7 +8,17 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tablehaul import Database, JdbcSource, JdbcWarehouse, LoadOptions, Run, StageOptions, load_files, run_script, stage_table
+from tablehaul import (
+    Database,
+    JdbcSource,
+    JdbcWarehouse,
+    LoadOptions,
+    Run,
+    StageOptions,
+    load_files,
+    run_script,
+    stage_table,
+)
 from tablehaul.errors import CountCheckFailed, DatabaseError, SourceNotFound
 from tablehaul.operators.changes import changed_since
 from tablehaul.operators.column_types import SourceColumn, width_of
@@ -136,7 +146,8 @@ def test_columns_come_from_the_catalog_where_the_database_has_one(database):
                table_schema VARCHAR(9), table_name VARCHAR(9), column_name VARCHAR(9), ordinal_position INT,
                data_type VARCHAR(9), character_maximum_length INT, numeric_precision INT, numeric_scale INT)""",
         """INSERT INTO information_schema.columns VALUES
-               ('dbo', 'fees', 'note', 2, 'nvarchar', -1, NULL, NULL), ('dbo', 'fees', 'fee', 1, 'money', NULL, 19, 4)""",
+               ('dbo', 'fees', 'note', 2, 'nvarchar', -1, NULL, NULL),
+               ('dbo', 'fees', 'fee', 1, 'money', NULL, 19, 4)""",
     )
     database.family = replace(database.family, catalog="information_schema.columns")
     assert JdbcSource(database).columns("dbo.[Fees]") == [

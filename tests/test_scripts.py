@@ -8,8 +8,9 @@ from tablehaul.errors import ScriptError
 from tablehaul.sources.tables import expose_tables
 from tests.expected import bag
 
-STOCK = "(VALUES (1, 'a', 5, 1), (2, 'b', 0, 1), (2, 'b', 0, 2), (3, NULL, NULL, 2), (NULL, 'n', 7, 3)) v(id, name, qty, shelf)"
-MOVES = "(VALUES (1, 'A', 10, 3), (2, 'B', -1, 1), (9, 'z', 1, 4), (NULL, 'N', 2, 1)) v(id, name, qty, shelf)"
+NAMES = "v(id, name, qty, shelf)"
+STOCK = f"(VALUES (1, 'a', 5, 1), (2, 'b', 0, 1), (2, 'b', 0, 2), (3, NULL, NULL, 2), (NULL, 'n', 7, 3)) {NAMES}"
+MOVES = f"(VALUES (1, 'A', 10, 3), (2, 'B', -1, 1), (9, 'z', 1, 4), (NULL, 'N', 2, 1)) {NAMES}"
 
 
 @pytest.fixture
@@ -31,9 +32,9 @@ def test_a_script_runs_in_order_returns_its_last_query_and_can_be_repeated(spark
         SELECT * FROM pets; -- and that's all
         """
     )
-    since = datetime(2020, 5, 6, 7)
+    since, params = datetime(2020, 5, 6, 7), "first-owl, second-fox"
     for path in (script, script.as_uri()):
-        result = run_script(warehouse, path, sql="SELECT 1", params="first-owl, second-fox", from_date=since, batch_id=8)
+        result = run_script(warehouse, path, sql="SELECT 1", params=params, from_date=since, batch_id=8)
         assert bag(result) == bag([("owl", since, 8), ("fox", since, 8)])
     assert spark.catalog.currentDatabase() == "default"
 
@@ -76,10 +77,12 @@ def test_a_failed_statement_changes_nothing_and_ends_the_script(warehouse, stock
         "DELETE FROM stock USING moves m WHERE stock.id = m.id",
         "TRUNCATE TABLE stock",
         "UPDATE stock SET id = qty, qty = id, name = concat(name, ', set') WHERE qty > 0",
-        "UPDATE stock s SET shelf = (SELECT max(m.shelf) FROM moves m WHERE m.id = s.id) WHERE id IN (SELECT id FROM moves)",
+        """UPDATE stock s SET shelf = (SELECT max(m.shelf) FROM moves m WHERE m.id = s.id)
+           WHERE id IN (SELECT id FROM moves)""",
         "UPDATE stock SET qty = if(name IS DISTINCT FROM 'b', 1, 0), name = id IS DISTINCT  FROM shelf",
         "UPDATE stock SET qty = stock.qty + m.qty FROM moves m WHERE m.id = stock.id",
-        "MERGE INTO stock USING moves ON stock.id = moves.id WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
+        """MERGE INTO stock USING moves ON stock.id = moves.id
+           WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *""",
         """MERGE INTO stock AS s USING (SELECT * FROM moves) m ON s.id = m.id
            WHEN MATCHED AND m.qty < 0 THEN DELETE
            WHEN MATCHED THEN UPDATE SET qty = CASE WHEN m.qty > 5 THEN s.qty + m.qty ELSE 0 END
@@ -117,7 +120,8 @@ def test_scripts_see_source_tables_and_registered_functions(spark, warehouse, sa
     source = FolderSource(spark, sample_tables)
     expose_tables(source, ["dbo.[region]"])
     spark.udf.register("doubled", lambda number: 2 * number, "bigint")
-    assert run_script(warehouse, sql="SELECT doubled(count(*)) FROM region").first()[0] == 2 * source.read("region").count()
+    result = run_script(warehouse, sql="SELECT doubled(count(*)) FROM region")
+    assert result.first()[0] == 2 * source.read("region").count()
 
 
 def test_a_variable_is_a_value_and_never_sql(warehouse, stock):

@@ -5,9 +5,19 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tablehaul import ExtractArea, Run, SourceTable, SparkSource, StageOptions, clone_table, stage_table, stage_tables
+from tablehaul import (
+    ExtractArea,
+    Run,
+    SourceTable,
+    SparkSource,
+    StageOptions,
+    TextFormat,
+    clone_table,
+    stage_table,
+    stage_tables,
+    sync_table,
+)
 from tablehaul.errors import CountCheckFailed, RunStopped, SchemaMismatch, SourceNotFound
-from tablehaul.functions.fields import TextFormat
 from tests.expected import bag
 
 COLUMNS = "id int, name string, changed timestamp_ntz"
@@ -75,7 +85,8 @@ def test_wrong_options_fail_before_the_source_is_read(warehouse, people, options
 def test_an_upsert_cuts_text_to_the_width_of_its_target(warehouse, people, frame):
     target = warehouse.table("people")
     clone_table(people, target)
-    stage_table(SourceTable.of("people", frame([(1, "Augusta", MAY)], COLUMNS), {"name": 40}), target, Run(JULY), UPSERT)
+    widened = SourceTable.of("people", frame([(1, "Augusta", MAY)], COLUMNS), {"name": 40})
+    stage_table(widened, target, Run(JULY), UPSERT)
     assert names(target) == bag([(1, "Augu")])
 
 
@@ -91,13 +102,28 @@ def test_the_last_published_load_decides_where_the_next_one_starts(warehouse, pe
     assert (result.from_date, result.new_rows) == (datetime(2024, 5, 31), 1)
 
 
+def test_a_sync_reloads_only_the_keys_that_differ(warehouse, frame):
+    def source(*rows):
+        return SourceTable.of("people", frame(rows, "id int, name string"))
+
+    target = warehouse.table("people")
+    earlier = (1, "same"), (2, None), (3, "gone"), (4, "twice"), (4, "twice"), (None, "same")
+    stage_table(source(*earlier), target, Run(JUNE))
+    now = (1, "same"), (2, "filled"), (4, "twice"), (5, "new"), (None, "same")
+    for start in (JULY, JULY + timedelta(days=1)):
+        sync_table(source(*now), target, Run(start), ["id"])
+        assert names(target) == bag(now)
+        assert {row.id for row in target.read().collect() if row.etl_row_update_dts == JULY} == {2, 4, 5}
+
+
 @pytest.mark.parametrize("at_once", [1, 3])
 def test_a_run_of_several_tables_stops_at_its_first_failure(spark, warehouse, people, at_once):
     for name in "abc":
         people.read().createOrReplaceTempView(f"people_{name}")
-    sources, too_short = ["people_a", "people_b", "people_c"], {"date_fields": ["changed"], "from_date": JUNE}
+    pairs = ["people_a", "people_b", "people_c"], ["a", "b", "c"]
+    too_short = {"people_b": {"date_fields": ["changed"], "from_date": JUNE}}
     with pytest.raises(RunStopped, match="people_b") as stop:
-        stage_tables(SparkSource(spark), warehouse, sources, "abc", Run(JULY), overrides={"people_b": too_short}, at_once=at_once)
+        stage_tables(SparkSource(spark), warehouse, *pairs, Run(JULY), overrides=too_short, at_once=at_once)
     assert [result.source for result in stop.value.results] == ["people_a"]
     assert [warehouse.table(name).exists() for name in "abc"] == [True, False, False]
     assert warehouse.table("c").unused_folders() == []

@@ -73,7 +73,9 @@ def test_a_change_is_passed_on_once_across_restarts(spark, warehouse, folder, op
 
 
 @pytest.mark.parametrize("partition_by", [None, {"half": "id DIV 3"}], ids=["whole", "partitioned"])
-def test_upserts_cope_with_late_split_and_repeated_batches(spark, warehouse, frame, folder, options, run_waves, partition_by):
+def test_upserts_cope_with_late_split_and_repeated_batches(
+    spark, warehouse, frame, folder, options, run_waves, partition_by
+):
     target = warehouse.table("current", partition_by)
     target.replace(frame([(1, "old"), (4, "old"), (4, "old"), (None, "old")], "id int, value string"))
     run_waves(
@@ -106,7 +108,8 @@ def test_every_arriving_line_ends_in_the_target_or_the_quarantine_once(spark, wa
     # The bad lines are made up for the test.
     for name, text in {"first": "1|a\n1|a\n\n", "second": "x|b\n2|b\n"}.items():
         Path(folder, name).write_text(text)
-        load_arriving_lines(watch_lines(spark, folder), target, quarantine, schema, TextFormat(), options).awaitTermination()
+        lines = watch_lines(spark, folder)
+        load_arriving_lines(lines, target, quarantine, schema, TextFormat(), options).awaitTermination()
         forget_last_commit(options)
     assert bag(target.read().select("id", "name")) == bag([(1, "a"), (1, "a"), (2, "b")])
     assert bag(quarantine.read().select("line_text", "reason")) == bag([("", "field_count"), ("x|b", "id")])
