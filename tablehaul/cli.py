@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         settings = dict(setting.split("=", 1) for setting in args.conf)
         args.run(spark or start_session(f"tablehaul {args.command}", LASTING_CATALOG | settings), args)
-    except (TablehaulError, ValueError, OSError) as error:
+    except (TablehaulError, PySparkException, OSError, ValueError) as error:
         print(f"tablehaul {args.command}: {error}", file=sys.stderr)
         return 2 if isinstance(error, ValueError) else 1
     return 0

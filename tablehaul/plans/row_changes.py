@@ -48,10 +48,11 @@ def run_row_change(warehouse: Warehouse, statement: SqlText) -> bool:
 def _parquet_table(warehouse: Warehouse, clauses: Clauses) -> Table | None:
     """The table that a statement names, if it is stored as Parquet or is about to be created."""
     catalog, written = warehouse.spark.catalog, clauses["table"].text
-    if catalog.currentCatalog() != "spark_catalog":
+    database, _, name = written.replace("`", "").rpartition(".")
+    database = database or catalog.currentDatabase()
+    if catalog.currentCatalog() != "spark_catalog" or not catalog.databaseExists(f"spark_catalog.{quote(database)}"):
         return None
-    name = written if "." in written else f"{catalog.currentDatabase()}.{written}"
-    table = warehouse.table(name.replace("`", ""), [_bare_name(item) for item in _items(clauses.get("partition_by"))])
+    table = warehouse.table(f"{database}.{name}", [_bare_name(item) for item in _items(clauses.get("partition_by"))])
     layout = table.entry.layout()
     if layout is None:
         return table if "query" in clauses else None

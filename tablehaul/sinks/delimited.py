@@ -92,6 +92,7 @@ def write_manifest(spark: SparkSession, files: Sequence[str], folder: str, name:
     """List ``files`` as mandatory in a new manifest, which is named by its time of writing by default."""
     name = name or f"{datetime.now(UTC):%Y%m%d-%H%M%S%f}"
     content = {"entries": [{"url": url, "mandatory": True} for url in dict.fromkeys(files)]}
-    manifest = Manifest(posixpath.join(folder, name), content)
-    Storage(spark).write_text(manifest.url, json.dumps(content))
+    storage = Storage(spark)
+    manifest = Manifest(storage.qualify(posixpath.join(folder, name)), content)
+    storage.write_text(manifest.url, json.dumps(content))
     return manifest

@@ -45,6 +45,8 @@ class Warehouse:
         new columns to the SQL that computes them. Without it a table keeps the partitioning it has.
         """
         database, _, table = name.rpartition(".")
+        if database and not self.spark.catalog.databaseExists(quote(database)):
+            raise ValueError(f"there is no database {database} for the table {name}")
         entry = CatalogEntry(self.spark, database or self.database, table)
         if partition_by is not None and not isinstance(partition_by, Mapping):
             partition_by = dict.fromkeys(partition_by)

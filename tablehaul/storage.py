@@ -50,7 +50,7 @@ class Storage:
         """Create a small file. An existing file is an error and stays as it is."""
         system, located = self._locate(path)
         if system.exists(located):
-            raise FileExistsError(path)
+            raise FileExistsError(f"{path} already exists")
         stream = system.create(located, False)
         try:
             stream.write(text.encode("utf-8"))

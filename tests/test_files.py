@@ -19,6 +19,7 @@ from tablehaul.plans.loading import load_each_file, load_each_manifest
 from tablehaul.session import report_frame, session_settings
 from tablehaul.sources.delimited import read_lines
 from tablehaul.sources.manifests import read_manifests
+from tablehaul.storage import Storage
 from tests.expected import bag, plan_of
 
 PAIRS = StructType().add("id", "integer").add("name", "string")
@@ -199,7 +200,7 @@ def test_a_manifest_lists_exactly_the_exported_files(spark, warehouse, frame, tm
     extract = export_rows(rows.coalesce(1), str(tmp_path / "odd name 100%"), rows_per_file=4)
     manifest = write_manifest(spark, extract.files, str(tmp_path / "lists"))
     assert len(extract.files) == 3
-    assert json.loads(Path(manifest.url).read_text()) == manifest.content == json.loads(listing(*extract.files))
+    assert json.loads(Storage(spark).read_text(manifest.url)) == manifest.content == json.loads(listing(*extract.files))
     datetime.strptime(Path(manifest.url).name, "%Y%m%d-%H%M%S%f")
     with pytest.raises(FileExistsError):
         write_manifest(spark, [], str(tmp_path / "lists"), Path(manifest.url).name)

@@ -33,7 +33,8 @@ def test_one_step_equals_upserting_every_extract_in_turn(frame):
     pick = random.Random(3)
 
     def some_rows(count, steps):
-        return [(pick.choice([None, 1, 1, 2, 3, 4]), pick.choice([None, 1, 2]), pick.choice(steps)) for _ in range(count)]
+        choices = [None, 1, 1, 2, 3, 4], [None, 1, 2], steps
+        return [tuple(map(pick.choice, choices)) for _ in range(count)]
 
     old, extracts = some_rows(25, [0]), some_rows(40, [1, 2, 3, 4])
     state, report = old, []
