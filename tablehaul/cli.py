@@ -67,7 +67,7 @@ def _clone(spark: SparkSession, args: Namespace) -> None:
     layout = {"partition_by": dict(args.partition_by)} if args.partition_by else {}
     target = _warehouse(spark, args).table(args.target_table, **layout)
     options = StageOptions(args.select_fields, incremental=args.incremental)
-    clone_table(_source(spark, args).table(args.source_table), target, options)
+    clone_table(_source(spark, args).table(args.source_table).columns, target, options)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:

@@ -9,7 +9,7 @@ from tablehaul.operators.column_types import plan_columns
 from tablehaul.operators.conform import conform, map_columns
 from tablehaul.operators.reconcile import labelled
 from tablehaul.session import report_frame
-from tablehaul.sources.catalog import scan_columns, schema_changes
+from tablehaul.sources.catalog import describe_table, scan_columns, schema_changes
 
 
 def columns_of_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def typed_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cloned_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and row counts of a target that a clone recreates, one it keeps and one it creates."""
-    source = catalogued_source(spark, data_dir)
+    catalog = read(spark, data_dir, "source_columns")
     warehouse = warehouse_with(spark, data_dir, "landed_preferences", "landed_accounts")
     clones = {
         "recreated": ("dbo.user_preferences", "landed_preferences", False),
@@ -46,7 +46,7 @@ def cloned_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = {}
     for name, (source_name, target_name, incremental) in clones.items():
         target = warehouse.table(target_name)
-        clone_table(source.table(source_name), target, StageOptions(incremental=incremental))
+        clone_table(describe_table(catalog, source_name), target, StageOptions(incremental=incremental))
         targets[name] = target.read()
     columns = report_frame(
         spark,

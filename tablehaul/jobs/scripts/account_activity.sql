@@ -1,12 +1,12 @@
 -- Rate every account by its visits in the window. Needs a function spend_band(fees) in the session.
-DELETE FROM landed_preferences p
-WHERE NOT EXISTS (SELECT 1 FROM landed_accounts a WHERE a.user_id = p.user_id);
-
 CREATE OR REPLACE TABLE account_activity AS
 SELECT user_id, max(is_active) AS is_active, 0L AS visit_rows, 'idle' AS band
 FROM landed_accounts
 GROUP BY user_id;
 
+DELETE FROM landed_preferences p
+WHERE NOT EXISTS (SELECT 1 FROM account_activity a WHERE a.user_id = p.user_id);
+
 MERGE INTO account_activity a
 USING (
     SELECT user_id, count(*) AS visit_rows, sum(fee) AS fees

@@ -1,7 +1,7 @@
 -- Each visit with the version of one preference that was in force for its account at the time.
 -- Accounts with few versions take a range join, which tries a bounded number of periods per visit.
 -- For the other, busy accounts that would be quadratic, so their visits and versions are merged in time order.
-CREATE OR REPLACE VIEW preference_versions AS
+CREATE OR REPLACE TABLE preference_versions AS
 SELECT user_id, coalesce(modified_on, created_on) AS valid_from, preference_value
 FROM (
     SELECT user_id, preference_type_id, preference_value, created_on, modified_on FROM landed_preferences
@@ -13,45 +13,51 @@ SEMI JOIN (
 ) USING (preference_type_id)
 WHERE user_id IS NOT NULL AND coalesce(modified_on, created_on) IS NOT NULL;
 
--- These two are tables, so that Spark knows their size and can split a hot account when it joins them.
 CREATE OR REPLACE TABLE busy_accounts AS
 SELECT user_id FROM preference_versions GROUP BY user_id HAVING count(*) > 32;
 
+-- Of tied versions, all but the one with the greatest value get an empty period.
 CREATE OR REPLACE TABLE quiet_periods AS
-SELECT user_id,
-       valid_from,
-       lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, preference_value) AS valid_to,
-       preference_value
+SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, preference_value) AS valid_to
 FROM preference_versions
 ANTI JOIN busy_accounts USING (user_id);
 
 CREATE OR REPLACE TABLE visit_preferences AS
--- One row per busy account and instant at which it has a version or a visit.
-WITH moments AS (
-    SELECT user_id, moment, unix_date(CAST(moment AS DATE)) * 24L + hour(moment) AS hour_no, max(version) AS version
-    FROM (
-        SELECT user_id, valid_from AS moment, struct(valid_from, preference_value) AS version FROM preference_versions
-        UNION ALL
-        SELECT user_id, visited_at, NULL FROM facility_visits WHERE visited_at IS NOT NULL
-    )
+WITH busy_visits AS (
+    SELECT visit_id, user_id, visited_at, unix_date(CAST(visited_at AS DATE)) * 24L + hour(visited_at) AS hour_no
+    FROM facility_visits
+    SEMI JOIN busy_accounts USING (user_id)
+),
+busy_versions AS (
+    SELECT user_id,
+           unix_date(CAST(valid_from AS DATE)) * 24L + hour(valid_from) AS hour_no,
+           struct(valid_from, max(preference_value) AS preference_value) AS version
+    FROM preference_versions
     SEMI JOIN busy_accounts USING (user_id)
-    GROUP BY user_id, moment
+    GROUP BY user_id, valid_from
 ),
--- Every hour is swept by a task of its own, starting from the version that earlier hours left in force.
+-- Each clock hour is merged on its own, starting from the version that the earlier hours left in force.
 hour_starts AS (
-    SELECT user_id, hour_no,
+    SELECT user_id,
+           hour_no,
            max(max(version)) OVER (
                PARTITION BY user_id ORDER BY hour_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-           ) AS carried
-    FROM moments
+           ) AS version
+    FROM (SELECT * FROM busy_versions UNION ALL SELECT DISTINCT user_id, hour_no, NULL FROM busy_visits)
     GROUP BY user_id, hour_no
 ),
+-- Visits at the same instant are looked up once, so that a flood of copies does not fill one hour.
 in_force AS (
     SELECT user_id,
-           moment AS visited_at,
-           coalesce(max(version) OVER (PARTITION BY user_id, hour_no ORDER BY moment), carried) AS version
-    FROM moments
-    JOIN hour_starts USING (user_id, hour_no)
+           visited_at,
+           max(version) OVER (PARTITION BY user_id, hour_no ORDER BY coalesce(visited_at, version.valid_from)) AS found
+    FROM (
+        SELECT DISTINCT user_id, hour_no, NULL AS version, visited_at FROM busy_visits
+        UNION ALL
+        SELECT *, NULL FROM busy_versions
+        UNION ALL
+        SELECT *, NULL FROM hour_starts
+    )
 )
 SELECT v.visit_id, v.user_id, v.visited_at, p.valid_from, p.preference_value
 FROM facility_visits v
@@ -59,7 +65,6 @@ ANTI JOIN busy_accounts b ON v.user_id = b.user_id
 LEFT JOIN quiet_periods p
     ON v.user_id = p.user_id AND v.visited_at >= p.valid_from AND (v.visited_at < p.valid_to OR p.valid_to IS NULL)
 UNION ALL
-SELECT visit_id, user_id, visited_at, version.valid_from, version.preference_value
-FROM facility_visits
-SEMI JOIN busy_accounts USING (user_id)
+SELECT visit_id, user_id, visited_at, found.valid_from, found.preference_value
+FROM busy_visits
 LEFT JOIN in_force USING (user_id, visited_at);

@@ -5,8 +5,8 @@ A text column's width counts UTF-8 bytes and travels in the metadata of its fiel
 """
 
 import re
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -128,6 +128,17 @@ def describe_schema(schema: T.StructType, widths: Mapping[str, int] | None = Non
     return [_describe_field(field, declared.get(field.name, width_of(field))) for field in schema]
 
 
+def fill_decimal_gaps(declared: Sequence[SourceColumn], stored: Sequence[SourceColumn]) -> list[SourceColumn]:
+    """Where a catalog gives only one of a decimal's two sizes, go by the stored type instead of losing digits."""
+    decimals = {column.name.lower(): column for column in stored if column.data_type in DECIMAL_TYPES}
+
+    def filled(column: SourceColumn) -> SourceColumn:
+        half_declared = column.data_type in DECIMAL_TYPES and (column.precision is None) != (column.scale is None)
+        return replace(decimals.get(column.name.lower(), column), name=column.name) if half_declared else column
+
+    return [filled(column) for column in declared]
+
+
 def _describe_field(field: T.StructField, width: int | None) -> SourceColumn:
     match field.dataType:
         case T.DecimalType(precision=precision, scale=scale):

@@ -18,6 +18,7 @@ from tablehaul.functions.times import Moment
 from tablehaul.plans.parameters import Parameters, fill_placeholders, resolve_parameters
 from tablehaul.plans.row_changes import run_row_change
 from tablehaul.plans.sql_text import split_statements
+from tablehaul.session import ALWAYS_SPLIT_HOT_KEYS, session_settings
 from tablehaul.sinks.warehouse import Warehouse
 from tablehaul.storage import Storage
 
@@ -107,11 +108,13 @@ def _read_script(spark: SparkSession, script: str | Path) -> str:
 
 def _run_in_spark(warehouse: Warehouse, text: str) -> DataFrame | None:
     statements, result = split_statements(text), None
-    with warehouse.in_use():
+    spark = warehouse.spark
+    skew = {ALWAYS_SPLIT_HOT_KEYS: spark.conf.get(ALWAYS_SPLIT_HOT_KEYS, "true")}
+    with warehouse.in_use(), session_settings(spark, skew):
         for number, statement in enumerate(statements, 1):
             log.info("running statement %d of %d", number, len(statements))
             try:
-                result = None if run_row_change(warehouse, statement) else warehouse.spark.sql(statement.text)
+                result = None if run_row_change(warehouse, statement) else spark.sql(statement.text)
                 if result is not None and not result.columns:
                     result = None
                 if result is not None and number < len(statements):

@@ -19,7 +19,7 @@ from tablehaul.functions.names import resolve
 from tablehaul.functions.times import Moment
 from tablehaul.operators.audit import AUDIT_SCHEMA, Run, last_load_time, with_audit_columns
 from tablehaul.operators.changes import change_bound
-from tablehaul.operators.column_types import RESERVED_NAMES, text_field, width_of
+from tablehaul.operators.column_types import RESERVED_NAMES, SourceColumn, text_field, width_of
 from tablehaul.operators.conform import (
     ColumnMapping,
     Selector,
@@ -73,8 +73,8 @@ class StageOptions:
         if self.overlap is not None and (self.from_date or not self.incremental):
             raise ValueError("an overlap is for incremental runs and takes the place of from_date")
 
-    def mappings(self, table: SourceTable) -> list[ColumnMapping]:
-        return map_columns(table.columns, self.select_fields, self.reserved_names)
+    def mappings(self, columns: Sequence[SourceColumn]) -> list[ColumnMapping]:
+        return map_columns(columns, self.select_fields, self.reserved_names)
 
 
 @dataclass(frozen=True)
@@ -135,9 +135,9 @@ def stage_tables(
     return results
 
 
-def clone_table(table: SourceTable, target: Target, options: StageOptions = StageOptions()) -> None:
-    """Create an empty target for a source table. An incremental clone keeps a target that exists."""
-    schema = _target_schema(options.mappings(table))
+def clone_table(columns: Sequence[SourceColumn], target: Target, options: StageOptions = StageOptions()) -> None:
+    """Create an empty target for a source table's columns. An incremental clone keeps a target that exists."""
+    schema = _target_schema(options.mappings(columns))
     if not (options.incremental and target.exists()):
         target.create(schema)
 
@@ -145,7 +145,7 @@ def clone_table(table: SourceTable, target: Target, options: StageOptions = Stag
 def extract_rows(table: SourceTable, run: Run, options: StageOptions = StageOptions()) -> DataFrame:
     """The rows of an export: the changed rows' selected values as the source has them, and audit values."""
     rows = table.read(options.date_fields, options.from_date)
-    return with_audit_columns(select_fields(rows, options.mappings(table)), run)
+    return with_audit_columns(select_fields(rows, options.mappings(table.columns)), run)
 
 
 class _TableJob:
@@ -153,7 +153,7 @@ class _TableJob:
 
     def __init__(self, table: SourceTable, target: Target, options: StageOptions):
         self.table, self.target, self.options = table, target, options
-        self.mappings = options.mappings(table)
+        self.mappings = options.mappings(table.columns)
         resolve(options.date_fields, [source.name for source in table.columns], "date fields")
         if not options.incremental:
             return

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Splits a hot join key even where that costs one more shuffle for the step after the join.
+ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs one more shuffle for the step after the join.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    ALWAYS_SPLIT_HOT_KEYS: "true",
+    # Hash a delta's keys where each partition of them proves this small, which spares sorting the target.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM does not compile longer methods, which the one projection of a wide table can exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column expression makes wide tables slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -71,6 +71,7 @@ class Table(Target):
         self.name = f"{entry.database}.{entry.table}"
         self.entry = entry
         self.folder = folder
+        self.stream_folder = f"{folder}/stream"
         self._partition_by = partition_by
 
     def exists(self) -> bool:
@@ -84,7 +85,10 @@ class Table(Target):
         return StructType([field for field in self._columns() if DERIVED_AS not in field.metadata])
 
     def attach(self, path: str) -> "Table":
-        """Create the table over existing Parquet files, without copying. No method here ever changes them."""
+        """Create the table over existing Parquet files, without copying them.
+
+        No method of this class changes those files, but a SQL ``INSERT`` into the table would.
+        """
         self.entry.register(Storage(self.spark).qualify(path), None)
         return self
 
@@ -121,6 +125,8 @@ class Table(Target):
             return
         schema = self.schema()
         rows = align(rows, schema, self.name)
+        if layout.location == self.stream_folder:
+            raise ValueError(f"readers of {self.name} see only the rows that its stream writes")
         if layout.external and not layout.location.startswith(self.folder + "/"):
             self.replace(self.read().to(schema).unionByName(rows))
         else:

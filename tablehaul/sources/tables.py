@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from tablehaul.errors import SourceNotFound
 from tablehaul.functions.names import quote
 from tablehaul.functions.times import Moment
 from tablehaul.operators.changes import changed_since
-from tablehaul.operators.column_types import SourceColumn, describe_schema
+from tablehaul.operators.column_types import SourceColumn, describe_schema, fill_decimal_gaps
 from tablehaul.sources.catalog import describe_table, split_table_name
 from tablehaul.storage import Storage
 
@@ -80,9 +80,8 @@ class FolderSource:
         declared = describe_table(self.catalog, name) if self.catalog is not None else None
         if not Storage(self.spark).exists(self.path(name)):
             raise SourceNotFound(f"{name} has no files at {self.path(name)}")
-        rows = self.read(name)
-        columns = declared or describe_schema(rows.schema, self.widths.get(split_table_name(name)[1]))
-        return _FrameTable(name, columns, rows)
+        table = SourceTable.of(name, self.read(name), self.widths.get(split_table_name(name)[1]))
+        return replace(table, columns=fill_decimal_gaps(declared, table.columns)) if declared else table
 
 
 @dataclass(frozen=True)

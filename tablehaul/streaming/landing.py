@@ -67,7 +67,7 @@ def load_arriving_lines(
 
 def _file_sink(rows: DataFrame, target: Table) -> DataStreamWriter:
     """Spark's file sink logs the files of each batch, and readers see only those: rows of others would vanish."""
-    folder, layout = f"{target.folder}/stream", target.entry.layout()
+    folder, layout = target.stream_folder, target.entry.layout()
     if layout is None:
         target.entry.register(folder, rows.schema.toNullable())
     elif layout.location != folder:

@@ -10,6 +10,7 @@ from tablehaul.functions.names import column, quote
 from tablehaul.operators.conform import require_same_columns
 from tablehaul.operators.upsert import latest_versions, matching, require_keys
 from tablehaul.sinks.warehouse import Table
+from tablehaul.storage import written
 from tablehaul.streaming.arrivals import StreamOptions, batch_label
 
 
@@ -36,10 +37,7 @@ def upsert_stream(
         if target.has_label(label):
             return
         streamed = matching(target.read().where(F.isnotnull(column(version))), batch, keys)
-        rivals = streamed.select(*map(quote, batch.columns)).unionByName(batch).persist()
-        try:
+        with written(streamed.select(*map(quote, batch.columns)).unionByName(batch), "batch") as rivals:
             target.draft_upsert(latest_versions(rivals, keys, version), keys, label).publish()
-        finally:
-            rivals.unpersist()
 
     return options.start(target.spark, changes.writeStream.foreachBatch(apply))

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablehaul import FolderSource, Run
@@ -81,6 +82,13 @@ def test_a_table_is_described_in_ordinal_order_and_only_from_its_own_schema(spar
         describe_table(catalog, "dbo.facilities")
 
 
+@pytest.mark.parametrize("lacking", ["numeric_precision", "numeric_scale"])
+def test_a_half_declared_decimal_keeps_its_stored_type(spark, sample_tables, lacking):
+    catalog = FolderSource(spark, sample_tables).read("source_columns").withColumn(lacking, F.lit(None))
+    accounts = FolderSource(spark, sample_tables, catalog).table("dbo.user_accounts")
+    assert map_columns(accounts.columns, ["balance"])[0].target.simpleString() == "balance:decimal(12,2)"
+
+
 @pytest.mark.parametrize(
     ("selectors", "names"),
     [

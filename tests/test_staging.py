@@ -77,14 +77,14 @@ def test_a_short_refresh_is_refused_and_leaves_nothing_behind(warehouse, people)
 )
 def test_wrong_options_fail_before_the_source_is_read(warehouse, people, options, error):
     target = warehouse.table("people")
-    clone_table(unreadable(people), target)
+    clone_table(people.columns, target)
     with pytest.raises(error):
         stage_table(unreadable(people), target, Run(JULY), options)
 
 
 def test_an_upsert_cuts_text_to_the_width_of_its_target(warehouse, people, frame):
     target = warehouse.table("people")
-    clone_table(people, target)
+    clone_table(people.columns, target)
     widened = SourceTable.of("people", frame([(1, "Augusta", MAY)], COLUMNS), {"name": 40})
     stage_table(widened, target, Run(JULY), UPSERT)
     assert names(target) == bag([(1, "Augu")])

@@ -52,6 +52,8 @@ def test_appending_keeps_the_repeats_of_the_input_and_adds_none(spark, warehouse
     target, first, second = warehouse.table("log"), [(1, "a", 1), (1, "a", 1)], [(1, "a", 1), (None, None, 2)]
     run_waves(lambda: append_stream(watch_rows(spark, folder, CHANGES), target, options), CHANGES, first, second)
     assert bag(target.read()) == bag(first + second)
+    with pytest.raises(ValueError, match="only the rows that its stream writes"):
+        target.append(target.read())
 
 
 def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, warehouse, frame, folder, options):
