@@ -4,9 +4,8 @@ from tablehaul.database import Database
 from tablehaul.functions.fields import EXTRACT_FORMAT, TextFormat
 from tablehaul.operators.audit import Run
 from tablehaul.plans.loading import LoadOptions, load_files, load_manifest
-from tablehaul.plans.scripts import BatchWindow, backfill, monthly_windows, run_script
-from tablehaul.plans.staging import StageOptions, clone_table, extract_rows, stage_table, stage_tables
-from tablehaul.plans.syncing import sync_table
+from tablehaul.plans.scripts import BatchWindow, backfill, monthly_windows, run_sql
+from tablehaul.plans.staging import StageOptions, clone_table, extract_rows, stage_table, stage_tables, sync_table
 from tablehaul.session import start_session
 from tablehaul.sinks.delimited import ExtractArea, export_rows, write_manifest
 from tablehaul.sinks.jdbc import JdbcWarehouse
@@ -36,7 +35,7 @@ __all__ = [
     "load_files",
     "load_manifest",
     "monthly_windows",
-    "run_script",
+    "run_sql",
     "stage_table",
     "stage_tables",
     "start_session",

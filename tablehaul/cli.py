@@ -17,7 +17,7 @@ from tablehaul.functions.fields import TextFormat
 from tablehaul.operators.audit import Run
 from tablehaul.operators.reconcile import DEFAULT_THRESHOLD
 from tablehaul.plans.loading import LoadOptions, load_files, load_manifest
-from tablehaul.plans.scripts import backfill, monthly_windows, run_script
+from tablehaul.plans.scripts import backfill, monthly_windows, run_sql
 from tablehaul.plans.staging import StageOptions, clone_table, extract_rows, stage_tables
 from tablehaul.session import start_session
 from tablehaul.sinks.delimited import ExtractArea, write_manifest
@@ -94,7 +94,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL script or command. If it ends in a query, show that query's first rows."""
     expose_tables(_source(spark, args), args.source_tables)
-    result = run_script(
+    result = run_sql(
         _script_host(spark, args),
         args.script,
         sql=args.sql,

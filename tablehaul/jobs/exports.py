@@ -14,6 +14,8 @@ from tablehaul.sinks.delimited import Manifest
 from tablehaul.sources.delimited import read_lines
 from tablehaul.storage import scratch_path
 
+FEE_FIELDS = ["visit_id", "user_id", "facility_id", "visited_at", "fee"]
+
 
 def preference_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all preferences with their audit values as gzip, tab-delimited text, ready for a bulk loader."""
@@ -49,12 +51,7 @@ def accounts_through_quoted_files(spark: SparkSession, data_dir: str) -> DataFra
     return target.read()
 
 
-def visit_fees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the visit log that billing receives."""
-    return read(spark, data_dir, "facility_visits").select("visit_id", "user_id", "facility_id", "visited_at", "fee")
-
-
-def export_with_manifest(rows: DataFrame, area: ExtractArea, target: str) -> Manifest:
-    """Export rows as many files and then list exactly those, so that a receiver is safe from stray files."""
-    extract = area.export(rows, target)
-    return write_manifest(rows.sparkSession, extract.files, f"{extract.folder}-manifests")
+def publish_visit_fees(visits: DataFrame, area: ExtractArea) -> Manifest:
+    """Export ``FEE_FIELDS`` for billing and then list exactly those files, so that stray ones do no harm."""
+    extract = area.export(visits.select(FEE_FIELDS), "billing.visit_fees")
+    return write_manifest(visits.sparkSession, extract.files, f"{extract.folder}-manifests")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablehaul import run_script
+from tablehaul import run_sql
 from tablehaul.jobs.membership import SCRIPTS, new_warehouse, read, warehouse_with
 from tablehaul.operators.hierarchy import find_roots
 from tablehaul.storage import scratch_folder
@@ -59,5 +59,5 @@ def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def _build(spark: SparkSession, data_dir: str, table: str, inputs: Sequence[str], **arguments) -> DataFrame:
     """Run the script that is named after ``table``."""
     warehouse = warehouse_with(spark, data_dir, *inputs)
-    run_script(warehouse, SCRIPTS / f"{table}.sql", **arguments)
+    run_sql(warehouse, SCRIPTS / f"{table}.sql", **arguments)
     return warehouse.table(table).read()

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablehaul import BatchWindow, backfill, monthly_windows, run_script
+from tablehaul import BatchWindow, backfill, monthly_windows, run_sql
 from tablehaul.errors import ScriptError
 from tablehaul.jobs.membership import MONEY, NIGHTLY, SCRIPTS, warehouse_with
 
@@ -36,36 +36,36 @@ SPEND_BAND = f"""
 def visits_of_two_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a script file of several statements, which rebuilds a table and ends by selecting it."""
     warehouse, script = warehouse_with(spark, data_dir, "facility_visits"), SCRIPTS / "channel_visits.sql"
-    return run_script(warehouse, script, params="var1-app, var2-kiosk", from_date="2024-06-01 07:00", batch_id=4711)
+    return run_sql(warehouse, script, params="var1-app, var2-kiosk", from_date="2024-06-01 07:00", batch_id=4711)
 
 
 def active_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a command that is given as text: how widely each kind of preference is in use."""
     warehouse = warehouse_with(spark, data_dir, "user_preferences", "preference_types")
-    return run_script(warehouse, sql=ACTIVE_SETTINGS, params="min_rows-2", batch_id=12)
+    return run_sql(warehouse, sql=ACTIVE_SETTINGS, params="min_rows-2", batch_id=12)
 
 
 def fees_by_chosen_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a template whose table, grouping and condition are all parameters, one of them inside another."""
     params = "src-facility_visits, dim-channel, cond-fee > $[?low], low--15, day-2024-03-01, DAY-1999-01-01, spare-x"
-    return run_script(warehouse_with(spark, data_dir, "facility_visits"), SCRIPTS / "fees_by.sql", params=params)
+    return run_sql(warehouse_with(spark, data_dir, "facility_visits"), SCRIPTS / "fees_by.sql", params=params)
 
 
 def visits_of_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun a scheduled job for May: explicit arguments override its standing parameter string."""
     warehouse = warehouse_with(spark, data_dir, "facility_visits")
     params = "from_date-2024-01-01, to_date-2024-06-01, batch_id-7, batch_no-8"
-    return run_script(warehouse, SCRIPTS / "facility_days.sql", params=params, from_date="2024-05-01", batch_id=9)
+    return run_sql(warehouse, SCRIPTS / "facility_days.sql", params=params, from_date="2024-05-01", batch_id=9)
 
 
 def accounts_of_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a windowed job without arguments, which makes it cover all of history."""
-    return run_script(warehouse_with(spark, data_dir, "user_accounts"), SCRIPTS / "new_accounts.sql")
+    return run_sql(warehouse_with(spark, data_dir, "user_accounts"), SCRIPTS / "new_accounts.sql")
 
 
 def preferences_in_scheduler_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a source-side job whose start arrives as a fractional ISO time and is cut to whole seconds."""
-    return run_script(
+    return run_sql(
         warehouse_with(spark, data_dir, "user_preferences"),
         SCRIPTS / "modified_preferences.sql",
         from_date="2024-06-01T02:00:00.750000",
@@ -78,16 +78,16 @@ def facility_use_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: a script fails halfway on a wrong parameter, and simply running it again repairs that."""
     warehouse, script = warehouse_with(spark, data_dir, "facility_visits", "facilities"), SCRIPTS / "facility_use.sql"
     try:
-        return run_script(warehouse, script, params="sites-no_such_table", batch_id=1)
+        return run_sql(warehouse, script, params="sites-no_such_table", batch_id=1)
     except ScriptError as failure:
         log.warning("statement %d failed; running the script again", failure.statement_no)
-        return run_script(warehouse, script, params="sites-facilities", batch_id=2)
+        return run_sql(warehouse, script, params="sites-facilities", batch_id=2)
 
 
 def tidied_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a maintenance script that deletes and updates rows of a Parquet table."""
     warehouse, now = warehouse_with(spark, data_dir, "landed_accounts"), f"now-{NIGHTLY.started_at}"
-    run_script(warehouse, SCRIPTS / "tidy_accounts.sql", params=now, to_date="2022-01-01", batch_id=NIGHTLY.run_id)
+    run_sql(warehouse, SCRIPTS / "tidy_accounts.sql", params=now, to_date="2022-01-01", batch_id=NIGHTLY.run_id)
     return warehouse.table("landed_accounts").read()
 
 
@@ -96,7 +96,7 @@ def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with(spark, data_dir, "landed_accounts", "landed_preferences", "facility_visits")
     spark.sql(SPEND_BAND)
     script = SCRIPTS / "account_activity.sql"
-    return run_script(warehouse, script, from_date="2024-04-01", to_date="2024-07-01", batch_id=NIGHTLY.run_id)
+    return run_sql(warehouse, script, from_date="2024-04-01", to_date="2024-07-01", batch_id=NIGHTLY.run_id)
 
 
 def backfilled_facility_days(spark: SparkSession, data_dir: str) -> DataFrame:

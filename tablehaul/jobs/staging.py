@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablehaul import ExtractArea, Run, SourceTable, StageOptions, run_script, stage_table, stage_tables, sync_table
+from tablehaul import ExtractArea, Run, SourceTable, StageOptions, run_sql, stage_table, stage_tables, sync_table
 from tablehaul.errors import CountCheckFailed, RunStopped, SchemaMismatch
 from tablehaul.functions.times import wall_time
 from tablehaul.jobs.membership import (
@@ -234,5 +234,5 @@ def nightly_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole nightly load: stage the visits and the facilities, then summarise them by region and day."""
     source, warehouse, names = file_source(spark, data_dir), new_warehouse(spark), ["facility_visits", "facilities"]
     stage_tables(source, warehouse, names, [f"stg_{name}" for name in names], NIGHTLY, at_once=len(names))
-    run_script(warehouse, SCRIPTS / "region_days.sql", batch_id=NIGHTLY.run_id)
+    run_sql(warehouse, SCRIPTS / "region_days.sql", batch_id=NIGHTLY.run_id)
     return warehouse.table("region_days").read()

@@ -9,7 +9,7 @@ from tablehaul.jobs.charges import CHARGE_SCHEMA, FORMATS
 from tablehaul.jobs.membership import NIGHTLY, WIDTHS, catalogued_source, file_source, read
 from tablehaul.operators.audit import with_audit_columns
 from tablehaul.operators.changes import changed_since
-from tablehaul.operators.conform import conform, map_columns, select_fields
+from tablehaul.operators.conform import conform, map_columns, select_columns
 from tablehaul.operators.lines import check_lines
 from tablehaul.operators.reconcile import count_rows
 
@@ -17,7 +17,7 @@ from tablehaul.operators.reconcile import count_rows
 def scanned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A source table found by its catalog name, with its columns in the catalog's order."""
     visits = catalogued_source(spark, data_dir).table("dbo.[Facility_Visits]")
-    return select_fields(visits.read(), map_columns(visits.columns))
+    return select_columns(visits.read(), map_columns(visits.columns))
 
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,20 +37,20 @@ def visits_changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
 def selected_visit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """A selection keeps the source's column order and skips names that the table lacks."""
     visits = file_source(spark, data_dir).table("facility_visits")
-    return select_fields(visits.read(), map_columns(visits.columns, ["fee", "email", "visited_at", "visit_id"]))
+    return select_columns(visits.read(), map_columns(visits.columns, ["fee", "email", "visited_at", "visit_id"]))
 
 
 def renamed_preference_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renames match in any case, and the first one for a column wins."""
     preferences = file_source(spark, data_dir).table("user_preferences")
     selectors = [("Preference_Value", "setting"), ("USER_ID", "account_id"), ("user_id", "member_id")]
-    return select_fields(preferences.read(), map_columns(preferences.columns, selectors))
+    return select_columns(preferences.read(), map_columns(preferences.columns, selectors))
 
 
 def visits_with_reserved_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """A column that would get a reserved name is prefixed instead."""
     visits = file_source(spark, data_dir).table("facility_visits")
-    return select_fields(visits.read(), map_columns(visits.columns, ["visit_id", ("facility_id", "partition")]))
+    return select_columns(visits.read(), map_columns(visits.columns, ["visit_id", ("facility_id", "partition")]))
 
 
 def audited_visits(spark: SparkSession, data_dir: str) -> DataFrame:

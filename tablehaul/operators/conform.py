@@ -59,7 +59,7 @@ def map_columns(
     return mappings
 
 
-def select_fields(rows: DataFrame, mappings: Sequence[ColumnMapping]) -> DataFrame:
+def select_columns(rows: DataFrame, mappings: Sequence[ColumnMapping]) -> DataFrame:
     """The mapped columns under their target names, with their values untouched."""
     return rows.select([column(mapping.source.name).alias(mapping.target.name) for mapping in mappings])
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.functions.names import column, quote
-from tablehaul.operators.upsert import distinct_keys, has_key
+from tablehaul.operators.upsert import distinct_keys, has_key, packed_key
 
 # A target may be short by this fraction of its source, which keeps changing while it is copied.
 DEFAULT_THRESHOLD = 0.01
@@ -99,11 +99,6 @@ def reconcile_checksums(source: DataFrame, target: DataFrame, group: Column) ->
     )
 
 
-def packed_key(keys: Sequence[str]) -> Column:
-    """The key columns as one struct, in which null equals null."""
-    return F.struct(*map(column, keys))
-
-
 def differing_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``packed_key``, as ``_key``, whose rows are not the same on both sides. Repeats count."""
     surplus = F.sum(F.when(F.col("_side") == "source", 1).otherwise(-1)).alias("_surplus")
@@ -154,7 +149,7 @@ def absent_from_target(
     """
     # Structs compare their nulls as equal, which lets null values match in a plain hash join.
     wanted = F.struct(*map(column, keys), *(value.alias(name) for name, value in loaded_as.items()))
-    loaded = target.select(F.struct(*map(column, [*keys, *loaded_as])).alias("_version"))
+    loaded = target.select(packed_key([*keys, *loaded_as]).alias("_version"))
     absent = (
         rows.where(has_key(keys))
         .withColumn("_version", wanted)

@@ -27,13 +27,18 @@ def has_key(keys: Sequence[str]) -> Column:
     return reduce(and_, (F.isnotnull(column(key)) for key in keys))
 
 
+def packed_key(keys: Sequence[str]) -> Column:
+    """The key columns as one struct, in which null equals null."""
+    return F.struct(*map(column, keys))
+
+
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each full key of ``rows`` once, ready to be the small side of a join.
 
     Repeats collapse before the shuffle. They are grouped as one struct because a join that reused the
     grouping's partitions could not have a hot key of its other side split by adaptive execution.
     """
-    packed = rows.where(has_key(keys)).select(F.struct(*map(column, keys)).alias("key"))
+    packed = rows.where(has_key(keys)).select(packed_key(keys).alias("key"))
     return packed.distinct().select("key.*")
 
 

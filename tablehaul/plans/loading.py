@@ -18,6 +18,7 @@ from tablehaul.sinks.warehouse import Table
 from tablehaul.sources.delimited import (
     delivered_files,
     has_large_file,
+    literally,
     numbered_rejects,
     read_delivered,
     read_lines,
@@ -81,7 +82,7 @@ def load_files(
 
 def load_manifest(path: str, target: Target, options: LoadOptions, quarantine: Table | None = None) -> LoadResult:
     """Load exactly the files that a manifest lists. A missing mandatory file raises ``ManifestError``."""
-    return load_files(listed_files(target.spark, path), target, options, quarantine)
+    return load_files(literally(listed_files(target.spark, path)), target, options, quarantine)
 
 
 def draft_load(lines: DataFrame, target: Target, options: LoadOptions) -> tuple[Draft, LoadResult]:

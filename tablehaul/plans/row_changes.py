@@ -16,16 +16,18 @@ from tablehaul.sinks.warehouse import Table, Transform, Warehouse
 
 Clauses = Mapping[str, SqlText]
 
-# These patterns match a statement's outline, in which anything quoted or bracketed is a run of ``#``.
-_TABLE = r"(?P<table>[\w#]+(?:\.[\w#]+)?)"
-_TARGET = rf"{_TABLE} (?:\s+(?:AS\s+)?(?!USING\b)(?P<alias>[\w#]+))??"
-_SOURCE = r"\s*(?P<source>[\w.#]+) (?:\s+(?:AS\s+)?(?P<source_alias>[\w#]+))??"
+# These patterns match a statement's outline, in which texts and brackets are runs of ``#``.
+_NAME = r"(?:\w++|`++)"
+_TABLE = rf"(?P<table>{_NAME}(?:\.{_NAME})?)"
+_TARGET = rf"{_TABLE} (?:\s+(?:AS\s+)?(?!USING\b)(?P<alias>{_NAME}))??"
+_SOURCE = rf"\s*(?P<source>[\w.`]++|\#+) (?:\s*(?:AS\s+)?(?P<source_alias>{_NAME}))??"
 # A WHERE that an empty placeholder left without its condition must not pass for an alias.
 _WHERE = r"(?:\s*\bWHERE\b(?P<where>.+))? (?<!\bWHERE)"
 
 CREATE = rf"""CREATE\s+OR\s+REPLACE\s+TABLE\s+{_TABLE} (?:\s+USING\s+PARQUET)?
               (?:\s+PARTITIONED\s+BY\s*(?P<partition_by>\#+))? \s*\bAS\b(?P<query>.+)"""
 DELETE = rf"DELETE\s+FROM\s+{_TARGET} (?:\s+USING\b(?P<using>.+?))? {_WHERE}"
+INSERT = rf".*\bINSERT\s+(?:INTO|OVERWRITE)\s+(?:TABLE\s+)?{_TABLE} [^.].*"
 TRUNCATE = rf"TRUNCATE\s+(?:TABLE\s+)?{_TABLE}"
 UPDATE = rf"UPDATE\s+{_TARGET} \s+SET\b(?P<set>.+?) (?:(?<!DISTINCT)(?<!\s)\s+FROM\b{_SOURCE})? {_WHERE}"
 MERGE = rf"MERGE\s+INTO\s+{_TARGET} \s+USING\b{_SOURCE} \s+ON\b(?P<where>.+?) (?P<whens>\bWHEN\b.+)"
@@ -36,12 +38,17 @@ WHEN = r"""(?: (?P<matched>MATCHED) | (?P<only_in_target>NOT\s+MATCHED\s+BY\s+SO
 
 
 def run_row_change(warehouse: Warehouse, statement: SqlText) -> bool:
-    """Run ``statement`` and return true if it is one of those above. Those on other formats are left to Spark."""
+    """Run ``statement`` and return true if it is one of those above.
+
+    Those on other formats are left to Spark, and so is an ``INSERT``, once its table has files of its own.
+    """
     for pattern, run in ((CREATE, _create), (DELETE, _delete), (TRUNCATE, _delete), (UPDATE, _update), (MERGE, _merge)):
         clauses = statement.match(pattern)
         if clauses and (table := _parquet_table(warehouse, clauses)):
             run(table, clauses)
             return True
+    if (clauses := statement.match(INSERT)) and (table := _parquet_table(warehouse, clauses)):
+        table.detach()
     return False
 
 
@@ -118,7 +125,7 @@ def _new_values(parts: Clauses, names: list[str], source_alias: str) -> dict[str
 
 
 def _assignments(clause: SqlText) -> dict[str, str]:
-    items = [item.match(r"(?P<name>[\w.#]+) \s*= (?P<value>.+)") for item in clause.split(",")]
+    items = [item.match(r"(?P<name>[\w.`]+) \s*= (?P<value>.+)") for item in clause.split(",")]
     if None in items:
         raise ValueError(f"cannot read the assignments {clause.text}")
     return {_bare_name(item["name"]): item["value"].text for item in items}

@@ -25,7 +25,7 @@ from tablehaul.storage import Storage
 log = logging.getLogger(__name__)
 
 
-def run_script(
+def run_sql(
     where: Warehouse | Database,
     script: str | Path | None = None,
     *,
@@ -93,7 +93,7 @@ def backfill(
     for window in windows:
         marker = re.sub(r"[^\w.-]", "_", f"batch_{window.batch_id}_from_{window.from_date}_to_{window.to_date}")
         if marker not in finished:
-            run_script(where, script, params=params, **vars(window))
+            run_sql(where, script, params=params, **vars(window))
             storage.write_text(f"{progress_folder}/{marker}", "")
             ran.append(window)
     return ran
@@ -113,6 +113,7 @@ def _run_in_spark(warehouse: Warehouse, text: str) -> DataFrame | None:
     with warehouse.in_use(), session_settings(spark, skew):
         for number, statement in enumerate(statements, 1):
             log.info("running statement %d of %d", number, len(statements))
+            log.debug("%s", statement.text)
             try:
                 result = None if run_row_change(warehouse, statement) else spark.sql(statement.text)
                 if result is not None and not result.columns:

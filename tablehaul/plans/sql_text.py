@@ -6,21 +6,22 @@ from dataclasses import dataclass
 
 _TOKEN = re.compile(
     r"""(?P<quoted>\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|(?:`[^`]*`)+)
-      | (?P<comment>--[^\r\n]*|/\*(?:(?!/\*|\*/).|/\*.*?\*/)*\*/)
+      | (?P<comment>--[^\r\n]*|/\*(?:(?!/\*|\*/).|/\*.*?\*/)*+\*/)
       | (?P<open>[(\[]|(?<!\.)\bCASE\b)
-      | (?P<close>[)\]]|(?<!\.)\bEND\b(?:\s+(?:CASE|IF|WHILE|LOOP|REPEAT|FOR)\b)?)
-      | (?P<block>(?<!\.)\bBEGIN\b(?!\s*(?:[;,)]|TRAN|WORK\b|FROM\b)))""",
+      | (?P<close>[)\]]|(?<!\.)\bEND\b(?!\s+(?:IF|WHILE|LOOP|REPEAT|FOR)\b)(?:\s+CASE\b)?)
+      | (?P<begin>\bBEGIN\b(?!\s*(?:;|TRAN(?:SACTION)?\b|WORK\b)))""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_LOOP_END = re.compile(r"END\s+(?!CASE)", re.IGNORECASE)
+# What stands before a BEGIN that opens a block rather than naming a column.
+_BEFORE_BLOCK = re.compile(r"(?:\A|[;:]|\b(?:BEGIN|THEN|ELSE|DO|LOOP|REPEAT|HANDLER\s[^;]*))\s*\Z", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
 class SqlText:
     """SQL together with its outline, a copy of equal length that is safe to search with patterns.
 
-    In the outline comments are spaces, and whatever is quoted, bracketed, or inside ``CASE ... END``
-    or ``BEGIN ... END`` is a run of ``#``.
+    In the outline comments are spaces and a quoted name is a run of backticks. Quoted text, brackets,
+    ``CASE ... END`` and ``BEGIN ... END`` are runs of ``#``.
     """
 
     text: str
@@ -31,15 +32,18 @@ class SqlText:
         outline, open_at = list(text), []
         for token in _TOKEN.finditer(text):
             start, end = token.span()
-            if token.lastgroup in ("open", "block"):
-                open_at.append(start)
-            elif token.lastgroup == "close":
-                by_word = text[start].isalpha()
-                if open_at and text[open_at[-1]].isalpha() == by_word and not _LOOP_END.match(token[0]):
+            match token.lastgroup:
+                case "comment":
+                    outline[start:end] = " " * (end - start)
+                case "quoted":
+                    outline[start:end] = ("`" if text[start] == "`" else "#") * (end - start)
+                case "open":
+                    open_at.append(start)
+                case "begin" if _BEFORE_BLOCK.search("".join(outline[:start])):
+                    open_at.append(start)
+                case "close" if open_at and text[open_at[-1]].isalpha() == text[start].isalpha():
                     start = open_at.pop()
                     outline[start:end] = "#" * (end - start)
-            else:
-                outline[start:end] = ("#" if token.lastgroup == "quoted" else " ") * (end - start)
         return cls(text, "".join(outline))
 
     def split(self, separator: str) -> Iterator["SqlText"]:

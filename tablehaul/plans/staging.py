@@ -26,17 +26,18 @@ from tablehaul.operators.conform import (
     conform,
     map_columns,
     require_same_columns,
-    select_fields,
+    select_columns,
 )
-from tablehaul.operators.reconcile import DEFAULT_THRESHOLD, CountCheck
-from tablehaul.operators.upsert import require_keys
+from tablehaul.operators.reconcile import DEFAULT_THRESHOLD, CountCheck, differing_keys
+from tablehaul.operators.upsert import packed_key, require_keys
 from tablehaul.plans.loading import LoadOptions, draft_load
 from tablehaul.sinks.delimited import ExtractArea
 from tablehaul.sinks.jdbc import JdbcWarehouse
 from tablehaul.sinks.target import Draft, Target
-from tablehaul.sinks.warehouse import Warehouse
+from tablehaul.sinks.warehouse import Table, Warehouse
 from tablehaul.sources.delimited import read_lines
 from tablehaul.sources.tables import Source, SourceTable
+from tablehaul.storage import written
 
 log = logging.getLogger(__name__)
 
@@ -145,7 +146,29 @@ def clone_table(columns: Sequence[SourceColumn], target: Target, options: StageO
 def extract_rows(table: SourceTable, run: Run, options: StageOptions = StageOptions()) -> DataFrame:
     """The rows of an export: the changed rows' selected values as the source has them, and audit values."""
     rows = table.read(options.date_fields, options.from_date)
-    return with_audit_columns(select_fields(rows, options.mappings(table.columns)), run)
+    return with_audit_columns(select_columns(rows, options.mappings(table.columns)), run)
+
+
+def sync_table(
+    table: SourceTable, target: Table, run: Run, key_fields: Sequence[str], select_fields: Sequence[Selector] = ()
+) -> int:
+    """Reload exactly those keys in which an existing ``target`` differs from its source, and count them.
+
+    This is for sources whose dates cannot be trusted. The target ends with what a full refresh would
+    load, so back-dated changes and deletes are caught and null keys do not pile up. But rows that were
+    right keep their audit values, by which later jobs tell what changed.
+    """
+    rows = conform(table.read(), _fit_to_target(map_columns(table.columns, select_fields), target))
+    keys = require_keys(key_fields, rows.columns)
+    with written(rows, "source") as source, written(differing_keys(source, target.read(), keys), "keys") as stale:
+
+        def by_key(either: DataFrame, how: str = "left_semi") -> DataFrame:
+            return either.join(stale, packed_key(keys) == stale["_key"], how)
+
+        if key_count := stale.count():
+            target.rewrite(by_key, lambda old: by_key(old, "left_anti"), with_audit_columns(by_key(source), run))
+    log.info("synced %s into %s: %d keys differed", table.name, target.name, key_count)
+    return key_count
 
 
 class _TableJob:
@@ -155,14 +178,10 @@ class _TableJob:
         self.table, self.target, self.options = table, target, options
         self.mappings = options.mappings(table.columns)
         resolve(options.date_fields, [source.name for source in table.columns], "date fields")
-        if not options.incremental:
-            return
-        names = _target_schema(self.mappings).names
-        require_keys(options.key_fields, names)
-        if target.exists():
-            existing = target.schema()
-            require_same_columns(names, existing, target.name)
-            self.mappings = _with_widths_of(existing, self.mappings)
+        if options.incremental:
+            require_keys(options.key_fields, _target_schema(self.mappings).names)
+            if target.exists():
+                self.mappings = _fit_to_target(self.mappings, target)
 
     def write(self, run: Run) -> tuple[Draft, StageResult]:
         from_date = self._from_date()
@@ -218,8 +237,10 @@ def _target_schema(mappings: Sequence[ColumnMapping]) -> StructType:
     return StructType([*data, *AUDIT_SCHEMA])
 
 
-def _with_widths_of(existing: StructType, mappings: Sequence[ColumnMapping]) -> list[ColumnMapping]:
-    """An upsert never alters its target, so text is cut to the widths that the target declares."""
+def _fit_to_target(mappings: Sequence[ColumnMapping], target: Target) -> list[ColumnMapping]:
+    """A target that is kept is never altered: the columns must be its own, and text is cut to its widths."""
+    existing = target.schema()
+    require_same_columns(_target_schema(mappings).names, existing, target.name)
     widths = {field.name.lower(): width_of(field) for field in existing}
 
     def fitted(mapping: ColumnMapping) -> ColumnMapping:

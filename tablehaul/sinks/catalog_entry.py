@@ -23,19 +23,20 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Layout:
-    """How the catalog says that a table is stored."""
+    """How the catalog says that a table is stored. The files of an ``attached`` table belong to someone else."""
 
     location: str
     provider: str
     external: bool
+    attached: bool
     bucketed: bool
     partition_by: Sequence[str]
     properties: Mapping[str, str] = field(compare=False)
 
     @property
     def repointable(self) -> bool:
-        """Whether the table's folders are plain Parquet that stays put when the entry changes."""
-        return self.provider == "parquet" and self.external and not self.bucketed
+        """Whether the table's folders are its own plain Parquet, and stay put when the entry changes."""
+        return self.provider == "parquet" and self.external and not self.attached and not self.bucketed
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,7 @@ class CatalogEntry:
             location=found.get("location", ""),
             provider=found.get("provider", "view").lower(),
             external=found["type"] == "EXTERNAL",
+            attached="attached" in found.get("storage_properties", {}),
             bucketed="num_buckets" in found,
             partition_by=found.get("partition_columns", []),
             properties=found.get("table_properties", {}) | comment,
@@ -79,7 +81,12 @@ class CatalogEntry:
     def partition_location(self, columns: Sequence[str], partition: Partition) -> str:
         return self._describe(_partition_clause(columns, partition))["location"]
 
-    def register(self, folder: str, schema: StructType | None, partition_by: Sequence[str] = ()) -> None:
+    def attach(self, path: str) -> None:
+        self.spark.catalog.createTable(str(self), path, "parquet", attached="true")
+        if "partition_columns" in self._describe():
+            self.spark.catalog.recoverPartitions(str(self))
+
+    def register(self, folder: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the entry over ``folder``. For a partitioned table that is an empty folder."""
         if partition_by:
             # Unlike CREATE TABLE, this way of declaring partition columns keeps the columns' metadata.

@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -18,6 +19,7 @@ from tablehaul.storage import FreshFolder, Storage
 ROWS_PER_FILE = 2_000_000
 # An extract is read once; this level takes half the time of the default for a seventh more bytes.
 GZIP_LEVEL = "BEST_SPEED"
+EXPORT_FILE = re.compile(r"part-.*\.txt(\.gz)?|_SUCCESS")
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def export_rows(
     storage = Storage(rows.sparkSession)
     folder = storage.qualify(folder)
     parent, name = posixpath.split(folder)
-    if foreign := [found for found in storage.names(folder) if not found.startswith(("part-", "_SUCCESS"))]:
+    if foreign := [found for found in storage.names(folder) if not EXPORT_FILE.fullmatch(found)]:
         raise ValueError(f"{folder} holds {foreign[0]}, which is not part of an earlier export")
 
     lines, seen = to_lines(rows, text_format), Observation()

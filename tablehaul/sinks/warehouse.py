@@ -41,8 +41,9 @@ class Warehouse:
     def table(self, name: str, partition_by: Sequence[str] | Mapping[str, str] | None = None) -> "Table":
         """The table ``name`` or ``database.name``, whether or not it exists.
 
-        ``partition_by`` takes effect when the table is created or replaced. It lists columns, or maps
-        new columns to the SQL that computes them. Without it a table keeps the partitioning it has.
+        ``partition_by`` takes effect when the table is created or replaced. It maps new columns to the
+        SQL that computes them, or lists columns, which Spark then moves to the end of the table.
+        Without it a table keeps the partitioning it has.
         """
         database, _, table = name.rpartition(".")
         if database and not self.spark.catalog.databaseExists(quote(database)):
@@ -85,13 +86,15 @@ class Table(Target):
         return StructType([field for field in self._columns() if DERIVED_AS not in field.metadata])
 
     def attach(self, path: str) -> "Table":
-        """Create the table over existing Parquet files, without copying them.
-
-        No method of this class changes those files, but a SQL ``INSERT`` into the table would.
-        """
-        self.entry.register(Storage(self.spark).qualify(path), None)
+        """Create the table over existing Parquet files. It is a copy that costs nothing until it is changed."""
+        self.entry.attach(Storage(self.spark).qualify(path))
         return self
 
+    def detach(self) -> None:
+        """Give an attached table files of its own, so that Spark can write into them."""
+        if self._layout().attached:
+            self.rewrite(lambda old: old, lambda old: old)
+
     def draft_replace(self, rows: DataFrame) -> "TableDraft":
         layout = self._layout()
         partitioning = self._partitioning(layout) if self._partition_by is None else self._partition_by
@@ -127,7 +130,7 @@ class Table(Target):
         rows = align(rows, schema, self.name)
         if layout.location == self.stream_folder:
             raise ValueError(f"readers of {self.name} see only the rows that its stream writes")
-        if layout.external and not layout.location.startswith(self.folder + "/"):
+        if layout.attached:
             self.replace(self.read().to(schema).unionByName(rows))
         else:
             stored = _with_derived(rows, self._partitioning(layout)).to(self._columns())

@@ -4,6 +4,8 @@ A line's ``file_url`` is the path of its file. A large delivery may instead come
 named ``file_url=<escaped url>``; its parts are read in parallel and count as the one file.
 """
 
+import posixpath
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -25,6 +27,13 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], text_format: Tex
     return name_lines(lines)
 
 
+def literally(paths: Sequence[str]) -> list[str]:
+    """Paths of single files, spelled so that Spark neither takes them for patterns nor passes over them."""
+    if hidden := [path for path in paths if posixpath.basename(path).startswith(("_", "."))]:
+        raise ValueError(f"Spark does not read files whose names start with '_' or '.', such as {hidden[0]}")
+    return [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths]
+
+
 def name_lines(lines: DataFrame) -> DataFrame:
     """``file_url`` and ``line_text`` from a batch or a stream of Spark's text source."""
     return lines.select(_file_url(lines), F.col("value").alias("line_text"))
@@ -38,7 +47,7 @@ def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_delivered(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of some of the ``delivered_files``, each with the ``file_id`` of its file."""
-    lines = spark.read.text(list(paths))
+    lines = spark.read.text(literally(paths))
     return lines.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("line_text"))
 
 

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": (

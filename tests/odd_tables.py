@@ -84,13 +84,6 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
     return str(folder)
 
 
-def write_empty_tables(folder: Path) -> str:
-    for name in [*ROW_COUNTS, "feed_lines", "feed_manifests"]:
-        _write(folder, name, [])
-    _write(folder, "source_columns", pq.read_table(f"{data_folder('sf0.001')}/source_columns.parquet").to_pylist())
-    return str(folder)
-
-
 def _schema(name: str) -> pa.Schema:
     return pq.read_schema(f"{data_folder('sf0.001')}/{name}.parquet")
 

@@ -221,6 +221,14 @@ def test_only_a_mandatory_file_may_not_be_missing(warehouse, write, tmp_path):
     assert bag(target.read()) == bag([(1, "a")])
 
 
+def test_a_listed_name_is_not_a_pattern(warehouse, write):
+    write("in/a1", "1|unlisted")
+    load_manifest(write("list", listing(write("in/a[1]", "2|listed"))), warehouse.table("pairs"), OPTIONS)
+    assert bag(warehouse.table("pairs").read()) == bag([(2, "listed")])
+    with pytest.raises(ValueError, match="_hidden"):
+        load_manifest(write("list", listing(write("in/_hidden", "3|c"))), warehouse.table("pairs"), OPTIONS)
+
+
 def test_a_failed_manifest_does_not_stop_the_others(spark, warehouse, write, tmp_path):
     a, b, bad = (f"file:{write(f'in/{name}', text)}" for name, text in [("a", "1|a"), ("b", "2|b"), ("bad", "3|c\nx")])
     texts = {"both": listing(a, b), "again": listing(b), "lost": listing(a, f"{a}2"), "cut": "{", "dirty": listing(bad)}

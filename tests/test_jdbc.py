@@ -16,7 +16,7 @@ from tablehaul import (
     Run,
     StageOptions,
     load_files,
-    run_script,
+    run_sql,
     stage_table,
 )
 from tablehaul.errors import CountCheckFailed, DatabaseError, SourceNotFound
@@ -32,7 +32,7 @@ UPSERT = StageOptions(incremental=True, key_fields=["id", "name"], date_fields=[
 
 @pytest.fixture
 def people(database):
-    run_script(
+    run_sql(
         database,
         sql="""
             CREATE TABLE people (id INT, name VARCHAR(4), tier SMALLINT, fee DECIMAL(6, 2), changed TIMESTAMP);
@@ -165,7 +165,7 @@ def test_unknown_and_unsafe_table_names_are_refused(database):
 
 def test_a_script_inside_a_database_is_one_transaction(database, people):
     with pytest.raises(DatabaseError, match="NOWHERE"):
-        run_script(database, sql="DELETE FROM people WHERE id = $[?id]; DELETE FROM nowhere", params="id-1")
+        run_sql(database, sql="DELETE FROM people WHERE id = $[?id]; DELETE FROM nowhere", params="id-1")
     assert people.count() == 3
 
 

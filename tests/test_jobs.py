@@ -1,26 +1,33 @@
 """Every ready-made job that SQL can state returns what its SQL does, on ordinary and on awkward tables."""
 
+import inspect
 import pkgutil
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from tablehaul import jobs
 from tests.expected import assert_matches_sql
 
 
-def jobs_with_sql():
-    """A job ``some_name`` of a module is stated by ``SOME_NAME`` in the module beside it."""
+def find_jobs():
+    """Each job ``some_name`` with the constant ``SOME_NAME`` of the module beside it, if there is one."""
     for found in pkgutil.iter_modules(jobs.__path__, "tablehaul.jobs."):
-        if found.name.endswith("_sql"):
-            statements, module = import_module(found.name), import_module(found.name.removesuffix("_sql"))
-            for name, job in vars(module).items():
-                if callable(job) and hasattr(statements, name.upper()):
-                    yield pytest.param(job, getattr(statements, name.upper()), id=name)
+        for name, job in inspect.getmembers(import_module(found.name), inspect.isfunction):
+            if job.__module__ == found.name and list(job.__annotations__.values()) == [SparkSession, str, DataFrame]:
+                yield job, getattr(import_module(f"{found.name}_sql"), name.upper(), None)
+
+
+JOBS = dict(find_jobs())
+
+
+def test_only_estimates_lack_their_sql():
+    assert {job.__module__ for job, sql in JOBS.items() if sql is None} == {"tablehaul.jobs.estimates"}
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_returns_what_its_sql_does(spark, request, job, sql, tables):
+@pytest.mark.parametrize("job", [job for job, sql in JOBS.items() if sql])
+def test_job_returns_what_its_sql_does(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)

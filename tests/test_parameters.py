@@ -60,7 +60,8 @@ def test_placeholders_are_filled_in_order_and_by_exact_name():
         [],
         ["SELECT ';', \"a;b\", `c;d`", r"SELECT 'it\'s;', 'it''s;', r'\'", "SELECT 2"],
         ["SELECT /*+ REBALANCE */ 1 -- it's; fine\n + 1", "SELECT /* a; /* nested; */ b; */ 2"],
-        ["SELECT CASE WHEN w.end > 0 THEN 1 END, begin FROM t", "SELECT (end), 1 AS end FROM t", "SELECT 3"],
+        ["SELECT CASE WHEN w.end > 0 THEN 1 END, begin FROM t", "SELECT (begin + end), 1 AS end FROM t", "SELECT 3"],
+        ["BEGIN DECLARE EXIT HANDLER FOR DIVIDE_BY_ZERO BEGIN SELECT 1; END; SELECT 1 / 0; END", "SELECT 2"],
         ["BEGIN IF true THEN SELECT 1; END IF; CASE WHEN true THEN BEGIN SELECT 2; END; END CASE; END", "SELECT 3"],
         ["BEGIN", "SELECT 1", "BEGIN TRANSACTION", "COMMIT"],
     ],

@@ -3,7 +3,7 @@ from datetime import date, datetime
 import duckdb
 import pytest
 
-from tablehaul import FolderSource, backfill, monthly_windows, run_script
+from tablehaul import FolderSource, backfill, monthly_windows, run_sql
 from tablehaul.errors import ScriptError
 from tablehaul.sources.tables import expose_tables
 from tests.expected import bag
@@ -34,18 +34,18 @@ def test_a_script_runs_in_order_returns_its_last_query_and_can_be_repeated(spark
     )
     since, params = datetime(2020, 5, 6, 7), "first-owl, second-fox"
     for path in (script, script.as_uri()):
-        result = run_script(warehouse, path, sql="SELECT 1", params=params, from_date=since, batch_id=8)
+        result = run_sql(warehouse, path, sql="SELECT 1", params=params, from_date=since, batch_id=8)
         assert bag(result) == bag([("owl", since, 8), ("fox", since, 8)])
     assert spark.catalog.currentDatabase() == "default"
 
 
 def test_an_empty_script_does_nothing(warehouse):
-    assert run_script(warehouse, sql="-- nothing yet", params="none-none") is None
+    assert run_sql(warehouse, sql="-- nothing yet", params="none-none") is None
 
 
 def test_an_unfilled_placeholder_fails_before_anything_runs(warehouse):
     with pytest.raises(ValueError, match="missing"):
-        run_script(warehouse, sql="CREATE TABLE early (id INT) USING parquet; SELECT $[?missing]")
+        run_sql(warehouse, sql="CREATE TABLE early (id INT) USING parquet; SELECT $[?missing]")
     assert not warehouse.table("early").exists()
 
 
@@ -63,7 +63,7 @@ def test_an_unfilled_placeholder_fails_before_anything_runs(warehouse):
 def test_a_failed_statement_changes_nothing_and_ends_the_script(warehouse, stock, failing, cause):
     before = bag(stock.read())
     with pytest.raises(ScriptError, match=cause) as failure:
-        run_script(warehouse, sql=f"SELECT 1; {failing}; DELETE FROM stock")
+        run_sql(warehouse, sql=f"SELECT 1; {failing}; DELETE FROM stock")
     assert failure.value.statement_no == 2
     assert bag(stock.read()) == before
 
@@ -94,16 +94,27 @@ def test_a_failed_statement_changes_nothing_and_ends_the_script(warehouse, stock
 def test_row_changes_on_parquet_do_what_a_database_does(warehouse, stock, statement):
     database = duckdb.connect()
     database.execute(f"CREATE TABLE stock AS FROM {STOCK}; CREATE TABLE moves AS FROM {MOVES}; {statement}")
-    run_script(warehouse, sql=statement)
+    run_sql(warehouse, sql=statement)
     assert bag(stock.read()) == bag(database.sql("FROM stock").fetchall())
 
 
 def test_a_statement_without_hits_rewrites_nothing(warehouse, stock):
     files = stock.read().inputFiles()
-    run_script(warehouse, sql=f"UPDATE `{warehouse.database}`.`stock` SET qty = 0 WHERE id = 99")
+    run_sql(warehouse, sql=f"UPDATE `{warehouse.database}`.`stock` SET qty = 0 WHERE id = 99")
     assert stock.read().inputFiles() == files
 
 
+@pytest.mark.parametrize(
+    "statement", ["INSERT INTO `ids`(id) VALUES (7)", "WITH new AS (SELECT 7) INSERT OVERWRITE TABLE ids TABLE new"]
+)
+def test_an_insert_leaves_attached_files_alone(spark, warehouse, tmp_path, statement):
+    spark.range(1).write.parquet(str(tmp_path / "landed"))
+    table = warehouse.table("ids").attach(str(tmp_path / "landed"))
+    run_sql(warehouse, sql=statement)
+    assert (7,) in bag(table.read())
+    assert bag(spark.read.parquet(str(tmp_path / "landed"))) == bag([(0,)])
+
+
 def test_a_script_may_delete_from_a_table_that_it_recreates_on_every_run(warehouse):
     script = """
         DROP TABLE IF EXISTS ids;
@@ -113,20 +124,20 @@ def test_a_script_may_delete_from_a_table_that_it_recreates_on_every_run(warehou
         SELECT * FROM ids
     """
     for _ in range(2):
-        assert bag(run_script(warehouse, sql=script)) == bag([(0,), (2,), (7,)])
+        assert bag(run_sql(warehouse, sql=script)) == bag([(0,), (2,), (7,)])
 
 
 def test_scripts_see_source_tables_and_registered_functions(spark, warehouse, sample_tables):
     source = FolderSource(spark, sample_tables)
     expose_tables(source, ["dbo.[region]"])
     spark.udf.register("doubled", lambda number: 2 * number, "bigint")
-    result = run_script(warehouse, sql="SELECT doubled(count(*)) FROM region")
+    result = run_sql(warehouse, sql="SELECT doubled(count(*)) FROM region")
     assert result.first()[0] == 2 * source.read("region").count()
 
 
 def test_a_variable_is_a_value_and_never_sql(warehouse, stock):
     hostile = "x' WHERE true; -- ${spark.master} \\n"
-    run_script(warehouse, sql="UPDATE stock SET name = session.label WHERE id = 1", variables={"label": hostile})
+    run_sql(warehouse, sql="UPDATE stock SET name = session.label WHERE id = 1", variables={"label": hostile})
     assert [row.id for row in stock.read().collect() if row.name == hostile] == [1]
 
 

@@ -110,8 +110,8 @@ def test_a_sync_reloads_only_the_keys_that_differ(warehouse, frame):
     earlier = (1, "same"), (2, None), (3, "gone"), (4, "twice"), (4, "twice"), (None, "same")
     stage_table(source(*earlier), target, Run(JUNE))
     now = (1, "same"), (2, "filled"), (4, "twice"), (5, "new"), (None, "same")
-    for start in (JULY, JULY + timedelta(days=1)):
-        sync_table(source(*now), target, Run(start), ["id"])
+    for start, differing_keys in [(JULY, 4), (JULY + timedelta(days=1), 0)]:
+        assert sync_table(source(*now), target, Run(start), ["id"]) == differing_keys
         assert names(target) == bag(now)
         assert {row.id for row in target.read().collect() if row.etl_row_update_dts == JULY} == {2, 4, 5}
 

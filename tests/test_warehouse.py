@@ -107,6 +107,16 @@ def test_attached_files_are_never_changed(warehouse, frame, tmp_path):
         table.append(frame([(4,)], "id int"))
 
 
+def test_partitioned_files_can_be_attached_and_stay_as_they_are(spark, warehouse, frame, tmp_path):
+    folder, rows = str(tmp_path / "secret token"), frame([(1, JANUARY), (2, MARCH)], COLUMNS)
+    rows.write.parquet(folder, partitionBy="day")
+    table = warehouse.table("days").attach(folder)
+    table.upsert(frame([(2, APRIL)], COLUMNS), ["id"])
+    table.append(frame([(3, JANUARY)], COLUMNS))
+    assert bag(table.read()) == bag([(1, JANUARY), (2, APRIL), (3, JANUARY)])
+    assert bag(spark.read.parquet(folder)) == bag(rows)
+
+
 def test_replaced_versions_are_listed_but_not_removed(warehouse, frame):
     table = warehouse.table("days")
     table.replace(frame([(1, JANUARY)], COLUMNS))
