@@ -18,7 +18,7 @@ from tablehaul.operators.audit import Run
 from tablehaul.operators.reconcile import DEFAULT_THRESHOLD
 from tablehaul.plans.loading import LoadOptions, load_files, load_manifest
 from tablehaul.plans.scripts import backfill, monthly_windows, run_sql
-from tablehaul.plans.staging import StageOptions, clone_table, extract_rows, stage_tables
+from tablehaul.plans.staging import StageOptions, clone_table, extract_rows, stage_tables, sync_table
 from tablehaul.session import start_session
 from tablehaul.sinks.delimited import ExtractArea, write_manifest
 from tablehaul.sinks.jdbc import JdbcWarehouse
@@ -60,6 +60,15 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
         print(f"{done.source} -> {done.target}: {done.new_rows} new, {done.check.tgt_cnt} of {done.check.src_cnt} rows")
 
 
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Compare a warehouse table with its source and reload the keys that differ, deleted ones included."""
+    if args.connection:
+        raise ValueError("only tables in Spark's catalog can be synced")
+    table, target = _source(spark, args).table(args.source_table), _warehouse(spark, args).table(args.target_table)
+    run = Run.start(args.run_start, args.source_system)
+    print(f"{target.name}: {sync_table(table, target, run, args.key_fields, args.select_fields)} keys differed")
+
+
 def _clone(spark: SparkSession, args: Namespace) -> None:
     """Create an empty warehouse table in the shape of a source table."""
     if args.connection and args.partition_by:
@@ -118,7 +127,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
     if args.source_connection:
-        return JdbcSource(Database.named(spark, args.source_connection), args.readers)
+        return JdbcSource(Database.named(spark, args.source_connection), args.readers, dict(args.split_by))
     if args.source_folder:
         return FolderSource(spark, args.source_folder, args.catalog and spark.read.parquet(args.catalog))
     return SparkSource(spark)
@@ -150,6 +159,11 @@ def _partition(text: str) -> tuple[str, str | None]:
     return name, sql or None
 
 
+def _split(text: str) -> tuple[str, list[str]]:
+    table, columns = text.split("=")
+    return table, columns.split(",")
+
+
 def _source_arguments(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("source, by default Spark's own catalog")
     choice = group.add_mutually_exclusive_group()
@@ -157,6 +171,7 @@ def _source_arguments(parser: ArgumentParser) -> None:
     choice.add_argument("--source-folder", metavar="PATH", help="a folder with one <table>.parquet per table")
     group.add_argument("--catalog", metavar="PATH", help="Parquet that declares the columns of the folder's tables")
     group.add_argument("--readers", type=int, default=8, help="parallel reads per database table")
+    group.add_argument("--split-by", nargs="+", default=(), type=_split, metavar="TABLE=NAME,...", help="divides reads")
 
 
 def _warehouse_arguments(parser: ArgumentParser) -> None:
@@ -172,12 +187,21 @@ def _selection_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--select-fields", nargs="+", default=(), type=_selector, metavar="NAME[=NEW_NAME]")
 
 
+def _run_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--source-system", help="the code for the audit columns")
+    parser.add_argument("--run-start", help="the time for the audit columns, by default now")
+
+
+def _pair_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--source-table", required=True)
+    parser.add_argument("--target-table", required=True)
+
+
 def _extract_arguments(parser: ArgumentParser) -> None:
     _selection_arguments(parser)
+    _run_arguments(parser)
     parser.add_argument("--date-fields", nargs="+", default=(), metavar="NAME", help="tell when a row changed")
     parser.add_argument("-f", "--from-date", help="take the rows that changed after this minute")
-    parser.add_argument("--source-system", help="the code for the audit columns")
-    parser.add_argument("--run-start", help="the time for the audit columns, by default now")
     parser.add_argument("--environment", default="default", help="the subfolder for this environment's extracts")
 
 
@@ -216,15 +240,14 @@ def _parser() -> ArgumentParser:
     stage.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="how short a target may be")
     stage.add_argument("--extracts", metavar="PATH", help="pass the rows through delimited files under this folder")
 
-    clone = command("clone", _clone, *both_ends, _selection_arguments)
-    clone.add_argument("--source-table", required=True)
-    clone.add_argument("--target-table", required=True)
+    sync = command("sync", _sync, *both_ends, _pair_arguments, _selection_arguments, _run_arguments)
+    sync.add_argument("--key-fields", nargs="+", required=True, metavar="NAME", help="identify a row in the target")
+
+    clone = command("clone", _clone, *both_ends, _pair_arguments, _selection_arguments)
     clone.add_argument("-i", "--incremental", action="store_true", help="keep the target if it exists")
     clone.add_argument("--partition-by", nargs="+", type=_partition, metavar="NAME[=SQL]", help="later loads keep it")
 
-    export = command("export", _export, _source_arguments, _extract_arguments, _format_arguments)
-    export.add_argument("--source-table", required=True)
-    export.add_argument("--target-table", required=True, help="names the extract's folder")
+    export = command("export", _export, _source_arguments, _pair_arguments, _extract_arguments, _format_arguments)
     export.add_argument("--extracts", required=True, metavar="PATH", help="the folder for all extracts")
     export.add_argument("--manifests", metavar="PATH", help="also write a manifest into this folder")
     export.add_argument("--manifest-name", help="by default its time of writing")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.functions.names import column, quote
-from tablehaul.operators.upsert import distinct_keys, has_key, packed_key
+from tablehaul.operators.upsert import distinct_keys, has_key, packed_key, require_keys
 
 # A target may be short by this fraction of its source, which keeps changing while it is copied.
 DEFAULT_THRESHOLD = 0.01
@@ -49,9 +49,9 @@ def labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
 
 
 def count_rows(**frames: DataFrame) -> DataFrame:
-    """One row with a count per frame, from a single pass that reads no column."""
-    sides = labelled({name: frame.select() for name, frame in frames.items()}, "_side")
-    return sides.agg(*(F.count_if(F.col("_side") == name).alias(name) for name in frames))
+    """One row with a count per frame, from a single query that reads no column."""
+    counts = labelled({name: frame.groupBy().count() for name, frame in frames.items()}, "_side")
+    return counts.agg(*(F.sum(F.when(F.col("_side") == name, F.col("count"))).alias(name) for name in frames))
 
 
 def reconcile_groups(
@@ -113,6 +113,7 @@ def diff_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
     sides do not all agree in it. That is decided by aggregates instead of a full join, so the rows of
     a much repeated key collapse before they are shuffled.
     """
+    keys = require_keys(keys, source.columns)
     compared = [name for name in source.columns if name not in keys]
     row_count = F.count("*")
 

@@ -272,7 +272,9 @@ class TableDraft(Draft):
 
     def _written(self) -> DataFrame:
         """The files in the folder at this moment; later writes do not show in the result."""
-        return self.table.spark.read.schema(self._schema).parquet(self._folder.path)
+        # Without an option that sets them apart, Spark takes two reads of one folder for the same rows.
+        reader = self.table.spark.read.option("snapshot", unique_name())
+        return reader.schema(self._schema).parquet(self._folder.path)
 
     def _new_partitions(self) -> dict[Partition, str]:
         root, paths = self._folder.path, [""]

@@ -41,6 +41,7 @@ def test_export_clone_and_load_equal_staging(tablehaul, warehouse, sample_tables
     assert "0 lines skipped" in tablehaul(f"load {into} --manifest {manifest} --target-table loaded")
     tablehaul(f"stage {source} {into} {start} --source-tables facility_budgets --target-tables staged")
     assert bag(warehouse.table("loaded").read()) == bag(warehouse.table("staged").read())
+    assert "0 keys differed" in tablehaul(f"sync {source} {pair} {into} --key-fields facility_id budget_date tier")
 
 
 def test_commands_reach_a_database_by_its_connection_name(spark, tablehaul, database, tmp_path):
@@ -49,5 +50,6 @@ def test_commands_reach_a_database_by_its_connection_name(spark, tablehaul, data
         tablehaul("sql --connection crm -c 'CREATE TABLE months (batch INT)'")
         months = f"-s {tmp_path}/month.sql -f 2024-01-01 -t 2024-04-01 --progress {tmp_path}/progress"
         assert "ran 3 of 3" in tablehaul(f"backfill --connection crm {months}")
-        tablehaul("stage --source-connection crm --connection crm --source-tables months --target-tables copied")
+        pair = "--source-tables months --target-tables copied"
+        tablehaul(f"stage --source-connection crm --split-by months=batch --connection crm {pair}")
     assert database.count("copied") == 3

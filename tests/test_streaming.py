@@ -1,5 +1,7 @@
 """Continuous loads give the same tables whatever the arrival order, the batches and the restarts."""
 
+import os
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -56,6 +58,21 @@ def test_appending_keeps_the_repeats_of_the_input_and_adds_none(spark, warehouse
         target.append(target.read())
 
 
+def test_a_standing_query_takes_files_as_they_come_however_old_they_are(spark, warehouse, folder, options):
+    target = warehouse.table("lines")
+    query = append_stream(watch_lines(spark, folder), target, replace(options, every="100 milliseconds"))
+    try:
+        for name, age in [("fresh", 0), ("a year old", 365 * 86400)]:
+            sent = Path(folder).with_name(name)
+            sent.write_text(name)
+            os.utime(sent, (0, sent.stat().st_mtime - age))
+            sent.rename(Path(folder, name))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(target.read().select("line_text")) == bag([("fresh",), ("a year old",)])
+
+
 def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, warehouse, frame, folder, options):
     target = warehouse.table("log")
     target.replace(frame([(1, "a", 1)], CHANGES))
