@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -22,12 +23,27 @@ def find_jobs():
 JOBS = dict(find_jobs())
 
 
+def compare(spark, job, data_dir):
+    assert_matches_sql(job(spark.newSession(), data_dir), JOBS[job], data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """A small job mostly plans on one thread, so the selected comparisons are all started side by side."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(4), {}
+    for case in selected:
+        data_dir = request.getfixturevalue(case["tables"])
+        started[case["job"], case["tables"]] = pool.submit(compare, spark, case["job"], data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 def test_only_estimates_lack_their_sql():
     assert {job.__module__ for job, sql in JOBS.items() if sql is None} == {"tablehaul.jobs.estimates"}
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
 @pytest.mark.parametrize("job", [job for job, sql in JOBS.items() if sql])
-def test_job_returns_what_its_sql_does(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+def test_job_returns_what_its_sql_does(comparisons, job, tables):
+    comparisons[job, tables].result()
