@@ -5,6 +5,7 @@ of the table each, so a statement that fails is never half applied. Only their c
 here; conditions, values and queries go to Spark as they are written.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -106,12 +107,12 @@ def _run_merge(table: Table, clauses: Clauses, **actions: list[Action]) -> None:
 
 
 def _rewrite_where(table: Table, alias: str, condition: str, change: Transform) -> None:
-    """Looking for a first hit reads only the condition's columns, and spares the rewrite if there is none."""
+    """Spare the rewrite if no row is hit. That is cheap to find out unless it takes a subquery's join."""
 
     def affected(rows: DataFrame) -> DataFrame:
         return rows.alias(alias).where(condition)
 
-    if not affected(table.read()).isEmpty():
+    if re.search(r"(?i)\bSELECT\b", condition) or not affected(table.read()).isEmpty():
         table.rewrite(affected, lambda rows: change(rows.alias(alias)))
 
 

@@ -166,7 +166,8 @@ def sync_table(
             return either.join(stale, packed_key(keys) == stale["_key"], how)
 
         if key_count := stale.count():
-            target.rewrite(by_key, lambda old: by_key(old, "left_anti"), with_audit_columns(by_key(source), run))
+            reloaded = with_audit_columns(by_key(source), run)
+            target.rewrite(by_key, lambda old: by_key(old, "left_anti"), reloaded, keys)
     log.info("synced %s into %s: %d keys differed", table.name, target.name, key_count)
     return key_count
 

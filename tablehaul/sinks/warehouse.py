@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablehaul.errors import ConcurrentChange
-from tablehaul.functions.names import column, quote, sql_text
+from tablehaul.functions.names import column, quote, resolve, sql_text
 from tablehaul.operators.conform import align
 from tablehaul.operators.reconcile import count_rows
 from tablehaul.operators.upsert import has_key, matching, not_matching, require_keys, still_at_source
@@ -117,7 +117,7 @@ class Table(Target):
         draft = TableDraft(self, layout, self._partitioning(layout), label)
         draft.add(align(delta, self.schema(), self.name))
         new = draft.added()
-        draft.carry_over(lambda old: matching(old, new, keys), lambda old: not_matching(old, new, keys))
+        draft.carry_over(lambda old: matching(old, new, keys), lambda old: not_matching(old, new, keys), keys)
         return draft
 
     def append(self, rows: DataFrame) -> None:
@@ -138,25 +138,29 @@ class Table(Target):
 
     def delete_matched(self, other: DataFrame, keys: Sequence[str]) -> None:
         """Delete the rows whose key occurs in ``other``."""
-        self.rewrite(lambda old: matching(old, other, keys), lambda old: not_matching(old, other, keys))
+        self.rewrite(lambda old: matching(old, other, keys), lambda old: not_matching(old, other, keys), keys=keys)
 
     def purge(self, source: DataFrame, keys: Sequence[str]) -> None:
         """Delete the fully keyed rows that ``source`` no longer has, which upserts alone never do."""
         self.rewrite(
             lambda old: not_matching(old.where(has_key(keys)), source, keys),
             lambda old: still_at_source(old, source, keys),
+            keys=keys,
         )
 
-    def rewrite(self, affected: Transform, change: Transform, added: DataFrame | None = None) -> None:
+    def rewrite(
+        self, affected: Transform, change: Transform, added: DataFrame | None = None, keys: Sequence[str] = ()
+    ) -> None:
         """Pass the table's rows through ``change`` and insert ``added``, as one step.
 
         ``affected`` picks the rows that ``change`` alters or drops; partitions without any are left alone.
+        If it looks only at ``keys``, name them: it then sees a much repeated key just once per partition.
         """
         layout = self._layout()
         draft = TableDraft(self, layout, self._partitioning(layout))
         if added is not None:
             draft.add(align(added, self.schema(), self.name))
-        draft.carry_over(affected, change)
+        draft.carry_over(affected, change, keys)
         draft.publish()
 
     def has_label(self, label: str) -> bool:
@@ -208,7 +212,7 @@ class TableDraft(Draft):
         self._write(rows)
         self._added = self._written()
 
-    def carry_over(self, affected: Transform, change: Transform) -> None:
+    def carry_over(self, affected: Transform, change: Transform, keys: Sequence[str]) -> None:
         """Take the table's rows into the draft, through ``change`` where it or the new rows touch them."""
         old, schema = self.table.read(), self.table.schema()
         self._carried = True
@@ -216,7 +220,9 @@ class TableDraft(Draft):
             self._write(change(old).to(schema))
             return
         existing = set(self.table.entry.partitions())
-        touched = self._partitions_of(affected(old)) | (existing & self._new_partitions().keys())
+        telling = dict.fromkeys([*resolve(keys, old.columns, "key fields"), *self._partitioning])
+        candidates = old.select(*map(column, telling)).distinct() if keys else old
+        touched = self._partitions_of(affected(candidates)) | (existing & self._new_partitions().keys())
         if touched:
             self._write(change(old.where(self._in_partitions(touched))).to(schema))
         # A partition is one folder, so one into which the change has moved rows needs its own rows too.
