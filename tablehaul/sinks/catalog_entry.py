@@ -81,6 +81,12 @@ class CatalogEntry:
     def partition_location(self, columns: Sequence[str], partition: Partition) -> str:
         return self._describe(_partition_clause(columns, partition))["location"]
 
+    def locations(self) -> list[str]:
+        """Every folder that the table points at."""
+        layout = self.layout()
+        partitions = self.partitions() if layout.partition_by else []
+        return [layout.location, *(self.partition_location(layout.partition_by, p) for p in partitions)]
+
     def attach(self, path: str) -> None:
         self.spark.catalog.createTable(str(self), path, "parquet", attached="true")
         if "partition_columns" in self._describe():

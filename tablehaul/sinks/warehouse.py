@@ -18,6 +18,7 @@ from tablehaul.functions.names import column, quote, resolve, sql_text
 from tablehaul.operators.conform import align
 from tablehaul.operators.reconcile import count_rows
 from tablehaul.operators.upsert import has_key, matching, not_matching, require_keys, still_at_source
+from tablehaul.session import report_frame
 from tablehaul.sinks.catalog_entry import CatalogEntry, Layout, Partition, parse_partition
 from tablehaul.sinks.target import Draft, RowCounts, Target
 from tablehaul.storage import FreshFolder, Storage, unique_name
@@ -53,6 +54,18 @@ class Warehouse:
             partition_by = dict.fromkeys(partition_by)
         return Table(entry, f"{self.root}/{entry.database.lower()}.{table.lower()}", partition_by)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and stopped runs, to be expired once nothing reads or writes them.
+
+        All tables are consulted, because one that was renamed still uses a folder under its old name.
+        """
+        tables = self.spark.sql(f"SHOW TABLES IN {quote(self.database)}").where("NOT isTemporary").collect()
+        used = [path for found in tables for path in self.table(found.tableName).entry.locations()]
+        storage, prefix = Storage(self.spark), f"{self.database.lower()}."
+        homes = [f"{self.root}/{name}" for name in storage.names(self.root) if name.startswith(prefix)]
+        folders = (f"{home}/{name}" for home in homes for name in storage.names(home))
+        return sorted(folder for folder in folders if not any(path.startswith(folder) for path in used))
+
     @contextmanager
     def in_use(self) -> Iterator[None]:
         """Let unqualified table names in SQL mean this database for the length of a block."""
@@ -168,15 +181,6 @@ class Table(Target):
         layout = self._layout()
         return layout is not None and layout.location.endswith(f"-{label}")
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced versions and stopped runs, to be expired once nothing reads or writes them."""
-        layout = self._layout()
-        used = [layout.location] if layout else []
-        if layout and layout.partition_by:
-            used += [self.entry.partition_location(layout.partition_by, p) for p in self.entry.partitions()]
-        folders = (f"{self.folder}/{name}" for name in sorted(Storage(self.spark).names(self.folder)))
-        return [folder for folder in folders if not any(path.startswith(folder) for path in used)]
-
     def _columns(self) -> StructType:
         return self.spark.table(str(self.entry)).schema
 
@@ -216,13 +220,14 @@ class TableDraft(Draft):
         """Take the table's rows into the draft, through ``change`` where it or the new rows touch them."""
         old, schema = self.table.read(), self.table.schema()
         self._carried = True
-        if not (self._partitioning and self._base.repointable):
+        existing = self._reusable_partitions(old.schema)
+        if existing is None:
             self._write(change(old).to(schema))
             return
-        existing = set(self.table.entry.partitions())
         telling = dict.fromkeys([*resolve(keys, old.columns, "key fields"), *self._partitioning])
         candidates = old.select(*map(column, telling)).distinct() if keys else old
-        touched = self._partitions_of(affected(candidates)) | (existing & self._new_partitions().keys())
+        losing = affected(candidates).select(*map(column, self._partitioning)).distinct()
+        touched = self._partitions_of(losing) | (existing & self._new_partitions().keys())
         if touched:
             self._write(change(old.where(self._in_partitions(touched))).to(schema))
         # A partition is one folder, so one into which the change has moved rows needs its own rows too.
@@ -282,6 +287,16 @@ class TableDraft(Draft):
         reader = self.table.spark.read.option("snapshot", unique_name())
         return reader.schema(self._schema).parquet(self._folder.path)
 
+    def _reusable_partitions(self, columns: StructType) -> set[Partition] | None:
+        """The table's partitions, unless it has to be rewritten whole, as when a month is spelled ``01``."""
+        if not (self._partitioning and self._base.repointable):
+            return None
+        listed = set(self.table.entry.partitions())
+        as_text = ", ".join(f"{quote(name)} string" for name in self._partitioning)
+        texts = report_frame(self.table.spark, listed, as_text)
+        typed = texts.withColumns({name: column(name).cast(columns[name].dataType) for name in self._partitioning})
+        return listed if self._partitions_of(typed) == listed else None
+
     def _new_partitions(self) -> dict[Partition, str]:
         root, paths = self._folder.path, [""]
         for _ in self._partitioning:
@@ -292,8 +307,8 @@ class TableDraft(Draft):
         return F.array(*(column(name).cast("string") for name in self._partitioning))
 
     def _partitions_of(self, rows: DataFrame) -> set[Partition]:
-        found = rows.select(*map(column, self._partitioning)).distinct()
-        return {tuple(row[0]) for row in found.select(self._partition_values()).collect()}
+        """Spell out ``rows``, of which there is one per partition."""
+        return {tuple(row[0]) for row in rows.select(self._partition_values()).collect()}
 
     def _in_partitions(self, partitions: Collection[Partition]) -> Column:
         """A filter on the partition columns alone, which Spark answers without opening other partitions."""

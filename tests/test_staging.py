@@ -60,7 +60,7 @@ def test_a_short_refresh_is_refused_and_leaves_nothing_behind(warehouse, people)
     stage_table(people, target, Run(JUNE))
     with pytest.raises(CountCheckFailed, match=r"2 rows short .* 0\.666667"):
         stage_table(people, target, Run(JULY), filtered)
-    assert target.count() == 3 and target.unused_folders() == []
+    assert target.count() == 3 and warehouse.unused_folders() == []
     stage_table(people, target, Run(JULY), replace(filtered, threshold=0.7))
     assert target.count() == 1
 
@@ -126,7 +126,7 @@ def test_a_run_of_several_tables_stops_at_its_first_failure(spark, warehouse, pe
         stage_tables(SparkSource(spark), warehouse, *pairs, Run(JULY), overrides=too_short, at_once=at_once)
     assert [result.source for result in stop.value.results] == ["people_a"]
     assert [warehouse.table(name).exists() for name in "abc"] == [True, False, False]
-    assert warehouse.table("c").unused_folders() == []
+    assert warehouse.unused_folders() == []
 
 
 def test_a_run_of_several_tables_validates_all_of_them_first(spark, warehouse, people):

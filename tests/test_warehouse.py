@@ -78,7 +78,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_gain_or_lose_rows(warehouse
     assert bag(table.read().drop("month")) == bag([(1, JANUARY), (2, APRIL), (3, MARCH), (4, None), (5, MARCH)])
     assert {key for key in before if before[key] == after[key]} == {1, 4}
     assert set(table.entry.partitions()) == {("2024-01-01",), ("2024-03-01",), ("2024-04-01",), (None,)}
-    assert not any(path.startswith(folder) for folder in table.unused_folders() for path in after.values())
+    assert not any(path.startswith(folder) for folder in warehouse.unused_folders() for path in after.values())
 
 
 def test_partitions_may_have_several_levels_and_awkward_values(warehouse, frame):
@@ -92,6 +92,15 @@ def test_partitions_may_have_several_levels_and_awkward_values(warehouse, frame)
     assert bag(table.read()) == bag([(2, "it's", None), (4, None, False), (5, "it's", None)])
 
 
+def test_partitions_that_another_tool_spelled_are_neither_doubled_nor_lost(spark, warehouse, frame, tmp_path):
+    frame([(1, "01"), (2, "01"), (3, "02")], "id int, month string").write.parquet(str(tmp_path / "t"), None, "month")
+    table = warehouse.table("days")
+    spark.sql(f"CREATE TABLE {table.entry} (id INT) USING parquet PARTITIONED BY (month INT) LOCATION '{tmp_path}/t'")
+    spark.catalog.recoverPartitions(table.name)
+    table.upsert(frame([(2, 3)], "id int, month int"), ["id"])
+    assert bag(table.read()) == bag([(1, 1), (2, 3), (3, 2)])
+
+
 def test_attached_files_are_never_changed(warehouse, frame, tmp_path):
     folder = tmp_path / "landed"
     frame([(1, JANUARY)], COLUMNS).write.parquet(str(folder))
@@ -117,13 +126,14 @@ def test_partitioned_files_can_be_attached_and_stay_as_they_are(spark, warehouse
     assert bag(spark.read.parquet(folder)) == bag(rows)
 
 
-def test_replaced_versions_are_listed_but_not_removed(warehouse, frame):
+def test_replaced_versions_are_listed_but_not_removed(spark, warehouse, frame):
     table = warehouse.table("days")
     table.replace(frame([(1, JANUARY)], COLUMNS))
     first = table.entry.layout().location
     table.draft_replace(frame([(2, MARCH)], COLUMNS)).discard()
     table.replace(frame([(3, APRIL)], COLUMNS))
-    assert table.unused_folders() == [first]
+    spark.sql(f"ALTER TABLE {table.entry} RENAME TO {warehouse.table('renamed').entry}")
+    assert warehouse.unused_folders() == [first]
     assert Path(first.removeprefix("file:")).exists()
 
 
