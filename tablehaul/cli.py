@@ -62,10 +62,8 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Compare a warehouse table with its source and reload the keys that differ, deleted ones included."""
-    if args.connection:
-        raise ValueError("only tables in Spark's catalog can be synced")
-    table, target = _source(spark, args).table(args.source_table), _warehouse(spark, args).table(args.target_table)
-    run = Run.start(args.run_start, args.source_system)
+    table, run = _source(spark, args).table(args.source_table), Run.start(args.run_start, args.source_system)
+    target = Warehouse(spark, args.database, args.root).table(args.target_table)
     print(f"{target.name}: {sync_table(table, target, run, args.key_fields, args.select_fields)} keys differed")
 
 
@@ -125,6 +123,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     print(f"ran {len(ran)} of {len(windows)} windows")
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table of the database uses any more. Nothing is removed."""
+    for folder in Warehouse(spark, args.database, args.root).unused_folders():
+        print(folder)
+
+
 def _source(spark: SparkSession, args: Namespace) -> Source:
     if args.source_connection:
         return JdbcSource(Database.named(spark, args.source_connection), args.readers, dict(args.split_by))
@@ -178,8 +182,12 @@ def _warehouse_arguments(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("warehouse")
     group.add_argument("-d", "--database", default="default", help="the database in Spark's catalog")
     group.add_argument("--root", metavar="PATH", help="where its files go, by default the database's location")
-    group.add_argument("--connection", metavar="NAME", help="work inside this relational database instead")
-    group.add_argument("--writers", type=int, default=8, help="parallel writes per table of that database")
+
+
+def _connection_arguments(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("relational database, in place of the warehouse")
+    group.add_argument("--connection", metavar="NAME", help="a database set up in Spark's configuration")
+    group.add_argument("--writers", type=int, default=8, help="parallel writes per table")
     group.add_argument("--grant-to", nargs="+", default=(), metavar="GRANTEE", help="who gets rights on its new tables")
 
 
@@ -230,7 +238,8 @@ def _parser() -> ArgumentParser:
             add_arguments(subparser)
         return subparser
 
-    both_ends = (_source_arguments, _warehouse_arguments)
+    both_ends = (_source_arguments, _warehouse_arguments, _connection_arguments)
+    one_table = (_pair_arguments, _selection_arguments)
 
     stage = command("stage", _stage, *both_ends, _extract_arguments, _upsert_arguments, _format_arguments)
     stage.add_argument("--source-tables", nargs="+", required=True, metavar="TABLE")
@@ -240,10 +249,10 @@ def _parser() -> ArgumentParser:
     stage.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="how short a target may be")
     stage.add_argument("--extracts", metavar="PATH", help="pass the rows through delimited files under this folder")
 
-    sync = command("sync", _sync, *both_ends, _pair_arguments, _selection_arguments, _run_arguments)
+    sync = command("sync", _sync, _source_arguments, _warehouse_arguments, *one_table, _run_arguments)
     sync.add_argument("--key-fields", nargs="+", required=True, metavar="NAME", help="identify a row in the target")
 
-    clone = command("clone", _clone, *both_ends, _pair_arguments, _selection_arguments)
+    clone = command("clone", _clone, *both_ends, *one_table)
     clone.add_argument("-i", "--incremental", action="store_true", help="keep the target if it exists")
     clone.add_argument("--partition-by", nargs="+", type=_partition, metavar="NAME[=SQL]", help="later loads keep it")
 
@@ -252,7 +261,7 @@ def _parser() -> ArgumentParser:
     export.add_argument("--manifests", metavar="PATH", help="also write a manifest into this folder")
     export.add_argument("--manifest-name", help="by default its time of writing")
 
-    load = command("load", _load, _warehouse_arguments, _upsert_arguments, _format_arguments)
+    load = command("load", _load, _warehouse_arguments, _connection_arguments, _upsert_arguments, _format_arguments)
     what = load.add_mutually_exclusive_group(required=True)
     what.add_argument("--files", nargs="+", metavar="PATH", help="files, folders or globs")
     what.add_argument("--manifest", metavar="PATH", help="load exactly the files that it lists")
@@ -279,4 +288,6 @@ def _parser() -> ArgumentParser:
     for scripted in (sql, months):
         scripted.add_argument("-p", "--params", help="values for placeholders, as 'name-value, name-value'")
         scripted.add_argument("--source-tables", nargs="+", default=(), metavar="TABLE", help="to be seen as views")
+
+    command("unused", _unused, _warehouse_arguments)
     return parser

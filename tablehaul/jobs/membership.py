@@ -1,7 +1,7 @@
 """What the jobs share: the nightly run, the tables' keys and widths, and a warehouse to work in."""
 
 from datetime import datetime
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from tablehaul import FolderSource, Run, StageOptions, Warehouse
 from tablehaul.sinks.warehouse import Table
 from tablehaul.storage import scratch_path, unique_name
 
-SCRIPTS = Path(__file__).parent / "scripts"
+SCRIPTS = files("tablehaul.jobs") / "scripts"
 
 NIGHTLY = Run.start("2024-07-01 02:00", "crm")
 LAST_RUN_START = datetime(2024, 6, 1, 2)

@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from importlib.resources.abc import Traversable
 from itertools import pairwise
 from pathlib import Path
 
@@ -24,10 +25,12 @@ from tablehaul.storage import Storage
 
 log = logging.getLogger(__name__)
 
+Script = str | Path | Traversable
+
 
 def run_sql(
     where: Warehouse | Database,
-    script: str | Path | None = None,
+    script: Script | None = None,
     *,
     sql: str | None = None,
     params: Parameters | None = None,
@@ -50,6 +53,8 @@ def run_sql(
     """
     if script is None and sql is None:
         raise ValueError("give a script file or SQL text")
+    if variables and not isinstance(where, Warehouse):
+        raise ValueError("variables exist only in Spark")
     values = resolve_parameters(params, from_date, to_date, batch_id, whole_seconds)
     text = fill_placeholders(sql if script is None else _read_script(where.spark, script), values)
     if isinstance(where, Warehouse):
@@ -78,7 +83,7 @@ def monthly_windows(from_date: date, to_date: date, first_batch_id: int = 1) ->
 
 def backfill(
     where: Warehouse | Database,
-    script: str | Path,
+    script: Script,
     windows: Iterable[BatchWindow],
     progress_folder: str,
     params: Parameters | None = None,
@@ -99,11 +104,11 @@ def backfill(
     return ran
 
 
-def _read_script(spark: SparkSession, script: str | Path) -> str:
+def _read_script(spark: SparkSession, script: Script) -> str:
     """A path with a scheme is on shared storage; any other is on the machine that submits the job."""
     if re.match(r"\w\w+:/", str(script)):
         return Storage(spark).read_text(str(script))
-    return Path(script).read_text(encoding="utf-8-sig")
+    return (Path(script) if isinstance(script, str) else script).read_text(encoding="utf-8-sig")
 
 
 def _run_in_spark(warehouse: Warehouse, text: str) -> DataFrame | None:

@@ -31,6 +31,7 @@ def test_stage_then_query(tablehaul, warehouse, sample_tables):
     assert "key field" in tablehaul(f"{stage} --incremental", status=2)
     query = "SELECT count(*) + $[?batch_no] + $[?more] FROM sites WHERE etl_source_system_cd = 'crm'"
     assert "|1242" in tablehaul(f'sql -d {warehouse.database} -c "{query}" -p more-2 -b 1000')
+    assert len(tablehaul(f"unused -d {warehouse.database}").split()) == 1
 
 
 def test_export_clone_and_load_equal_staging(tablehaul, warehouse, sample_tables, tmp_path):
