@@ -47,13 +47,16 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode("utf-8"))
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file. An existing file is an error and stays as it is."""
         system, located = self._locate(path)
         if system.exists(located):
             raise FileExistsError(f"{path} already exists")
         stream = system.create(located, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
