@@ -3,6 +3,12 @@
 This is balanced label propagation (Ugander and Backstrom, 2013), in DataFrame functions only.
 """
 
+import json
+import math
+from collections import Counter, defaultdict
+from collections.abc import Mapping
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +18,12 @@ from tablehaul.llm.support.workspace import Workspace, lasting
 # A document's shard is copied once for every so many of its links, which spreads the links of a hub over tasks.
 LINKS_PER_SLICE = 128
 
+# Stands for the free room of all shards when moves are matched up.
+_ROOM = -1
+
 
 def equal_text_links(documents: DataFrame) -> DataFrame:
-    """Links ``(doc_id, other_id)`` from every document to the smallest id with the same ``text``. Null equals nothing."""
+    """Links ``(doc_id, other_id)`` from each document to the smallest id of the same non-null ``text``."""
     known = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     digests = lasting(known.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), "text-digests")
     linked = with_totals(digests, "digest", "doc_id", other_id=(F.min, "doc_id"))
@@ -24,14 +33,14 @@ def equal_text_links(documents: DataFrame) -> DataFrame:
 def shard_documents(documents: DataFrame, links: DataFrame, shards: int, max_sweeps: int = 12) -> DataFrame:
     """Give every ``doc_id`` a ``shard`` and a gapless ``slot`` in it, cutting few ``links`` (``doc_id``, ``other_id``).
 
-    Row counts of shards are at most one apart, so a linked group that is larger than a shard is divided. Linked documents
-    start out dealt evenly. In each sweep they ask for the shard that holds most of their neighbours, and those that gain
-    most move, as far as opposite moves and free room allow. Sweeps end when two in a row cut no fewer links, and the best
-    placement is kept. Documents without links then fill the room that is left.
+    Row counts of shards are at most one apart, so a linked group that is larger than a shard is divided. Linked
+    documents start out dealt evenly. In each sweep they ask for the shard that holds most of their neighbours, and
+    those that gain most move, as far as free room and the moves out of that shard allow. Sweeps end when two in a row
+    cut no fewer links, and the best placement is kept. Documents without links then fill the room that is left.
 
-    Rows without an id are left out and a repeated id counts once. Links have no direction; repeated ones count once, and
-    those to the document itself, to null or to an unknown id are ignored. Ties are broken by id and by hashes of it, so
-    the result is the same in every run. Other columns are ignored.
+    Rows without an id are left out and a repeated id counts once. Links have no direction; repeated ones count once,
+    and those to the document itself, to null or to an unknown id are ignored. Ties are broken by id and by hashes of
+    it, so the result is the same in every run. Other columns are ignored.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -46,7 +55,8 @@ def shard_documents(documents: DataFrame, links: DataFrame, shards: int, max_swe
         dealt = _numbered(linked).select("node", "degree", (F.col("number") % shards).alias("shard"))
         placed = _propagate(work, work.keep(dealt), edges, capacities, max_sweeps).select("node", "shard")
         free = work.keep(nodes.join(linked, "node", "left_anti"))
-        slots = _numbered(placed, "shard").select("node", "shard", "number").union(_fill_up(free, _room(placed, capacities)))
+        slots = _numbered(placed, "shard").select("node", "shard", "number")
+        slots = slots.union(_fill_up(free, _room(placed, capacities)))
         columns = [F.col("node").alias("doc_id"), F.col("shard").cast("int"), F.col("number").alias("slot")]
         return lasting(slots.select(*columns), "shards")
 
@@ -60,7 +70,7 @@ def _slices(degree: str) -> Column:
 
 
 def _edges(work: Workspace, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Both directions of each link between known nodes, with the neighbour's ``degree`` and a ``slice`` of its links."""
+    """Both directions of each link of known nodes, with the neighbour's ``degree`` and a ``slice`` of its links."""
     ends = [F.col("doc_id").cast("long"), F.col("other_id").cast("long")]
     pairs = links.where(ends[0] != ends[1]).select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
     pairs = work.keep(pairs.distinct())
@@ -71,11 +81,13 @@ def _edges(work: Workspace, nodes: DataFrame, links: DataFrame) -> DataFrame:
     return work.keep(edges.withColumn("slice", F.pmod(F.xxhash64("node"), _slices("degree"))))
 
 
-def _propagate(work: Workspace, placed: DataFrame, edges: DataFrame, capacities: DataFrame, max_sweeps: int) -> DataFrame:
+def _propagate(
+    work: Workspace, placed: DataFrame, edges: DataFrame, capacities: DataFrame, max_sweeps: int
+) -> DataFrame:
     """The placement with the fewest cut links that the sweeps reach.
 
-    Sweeps take turns between moves towards a better connected neighbour and the other moves, so that two neighbours do
-    not just trade places.
+    Two neighbours that draw each other must not just trade places. So a node that follows a single neighbour, or only
+    its own leaves, moves in every other sweep: in the even ones if it follows a better connected node.
     """
     best, fewest, idle_sweeps = placed, None, 0
     for sweep in range(max_sweeps + 1):
@@ -87,20 +99,25 @@ def _propagate(work: Workspace, placed: DataFrame, edges: DataFrame, capacities:
             idle_sweeps += 1
         if not gain or idle_sweeps == 2 or sweep == max_sweeps:
             break
-        willing = wishes.where((F.col("gain") > 0) & (F.col("upwards") == (sweep % 2 == 0)))
-        if not willing.isEmpty():
-            moved = placed.join(_granted(willing, _room(placed, capacities)), "node", "left")
+        willing = wishes.where("gain > 0").where(F.col("joins_crowd") | (F.col("upwards") == (sweep % 2 == 0)))
+        # One row for each pair of shards, and one for each shard.
+        wanted = {
+            (shard, target): count for shard, target, count in willing.groupBy("shard", "target").count().collect()
+        }
+        if quotas := move_quotas(wanted, dict(_room(placed, capacities).select("shard", "room").collect())):
+            moved = placed.join(_granted(willing, quotas), "node", "left")
             placed = work.keep(moved.select("node", "degree", F.coalesce("target", "shard").alias("shard")))
         work.drop(wishes)
     return best
 
 
 def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each node the ``target`` shard with most of its neighbours, the ``gain`` of moving there and its ``cut`` links."""
+    """Each node's ``cut`` links, the ``target`` shard of most of its neighbours and the ``gain`` of moving there."""
     slices = F.explode(F.sequence(F.lit(0), _slices("degree") - 1))
     homes = placed.select(F.col("node").alias("neighbour"), slices.alias("slice"), F.col("shard").alias("target"))
     votes = edges.join(homes, ["neighbour", "slice"]).groupBy("node", "target")
-    votes = votes.agg(F.count("*").alias("votes"), F.max(F.struct("degree", F.col("neighbour").alias("node"))).alias("leader"))
+    leader = F.max(F.struct("degree", F.col("neighbour").alias("node")))
+    votes = votes.agg(F.count("*").alias("votes"), leader.alias("leader"))
     tallies = votes.join(placed, "node").groupBy("node", "degree", "shard")
     tallies = tallies.agg(
         F.max(F.struct("votes", "leader", "target")).alias("best"),
@@ -112,6 +129,7 @@ def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
         "best.target",
         (F.col("best.votes") - F.col("at_home")).alias("gain"),
         (F.col("degree") - F.col("at_home")).alias("cut"),
+        ((F.col("best.votes") > 1) & (F.col("best.leader.degree") > 1)).alias("joins_crowd"),
         (F.col("best.leader") > F.struct("degree", "node")).alias("upwards"),
     )
 
@@ -122,20 +140,45 @@ def _room(placed: DataFrame, capacities: DataFrame) -> DataFrame:
     return taken.select("shard", "taken", (F.col("capacity") - F.col("taken")).alias("room"))
 
 
-def _granted(willing: DataFrame, room: DataFrame) -> DataFrame:
-    """The ``node`` and ``target`` of the moves within quota, those of greatest gain first.
+def move_quotas(wanted: Mapping[tuple[int, int], int], room: Mapping[int, int]) -> dict[tuple[int, int], int]:
+    """How many of the ``wanted`` moves between shards can be made, so that none gains more than its ``room``.
 
-    Two shards may swap as many nodes as both want to send. Beyond that, the senders share the room of the target.
+    Moves are granted in cycles, on which every shard loses as many as it gains, until no cycle is left. A chain of
+    moves that ends in free room is a cycle through ``_ROOM``.
     """
-    flows = willing.groupBy("shard", "target").agg(F.count("*").alias("wanted"))
-    pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
-    flows = flows.withColumn("swaps", F.when(F.count("*").over(pair) == 2, F.min("wanted").over(pair)).otherwise(0))
-    surplus = F.col("wanted") - F.col("swaps")
-    claimed = F.sum(surplus).over(Window.partitionBy("target").orderBy("shard")) - surplus
-    quotas = flows.join(room.select(F.col("shard").alias("target"), "room"), "target")
-    quotas = quotas.select("shard", "target", (F.col("swaps") + F.greatest(F.col("room") - claimed, F.lit(0))).alias("quota"))
+    left, quotas = defaultdict(dict, {shard: {_ROOM: free} for shard, free in room.items() if free}), Counter()
+    for (shard, target), count in sorted(wanted.items(), key=lambda flow: (-flow[1], flow[0])):
+        left[shard][target], left[_ROOM][shard] = count, math.inf
+    for start in sorted(left):
+        path = [start]
+        while left[start]:
+            step = next(iter(left[path[-1]]), None)
+            if step is None:
+                dead_end = path.pop()
+                del left[path[-1]][dead_end]
+            elif step in path:
+                cycle = list(pairwise([*path[path.index(step) :], step]))
+                count = min(left[shard][target] for shard, target in cycle)
+                for shard, target in cycle:
+                    quotas[shard, target] += count
+                    left[shard][target] -= count
+                    if not left[shard][target]:
+                        del left[shard][target]
+                del path[path.index(step) + 1 :]
+            else:
+                path.append(step)
+    return {move: count for move, count in quotas.items() if _ROOM not in move}
+
+
+def _granted(willing: DataFrame, quotas: Mapping[tuple[int, int], int]) -> DataFrame:
+    """The ``node`` and ``target`` of the moves within their quotas, those of greatest gain first."""
+    listed = json.dumps(
+        [{"shard": shard, "target": target, "quota": quota} for (shard, target), quota in quotas.items()]
+    )
+    parsed = F.from_json(F.lit(listed), "array<struct<shard: long, target: long, quota: long>>")
     queued = _numbered(willing.withColumn("loss", -F.col("gain")), "shard", "target", first_by=("loss",))
-    return queued.join(quotas, ["shard", "target"]).where("number < quota").select("node", "target")
+    allowed = queued.join(willing.sparkSession.range(1).select(F.inline(parsed)), ["shard", "target"])
+    return allowed.where("number < quota").select("node", "target")
 
 
 def _fill_up(free: DataFrame, room: DataFrame) -> DataFrame:
