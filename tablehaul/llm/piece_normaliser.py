@@ -64,8 +64,8 @@ class CharacterMap:
 class Normalised:
     """Normalised texts, with plain spaces for space marks.
 
-    ``origins`` has the source position of each byte, and ``ends`` the one at which each normalised text ends. Both count
-    bytes from the start of the batch.
+    ``origins`` has the source position of each byte, and ``ends`` the one at which each normalised text ends. Both
+    count bytes from the start of the batch.
     """
 
     data: np.ndarray
@@ -92,14 +92,18 @@ class Normaliser:
         data, bounds = flat_bytes(texts)
         starts, sources, lengths = self.characters.rewrite(data, bounds)
         rewritten = np.concatenate([data, self.characters.replacements])[ranges(sources, lengths)]
-        new_bounds = bounds_of(lengths)[np.searchsorted(starts, bounds)]
-        texts = Normalised(rewritten, new_bounds, np.repeat(starts, lengths), bounds[1:])
+        new_starts = bounds_of(lengths)
+        new_bounds = new_starts[np.searchsorted(starts, bounds)]
+        result = Normalised(rewritten, new_bounds, np.repeat(starts, lengths), bounds[1:])
+        present, beginnings = np.diff(bounds) > 0, bounds[:-1]
         if self.drops_extra_spaces:
-            texts = _without_repeated_spaces(texts)
-        texts = _marks_as_spaces(texts)
-        if self.drops_extra_spaces:
-            texts = _without_last_spaces(texts)
-        return _with_first_space(texts) if self.adds_first_space else texts
+            result = _without_last_spaces(_marks_as_spaces(_without_repeated_spaces(result)))
+            blank = (lengths == 1) & (np.append(rewritten, np.uint8(0))[new_starts[:-1]] == SPACE)
+            solid = np.append(starts[~blank], len(data))
+            present, beginnings = np.diff(result.bounds) > 0, solid[np.searchsorted(solid, beginnings)]
+        else:
+            result = _marks_as_spaces(result)
+        return _with_first_space(result, present, beginnings) if self.adds_first_space else result
 
 
 def _without_repeated_spaces(texts: Normalised) -> Normalised:
@@ -132,7 +136,7 @@ def _without_last_spaces(texts: Normalised) -> Normalised:
     return Normalised(texts.data, texts.bounds, texts.origins, ends).without(ranges(cuts, counts))
 
 
-def _with_first_space(texts: Normalised) -> Normalised:
-    firsts = texts.first_bytes()
-    data, origins = np.insert(texts.data, firsts, SPACE), np.insert(texts.origins, firsts, texts.origins[firsts])
-    return Normalised(data, texts.bounds + np.searchsorted(firsts, texts.bounds), origins, texts.ends)
+def _with_first_space(texts: Normalised, chosen: np.ndarray, beginnings: np.ndarray) -> Normalised:
+    places = texts.bounds[:-1][chosen]
+    data, origins = np.insert(texts.data, places, SPACE), np.insert(texts.origins, places, beginnings[chosen])
+    return Normalised(data, texts.bounds + bounds_of(chosen), origins, texts.ends)
