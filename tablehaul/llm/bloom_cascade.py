@@ -47,7 +47,7 @@ class _BloomFilter:
         state = mix(keys[:, 1], mix(keys[:, 0], self.level))
         for _ in range(self.hashes):
             state = mix(state)
-            yield ((state >> np.uint64(6)) % np.uint64(self.size)).view(np.int64), np.uint64(1) << (state & np.uint64(63))
+            yield ((state >> 6) % self.size).view(np.int64), 1 << (state & 63)
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         return np.logical_and.reduce([self.words[word] & bit != 0 for word, bit in self.bits(keys)])
@@ -106,7 +106,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = 64 <<
         while count := held.count():
             hashes = _LATER_HASHES
             if not filters:
-                # About as many wrong keys pass the first filter as there are listed ones, which is near the smallest cascade.
+                # The cascade is near its smallest if about as many wrong keys pass this filter as listed ones.
                 distinct_keys = universe.agg(F.approx_count_distinct("key")).first()[0]
                 hashes = max(1, (distinct_keys // count).bit_length() - 1)
             size = math.ceil(count * hashes / math.log(2) / 64)

@@ -56,7 +56,8 @@ def deduplicate_embeddings(
         links = work.keep(_search(work, leaders, threshold, recall, max_sample))
         classes = classes_of(work, members.select("id", "node", "copies"), links)
         kept = F.col("id") == F.col("component_id")
-        return lasting(classes.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept")), "near-vectors")
+        columns = [F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept")]
+        return lasting(classes.select(*columns), "near-vectors")
 
 
 def _search(work: Workspace, vectors: DataFrame, threshold: float, recall: float, max_sample: int) -> DataFrame:
@@ -126,7 +127,7 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 def _tile_links(quantiser: Quantiser, members: pa.Table, queries: pa.Table, threshold: float) -> list[np.ndarray]:
-    """Estimate all distances of a tile from the codes, and work out the cosines of the pairs that may be near enough."""
+    """Estimate all distances of a tile from the codes, and work out the cosines of the pairs that may be near."""
     if not len(members) or not len(queries):
         return [np.zeros(0, np.int64)] * 3
     dimensions = quantiser.centres.shape[1]

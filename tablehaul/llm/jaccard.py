@@ -59,7 +59,8 @@ def jaccard_join(documents: DataFrame, width: int = 5, threshold: float = 0.8, c
 
         blocks = _blocks(work, leaders, sets)
         postings = work.keep(_postings(blocks))
-        postings = work.keep(with_totals(postings, "shingle", "block", blocks=(F.sum, F.lit(1)), hub=(F.max, F.struct("sets", "block"))))
+        fullest = (F.max, F.struct("sets", "block"))
+        postings = work.keep(with_totals(postings, "shingle", "block", blocks=(F.sum, F.lit(1)), hub=fullest))
         crowded = F.lit(False) if count_links else F.col("blocks") > CROWDED_BLOCKS
         spokes = postings.where(crowded).select("block", "hub.block")
         pairs = _meeting(postings.where(~crowded), exact).union(spokes)
@@ -85,7 +86,8 @@ def _blocks(work: Workspace, leaders: DataFrame, sets: DataFrame) -> DataFrame:
     grouped = work.keep(with_totals(leaders, "group", "id", home=(F.min, "anchor"), group_weight=(F.sum, weight)))
     homed = with_totals(grouped, "home", "id", home_weight=(F.sum, weight))
     block = F.xxhash64("home", spread("home_weight", "group", spread("group_weight", "id")))
-    filled = homed.withColumn("block", block).join(sets.where(F.size("prefix") > 0).select("id", "shared", "prefix"), "id")
+    contents = sets.where(F.size("prefix") > 0).select("id", "shared", "prefix")
+    filled = homed.withColumn("block", block).join(contents, "id")
     return work.keep(
         filled.groupBy("block").agg(
             F.collect_list(F.struct("id", "copies", "group", "size", "shared")).alias("members"),
@@ -110,8 +112,9 @@ def _meeting(postings: DataFrame, threshold: Fraction) -> DataFrame:
         return F.col(size) * threshold.denominator >= F.col(other) * threshold.numerator
 
     left = postings.where("blocks > 1").select("shingle", "block", "smallest", "largest")
-    pairs = left.join(left.toDF("shingle", "other", "other_smallest", "other_largest"), "shingle").where("block < other")
-    return pairs.where(reaches("largest", "other_smallest") & reaches("other_largest", "smallest")).select("block", "other")
+    pairs = left.join(left.toDF("shingle", "other", "other_smallest", "other_largest"), "shingle")
+    sizes_fit = reaches("largest", "other_smallest") & reaches("other_largest", "smallest")
+    return pairs.where("block < other").where(sizes_fit).select("block", "other")
 
 
 def _remaining_links(
@@ -142,16 +145,17 @@ def _remaining_links(
     postings = work.keep(postings.select("shingle", "block", party.alias("party")))
     parties = postings.select("shingle", F.col("party").alias("rival")).distinct()
     facing = work.keep(look_up(postings, parties, "shingle", "block").where("party < rival"))
-    seats = postings.select(F.struct("shingle", F.col("party").alias("rival")).alias("seat"), F.col("block").alias("other"))
-    pairs = look_up(facing.select("block", F.struct("shingle", "rival").alias("seat")), seats, "seat", "block")
+    seat = F.struct("shingle", "rival").alias("seat")
+    seated = postings.toDF("shingle", "other", "rival").select(seat, "other")
+    pairs = look_up(facing.select("block", seat), seated, "seat", "block")
     return work.keep(_verify(blocks, pairs.select("block", "other"), threshold))
 
 
 def _verify(blocks: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """``LINK_SUMMARY`` rows of the links between the ``pairs`` of blocks, and inside each block of several components."""
+    """``LINK_SUMMARY`` rows for the ``pairs`` of blocks, and for the inside of each block of several components."""
     inside = blocks.where(F.col("component").isNull()).select("block", "block")
     pairs = pairs.union(inside).toDF("block", "other")
-    pairs = pairs.select(F.least("block", "other").alias("block"), F.greatest("block", "other").alias("other")).distinct()
+    pairs = pairs.select(F.least("block", "other"), F.greatest("block", "other")).toDF("block", "other").distinct()
     sides = pairs.join(blocks.select("block", "members"), "block")
     sides = sides.join(blocks.select("block", "members").toDF("other", "others"), "other")
 

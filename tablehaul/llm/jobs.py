@@ -54,10 +54,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a lexicon learnt from two thirds of the labels. The rest are ``held_out``."""
     documents, held_out = read(spark, data_dir, "documents"), _in_fold(1, 3)
     scores = train_toxicity(documents, read(spark, data_dir, "labels").where(~held_out)).score(documents)
-    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
-    return scores.select(
-        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "n_hits", "n_misspelled", "n_quoted"
-    )
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_hits", "n_misspelled", "n_quoted")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +102,8 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of their decoded text, and the source bytes that they cover."""
     model = tokenizer_file(PIECE_MODEL)
     covered = F.coalesce(F.try_element_at("ends", F.lit(-1)) - F.get("starts", 0), F.lit(0)).cast("long")
-    encoded = encode_pieces(read(spark, data_dir, "documents"), model).select("doc_id", "ids", covered.alias("covered_bytes"))
-    return decode_pieces(encoded, model).select(
+    encoded = encode_pieces(read(spark, data_dir, "documents"), model)
+    return decode_pieces(encoded.select("doc_id", "ids", covered.alias("covered_bytes")), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -115,7 +113,7 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a Katz trigram model of six sevenths of them. The rest are ``held_out``."""
+    """Every document's log10 probability under a Katz trigram model of all but a ``held_out`` seventh of them."""
     documents, held_out = read(spark, data_dir, "documents"), _in_fold(2, 7)
     model = train_katz(documents.where(~held_out))
     return model.score(documents).select(

@@ -29,13 +29,10 @@ from tablehaul.llm.support.tasks import map_batches, map_groups
 from tablehaul.llm.support.texts import split_words, whole_text
 from tablehaul.llm.support.workspace import Workspace, lasting
 
-# The kinds of characters that make a word's shape. Characters beyond ASCII count as lower-case letters.
+# The kinds of characters that make a word's shape, besides other symbols. Beyond ASCII all count as lower case.
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,:;", "!?", "\"'()-/")
-_SHAPE_BITS = np.array(
-    [1 << next((kind for kind, members in enumerate(_CHARACTER_KINDS) if chr(byte) in members), 6) for byte in range(128)]
-    + [1] * 128,
-    np.uint8,
-)
+_KINDS = {ord(character): kind for kind, members in enumerate(_CHARACTER_KINDS) for character in members}
+_SHAPE_BITS = np.array([1 << _KINDS.get(byte, len(_CHARACTER_KINDS)) for byte in range(128)] + [1] * 128, np.uint8)
 _SHAPE_BITS[list(string.whitespace.encode())] = 0
 
 LONGEST_RUN = 7
@@ -97,7 +94,7 @@ class KneserNeyModel:
     shards: int
 
     def perplexities(self, documents: DataFrame) -> DataFrame:
-        """``documents`` with ``n_tokens`` (words and one end) and ``perplexity`` in place of ``text``, which is not null."""
+        """``documents`` with ``n_tokens`` (words and one end) and ``perplexity`` in place of a non-null ``text``."""
         order, shards, discounts = self.order, self.shards, self.discounts
         vocabulary, word_probabilities, base = self.vocabulary, self.word_probabilities, self.vocabulary.value.size
 
@@ -158,13 +155,13 @@ def train_kneser_ney(trusted: DataFrame, order: int = 3, max_words: int = 30_000
         for length, count, kinds in grams.groupBy("length", F.least("count", F.lit(5))).count().collect():
             frequencies[length, count] = kinds
         discounts = {length: modified_discounts(frequencies[length]) for length in levels}
-        word_probabilities = _word_probabilities(levels[1].toArrow(), base, discounts[1])
+        words = spark.sparkContext.broadcast(_word_probabilities(levels[1].toArrow(), base, discounts[1]))
 
         # Shards are copied to as many tasks as the scored corpus needs, so they are kept small.
         shards = ngrams.PARTS * shards_for(int(frequencies.sum()))
         longer = grams.where("length > 1").withColumn("shard", F.expr(f"(gram div {base}) % {base} % {shards}"))
         counts = ngrams.store_shards(map_groups(longer, "shard", _pack_shard, DEALT), "kneser-ney-counts")
-    return KneserNeyModel(order, vocabulary, spark.sparkContext.broadcast(word_probabilities), discounts, counts, shards)
+    return KneserNeyModel(order, vocabulary, words, discounts, counts, shards)
 
 
 def _learn_vocabulary(texts: DataFrame, max_words: int, min_texts: int) -> Vocabulary:

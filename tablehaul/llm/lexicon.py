@@ -22,10 +22,10 @@ def allowed_edits(term: str) -> int:
 class FuzzyLexicon:
     """The intersection of Levenshtein automata with the trie of ``terms``.
 
-    An edit inserts, deletes or replaces a letter, or swaps two neighbours. A position is a trie node, the edits spent to
-    reach it and, in the middle of a swap, the letter that must come next. Branches whose terms allow no further edit are
-    cut off. The sets of positions are the states of a deterministic automaton, worked out when a word first needs them,
-    so that a word costs one move per letter however large the lexicon is.
+    An edit inserts, deletes or replaces a letter, or swaps two neighbours. A position is a trie node, the edits spent
+    to reach it and, in the middle of a swap, the letter that must come next. Branches whose terms allow no further edit
+    are cut off. The sets of positions are the states of a deterministic automaton, worked out when a word first needs
+    them, so that a word costs one move per letter however large the lexicon is.
     """
 
     def __init__(self, terms: Sequence[str], max_edits: Sequence[int]):
@@ -47,7 +47,7 @@ class FuzzyLexicon:
         self._forget()
 
     def match(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each word the number of the nearest term, or -1, and the edits between them. Ties go to the earlier term."""
+        """For each word the number of the nearest term, or -1, and the edits to it. Ties go to the earlier term."""
         if len(self._moves) > _MAX_MOVES:
             self._forget()
         lengths = np.fromiter(map(len, words), np.int64, len(words))

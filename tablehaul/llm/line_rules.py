@@ -4,6 +4,7 @@ Everything here is one projection of built-in functions: no Python on executors
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,21 +48,22 @@ def clean_lines(
     - ``n_repeat_words``: words inside a run of eight that occurs more than once;
     - ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated_percent`` of them repeated;
     - ``kept``: not ``base_failed``, and the removed lines hold at most ``max_lost_percent`` of the words;
-    - ``n_navigation_lines``, ``n_boilerplate_lines`` and ``n_punctuation_lines``, each line under the first rule it fails;
+    - ``n_navigation_lines``, ``n_boilerplate_lines`` and ``n_punctuation_lines``, by the first rule a line fails;
     - ``n_lost_words`` and ``clean_text``, the text without those lines. Lines without words stay.
 
     A null text is an empty one: all counts are 0 and it is not kept. A share exactly at its limit passes. Each row is
     judged by itself, also when its id is null or repeated. Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lines = F.transform(F.split(text, "\n"), lambda line: _once(_count(line, WORD), lambda words: _judge_line(line, words)))
+    lines = F.transform(F.split(text, "\n"), lambda line: _once(_count(line, WORD), partial(_judge_line, line)))
     measures = F.struct(
         _once(F.regexp_extract_all(text, F.lit(WORD), 0), _word_measures).alias("of_words"),
         _count(text, SYMBOL).alias("n_symbols"),
         _once(lines, _line_measures).alias("of_lines"),
     )
     # A generator keeps later filters and projections from working out the measures again.
-    measured = documents.select("doc_id", F.inline(F.array(measures))).select("doc_id", "of_words.*", "n_symbols", "of_lines.*")
+    measured = documents.select("doc_id", F.inline(F.array(measures)))
+    measured = measured.select("doc_id", "of_words.*", "n_symbols", "of_lines.*")
     words = F.col("n_words")
     base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * words)
     return measured.select(
@@ -113,7 +115,7 @@ def _line_measures(lines: Column) -> Column:
 
 def _word_measures(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW))))
+    windows = F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + step] for step in range(REPEAT_WINDOW))))
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -126,13 +128,14 @@ def _repeated_words(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return (F.get(ordered, place - 1)["window"] == entry["window"]) | (F.get(ordered, place + 1)["window"] == entry["window"])
+            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return _sum(F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW))))
+        gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
+        return _sum(F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW))))
 
-    ordered = F.sort_array(F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))))
+    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(_once(_once(ordered, repeated_starts), covered))
+    return F.when(all_differ, 0).otherwise(_once(_once(F.sort_array(placed), repeated_starts), covered))

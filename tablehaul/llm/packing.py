@@ -66,11 +66,12 @@ def pack_documents(
 ) -> DataFrame:
     """Pack the ids of every ``text``, each followed by ``end_id``, into sequences whose sizes are the ``tiers``.
 
-    A document first fills as many windows of the longest tier as it can alone. What is left of it belongs to the shortest
-    tier that holds it. Each tier is packed by best fit, and its gaps are filled with whole documents of shorter tiers.
-    Only the gaps that then remain are closed by cutting up documents of the shortest tiers, so that at most one sequence
-    needs padding. Steps hold ``step_tokens`` tokens of one tier in sequences of like attention cost; train on them in
-    shuffled order. ``tokenizer_path`` is a file of the ``tokenizers`` library, which executors need not have.
+    A document first fills as many windows of the longest tier as it can alone. What is left of it belongs to the
+    shortest tier that holds it. Each tier is packed by best fit, and its gaps are filled with whole documents of
+    shorter tiers. Only the gaps that then remain are closed by cutting up documents of the shortest tiers, so that at
+    most one sequence needs padding. Steps hold ``step_tokens`` tokens of one tier in sequences of like attention cost;
+    train on them in shuffled order. ``tokenizer_path`` is a file of the ``tokenizers`` library, which executors need
+    not have.
 
     Returns a row for each piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``token_ids``
     (little-endian, unsigned, 32 bits each), ``doc_tokens``, ``sequence_id``, ``offset`` (gapless from 0), ``tier`` and
@@ -107,7 +108,8 @@ def pack_documents(
         columns = [batch["doc_id"].take(rows), starts, lengths, token_ids, doc_tokens[rows], sequences, offsets]
         return [*columns, *plan.value.tiers_and_steps(sequences)]
 
-    ranked = with_running_sums(tokens, ["rest"], ["doc_id", "row"], {"rank": F.lit(1), "earlier_wholes": F.col("wholes")})
+    weights = {"rank": F.lit(1), "earlier_wholes": F.col("wholes")}
+    ranked = with_running_sums(tokens, ["rest"], ["doc_id", "row"], weights)
     schema = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
     return map_batches(ranked, cut_pieces, f"{schema}, tier int, step long", 2 << 20)
 

@@ -15,7 +15,7 @@ from tablehaul.llm.support.arrays import bounds_of
 
 @dataclass(frozen=True)
 class Windows:
-    """``count`` windows of ``tier`` tokens, each holding the same ``items``: pairs of a length and how often it occurs."""
+    """``count`` windows of ``tier`` tokens, each with the same ``items``: lengths and how often they occur."""
 
     tier: int
     count: int
@@ -75,8 +75,8 @@ def choose_filler(runs: Sequence[Windows]) -> tuple[list[Windows], list[Windows]
 class PackingPlan:
     """Where each item goes, given how many have each length and how many windows are filled by one document alone.
 
-    Sequences are numbered by falling tier and then by falling attention cost, beginning with those whole windows. A step
-    takes ``step_tokens`` tokens of consecutive sequences of one tier, so its sequences cost about the same. Every
+    Sequences are numbered by falling tier and then by falling attention cost, beginning with those whole windows. A
+    step takes ``step_tokens`` tokens of consecutive sequences of one tier, so its sequences cost about the same. Every
     sequence is full, but for at most one.
     """
 
@@ -110,7 +110,7 @@ class PackingPlan:
         self._tier_starts, self._first_steps = bounds_of(sequences), bounds_of(-(-sequences // self._per_step))
 
     def place(self, lengths: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
-        """The pieces of items with these ranks among their lengths: item, start in it, length, sequence and offset there."""
+        """The item, start, length, sequence and offset of each piece, for items of these ranks in their lengths."""
         numbers = self._first_of_length[lengths] + ranks
         slots = np.searchsorted(self._first_items, numbers, "right") - 1
         _, _, times, offsets, used, firsts, is_filler = self._slots[slots].T
@@ -133,4 +133,5 @@ class PackingPlan:
 
     def tiers_and_steps(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         tiers = np.searchsorted(self._tier_starts, sequences, "right") - 1
-        return self._tiers[tiers], self._first_steps[tiers] + (sequences - self._tier_starts[tiers]) // self._per_step[tiers]
+        steps_into_tier = (sequences - self._tier_starts[tiers]) // self._per_step[tiers]
+        return self._tiers[tiers], self._first_steps[tiers] + steps_into_tier

@@ -41,7 +41,7 @@ def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class Quantiser:
-    """The ``centres`` of the lists, a codebook for each subspace of the residuals, and how many lists a vector probes."""
+    """The ``centres`` of the lists, a codebook for each subspace of the residuals, and the lists probed per vector."""
 
     centres: np.ndarray
     codebooks: list[np.ndarray]

@@ -35,10 +35,11 @@ _BATCH_BYTES = 1 << 20
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     """The ``ids`` that the ``sentencepiece`` library gives the whole ``text`` of every row, without begin or end ids.
 
-    Returns ``doc_id``, ``ids``, ``starts`` and ``ends``: piece ``i`` stands for the UTF-8 bytes of the original text from
-    ``starts[i]`` up to ``ends[i]``. Where one source character becomes several pieces, the last has its bytes and the
-    others an empty span. A null text is an empty one and has no pieces. Each row is encoded by itself, also when its id
-    is null or repeated. Other columns are ignored. There is no shuffle, and executors need not have the model's file.
+    Returns ``doc_id``, ``ids``, ``starts`` and ``ends``: piece ``i`` stands for the UTF-8 bytes of the original text
+    from ``starts[i]`` up to ``ends[i]``. Where one source character becomes several pieces, the last has its bytes and
+    the others an empty span. A null text is an empty one and has no pieces. Each row is encoded by itself, also when
+    its id is null or repeated. Other columns are ignored. There is no shuffle, and executors need not have the model's
+    file.
     """
     model = Path(model_path).read_bytes()
     _check_supported(model)
@@ -53,7 +54,7 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``encoded`` with the text of its ``ids`` in the column ``decoded``. Null lists are empty and null ids are skipped."""
+    """``encoded`` with the text of its ``ids`` as ``decoded``. Null lists are empty and null ids are skipped."""
     shared = encoded.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
     encoded = encoded.drop("decoded")
 
@@ -79,7 +80,8 @@ class PieceEncoder:
         bare = b"".join(raw for number, _, raw in _fields(model) if number in (_PIECE, _TRAINER)) + _NO_NORMALISATION
         self._splitter = splitter = SentencePieceProcessor(model_proto=bare)
         pieces = [splitter.id_to_piece(number).replace(SPACE_MARK, " ") for number in range(splitter.vocab_size())]
-        self._piece_bytes = np.array([1 if splitter.is_byte(number) else len(piece.encode()) for number, piece in enumerate(pieces)])
+        is_byte = [splitter.is_byte(number) for number in range(len(pieces))]
+        self._piece_bytes = np.where(is_byte, 1, [len(piece.encode()) for piece in pieces])
         # Merges cannot cross the start of a run of spaces unless some piece does, so words can then be cut one by one.
         is_bpe = _settings(model, _TRAINER).get(_MODEL_TYPE) == _BPE
         self._by_word = is_bpe and not any(re.search("[^ ] ", piece) for piece in pieces)

@@ -12,7 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.support.arrays import Groups, binary_column, bounds_of, bucket, list_column, mix, numbers, pick, ranges
+from tablehaul.llm.support.arrays import (
+    Groups,
+    binary_column,
+    bounds_of,
+    bucket,
+    list_column,
+    mix,
+    numbers,
+    pick,
+    ranges,
+)
 from tablehaul.llm.support.packed import DEALT, by_first_field, deal, shards_for, unpack_records
 from tablehaul.llm.support.tasks import map_batches, map_groups
 from tablehaul.llm.support.texts import doc_id, lower_case_words, whole_text
@@ -78,7 +88,8 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
         frequencies = np.where(kinds.keys == _OWN, 0, np.where(hot_counts > 0, hot_counts, kinds.sizes()))[kinds.of_row]
         shared, holders = frequencies > 1, Groups(ids)
         own = [holders.keys, np.full_like(holders.keys, _OWN), holders.sum((frequencies == 1).astype(np.int64))]
-        fields = by_first_field([np.concatenate(pair) for pair in zip(own, (ids[shared], shingles[shared], frequencies[shared]))])
+        postings = [ids[shared], shingles[shared], frequencies[shared]]
+        fields = by_first_field([np.concatenate(pair) for pair in zip(own, postings)])
         return deal(bucket(mix(fields[0] >> 3), shards), fields)
 
     def order_sets(dealt):
@@ -98,7 +109,8 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
         return [holders.keys, sizes, binary_column(ordered, bounds), prefixes, anchors]
 
     counted = map_groups(map_batches(texts, deal_shingles, DEALT), "shard", count_documents, DEALT)
-    return map_groups(counted, "shard", order_sets, "id long, size long, shared binary, prefix array<long>, anchor long")
+    schema = "id long, size long, shared binary, prefix array<long>, anchor long"
+    return map_groups(counted, "shard", order_sets, schema)
 
 
 def _hot_shingles(texts: DataFrame, width: int) -> pd.Series:

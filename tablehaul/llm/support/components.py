@@ -12,7 +12,11 @@ LINK_SUMMARY = "node long, reaches long, n_links long"
 
 
 def summarise_links(
-    linked: np.ndarray, row_nodes: np.ndarray, row_copies: np.ndarray, column_nodes: np.ndarray, column_copies: np.ndarray
+    linked: np.ndarray,
+    row_nodes: np.ndarray,
+    row_copies: np.ndarray,
+    column_nodes: np.ndarray,
+    column_copies: np.ndarray,
 ) -> list[np.ndarray]:
     """The columns of ``LINK_SUMMARY`` for a boolean matrix of links, between nodes that each stand for some copies."""
     rows, columns = np.nonzero(linked)
@@ -34,7 +38,7 @@ def summarise_links(
 
 
 def connected_components(work: Workspace, edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for the edges ``(node, reaches)``. A component is named by its smallest node, which has no row.
+    """``(node, component)`` for edges ``(node, reaches)``. A component's smallest node names it and has no row.
 
     In each step a node's parent is its smallest neighbour. The edge to the parent moves on to the grandparent, and any
     other edge moves to the parents of its ends. Edges never multiply, and a path takes logarithmically many steps.
@@ -65,6 +69,5 @@ def classes_of(work: Workspace, members: DataFrame, links: DataFrame) -> DataFra
     """
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = counts.join(connected_components(work, links), "node", "left")
-    return look_up(members, nodes, "node", "id").withColumns(
-        {"n_links": F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1, "component_id": F.coalesce("component", "node")}
-    )
+    n_links, component = F.zeroifnull("n_links") + F.col("copies") - 1, F.coalesce("component", "node")
+    return look_up(members, nodes, "node", "id").withColumns({"n_links": n_links, "component_id": component})

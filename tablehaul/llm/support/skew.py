@@ -33,7 +33,8 @@ def with_totals(
     """``rows`` with totals over all rows of their key. A total is ``F.sum``, ``F.min`` or ``F.max`` and its input."""
     sliced = _sliced(rows, spread_by)
     partial = sliced.groupBy(key, _SLICE).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
-    merged = partial.withColumns({name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in totals.items()})
+    whole_key = Window.partitionBy(key)
+    merged = partial.withColumns({name: merge(name).over(whole_key) for name, (merge, _) in totals.items()})
     return sliced.join(merged, [key, _SLICE]).drop(_SLICE)
 
 
@@ -46,7 +47,8 @@ def with_running_sums(
 ) -> DataFrame:
     """``rows`` with the sum of each weight over the earlier rows of their key. A weight of 1 numbers them from 0.
 
-    Rows are in the order of ``first_by`` and then in a scrambled but fixed order of ``identity``, which tells them apart.
+    Rows are in the order of ``first_by`` and then in a scrambled but fixed order of ``identity``, which tells them
+    apart.
     """
     sliced, cell = _sliced(rows, identity[0], _ORDERED_SLICES), [*keys, *first_by, _SLICE]
 

@@ -56,8 +56,8 @@ class Spans:
         return hashes
 
     def strings(self, chosen: np.ndarray) -> list[str]:
-        data = self.data.tobytes()
-        return [data[start:end].decode() for start, end in zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())]
+        data, starts, ends = self.data.tobytes(), self.starts[chosen].tolist(), self.ends[chosen].tolist()
+        return [data[start:end].decode() for start, end in zip(starts, ends)]
 
 
 def split_words(texts: pa.Array, byte_map: bytes | None = None) -> Spans:

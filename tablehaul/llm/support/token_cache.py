@@ -16,7 +16,10 @@ class TokenCache:
     """
 
     def __init__(
-        self, tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], slots: int = 1 << 22, tokens: int = 12 << 20
+        self,
+        tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        slots: int = 1 << 22,
+        tokens: int = 12 << 20,
     ):
         self._tokenize = tokenize
         self._slots = np.zeros(slots, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])

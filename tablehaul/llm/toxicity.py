@@ -70,7 +70,7 @@ class _Tokens:
         return Groups(mix(self.owners, mix(self.kinds))).rows
 
     def near(self, flags: np.ndarray, hits: np.ndarray, before: int, after: int) -> np.ndarray:
-        """Whether a token of the same text, from ``before`` places ahead of each hit to ``after`` behind it, is flagged."""
+        """Whether a token of its text is flagged from ``before`` places ahead of each hit to ``after`` behind it."""
         flagged, texts = np.flatnonzero(flags), self.owners[hits]
         first = np.maximum(hits - before, self.bounds[texts])
         end = np.minimum(hits + after + 1, self.bounds[texts + 1])
@@ -80,7 +80,7 @@ class _Tokens:
         return numbers(pc.is_in(self.words, pa.array(words, pa.string())))[self.kinds]
 
     def quoted(self, hits: np.ndarray) -> np.ndarray:
-        """Whether the nearest quotation mark before each hit can open a quotation, and the nearest after it close one."""
+        """Whether the nearest mark before each hit can open a quotation, and the nearest after it can close one."""
         forms = pc.utf8_trim(self._forms, _DISGUISES)
         opens = numbers(pc.not_equal(pc.utf8_ltrim(forms, QUOTATION_MARKS), forms))[self._form]
         closes = numbers(pc.not_equal(pc.utf8_rtrim(forms, QUOTATION_MARKS), forms))[self._form]
@@ -97,7 +97,7 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms with the evidence of a hit and of a misspelled one, words that only look misspelled, and the prior log odds."""
+    """Terms with the evidence of exact and misspelled hits, words that only look misspelled, and prior log odds."""
 
     terms: Sequence[str]
     evidence: Sequence[float]
@@ -124,8 +124,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``score``, ``n_hits``, ``n_misspelled`` and ``n_quoted`` for the whole ``text`` of every row.
 
-        Null and empty texts score like any text without a hit. Each row is scored by itself, also when its id is null or
-        repeated, and nothing but its text matters. Other columns are ignored. There is no shuffle.
+        Null and empty texts score like any text without a hit. Each row is scored by itself, also when its id is null
+        or repeated, and nothing but its text matters. Other columns are ignored. There is no shuffle.
         """
         assessed = documents.select(doc_id(), self.assessment(documents.sparkSession).alias("assessment"))
         return assessed.select("doc_id", "assessment.*")
@@ -144,8 +144,8 @@ class ToxicityModel:
 
         counted = _strongest(hit_texts, evidence, STRONGEST_HITS)
         log_odds = self.prior + np.bincount(hit_texts[counted], evidence[counted], len(texts))
-        counts = [np.bincount(chosen, minlength=len(texts)) for chosen in (hit_texts, hit_texts[misspelled], hit_texts[quoted])]
-        columns = [1 / (1 + np.exp(-log_odds)), *counts]
+        tallied = (hit_texts, hit_texts[misspelled], hit_texts[quoted])
+        columns = [1 / (1 + np.exp(-log_odds)), *(np.bincount(some, minlength=len(texts)) for some in tallied)]
         return pa.StructArray.from_arrays(columns, ["score", "n_hits", "n_misspelled", "n_quoted"])
 
 
@@ -172,18 +172,20 @@ def train_toxicity(
         prior = math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 9))
 
         counted = map_batches(examples, _count_texts_of_words, "word string, toxic long, clean long")
-        assumed = spark.range(1).select(F.explode(F.lit(given).cast("array<string>")), F.lit(_GIVEN_TERM_TEXTS), F.lit(0))
+        given_terms = F.explode(F.lit(given).cast("array<string>"))
+        assumed = spark.range(1).select(given_terms, F.lit(_GIVEN_TERM_TEXTS), F.lit(0))
         sums = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
         words = work.keep(counted.union(assumed).groupBy("word").agg(*sums))
 
         telling = words.withColumn("evidence", _evidence(F.col("toxic"), F.col("clean"), prior))
-        candidates = telling.where("toxic > 1 AND evidence > 0").orderBy(F.desc("evidence"), "word").limit(max_terms).toArrow()
+        telling = telling.where("toxic > 1 AND evidence > 0")
+        candidates = telling.orderBy(F.desc("evidence"), "word").limit(max_terms).toArrow()
         chosen = _most_telling(examples.where("toxic"), candidates["word"].to_pylist())
         lexicon = candidates.filter(pc.is_in(candidates["word"], pa.array([*chosen, *given], pa.string()))).to_pydict()
 
         variants = work.keep(_misspellings(words, lexicon["word"]))
         seen = variants.groupBy("term").agg(*sums)
-        own = words.where(F.col("word").isin(lexicon["word"])).select(F.col("word").alias("term"), F.col("toxic").alias("own"))
+        own = words.where(F.col("word").isin(lexicon["word"])).select("word", "toxic").toDF("term", "own")
         both = own.join(seen, "term", "left").fillna(0)
         worth = _evidence(F.col("toxic") + F.least("own", F.lit(_MISSPELLING_TEXTS)), F.col("clean"), prior)
         misspelled = dict(both.select("term", F.greatest(worth, F.lit(0.0))).collect())
@@ -218,7 +220,7 @@ def _count_texts_of_words(batch: pa.RecordBatch) -> list:
 
 
 def _most_telling(toxic_texts: DataFrame, candidates: list[str]) -> list[str]:
-    """Those of the ``candidates``, which are in falling order of evidence, that are among the first two of some text."""
+    """Those of the ``candidates``, in falling order of evidence, that are among the first two of some text."""
 
     def nominate_terms(batch):
         tokens = _Tokens(batch["text"])

@@ -18,8 +18,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_by
     """Judge the ``url`` of every row by ``rules`` of a ``host``, a ``path`` and a ``verdict``, allow or block.
 
     A URL's host follows its first ``://`` up to ``/``, ``?``, ``#`` or the end, with A to Z in lower case, and its path
-    goes on up to ``?``, ``#`` or the end. A rule fits its host and all subdomains where the path starts with the rule's.
-    The longest rule wins, and block wins a tie. Without a rule the verdict is ``default``.
+    goes on up to ``?``, ``#`` or the end. A rule fits its host and all subdomains where the path starts with the
+    rule's. The longest rule wins, and block wins a tie. Without a rule the verdict is ``default``.
 
     Every rule that could fit a URL is a key, and a Bloom filter cascade over all keys of ``pages`` tells exactly which
     are listed, so pages are neither joined nor shuffled. Only rules whose cascade would exceed ``max_bytes``, some
@@ -35,8 +35,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_by
         ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
-    rules = rules.select(ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
-    rules = rules.where(F.col("host").rlike("^[^/]+$") & F.col("path").rlike("^(/|$)") & F.col("verdict").isin(ALLOW, BLOCK))
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    usable = host.rlike("^[^/]+$") & path.rlike("^(/|$)") & F.col("verdict").isin(ALLOW, BLOCK)
+    rules = rules.where(usable).select(host.alias("host"), path.alias("path"), "verdict")
     listed = rules.select(F.concat("verdict", "host", "path").alias("key"))
     parsed = parsed.withColumn("candidates", _candidates(rules))
     keys = F.transform("candidates", lambda candidate: _key(candidate))
@@ -47,7 +48,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_by
     else:
         probed = parsed.withColumn("listed", cascade.contains(pages.sparkSession, keys))
         judged = probed.withColumn("best", F.array_max(F.filter("candidates", lambda _, place: F.col("listed")[place])))
-    return judged.select("page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    verdict = F.coalesce("best.verdict", F.lit(default))
+    return judged.select("page_id", "host", "path", "best.rule", verdict.alias("verdict"))
 
 
 def _key(candidate: Column) -> Column:
@@ -69,4 +71,5 @@ def _best_by_join(parsed: DataFrame, listed: DataFrame) -> DataFrame:
     numbered = lasting(parsed.withColumn("row", F.monotonically_increasing_id()), "urls")
     tried = numbered.withColumn("candidate", F.explode("candidates")).withColumn("key", _key(F.col("candidate")))
     found = look_up(tried, listed.distinct().withColumn("listed", F.lit(True)), "key", "row")
-    return found.groupBy("row", "page_id", "host", "path").agg(F.max(F.when(F.col("listed"), F.col("candidate"))).alias("best"))
+    best = F.max(F.when(F.col("listed"), F.col("candidate")))
+    return found.groupBy("row", "page_id", "host", "path").agg(best.alias("best"))
