@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's ``documents``. Each result is written to the shared scratch folder and reread."""
+    """Apply ``STAGES`` to the folder's ``documents``. Each result is written to the scratch folder and reread."""
     docs = jobs.read(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
     with Workspace(spark, "pipeline") as work:
