@@ -52,11 +52,6 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return _filter_by_keys(rows, other, keys, "left_anti")
 
 
-def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop every target row whose key is in the delta, and add every delta row, repeats included."""
-    return not_matching(target, delta, keys).unionByName(delta)
-
-
 def still_at_source(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target rows whose key the source still has, plus those that a null key keeps from being judged."""
     return matching(target, source, keys).unionByName(target.where(~has_key(keys)))

@@ -167,7 +167,7 @@ def sync_table(
 
         if key_count := stale.count():
             reloaded = with_audit_columns(by_key(source), run)
-            target.rewrite(by_key, lambda old: by_key(old, "left_anti"), reloaded, keys)
+            target.rewrite(by_key, lambda old: by_key(old, "left_anti"), reloaded)
     log.info("synced %s into %s: %d keys differed", table.name, target.name, key_count)
     return key_count
 

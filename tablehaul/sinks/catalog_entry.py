@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tablehaul.functions.names import quote, sql_text
+from tablehaul.jvm import items
 from tablehaul.session import report_frame
-from tablehaul.storage import unique_name
+from tablehaul.storage import FreshFolder, Storage, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -51,19 +52,23 @@ class CatalogEntry:
         return f"{quote(self.database)}.{quote(self.table)}"
 
     def exists(self) -> bool:
-        """Whether the table exists. If a run was stopped in the middle of a swap, the old entry is put back."""
-        if self.spark.catalog.tableExists(str(self)):
-            return True
-        outgoing = self.sibling("outgoing")
-        if not self.spark.catalog.tableExists(str(outgoing)):
-            return False
-        outgoing._rename_to(self)
-        return True
+        return self.visible() is not None
+
+    def visible(self) -> "CatalogEntry | None":
+        """The entry to read: this one or, in the middle of a swap, the one that is going out. Nothing is changed."""
+        # The name is tried again last, because the swap may end between two looks.
+        tried = (self, self.sibling("outgoing"), self)
+        return next((entry for entry in tried if self.spark.catalog.tableExists(str(entry))), None)
+
+    def recover(self) -> None:
+        """Put the old entry back if a run was stopped in the middle of a swap. Only the table's writer may do this."""
+        if (visible := self.visible()) not in (None, self):
+            visible._rename_to(self)
 
     def layout(self) -> Layout | None:
-        if not self.exists():
+        if not (visible := self.visible()):
             return None
-        found = self._describe()
+        found = visible._describe()
         comment = {"comment": found["comment"]} if "comment" in found else {}
         return Layout(
             location=found.get("location", ""),
@@ -78,14 +83,21 @@ class CatalogEntry:
     def partitions(self) -> list[Partition]:
         return [parse_partition(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self}").collect()]
 
-    def partition_location(self, columns: Sequence[str], partition: Partition) -> str:
-        return self._describe(_partition_clause(columns, partition))["location"]
+    def partition_locations(self, columns: Sequence[str]) -> dict[Partition, str]:
+        """The folder of every partition, from one request to the catalog. SQL can only ask for them one by one."""
+        catalog = self.spark._jsparkSession.sharedState().externalCatalog()
+        path, locations = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path"), {}
+        stored, unfiltered = self.spark.catalog.getTable(str(self.visible())), self.spark._jvm.scala.Option.empty()
+        for partition in items(catalog.listPartitions(stored.database, stored.name, unfiltered)):
+            values = map(partition.spec().apply, columns)
+            locations[tuple(None if v == NULL_PARTITION else v for v in values)] = path(partition.location()).toString()
+        return locations
 
     def locations(self) -> list[str]:
         """Every folder that the table points at."""
         layout = self.layout()
-        partitions = self.partitions() if layout.partition_by else []
-        return [layout.location, *(self.partition_location(layout.partition_by, p) for p in partitions)]
+        partitions = self.partition_locations(layout.partition_by) if layout.partition_by else {}
+        return [layout.location, *partitions.values()]
 
     def attach(self, path: str) -> None:
         self.spark.catalog.createTable(str(self), path, "parquet", attached="true")
@@ -111,8 +123,11 @@ class CatalogEntry:
         """Switch an unpartitioned table to another folder with the same columns, in one step."""
         self.spark.sql(f"ALTER TABLE {self} SET LOCATION {sql_text(folder)}")
 
-    def swap_in(self, incoming: "CatalogEntry", old: Layout | None) -> None:
-        """Give this name to ``incoming``. Readers find the old table or the new one, never a mixture."""
+    def swap_in(self, incoming: "CatalogEntry", old: Layout | None, home: str) -> None:
+        """Give this name to ``incoming``. Readers find the old table or the new one, never a mixture.
+
+        ``home`` is the folder of the table's versions.
+        """
         if old is None:
             incoming._rename_to(self)
             return
@@ -121,27 +136,32 @@ class CatalogEntry:
             self.spark.sql(f"ALTER TABLE {incoming} SET TBLPROPERTIES ({pairs})")
         outgoing = self.sibling("outgoing")
         if self.spark.catalog.tableExists(str(outgoing)):
-            outgoing._retire(outgoing.layout())
+            outgoing._retire(outgoing.layout(), home)
         self._rename_to(outgoing)
         incoming._rename_to(self)
-        outgoing._retire(old)
+        outgoing._retire(old, home)
 
     def sibling(self, suffix: str) -> "CatalogEntry":
         return replace(self, table=f"{self.table}__{suffix}")
 
-    def _retire(self, layout: Layout) -> None:
-        if layout.external:
-            self.spark.sql(f"DROP TABLE {self}")
-        else:
-            kept = self.sibling(unique_name())
-            self._rename_to(kept)
-            log.info("dropping a managed table would remove its files, so its old rows remain as %s", kept)
+    def _retire(self, layout: Layout, home: str) -> None:
+        """Drop the entry but no file. Spark would remove those of a managed table, so they become an old version."""
+        if not layout.external:
+            storage, (folder, *partitions) = Storage(self.spark), self.locations()
+            if not all(path.startswith(f"{folder}/") for path in partitions):
+                kept = self.sibling(unique_name())
+                self._rename_to(kept)
+                log.warning("some old partitions lie outside their table's folder, so the table remains as %s", kept)
+                return
+            if storage.exists(folder):
+                storage.move(folder, FreshFolder(self.spark, home).path)
+        self.spark.sql(f"DROP TABLE {self}")
 
     def _rename_to(self, other: "CatalogEntry") -> None:
         self.spark.sql(f"ALTER TABLE {self} RENAME TO {other}")
 
-    def _describe(self, partition_clause: str = "") -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self} {partition_clause} AS JSON").collect()[0][0])
+    def _describe(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self} AS JSON").collect()[0][0])
 
 
 def parse_partition(path: str) -> Partition:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablehaul.errors import ConcurrentChange
-from tablehaul.functions.names import column, quote, resolve, sql_text
+from tablehaul.functions.names import column, quote, sql_text
 from tablehaul.operators.conform import align
 from tablehaul.operators.reconcile import count_rows
 from tablehaul.operators.upsert import has_key, matching, not_matching, require_keys, still_at_source
@@ -87,13 +87,23 @@ class Table(Target):
         self.folder = folder
         self.stream_folder = f"{folder}/stream"
         self._partition_by = partition_by
+        self._published_folders: list[FreshFolder] = []
 
     def exists(self) -> bool:
         return self.entry.exists()
 
     def read(self) -> DataFrame:
-        self.spark.catalog.refreshTable(str(self.entry))
-        return self.spark.table(str(self.entry))
+        name = str(self.entry.visible() or self.entry)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def loaded_rows(self) -> DataFrame:
+        """The published rows without the columns that are computed for partitioning."""
+        return self.read().select(*map(quote, self.schema().names))
+
+    def beside(self, suffix: str) -> "Table":
+        """A table of bookkeeping that belongs to this one."""
+        return Table(self.entry.sibling(suffix), f"{self.folder}__{suffix}", None)
 
     def schema(self) -> StructType:
         return StructType([field for field in self._columns() if DERIVED_AS not in field.metadata])
@@ -115,8 +125,8 @@ class Table(Target):
         draft.add(rows)
         return draft
 
-    def draft_upsert(self, delta: DataFrame, keys: Sequence[str], label: str = "") -> "TableDraft":
-        """See ``Target``. A ``label`` is published with the rows and can be asked for with ``has_label``.
+    def draft_upsert(self, delta: DataFrame, keys: Sequence[str]) -> "TableDraft":
+        """See ``Target``.
 
         The delta is written first and its keys are read back from those files. So its source is read
         once, and Spark knows the real size of the keys when it chooses between broadcast and shuffle.
@@ -124,13 +134,13 @@ class Table(Target):
         keys = require_keys(keys, delta.columns)
         layout = self._layout()
         if layout is None:
-            draft = TableDraft(self, None, self._partition_by or {}, label)
+            draft = TableDraft(self, None, self._partition_by or {})
             draft.add(delta)
             return draft
-        draft = TableDraft(self, layout, self._partitioning(layout), label)
+        draft = TableDraft(self, layout, self._partitioning(layout))
         draft.add(align(delta, self.schema(), self.name))
         new = draft.added()
-        draft.carry_over(lambda old: matching(old, new, keys), lambda old: not_matching(old, new, keys), keys)
+        draft.carry_over(lambda old: matching(old, new, keys), lambda old: not_matching(old, new, keys))
         return draft
 
     def append(self, rows: DataFrame) -> None:
@@ -151,40 +161,57 @@ class Table(Target):
 
     def delete_matched(self, other: DataFrame, keys: Sequence[str]) -> None:
         """Delete the rows whose key occurs in ``other``."""
-        self.rewrite(lambda old: matching(old, other, keys), lambda old: not_matching(old, other, keys), keys=keys)
+        self.rewrite(lambda old: matching(old, other, keys), lambda old: not_matching(old, other, keys))
 
     def purge(self, source: DataFrame, keys: Sequence[str]) -> None:
         """Delete the fully keyed rows that ``source`` no longer has, which upserts alone never do."""
         self.rewrite(
             lambda old: not_matching(old.where(has_key(keys)), source, keys),
             lambda old: still_at_source(old, source, keys),
-            keys=keys,
         )
 
     def rewrite(
-        self, affected: Transform, change: Transform, added: DataFrame | None = None, keys: Sequence[str] = ()
+        self,
+        affected: Transform,
+        change: Transform,
+        added: DataFrame | None = None,
+        label: str = "",
+        arranged: bool = False,
     ) -> None:
         """Pass the table's rows through ``change`` and insert ``added``, as one step.
 
         ``affected`` picks the rows that ``change`` alters or drops; partitions without any are left alone.
-        If it looks only at ``keys``, name them: it then sees a much repeated key just once per partition.
+        A ``label`` is published with the rows and can be asked for with ``has_label``. If ``change`` has
+        ``arranged`` the rows into files, they are written as they come.
         """
         layout = self._layout()
-        draft = TableDraft(self, layout, self._partitioning(layout))
+        draft = TableDraft(self, layout, self._partitioning(layout), label, arranged)
         if added is not None:
             draft.add(align(added, self.schema(), self.name))
-        draft.carry_over(affected, change, keys)
+        draft.carry_over(affected, change)
         draft.publish()
 
     def has_label(self, label: str) -> bool:
         """Whether the change that was published last carried ``label``."""
-        layout = self._layout()
+        layout = self.entry.layout()
         return layout is not None and layout.location.endswith(f"-{label}")
 
+    def free_replaced(self) -> None:
+        """Remove the files that were published through this object and that the table no longer uses.
+
+        Queries that were planned on them fail. What other runs wrote stays; ``unused_folders`` lists it.
+        """
+        used = self.entry.locations()
+        for folder in self._published_folders:
+            folder.remove(keep=used)
+        self._published_folders = [folder for folder in self._published_folders if folder.exists(folder.path)]
+
     def _columns(self) -> StructType:
-        return self.spark.table(str(self.entry)).schema
+        return self.spark.table(str(self.entry.visible() or self.entry)).schema
 
     def _layout(self) -> Layout | None:
+        """The layout that a change starts from."""
+        self.entry.recover()
         layout = self.entry.layout()
         if layout and layout.provider != "parquet":
             raise ValueError(f"{self.name} is not a Parquet table")
@@ -200,11 +227,19 @@ class Table(Target):
 class TableDraft(Draft):
     """The next version of a table: a new folder, plus the old partitions that the change does not touch."""
 
-    def __init__(self, table: Table, base: Layout | None, partitioning: Mapping[str, str | None], label: str = ""):
+    def __init__(
+        self,
+        table: Table,
+        base: Layout | None,
+        partitioning: Mapping[str, str | None],
+        label: str = "",
+        arranged: bool = False,
+    ):
         self.table = table
         self._base = base
         self._partitioning = partitioning
         self._label = label
+        self._arranged = arranged
         self._folder = FreshFolder(table.spark, table.folder, label)
         self._schema: StructType | None = None
         self._added: DataFrame | None = None
@@ -216,7 +251,7 @@ class TableDraft(Draft):
         self._write(rows)
         self._added = self._written()
 
-    def carry_over(self, affected: Transform, change: Transform, keys: Sequence[str]) -> None:
+    def carry_over(self, affected: Transform, change: Transform) -> None:
         """Take the table's rows into the draft, through ``change`` where it or the new rows touch them."""
         old, schema = self.table.read(), self.table.schema()
         self._carried = True
@@ -224,9 +259,7 @@ class TableDraft(Draft):
         if existing is None:
             self._write(change(old).to(schema))
             return
-        telling = dict.fromkeys([*resolve(keys, old.columns, "key fields"), *self._partitioning])
-        candidates = old.select(*map(column, telling)).distinct() if keys else old
-        losing = affected(candidates).select(*map(column, self._partitioning)).distinct()
+        losing = affected(old).select(*map(column, self._partitioning)).distinct()
         touched = self._partitions_of(losing) | (existing & self._new_partitions().keys())
         if touched:
             self._write(change(old.where(self._in_partitions(touched))).to(schema))
@@ -262,7 +295,8 @@ class TableDraft(Draft):
         else:
             incoming = entry.sibling(f"incoming_{unique_name()}")
             incoming.register(self._folder.path, self._schema)
-            entry.swap_in(incoming, self._base)
+            entry.swap_in(incoming, self._base, self.table.folder)
+        self.table._published_folders.append(self._folder)
 
     def discard(self) -> None:
         self._folder.remove()
@@ -270,15 +304,20 @@ class TableDraft(Draft):
     def _publish_partitions(self) -> None:
         """Repointing partitions one by one would show half a change, so a complete entry is swapped in."""
         entry, names = self.table.entry, list(self._partitioning)
-        locations = {p: entry.partition_location(names, p) for p in self._untouched} | self._new_partitions()
+        earlier = entry.partition_locations(names) if self._untouched else {}
         incoming = entry.sibling(f"incoming_{unique_name()}")
-        incoming.register(FreshFolder(entry.spark, self.table.folder, self._label).path, self._schema, names)
-        incoming.add_partitions(names, locations)
-        entry.swap_in(incoming, self._base)
+        root = FreshFolder(entry.spark, self.table.folder, self._label)
+        incoming.register(root.path, self._schema, names)
+        incoming.add_partitions(names, {p: earlier[p] for p in self._untouched} | self._new_partitions())
+        entry.swap_in(incoming, self._base, self.table.folder)
+        self.table._published_folders.append(root)
 
     def _write(self, rows: DataFrame) -> None:
         rows = _with_derived(rows, self._partitioning)
         self._schema = self._schema or rows.schema.toNullable()
+        if self._partitioning and not self._arranged:
+            # Otherwise every task writes a file into every partition. Large partitions are still split.
+            rows = rows.hint("rebalance", *map(column, self._partitioning))
         rows.write.parquet(self._folder.path, mode="append", partitionBy=list(self._partitioning) or None)
 
     def _written(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -38,6 +38,12 @@ class Storage:
             return set()
         return {status.getPath().getName() for status in system.listStatus(located)}
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The full path and the bytes of each file that a glob matches."""
+        system, located = self._locate(pattern)
+        found = system.globStatus(located) or ()
+        return {status.getPath().toString(): status.getLen() for status in found if status.isFile()}
+
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         stream = system.open(located)
@@ -79,9 +85,19 @@ class FreshFolder(Storage):
         super().__init__(spark)
         self.path = f"{parent.rstrip('/')}/{unique_name()}" + (f"-{label}" if label else "")
 
-    def remove(self) -> None:
-        system, located = self._locate(self.path)
-        system.delete(located, True)
+    def remove(self, keep: Collection[str] = ()) -> None:
+        """Remove the folder or, if some paths of ``keep`` are inside it, all that does not lead to them."""
+        self._remove(self.path, keep)
+
+    def _remove(self, path: str, keep: Collection[str]) -> None:
+        if path in keep:
+            return
+        if inside := {kept for kept in keep if kept.startswith(f"{path}/")}:
+            for name in self.names(path):
+                self._remove(f"{path}/{name}", inside)
+        else:
+            system, located = self._locate(path)
+            system.delete(located, True)
 
 
 def unique_name() -> str:
@@ -121,3 +137,11 @@ def written(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     with scratch_folder(rows.sparkSession, label) as folder:
         rows.write.parquet(folder)
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def computed(rows: DataFrame) -> DataFrame:
+    """``rows`` computed in full now and kept, in their order, in the shared scratch folder."""
+    context, root = rows.sparkSession.sparkContext, scratch_root(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return rows.checkpoint()

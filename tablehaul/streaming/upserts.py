@@ -8,36 +8,55 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablehaul.functions.names import column, quote
 from tablehaul.operators.conform import require_same_columns
-from tablehaul.operators.upsert import latest_versions, matching, require_keys
+from tablehaul.operators.upsert import has_key, latest_versions, matching, not_matching, require_keys
 from tablehaul.sinks.warehouse import Table
 from tablehaul.storage import written
 from tablehaul.streaming.arrivals import StreamOptions, batch_label
 
 
 def upsert_stream(
-    changes: DataFrame, target: Table, keys: Sequence[str], version: str, options: StreamOptions
+    changes: DataFrame,
+    target: Table,
+    keys: Sequence[str],
+    version: str,
+    options: StreamOptions,
+    free_replaced: bool = False,
 ) -> StreamingQuery:
     """Give each key in ``target`` all its rows of the greatest ``version`` that has arrived so far.
 
     The result is the same in whatever order and batches the rows come: an older extract that comes late
-    changes nothing, and an extract that is split over batches adds up. For that the target keeps the
-    ``version`` column, which is added if need be and is null in rows that did not come from a stream.
-    A batch's label is published together with its rows, so a batch that is repeated is skipped.
+    changes nothing, and an extract that is split over batches adds up. For that the versions of the keys
+    are appended to a narrow table ``<target>__versions``. The target keeps its columns, among which
+    ``version`` need not be, and a batch rewrites only the partitions that it touches.
+
+    A batch's label is published together with its rows, so a repeated batch does not add them again. With
+    ``free_replaced``, each batch first frees the files that this query wrote and has since replaced.
     """
-    keys = require_keys(keys, changes.columns)
+    keys, versions = require_keys(keys, changes.columns), target.beside("versions")
+    versioned_key = [*map(quote, keys), quote(version)]
+    if not (target.exists() and versions.exists()):
+        versions.create(changes.select(versioned_key).schema)
     if not target.exists():
         target.create(changes.schema)
-    elif version not in target.schema().names:
-        require_same_columns(changes.drop(version).columns, target.schema(), target.name)
-        version_type = changes.schema[version].dataType.simpleString()
-        target.spark.sql(f"ALTER TABLE {target.entry} ADD COLUMN {quote(version)} {version_type}")
+    unstored = [] if version in target.schema().names else [version]
+    require_same_columns(changes.drop(*unstored).columns, target.schema(), target.name)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch, batch_id)
-        if target.has_label(label):
-            return
-        streamed = matching(target.read().where(F.isnotnull(column(version))), batch, keys)
-        with written(streamed.select(*map(quote, batch.columns)).unionByName(batch), "batch") as rivals:
-            target.draft_upsert(latest_versions(rivals, keys, version), keys, label).publish()
+        if free_replaced:
+            target.free_replaced()
+        known = matching(versions.read(), batch, keys).groupBy(*map(column, keys))
+        known = known.agg(F.max(column(version)).alias("_known"))
+        compared = latest_versions(batch, keys, version).join(known, keys, "left")
+        with written(compared.where(F.isnull("_known") | (column(version) >= F.col("_known"))), "batch") as accepted:
+            newer = accepted.where(has_key(keys) & ~column(version).eqNullSafe(F.col("_known")))
+            if not target.has_label(label):
+                target.rewrite(
+                    lambda old: matching(old, newer, keys),
+                    lambda old: not_matching(old, newer, keys),
+                    accepted.drop("_known", *unstored),
+                    label,
+                )
+            versions.append(newer.select(versioned_key).distinct())
 
     return options.start(target.spark, changes.writeStream.foreachBatch(apply))

@@ -6,14 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablehaul.operators.reconcile import CountCheck, with_count_check
-from tablehaul.operators.upsert import latest_versions, not_matching, still_at_source, upsert, upsert_steps
+from tablehaul.operators.upsert import latest_versions, not_matching, still_at_source, upsert_steps
 from tablehaul.session import session_settings
 from tests.expected import bag, plan_of
 
 COLUMNS = "value string, id int"
 
 
-def test_upsert_replaces_all_rows_of_a_key_and_never_matches_null(frame):
+@pytest.fixture
+def upsert(warehouse):
+    def upserted(target, delta, keys):
+        table = warehouse.table("target")
+        table.replace(target)
+        table.upsert(delta, keys)
+        return table.read()
+
+    return upserted
+
+
+def test_upsert_replaces_all_rows_of_a_key_and_never_matches_null(frame, upsert):
     target = frame([("a", 1), ("b", 2), ("b2", 2), ("n", None)], COLUMNS)
     delta = frame([("B", 2), ("c", 3), ("c", 3), ("N", None)], COLUMNS)
     merged = upsert(target, delta, ["ID"])
@@ -24,12 +35,12 @@ def test_upsert_replaces_all_rows_of_a_key_and_never_matches_null(frame):
 
 
 @pytest.mark.parametrize("keys", [[], ["unknown"]])
-def test_upsert_needs_real_keys(frame, keys):
+def test_upsert_needs_real_keys(frame, upsert, keys):
     with pytest.raises(ValueError):
         upsert(frame([], COLUMNS), frame([], COLUMNS), keys)
 
 
-def test_one_step_equals_upserting_every_extract_in_turn(frame):
+def test_one_step_equals_upserting_every_extract_in_turn(frame, upsert):
     pick = random.Random(3)
 
     def some_rows(count, steps):
