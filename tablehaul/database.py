@@ -4,6 +4,8 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from decimal import Decimal
 
 from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,7 +20,8 @@ CONNECTION_SETTINGS = "spark.tablehaul.connection"
 FETCH_ROWS = 20_000
 EVERY_ROW = "1 = 1"
 
-TABLE_NAME = re.compile(r'(?:(?:\w+|\[[^\]]+\]|"[^"]+")(?:\.(?!$)|$))+')
+NAME_PART = re.compile(r'\w+|\[[^\]]+\]|"[^"]+"')
+TABLE_NAME = re.compile(rf"(?:(?:{NAME_PART.pattern})(?:\.(?!$)|$))+")
 SECRET_OPTION = re.compile(r"(?i)password|pwd|secret|token")
 SECRET_IN_URL = re.compile(r"(?i)(?:password|pwd|secret|token)\w*=|//[^/:@;]+:[^/@;]+@")
 # SQLSTATE classes with which databases report an unknown table.
@@ -38,6 +41,11 @@ class Family:
         compare_text: Makes the text ``{column}`` comparable.
         types: Column types by Spark type name, where the standard name does not do.
         runs_whole_scripts: Whether one request may hold several statements.
+        backslash_escapes: Whether a backslash escapes the next character of a text literal.
+        text_literal: Writes the quoted ``{text}`` so that no character is lost.
+        default_schema: Where a table is that is named without a schema.
+        numbered: Selects ``{column}`` from ``{rows}`` as ``item``, with its ``place`` in their order.
+        indexes_side_tables: Whether looking up keys in a table takes an index.
     """
 
     catalog: str | None = None
@@ -49,6 +57,22 @@ class Family:
     compare_text: str = "{column}"
     types: Mapping[str, str] = field(default_factory=dict)
     runs_whole_scripts: bool = False
+    backslash_escapes: bool = False
+    text_literal: str = "{text}"
+    default_schema: str = "public"
+    numbered: str = "SELECT {column} AS item, ROW_NUMBER() OVER (ORDER BY {column}) AS place FROM {rows}"
+    indexes_side_tables: bool = False
+
+    def literal(self, value: int | Decimal | date | str) -> str:
+        match value:
+            case datetime():
+                return f"{{ts '{value}'}}"
+            case date():
+                return f"{{d '{value}'}}"
+            case str():
+                escaped = value.replace("\\", "\\\\") if self.backslash_escapes else value
+                return self.text_literal.format(text="'" + escaped.replace("'", "''") + "'")
+        return f"{Decimal(value):f}"
 
 
 FAMILIES = {
@@ -61,15 +85,21 @@ FAMILIES = {
         max_width=4000,
         types={"boolean": "BIT", "string": "NVARCHAR(MAX)", "timestamp_ntz": "DATETIME2(6)"},
         runs_whole_scripts=True,
+        text_literal="N{text}",
+        default_schema="dbo",
     ),
     "postgresql": Family("information_schema.columns", types={"string": "TEXT"}, runs_whole_scripts=True),
-    "redshift": Family("information_schema.columns", types={"string": "VARCHAR(MAX)"}, runs_whole_scripts=True),
+    "redshift": Family(
+        "information_schema.columns", types={"string": "VARCHAR(MAX)"}, runs_whole_scripts=True, backslash_escapes=True
+    ),
     # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses.
     "derby": Family(
         read_without_locks="SET ISOLATION READ UNCOMMITTED",
         rename="RENAME TABLE {old} TO {new}",
         sized_text="CLOB({width})",
         compare_text="CAST({column} AS VARCHAR(32672))",
+        numbered="SELECT item, ROW_NUMBER() OVER () AS place FROM (SELECT {column} AS item FROM {rows} ORDER BY 1) s",
+        indexes_side_tables=True,
     ),
 }
 
@@ -152,6 +182,20 @@ class Database:
                 for i in range(1, found.getColumnCount() + 1)
             ]
 
+    def primary_key(self, table: str) -> list[str]:
+        """The columns of a table's primary key, in their order; none if it has no such key."""
+        with self._statement() as runner:
+            connection = runner.getConnection()
+            about = connection.getMetaData()
+            upper, lower = about.storesUpperCaseIdentifiers(), about.storesLowerCaseIdentifiers()
+            fold = str.upper if upper else str.lower if lower else str
+            parts = [part[1:-1] if part[0] in '["' else fold(part) for part in NAME_PART.findall(table)]
+            catalog, schema, name = [None, connection.getSchema()][: 3 - len(parts)] + parts[-3:]
+            found, key = about.getPrimaryKeys(catalog, schema, name), {}
+            while found.next():
+                key[found.getInt("KEY_SEQ")] = found.getString("COLUMN_NAME")
+        return [key[position] for position in sorted(key)]
+
     @contextmanager
     def hiding_secrets(self) -> Iterator[None]:
         """Turn failures into a ``DatabaseError`` without stack traces or credentials."""

@@ -1,84 +1,112 @@
 """SQL's ``MERGE`` as joins: conditional updates, deletes and inserts of a target from a source."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tablehaul.functions.names import quote, resolve
+from tablehaul.functions.names import column, quote, resolve
+from tablehaul.operators.column_types import width_of
 
 
 @dataclass(frozen=True)
 class Action:
-    """Give rows that meet ``condition`` the ``values``, by column, or without values delete them. All are SQL."""
+    """Give rows that meet ``condition`` the ``values``, by column, or without values delete them."""
 
-    values: Mapping[str, str] | None = None
-    condition: str = "true"
+    values: Mapping[str, Column] | None = None
+    condition: Column = field(default_factory=lambda: F.lit(True))
 
 
 def apply_actions(rows: DataFrame, alias: str | None, actions: Sequence[Action], schema: StructType) -> DataFrame:
     """Carry out the first action whose condition a row meets, and return the columns of ``schema``.
 
     Columns that the action does not set come from the table called ``alias``. Without an alias the rows
-    are new: such columns are null, and a row that meets no condition is left out.
+    are new: such columns are null, and a row that meets no condition is left out. Text that is too long
+    for its column is an error.
     """
     chosen = F.col("_action")
-    numbers = (F.when(F.expr(action.condition), number) for number, action in enumerate(actions, 1))
+    numbers = (F.when(action.condition, number) for number, action in enumerate(actions, 1))
     dropped = [number for number, action in enumerate(actions, 1) if action.values is None] + ([] if alias else [0])
     values = {
-        field.name: F.col(f"{quote(alias)}.{quote(field.name)}") if alias else F.lit(None).cast(field.dataType)
-        for field in schema
+        target.name: F.col(f"{quote(alias)}.{quote(target.name)}") if alias else F.lit(None).cast(target.dataType)
+        for target in schema
     }
     for number, action in enumerate(actions, 1):
-        for given, sql in (action.values or {}).items():
+        for given, value in (action.values or {}).items():
             (name,) = resolve([given], schema.names, "column")
-            values[name] = F.when(chosen == number, F.expr(sql).cast(schema[name].dataType)).otherwise(values[name])
+            values[name] = F.when(chosen == number, _storable(value, schema[name])).otherwise(values[name])
     kept = rows.withColumn("_action", F.coalesce(*numbers, F.lit(0))).where(~chosen.isin(dropped))
     return kept.select([value.alias(name) for name, value in values.items()])
 
 
+def _storable(value: Column, target: StructField) -> Column:
+    value, width = value.cast(target.dataType), width_of(target)
+    if width is None:
+        return value
+    # Staged columns count bytes, and those declared in SQL count characters.
+    size = F.octet_length(value) if "width" in target.metadata else F.length(value)
+    return F.when(size > width, F.raise_error(f"a value exceeds the width {width} of {target.name}")).otherwise(value)
+
+
 @dataclass(frozen=True)
 class Merge:
-    """A merge from ``source``. In its SQL the two sides go by their aliases."""
+    """A merge from ``source``, which is read several times and must not change meanwhile.
+
+    In conditions and values the two sides go by their aliases. ``matched_by`` has the source columns that ``on`` reads.
+    """
 
     target_alias: str
     source_alias: str
     source: DataFrame
-    on: str
+    on: Column
+    matched_by: Sequence[str]
     matched: Sequence[Action] = ()
     only_in_source: Sequence[Action] = ()
     only_in_target: Sequence[Action] = ()
 
     def refuse_double_matches(self, target: DataFrame) -> None:
-        """Raise if a row that may be changed matches several source rows, which leaves no single outcome."""
-        if not (self.matched or self.only_in_target):
+        """Raise if a row that a match may change has several, which leaves no single outcome.
+
+        Source rows that ``on`` cannot tell apart are counted first, so a key that repeats on both sides makes no pairs.
+        """
+        if not self.matched:
             return
-        numbered = target.withColumn("_row", F.monotonically_increasing_id())
-        if not self._join(numbered, "inner").groupBy("_row").count().where("count > 1").isEmpty():
+        alike = self.source.groupBy(F.struct(*map(column, self.matched_by)).alias("_key"))
+        counted = alike.agg(F.count("*").alias("_copies")).select("_key.*", "_copies")
+        matches = self._join(target.withColumn("_row", F.monotonically_increasing_id()), "inner", counted)
+        if not matches.groupBy("_row").agg(F.sum("_copies").alias("matches")).where("matches > 1").isEmpty():
             raise ValueError("a target row matches several source rows")
 
     def affected(self, target: DataFrame) -> DataFrame:
         """The target rows that the merge updates or deletes."""
-        condition = " OR ".join(f"({action.condition})" for action in self._changes()) or "false"
-        return self._join(target, "left").where(condition).select(f"{quote(self.target_alias)}.*")
+        condition = reduce(or_, (action.condition for action in self._changes()), F.lit(False))
+        return self._marked(target).where(condition).select(f"{quote(self.target_alias)}.*").drop("_matched")
 
     def changed(self, target: DataFrame) -> DataFrame:
         """The target rows after the updates and deletes."""
         if not self._changes():
             return target
-        return apply_actions(self._join(target, "left"), self.target_alias, self._changes(), target.schema)
+        return apply_actions(self._marked(target), self.target_alias, self._changes(), target.schema)
 
     def inserted(self, target: DataFrame, schema: StructType) -> DataFrame:
         """The new rows."""
-        unmatched = self.source.alias(self.source_alias).join(target.alias(self.target_alias), F.expr(self.on), "anti")
+        unmatched = self.source.alias(self.source_alias).join(target.alias(self.target_alias), self.on, "anti")
         return apply_actions(unmatched, None, self.only_in_source, schema)
 
-    def _join(self, target: DataFrame, how: str) -> DataFrame:
-        source = self.source.withColumn("_matched", F.lit(True)).alias(self.source_alias)
-        return target.alias(self.target_alias).join(source, F.expr(self.on), how)
+    def _join(self, target: DataFrame, how: str, source: DataFrame) -> DataFrame:
+        return target.alias(self.target_alias).join(source.alias(self.source_alias), self.on, how)
+
+    def _marked(self, target: DataFrame) -> DataFrame:
+        """Every target row once, with ``_matched`` set if it has a match, and that match if an action needs it."""
+        if self.matched:
+            return self._join(target, "left", self.source.withColumn("_matched", F.lit(True)))
+        found = self._join(target, "semi", self.source).withColumn("_matched", F.lit(True))
+        return found.unionByName(self._join(target, "anti", self.source), True).alias(self.target_alias)
 
     def _changes(self) -> list[Action]:
-        sides = (("_matched IS NOT NULL", self.matched), ("_matched IS NULL", self.only_in_target))
-        return [Action(a.values, f"{side} AND ({a.condition})") for side, actions in sides for a in actions]
+        sides = ((F.isnotnull("_matched"), self.matched), (F.isnull("_matched"), self.only_in_target))
+        return [Action(action.values, side & action.condition) for side, actions in sides for action in actions]

@@ -1,153 +1,200 @@
-"""Run the statements that warehouse scripts rely on and that Spark refuses for Parquet tables.
+"""Run the statements that warehouse scripts rely on and that Spark parses but refuses for Parquet tables.
 
-``DELETE``, ``UPDATE``, ``MERGE``, ``TRUNCATE`` and ``CREATE OR REPLACE TABLE ... AS`` become one rewrite
-of the table each, so a statement that fails is never half applied. Only their clauses are told apart
-here; conditions, values and queries go to Spark as they are written.
+``DELETE``, ``UPDATE``, ``MERGE``, ``TRUNCATE`` and ``CREATE OR REPLACE TABLE ... AS`` become one rewrite of the
+table each, so a statement that fails is never half applied. Their clauses come from Spark's own parser.
 """
 
 import re
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablehaul.functions.names import quote
+from tablehaul.jvm import items, kind
 from tablehaul.operators.merge import Action, Merge, apply_actions
 from tablehaul.plans.sql_text import SqlText
 from tablehaul.sinks.warehouse import Table, Transform, Warehouse
-
-Clauses = Mapping[str, SqlText]
-
-# These patterns match a statement's outline, in which texts and brackets are runs of ``#``.
-_NAME = r"(?:\w++|`++)"
-_TABLE = rf"(?P<table>{_NAME}(?:\.{_NAME})?)"
-_TARGET = rf"{_TABLE} (?:\s+(?:AS\s+)?(?!USING\b)(?P<alias>{_NAME}))??"
-_SOURCE = rf"\s*(?P<source>[\w.`]++|\#+) (?:\s*(?:AS\s+)?(?P<source_alias>{_NAME}))??"
-# A WHERE that an empty placeholder left without its condition must not pass for an alias.
-_WHERE = r"(?:\s*\bWHERE\b(?P<where>.+))? (?<!\bWHERE)"
-
-CREATE = rf"""CREATE\s+OR\s+REPLACE\s+TABLE\s+{_TABLE} (?:\s+USING\s+PARQUET)?
-              (?:\s+PARTITIONED\s+BY\s*(?P<partition_by>\#+))? \s*\bAS\b(?P<query>.+)"""
-DELETE = rf"DELETE\s+FROM\s+{_TARGET} (?:\s+USING\b(?P<using>.+?))? {_WHERE}"
-INSERT = rf".*\bINSERT\s+(?:INTO|OVERWRITE)\s+(?:TABLE\s+)?{_TABLE} [^.].*"
-TRUNCATE = rf"TRUNCATE\s+(?:TABLE\s+)?{_TABLE}"
-UPDATE = rf"UPDATE\s+{_TARGET} \s+SET\b(?P<set>.+?) (?:(?<!DISTINCT)(?<!\s)\s+FROM\b{_SOURCE})? {_WHERE}"
-MERGE = rf"MERGE\s+INTO\s+{_TARGET} \s+USING\b{_SOURCE} \s+ON\b(?P<where>.+?) (?P<whens>\bWHEN\b.+)"
-WHEN = r"""(?: (?P<matched>MATCHED) | (?P<only_in_target>NOT\s+MATCHED\s+BY\s+SOURCE)
-             | (?P<only_in_source>NOT\s+MATCHED(?:\s+BY\s+TARGET)?) ) (?:\s+AND\b(?P<where>.+?))?
-           \s*\bTHEN\s+ (?: DELETE | UPDATE\s+SET\b(?P<set>.+)
-                          | (?P<insert>INSERT)\s*(?:\* | (?P<names>\#+)?\s*VALUES\s*(?P<values>\#+)) )"""
-
-
-def run_row_change(warehouse: Warehouse, statement: SqlText) -> bool:
-    """Run ``statement`` and return true if it is one of those above.
-
-    Those on other formats are left to Spark, and so is an ``INSERT``, once its table has files of its own.
+from tablehaul.storage import written
+
+_ROW_CHANGE = re.compile(r"'(DeleteFromTable|UpdateTable|MergeIntoTable)\b")
+_SUBQUERY = re.compile(r"(exists|list|scalar-subquery)#\d")
+
+# Two spellings of a join that warehouses have and Spark lacks, as patterns on a statement's outline, with Spark's.
+_JOINED_CHANGES = {
+    r"DELETE\s+FROM\b(?P<target>.+?) \bUSING\b(?P<source>.+?) \bWHERE\b(?P<condition>.+)": (
+        "DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {source} WHERE {condition})"
+    ),
+    r"""UPDATE\b(?P<target>.+?) \bSET\b(?P<values>.+?) (?<!DISTINCT)(?<!\s)\s+FROM\b(?P<source>.+?)
+        \bWHERE\b(?P<condition>.+)""": (
+        "MERGE INTO {target} USING {source} ON {condition} WHEN MATCHED THEN UPDATE SET {values}"
+    ),
+}
+
+
+def refuse_unsupported(spark: SparkSession, statement: SqlText) -> None:
+    """Raise if Spark cannot parse ``statement``, or if it holds a row change that cannot be made where it stands."""
+    # Spark would take a WHERE that an empty placeholder has left alone for the table's alias, and change every row.
+    if statement.match(r".*\sWHERE") is not None:
+        raise ValueError("the WHERE lacks its condition")
+    # What replaces ``${name}`` is known only when the statement's turn comes.
+    if "${" in statement.text:
+        return
+    plan = _parse(spark, statement)
+    nested = kind(plan) in ("UnresolvedWith", "CompoundBody") and _ROW_CHANGE.search(plan.treeString())
+    # A catalog plug-in may bring tables that Spark changes by itself.
+    if nested and not any(setting.startswith("spark.sql.catalog.") for setting in spark.conf.getAll):
+        raise ValueError("DELETE, UPDATE and MERGE cannot follow WITH or stand inside BEGIN ... END")
+
+
+def run_statement(warehouse: Warehouse, statement: SqlText) -> DataFrame | None:
+    """Run one statement, or return it unevaluated if it is a query.
+
+    Changes to tables of other formats are left to Spark, and so is an ``INSERT``, once its table has files of its own.
     """
-    for pattern, run in ((CREATE, _create), (DELETE, _delete), (TRUNCATE, _delete), (UPDATE, _update), (MERGE, _merge)):
-        clauses = statement.match(pattern)
-        if clauses and (table := _parquet_table(warehouse, clauses)):
-            run(table, clauses)
-            return True
-    if (clauses := statement.match(INSERT)) and (table := _parquet_table(warehouse, clauses)):
+    spark = warehouse.spark
+    plan = _parse(spark, statement)
+    if kind(plan) in _RUNNERS and (table := _parquet_table(warehouse, plan)):
+        _RUNNERS[kind(plan)](table, plan)
+        return None
+    inner = plan.child() if kind(plan) == "UnresolvedWith" else plan
+    if kind(inner) == "InsertIntoStatement" and (table := _parquet_table(warehouse, inner)):
         table.detach()
-    return False
+    result = spark.sql(_in_sparks_words(statement))
+    return result if result.columns else None
 
 
-def _parquet_table(warehouse: Warehouse, clauses: Clauses) -> Table | None:
-    """The table that a statement names, if it is stored as Parquet or is about to be created."""
-    catalog, written = warehouse.spark.catalog, clauses["table"].text
-    database, _, name = written.replace("`", "").rpartition(".")
-    database = database or catalog.currentDatabase()
-    if catalog.currentCatalog() != "spark_catalog" or not catalog.databaseExists(f"spark_catalog.{quote(database)}"):
-        return None
-    table = warehouse.table(f"{database}.{name}", [_bare_name(item) for item in _items(clauses.get("partition_by"))])
-    layout = table.entry.layout()
-    if layout is None:
-        return table if "query" in clauses else None
-    return table if layout.provider == "parquet" and not catalog.getTable(written).isTemporary else None
+def _in_sparks_words(statement: SqlText) -> str:
+    for pattern, wording in _JOINED_CHANGES.items():
+        if clauses := statement.match(pattern):
+            return wording.format(**{name: clause.text for name, clause in clauses.items()})
+    return statement.text
 
 
-def _create(table: Table, clauses: Clauses) -> None:
-    table.replace(table.spark.sql(clauses["query"].text))
+def _parse(spark: SparkSession, statement: SqlText) -> JavaObject:
+    return spark._jsparkSession.sessionState().sqlParser().parsePlan(_in_sparks_words(statement))
 
 
-def _delete(table: Table, clauses: Clauses) -> None:
-    condition = _condition(clauses)
-    if "using" in clauses:
-        condition = f"EXISTS (SELECT 1 FROM {clauses['using'].text} WHERE {condition})"
-    _rewrite_where(table, _alias(clauses), condition, lambda rows: rows.where(f"NOT coalesce({condition}, false)"))
+def _target(plan: JavaObject) -> JavaObject:
+    match kind(plan):
+        case "MergeIntoTable":
+            return plan.targetTable()
+        case "ReplaceTableAsSelect":
+            return plan.name()
+    return plan.table()
 
 
-def _update(table: Table, clauses: Clauses) -> None:
-    alias, condition, values = _alias(clauses), _condition(clauses), _assignments(clauses["set"])
-    if "source" in clauses:
-        _run_merge(table, clauses, matched=[Action(values)])
-    else:
-        actions = [Action(values, condition)]
-        _rewrite_where(table, alias, condition, lambda rows: apply_actions(rows, alias, actions, rows.schema))
+def _name_parts(relation: JavaObject) -> list[str]:
+    """The dotted name of a table; none if it is a subquery or is computed."""
+    match kind(relation):
+        case "SubqueryAlias":
+            return _name_parts(relation.child())
+        case "UnresolvedIdentifier":
+            return items(relation.nameParts())
+        case "UnresolvedRelation" | "UnresolvedTable":
+            return items(relation.multipartIdentifier())
+    return []
 
 
-def _merge(table: Table, clauses: Clauses) -> None:
-    names, actions = table.schema().names, {"matched": [], "only_in_source": [], "only_in_target": []}
-    for clause in clauses["whens"].split(r"\bWHEN\b"):
-        parts = clause.match(WHEN)
-        if parts is None or ("insert" in parts) != ("only_in_source" in parts):
-            raise ValueError(f"cannot read the merge clause WHEN {clause.text}")
-        (side,) = actions.keys() & parts.keys()
-        actions[side].append(Action(_new_values(parts, names, _source_alias(clauses)), _condition(parts)))
-    _run_merge(table, clauses, **actions)
+def _alias(relation: JavaObject) -> str:
+    return relation.alias() if kind(relation) == "SubqueryAlias" else (_name_parts(relation) or ["source"])[-1]
 
 
-def _run_merge(table: Table, clauses: Clauses, **actions: list[Action]) -> None:
-    source = table.spark.sql(f"SELECT * FROM {clauses['source'].text}")
-    merge = Merge(_alias(clauses), _source_alias(clauses), source, _condition(clauses), **actions)
-    merge.refuse_double_matches(table.read())
-    added = merge.inserted(table.read(), table.schema()) if merge.only_in_source else None
-    table.rewrite(merge.affected, merge.changed, added)
+def _parquet_table(warehouse: Warehouse, plan: JavaObject) -> Table | None:
+    """The table that a statement changes, if it is stored as Parquet or is about to be created so."""
+    catalog, written_parts, creates = warehouse.spark.catalog, _name_parts(_target(plan)), _creates_parquet(plan)
+    if not 0 < len(written_parts) <= 3 or creates != (kind(plan) == "ReplaceTableAsSelect"):
+        return None
+    defaults = [catalog.currentCatalog(), catalog.currentDatabase()]
+    owner, database, name = defaults[: 3 - len(written_parts)] + written_parts
+    if owner.lower() != "spark_catalog" or not catalog.databaseExists(f"spark_catalog.{quote(database)}"):
+        return None
+    partition_by = [step.ref().fieldNames()[0] for step in items(plan.partitioning())] if creates else None
+    table = warehouse.table(f"{database}.{name}", partition_by)
+    layout = table.entry.layout()
+    if layout is None:
+        return table if creates else None
+    table.entry.recover()
+    hidden_by_view = catalog.getTable(".".join(map(quote, written_parts))).isTemporary
+    return table if layout.provider == "parquet" and not hidden_by_view else None
 
 
-def _rewrite_where(table: Table, alias: str, condition: str, change: Transform) -> None:
-    """Spare the rewrite if no row is hit. That is cheap to find out unless it takes a subquery's join."""
+def _creates_parquet(plan: JavaObject) -> bool:
+    """Whether this is a ``CREATE OR REPLACE TABLE ... AS`` of plain Parquet in the warehouse's own folders."""
+    if kind(plan) != "ReplaceTableAsSelect" or not plan.orCreate() or plan.tableSpec().location().isDefined():
+        return False
+    by_columns = all(kind(step) == "IdentityTransform" for step in items(plan.partitioning()))
+    return by_columns and all(name.lower() == "parquet" for name in items(plan.tableSpec().provider()))
 
-    def affected(rows: DataFrame) -> DataFrame:
-        return rows.alias(alias).where(condition)
 
-    if re.search(r"(?i)\bSELECT\b", condition) or not affected(table.read()).isEmpty():
-        table.rewrite(affected, lambda rows: change(rows.alias(alias)))
+def _rows(spark: SparkSession, plan: JavaObject) -> DataFrame:
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
+
+
+def _column(spark: SparkSession, expression: JavaObject) -> Column:
+    return Column(getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column(expression))
+
 
+def _action(table: Table, clause: JavaObject, source_alias: str = "") -> Action:
+    """An ``UPDATE`` statement or a ``WHEN`` clause of a merge."""
+    spark, values = table.spark, None
+    if kind(clause).endswith("StarAction"):
+        values = {name: F.col(f"{quote(source_alias)}.{quote(name)}") for name in table.schema().names}
+    elif kind(clause) != "DeleteAction":
+        assignments = items(clause.assignments())
+        values = {items(item.key().nameParts())[-1]: _column(spark, item.value()) for item in assignments}
+    return Action(values, *(_column(spark, condition) for condition in items(clause.condition())))
 
-def _new_values(parts: Clauses, names: list[str], source_alias: str) -> dict[str, str] | None:
-    if "values" in parts:
-        listed = map(_bare_name, _items(parts["names"])) if "names" in parts else names
-        return dict(zip(listed, (value.text for value in _items(parts["values"])), strict=True))
-    if "insert" in parts or ("set" in parts and parts["set"].text == "*"):
-        return {name: f"{quote(source_alias)}.{quote(name)}" for name in names}
-    return _assignments(parts["set"]) if "set" in parts else None
 
+def _create(table: Table, plan: JavaObject) -> None:
+    table.replace(_rows(table.spark, plan.query()))
 
-def _assignments(clause: SqlText) -> dict[str, str]:
-    items = [item.match(r"(?P<name>[\w.`]+) \s*= (?P<value>.+)") for item in clause.split(",")]
-    if None in items:
-        raise ValueError(f"cannot read the assignments {clause.text}")
-    return {_bare_name(item["name"]): item["value"].text for item in items}
 
+def _truncate(table: Table, plan: JavaObject) -> None:
+    table.create(table.schema())
 
-def _condition(clauses: Clauses) -> str:
-    return clauses["where"].text if "where" in clauses else "true"
 
+def _delete(table: Table, plan: JavaObject) -> None:
+    condition = _column(table.spark, plan.condition())
+    _rewrite_where(table, plan, condition, lambda rows: rows.where(~F.coalesce(condition, F.lit(False))))
 
-def _alias(clauses: Clauses) -> str:
-    return _bare_name(clauses.get("alias", clauses["table"]))
 
+def _update(table: Table, plan: JavaObject) -> None:
+    action, alias = _action(table, plan), _alias(plan.table())
+    _rewrite_where(table, plan, action.condition, lambda rows: apply_actions(rows, alias, [action], rows.schema))
 
-def _source_alias(clauses: Clauses) -> str:
-    return _bare_name(clauses.get("source_alias", clauses["source"]))
 
+def _rewrite_where(table: Table, plan: JavaObject, condition: Column, change: Transform) -> None:
+    """Spare the rewrite if no row is hit. That is cheap to find out unless it takes a subquery's join."""
+    alias = _alias(plan.table())
 
-def _items(bracketed: SqlText | None) -> list[SqlText]:
-    return list(SqlText.of(bracketed.text[1:-1]).split(",")) if bracketed else []
+    def affected(rows: DataFrame) -> DataFrame:
+        return rows.alias(alias).where(condition)
+
+    if _SUBQUERY.search(plan.treeString()) or not affected(table.read()).isEmpty():
+        table.rewrite(affected, lambda rows: change(rows.alias(alias)))
 
 
-def _bare_name(name: SqlText) -> str:
-    """The last part of a dotted name, without backticks."""
-    return list(name.split(r"\."))[-1].text.strip("`")
+def _merge(table: Table, plan: JavaObject) -> None:
+    """The source is computed once, so that every step sees the same rows even if it is a live view."""
+    source_alias, condition = _alias(plan.sourceTable()), plan.mergeCondition()
+    clauses = (plan.matchedActions(), plan.notMatchedActions(), plan.notMatchedBySourceActions())
+    actions = [[_action(table, clause, source_alias) for clause in items(side)] for side in clauses]
+    with written(_rows(table.spark, plan.sourceTable()), "merge-source") as source:
+        words = condition.treeString().lower()
+        matched_by = [name for name in source.columns if name.lower() in words or _SUBQUERY.search(words)]
+        on = _column(table.spark, condition)
+        merge = Merge(_alias(plan.targetTable()), source_alias, source, on, matched_by, *actions)
+        merge.refuse_double_matches(table.read())
+        added = merge.inserted(table.read(), table.schema()) if merge.only_in_source else None
+        table.rewrite(merge.affected, merge.changed, added)
+
+
+_RUNNERS = {
+    "ReplaceTableAsSelect": _create,
+    "TruncateTable": _truncate,
+    "DeleteFromTable": _delete,
+    "UpdateTable": _update,
+    "MergeIntoTable": _merge,
+}

@@ -2,30 +2,35 @@
 
 import logging
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from importlib.resources.abc import Traversable
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 from dateutil.rrule import MONTHLY, rrule
 from pyspark.sql import DataFrame, SparkSession
 
 from tablehaul.database import Database
 from tablehaul.errors import ScriptError
+from tablehaul.functions.fields import EXTRACT_FORMAT, TextFormat
 from tablehaul.functions.names import quote
 from tablehaul.functions.times import Moment
 from tablehaul.plans.parameters import Parameters, fill_placeholders, resolve_parameters
-from tablehaul.plans.row_changes import run_row_change
+from tablehaul.plans.row_changes import refuse_unsupported, run_statement
 from tablehaul.plans.sql_text import split_statements
 from tablehaul.session import ALWAYS_SPLIT_HOT_KEYS, session_settings
+from tablehaul.sinks.delimited import Extract, export_rows
 from tablehaul.sinks.warehouse import Warehouse
-from tablehaul.storage import Storage
+from tablehaul.storage import Storage, computed
 
 log = logging.getLogger(__name__)
 
 Script = str | Path | Traversable
+Result = TypeVar("Result")
 
 
 def run_sql(
@@ -39,13 +44,15 @@ def run_sql(
     batch_id: int | str | None = None,
     whole_seconds: bool = False,
     variables: Mapping[str, object] | None = None,
-) -> DataFrame | None:
+    deliver: Callable[[DataFrame], Result] = computed,
+) -> Result | None:
     """Fill the placeholders of the file ``script``, or else of the text ``sql``, and run its statements.
 
     In a ``Warehouse`` they run in order as Spark SQL, with the session's views and functions in sight.
-    The first failure raises ``ScriptError``; earlier statements stay applied and nothing is retried.
-    If the last statement is a query, it is returned unevaluated. Placeholders are filled as plain text,
-    so values that cannot be trusted belong in ``variables``, which the script reads as ``session.name``.
+    All are parsed before the first runs. The first failure raises ``ScriptError``; earlier statements
+    stay applied and nothing is retried. Every query is evaluated in full. If the last statement is one,
+    ``deliver`` takes its rows and its answer is returned, by default those rows. Placeholders are filled as
+    plain text, so values that cannot be trusted belong in ``variables``, read as ``session.name``.
 
     In a ``Database`` the script runs inside that database, in its dialect, as one transaction.
 
@@ -60,11 +67,25 @@ def run_sql(
     if isinstance(where, Warehouse):
         for name, value in (variables or {}).items():
             where.spark.sql(f"DECLARE OR REPLACE VARIABLE {quote(name)} = :value", args={"value": value})
-        return _run_in_spark(where, text)
-    where.execute(*([text] if where.family.runs_whole_scripts else (s.text for s in split_statements(text))))
+        return _run_in_spark(where, text, deliver)
+    statements = (statement.text for statement in split_statements(text, where.family.backslash_escapes))
+    where.execute(*([text] if where.family.runs_whole_scripts else statements))
     return None
 
 
+def export_sql(
+    warehouse: Warehouse, script: Script | None, folder: str, text_format: TextFormat = EXTRACT_FORMAT, **arguments
+) -> Extract:
+    """Run a script and deliver every row of its last query as files in ``folder``. See ``run_sql`` for the rest.
+
+    A failure in any row publishes nothing and leaves an earlier delivery as it is.
+    """
+    extract = run_sql(warehouse, script, deliver=lambda rows: export_rows(rows, folder, text_format), **arguments)
+    if extract is None:
+        raise ValueError("the script has run, but it does not end in a query whose rows could be delivered")
+    return extract
+
+
 @dataclass(frozen=True)
 class BatchWindow:
     """The arguments of one run of a windowed script."""
@@ -98,7 +119,7 @@ def backfill(
     for window in windows:
         marker = re.sub(r"[^\w.-]", "_", f"batch_{window.batch_id}_from_{window.from_date}_to_{window.to_date}")
         if marker not in finished:
-            run_sql(where, script, params=params, **vars(window))
+            run_sql(where, script, params=params, deliver=_evaluate, **vars(window))
             storage.write_text(f"{progress_folder}/{marker}", "")
             ran.append(window)
     return ran
@@ -111,21 +132,30 @@ def _read_script(spark: SparkSession, script: Script) -> str:
     return (Path(script) if isinstance(script, str) else script).read_text(encoding="utf-8-sig")
 
 
-def _run_in_spark(warehouse: Warehouse, text: str) -> DataFrame | None:
-    statements, result = split_statements(text), None
-    spark = warehouse.spark
+def _run_in_spark(warehouse: Warehouse, text: str, deliver: Callable[[DataFrame], Result]) -> Result | None:
+    spark, statements, result = warehouse.spark, split_statements(text), None
+    for number, statement in enumerate(statements, 1):
+        with _failing_as(number, len(statements)):
+            refuse_unsupported(spark, statement)
     skew = {ALWAYS_SPLIT_HOT_KEYS: spark.conf.get(ALWAYS_SPLIT_HOT_KEYS, "true")}
     with warehouse.in_use(), session_settings(spark, skew):
         for number, statement in enumerate(statements, 1):
             log.info("running statement %d of %d", number, len(statements))
             log.debug("%s", statement.text)
-            try:
-                result = None if run_row_change(warehouse, statement) else spark.sql(statement.text)
-                if result is not None and not result.columns:
-                    result = None
-                if result is not None and number < len(statements):
-                    # Nobody sees these rows, but the query may be there to raise an error.
-                    result.write.format("noop").mode("append").save()
-            except Exception as error:
-                raise ScriptError(f"statement {number} of {len(statements)} failed: {error}", number) from error
+            with _failing_as(number, len(statements)):
+                rows, finish = run_statement(warehouse, statement), deliver if number == len(statements) else _evaluate
+                result = None if rows is None else finish(rows)
     return result
+
+
+def _evaluate(rows: DataFrame) -> None:
+    """Nobody sees these rows, but their query may be there to raise an error."""
+    rows.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _failing_as(number: int, count: int) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise ScriptError(f"statement {number} of {count} failed: {error}", number) from error

@@ -1,4 +1,4 @@
-"""Find the statements of a script and the clauses of a statement. Understanding them is left to Spark."""
+"""Find the statements of a script. Understanding them is left to Spark."""
 
 import re
 from collections.abc import Iterator
@@ -28,9 +28,10 @@ class SqlText:
     outline: str
 
     @classmethod
-    def of(cls, text: str) -> "SqlText":
+    def of(cls, text: str, backslash_escapes: bool = True) -> "SqlText":
+        """In Spark a backslash can escape a quote; in standard SQL it is a character like any other."""
         outline, open_at = list(text), []
-        for token in _TOKEN.finditer(text):
+        for token in _TOKEN.finditer(text if backslash_escapes else text.replace("\\", "_")):
             start, end = token.span()
             match token.lastgroup:
                 case "comment":
@@ -68,9 +69,9 @@ class SqlText:
         return SqlText(self.text[start:end], self.outline[start:end])
 
 
-def split_statements(script: str) -> list[SqlText]:
+def split_statements(script: str, backslash_escapes: bool = True) -> list[SqlText]:
     """A script's statements. Semicolons in comments, quotes and ``BEGIN ... END`` blocks end none."""
-    return list(SqlText.of(script).split(";"))
+    return list(SqlText.of(script, backslash_escapes).split(";"))
 
 
 def without_comments(sql: str) -> str:

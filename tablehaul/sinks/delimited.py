@@ -77,11 +77,14 @@ def export_rows(
 
     draft = FreshFolder(rows.sparkSession, f"{parent}/_drafts", name)
     writer = lines.write.option("maxRecordsPerFile", rows_per_file).option("zlib.compress.level", GZIP_LEVEL)
-    writer.text(draft.path, compression="gzip" if text_format.gzip else "none")
-    counts = seen.get
-    if counts["clashes"]:
+    try:
+        writer.text(draft.path, compression="gzip" if text_format.gzip else "none")
+        counts = seen.get
+        if counts["clashes"]:
+            raise DelimiterClash(text_format.delimiter, counts["clashes"])
+    except Exception:
         draft.remove()
-        raise DelimiterClash(text_format.delimiter, counts["clashes"])
+        raise
 
     files = sorted(f"{folder}/{found}" for found in storage.names(draft.path) if found.startswith("part-"))
     if storage.exists(folder):
