@@ -13,27 +13,27 @@ DEFAULT_SCHEMA = "public"
 SIZE_COLUMNS = ("character_maximum_length", "numeric_precision", "numeric_scale")
 
 
-def split_table_name(name: str) -> tuple[str, str]:
+def split_table_name(name: str, default_schema: str = DEFAULT_SCHEMA) -> tuple[str, str]:
     """Schema and table of ``table``, ``schema.table`` or ``schema.[table]``, without brackets."""
     bracketed = name.endswith("]") and "[" in name
     start = name.rindex("[") if bracketed else name.rfind(".") + 1
-    return name[:start].rstrip(".").strip("[]") or DEFAULT_SCHEMA, name[start:].strip("[]")
+    return name[:start].rstrip(".").strip("[]") or default_schema, name[start:].strip("[]")
 
 
-def scan_columns(catalog: DataFrame, names: Sequence[str]) -> DataFrame:
+def scan_columns(catalog: DataFrame, names: Sequence[str], default_schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """The catalog rows of the named tables, led by the ``requested`` name. Names are lower-cased first."""
 
     def columns_of(name: str) -> DataFrame:
-        schema, table = split_table_name(name.lower())
+        schema, table = split_table_name(name.lower(), default_schema)
         listed = catalog.where((F.col("table_schema") == schema) & (F.col("table_name") == table))
         return listed.select("ordinal_position", "column_name", "data_type", *SIZE_COLUMNS)
 
     return labelled({name: columns_of(name) for name in names}, "requested")
 
 
-def describe_table(catalog: DataFrame, name: str) -> list[SourceColumn]:
+def describe_table(catalog: DataFrame, name: str, default_schema: str = DEFAULT_SCHEMA) -> list[SourceColumn]:
     """One table's columns in ordinal order. Raises ``SourceNotFound`` if the catalog has none."""
-    listed = sorted(scan_columns(catalog, [name]).collect(), key=lambda row: row.ordinal_position)
+    listed = sorted(scan_columns(catalog, [name], default_schema).collect(), key=lambda row: row.ordinal_position)
     if not listed:
         raise SourceNotFound(f"the source's catalog does not list {name}")
     return [SourceColumn(row.column_name, row.data_type, *(row[size] for size in SIZE_COLUMNS)) for row in listed]
