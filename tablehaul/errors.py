@@ -49,6 +49,10 @@ class TooManyBadLines(TablehaulError):
         self.bad_lines = bad_lines
 
 
+class NothingDelivered(TablehaulError):
+    """A load that replaces a table's rows found no files, so the table was left as it is."""
+
+
 class ManifestError(TablehaulError):
     """A manifest cannot be read, or one of its mandatory files is missing."""
 

@@ -11,8 +11,6 @@ from pyspark.sql import types as T
 from tablehaul.functions.text import scrub
 from tablehaul.functions.times import utc_wall_time
 
-QUOTE = '"'
-
 DATE_SHAPE = r"\d{4}-\d\d-\d\d"
 TIME_SHAPE = r"\d\d:\d\d:\d\d(\.\d{1,6})?"
 INTEGER_SHAPE = r"[-+]?\d+"
@@ -29,12 +27,13 @@ class TextFormat:
 
     Attributes:
         delimiter: One character. Bulk loaders assume the pipe when none is named.
-        gzip: Whether the files are compressed, in which case their names end in ``.gz``.
-        quoted: Fields may stand in double quotes, inside which the delimiter is data.
+        gzip: Whether the files are compressed, whatever their names.
+        quoted: Fields may stand in quotes, inside which the delimiter is data.
         doubled_quotes: Two quotes inside a quoted field stand for one. Otherwise they spoil the line.
         null_marker: The field that stands for null.
         shapes: Patterns by column name, for senders whose rules are stricter than the column's type.
         trusted: The files were written from typed values, so the shape of their fields is not checked.
+        quote: The character that quotes fields.
     """
 
     delimiter: str = "|"
@@ -44,9 +43,12 @@ class TextFormat:
     null_marker: str = "None"
     shapes: Mapping[str, str] = field(default_factory=dict, hash=False)
     trusted: bool = False
+    quote: str = '"'
 
     def __post_init__(self):
-        forbidden = "\r\n" + (QUOTE if self.quoted else "") + self.null_marker
+        if len(self.quote) != 1 or self.quote in "\r\n" + self.null_marker:
+            raise ValueError(f"{self.quote!r} cannot be the quote character")
+        forbidden = "\r\n" + (self.quote if self.quoted else "") + self.null_marker
         if len(self.delimiter) != 1 or self.delimiter in forbidden:
             raise ValueError(f"{self.delimiter!r} cannot be the delimiter")
 
@@ -82,7 +84,8 @@ def write_field(value: Column, data_type: T.DataType, text_format: TextFormat) -
     if free_text:
         text = scrub(text)
     if free_text and text_format.quoted:
-        text = F.concat(F.lit(QUOTE), F.replace(text, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE))
+        mark = F.lit(text_format.quote)
+        text = F.concat(mark, F.replace(text, mark, F.lit(text_format.quote * 2)), mark)
     return F.coalesce(text, F.lit(text_format.null_marker))
 
 
@@ -104,8 +107,9 @@ def unquote(text: Column, text_format: TextFormat) -> Column:
     """A field without the quotes around it."""
     if not text_format.quoted:
         return text
-    inside = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit(QUOTE * 2), F.lit(QUOTE))
-    return F.when(F.startswith(text, F.lit(QUOTE)), inside).otherwise(text)
+    mark = F.lit(text_format.quote)
+    inside = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit(text_format.quote * 2), mark)
+    return F.when(F.startswith(text, mark), inside).otherwise(text)
 
 
 def null_if_marked(text: Column, data_type: T.DataType, text_format: TextFormat) -> Column:
@@ -155,8 +159,9 @@ def _default_shape(data_type: T.DataType) -> str | None:
 
 
 def _well_quoted(text_format: TextFormat) -> str:
-    inside = '(?:[^"]++|"")*+' if text_format.doubled_quotes else '[^"]*+'
-    return f'"{inside}"|(?!")[^{re.escape(text_format.delimiter)}]*+'
+    mark = re.escape(text_format.quote)
+    inside = f"(?:[^{mark}]++|{mark}{mark})*+" if text_format.doubled_quotes else f"[^{mark}]*+"
+    return f"{mark}{inside}{mark}|(?!{mark})[^{re.escape(text_format.delimiter)}]*+"
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablehaul.errors import ManifestError, TooManyBadLines
+from tablehaul.errors import ManifestError, NothingDelivered, TooManyBadLines
 from tablehaul.functions.fields import TextFormat
 from tablehaul.operators.lines import check_lines, good_rows
 from tablehaul.operators.upsert import require_keys
@@ -16,16 +16,18 @@ from tablehaul.session import report_frame
 from tablehaul.sinks.target import Draft, Target
 from tablehaul.sinks.warehouse import Table
 from tablehaul.sources.delimited import (
+    Paths,
     delivered_files,
-    has_large_file,
+    hidden_files,
     literally,
     numbered_rejects,
     read_delivered,
     read_lines,
-    spread,
+    scan_lines,
     with_places,
 )
 from tablehaul.sources.manifests import listed_files, manifest_entries, missing_file_message, unreadable_message
+from tablehaul.storage import computed
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +41,7 @@ class LoadOptions:
         schema: The fields of a line. By default they are the columns of the existing target.
         max_errors: How many bad lines may be skipped before the load fails; ``None`` for any number.
         incremental: Upsert by ``key_fields`` instead of replacing all rows.
+        allow_empty: Let a replacing load of no files at all empty the table.
     """
 
     text_format: TextFormat = TextFormat()
@@ -46,6 +49,7 @@ class LoadOptions:
     max_errors: int | None = 0
     incremental: bool = False
     key_fields: Sequence[str] = ()
+    allow_empty: bool = False
 
     def __post_init__(self):
         if self.incremental and not self.key_fields:
@@ -57,34 +61,55 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class LoadResult:
+    """``skipped_files`` were not read, because Spark takes names that start with ``_`` or ``.`` for bookkeeping."""
+
     loaded_rows: int
     skipped_lines: int
+    skipped_files: Sequence[str] = ()
 
 
-def load_files(
-    paths: str | Sequence[str], target: Target, options: LoadOptions, quarantine: Table | None = None
-) -> LoadResult:
+def load_files(paths: Paths, target: Target, options: LoadOptions, quarantine: Table | None = None) -> LoadResult:
     """Publish the good lines of files, folders or globs as rows of ``target``.
 
-    Too many bad lines raise ``TooManyBadLines`` and change nothing. Lines that are skipped are added to
-    ``quarantine``, if one is given, with their file, their line number and the reason.
+    Too many bad lines raise ``TooManyBadLines``, and a replacing load of no files ``NothingDelivered``;
+    neither changes the target. Bad lines are added to ``quarantine``, if one is given, with their file,
+    their line number and the reason: also when the load is refused, and only once when it is repeated.
     """
+    skipped = hidden_files(target.spark, paths)
+    if skipped:
+        log.warning("%d files are not read because of their names, such as %s", len(skipped), skipped[0])
+    return replace(_load(paths, target, options, quarantine), skipped_files=skipped)
+
+
+def load_manifest(path: str, target: Target, options: LoadOptions, quarantine: Table | None = None) -> LoadResult:
+    """Load exactly the files that a manifest lists. A missing mandatory file raises ``ManifestError``."""
+    return _load(literally(listed_files(target.spark, path)), target, options, quarantine)
+
+
+def _load(paths: Paths, target: Target, options: LoadOptions, quarantine: Table | None) -> LoadResult:
     schema, lines = options.schema or target.schema(), read_lines(target.spark, paths, options.text_format)
-    one_task_each = options.text_format.gzip and has_large_file(target.spark, paths)
-    draft, result = draft_load(spread(lines) if one_task_each else lines, target, options)
+    if not (options.incremental or options.allow_empty or lines.inputFiles()):
+        raise NothingDelivered(f"there are no files to load, which would empty {target.name}")
+
+    def record_rejects() -> None:
+        placed = with_places(scan_lines(target.spark, paths, options.text_format))
+        with numbered_rejects(check_lines(placed, schema, options.text_format)) as rejects:
+            place = ["file_url", "line_no", "line_text"]
+            quarantine.append(rejects.join(quarantine.read(), place, "left_anti") if quarantine.exists() else rejects)
+
+    try:
+        draft, result = draft_load(lines, target, options)
+    except TooManyBadLines:
+        if quarantine:
+            record_rejects()
+        raise
     if quarantine and result.skipped_lines:
-        with numbered_rejects(check_lines(with_places(lines), schema, options.text_format)) as rejects:
-            quarantine.append(rejects)
+        record_rejects()
     draft.publish()
     log.info("loaded %d rows into %s and skipped %d lines", result.loaded_rows, target.name, result.skipped_lines)
     return result
 
 
-def load_manifest(path: str, target: Target, options: LoadOptions, quarantine: Table | None = None) -> LoadResult:
-    """Load exactly the files that a manifest lists. A missing mandatory file raises ``ManifestError``."""
-    return load_files(literally(listed_files(target.spark, path)), target, options, quarantine)
-
-
 def draft_load(lines: DataFrame, target: Target, options: LoadOptions) -> tuple[Draft, LoadResult]:
     """Write the good lines as a draft. Bad lines are counted on the way, so the lines are read once."""
     schema = options.schema or target.schema()
@@ -115,8 +140,7 @@ def load_each_file(lines: DataFrame, target: Target, options: LoadOptions) -> Da
     checked = check_lines(lines, schema, options.text_format)
     judged = checked.groupBy("file_url").agg(F.count("*").alias("line_count"), F.count("reason").alias("bad_lines"))
     judged = judged.withColumn("accepted", _within_budget(F.col("bad_lines"), options))
-    # One row per file, which is no more than Spark has already listed to plan the scan.
-    verdicts = report_frame(target.spark, judged.collect(), judged.schema)
+    verdicts = computed(judged)
     accepted = lines.join(verdicts.where("accepted"), "file_url", "left_semi")
     rows = good_rows(check_lines(accepted, schema, options.text_format), schema, keep=["file_url"])
     options.draft(rows, target).publish()
@@ -129,8 +153,8 @@ def load_each_manifest(
     """Treat every manifest as a load of its own from the files delivered to ``folder``, in one scan.
 
     Rows keep their ``manifest_url`` as a first column. A manifest that is unreadable, lacks a mandatory
-    file or exceeds the budget loads nothing and does not stop the others; its error is returned.
-    Files that no sound manifest lists are never opened.
+    file, has no file at all or exceeds the budget loads nothing and does not stop the others; its error
+    is returned. If all fail, an existing target stays. Files that no sound manifest lists are never opened.
     """
     spark, schema = target.spark, _fields_after("manifest_url", target, options)
     entries = manifest_entries(manifests).join(delivered_files(spark, folder), "file_url", "left").collect()
@@ -138,10 +162,14 @@ def load_each_manifest(
     for entry in entries:
         if entry.mandatory and not entry.path:
             failures[entry.manifest_url] = missing_file_message(entry.manifest_url, entry.file_url)
+    urls = {entry.manifest_url for entry in entries}
+    if not options.allow_empty:
+        for url in urls - {entry.manifest_url for entry in entries if entry.path}:
+            failures.setdefault(url, f"manifest {url} lists no file that was delivered")
 
     def lines_by_manifest() -> DataFrame:
         sound = [entry for entry in entries if entry.path and entry.manifest_url not in failures]
-        lines = read_delivered(spark, sorted({entry.path for entry in sound}))
+        lines = read_delivered(spark, sorted({entry.path for entry in sound}), options.text_format)
         pairs = [(entry.file_id, entry.manifest_url) for entry in sound]
         routes = report_frame(spark, pairs, "file_id string, manifest_url string")
         return check_lines(lines, schema, options.text_format).join(routes, "file_id")
@@ -151,7 +179,8 @@ def load_each_manifest(
         for url, count in bad_lines.where(~_within_budget(F.col("bad_lines"), options)).collect():
             failures[url] = f"manifest {url} has {count} bad lines, over the budget of {options.max_errors}"
 
-    options.draft(good_rows(lines_by_manifest(), schema, keep=["manifest_url"]), target).publish()
+    if urls - failures.keys() or options.allow_empty or not target.exists():
+        options.draft(good_rows(lines_by_manifest(), schema, keep=["manifest_url"]), target).publish()
     for message in failures.values():
         log.warning("%s", message)
     return {url: ManifestError(message) for url, message in failures.items()}

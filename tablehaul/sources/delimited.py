@@ -6,6 +6,7 @@ named ``file_url=<escaped url>``; its parts are read in parallel and count as th
 
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,18 +14,60 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablehaul.functions.fields import TextFormat
-from tablehaul.storage import written
+from tablehaul.storage import Storage, written
 
 LARGE_FILE_BYTES = 512 * 2**20
 
+# Hidden names, other than those of a writer's success marker and checksums.
+_HIDDEN_DATA = r"(?!_SUCCESS$|.*\.crc$)[_.].*"
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str], text_format: TextFormat) -> DataFrame:
-    """``file_url`` and ``line_text`` of every line, blank ones too, in the given files, folders or globs."""
-    lines = spark.read.text([paths] if isinstance(paths, str) else list(paths))
-    # Spark goes by the name alone, and would read a compressed file with another name as garbage.
-    if text_format.gzip and (misnamed := [path for path in lines.inputFiles() if not path.endswith(".gz")]):
-        raise ValueError(f"gzip files must have names that end in .gz, unlike {misnamed[0]}")
-    return name_lines(lines)
+Paths = str | Sequence[str]
+
+
+def read_lines(spark: SparkSession, paths: Paths, text_format: TextFormat) -> DataFrame:
+    """``file_url`` and ``line_text`` of every line, blank ones too, in the given files, folders or globs.
+
+    The lines of a large gzip file are dealt out, since only one task can read it.
+    """
+    lines = scan_lines(spark, paths, text_format)
+    return spread(lines) if text_format.gzip and has_large_file(spark, paths) else lines
+
+
+def scan_lines(spark: SparkSession, paths: Paths, text_format: TextFormat) -> DataFrame:
+    """Like ``read_lines``, but every line stays in the task that read it. A damaged file is an error."""
+    lines, path = _scan(spark, _listed(paths), text_format)
+    return lines.select(_file_url(lines, path), F.col("value").alias("line_text"))
+
+
+def hidden_files(spark: SparkSession, paths: Paths) -> list[str]:
+    """The files with content in or among ``paths`` that Spark passes over, as their names start with ``_`` or ``.``."""
+    storage, found = Storage(spark), {}
+    for path in _listed(paths):
+        found |= storage.sizes(f"{path}/[_.]*")
+        if re.match(r"[*?\[{_.]", posixpath.basename(path)):
+            found |= storage.sizes(path)
+    return sorted(path for path, size in found.items() if size and re.fullmatch(_HIDDEN_DATA, posixpath.basename(path)))
+
+
+def _listed(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def _scan(spark: SparkSession, paths: list[str], text_format: TextFormat) -> tuple[DataFrame, Column]:
+    """Spark's text source over ``paths``, and the column that has each line's real path.
+
+    Spark unpacks a file only if its name says so. Gzip files of other names are therefore read through
+    a Hadoop view, in which each appears with ``.gz`` added. The files are neither copied nor renamed.
+    """
+    lines, path = spark.read.option("ignoreCorruptFiles", False).text(paths), F.col("_metadata.file_path")
+    files = lines.inputFiles() if text_format.gzip else []
+    if all(url.endswith(".gz") for url in files):
+        return lines, path
+    # A link's name is its file's path, as Spark would report it, in hexadecimal.
+    view, links = uuid.uuid4().hex, {f"/{url.replace(':///', ':/', 1).encode().hex()}.gz": url for url in files}
+    mounts = {f"fs.viewfs.mounttable.{view}.link.{link}": url for link, url in links.items()}
+    lines = spark.read.options(ignoreCorruptFiles=False, **mounts).text([f"viewfs://{view}{link}" for link in links])
+    return lines, F.unhex(F.substring_index("_metadata.file_name", ".", 1)).cast("string")
 
 
 def literally(paths: Sequence[str]) -> list[str]:
@@ -36,24 +79,25 @@ def literally(paths: Sequence[str]) -> list[str]:
 
 def name_lines(lines: DataFrame) -> DataFrame:
     """``file_url`` and ``line_text`` from a batch or a stream of Spark's text source."""
-    return lines.select(_file_url(lines), F.col("value").alias("line_text"))
+    return lines.select(_file_url(lines, F.col("_metadata.file_path")), F.col("value").alias("line_text"))
 
 
 def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_url``, storage ``path`` and ``file_id`` of each non-empty file, without opening any."""
-    files = spark.read.load(folder, format="binaryFile")
-    return files.select(_file_url(files), "path", F.col("_metadata.file_path").alias("file_id"))
+    files, path = spark.read.load(folder, format="binaryFile"), F.col("_metadata.file_path")
+    return files.select(_file_url(files, path), "path", path.alias("file_id"))
 
 
-def read_delivered(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_delivered(spark: SparkSession, paths: Sequence[str], text_format: TextFormat) -> DataFrame:
     """The lines of some of the ``delivered_files``, each with the ``file_id`` of its file."""
-    lines = spark.read.text(literally(paths))
-    return lines.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("line_text"))
+    lines, path = _scan(spark, literally(paths), text_format)
+    lines = lines.select(path.alias("file_id"), F.col("value").alias("line_text"))
+    return spread(lines) if text_format.gzip and has_large_file(spark, literally(paths)) else lines
 
 
-def has_large_file(spark: SparkSession, paths: str | Sequence[str]) -> bool:
+def has_large_file(spark: SparkSession, paths: Paths) -> bool:
     """Whether a file is more than one task should have to parse. Only sizes are looked at."""
-    files = spark.read.load([paths] if isinstance(paths, str) else list(paths), format="binaryFile")
+    files = spark.read.load(_listed(paths), format="binaryFile")
     return files.where(F.col("length") > LARGE_FILE_BYTES).count() > 0
 
 
@@ -63,7 +107,7 @@ def spread(lines: DataFrame) -> DataFrame:
 
 
 def with_places(lines: DataFrame) -> DataFrame:
-    """Note where ``read_lines`` found each line: in which block of which file, and at what position."""
+    """Note where ``scan_lines`` found each line: in which block of which file, and at what position."""
     block = F.struct("_metadata.file_path", "_metadata.file_block_start")
     return lines.withColumns({"_block": block, "_position": F.monotonically_increasing_id()})
 
@@ -86,5 +130,5 @@ def numbered_rejects(checked: DataFrame) -> Iterator[DataFrame]:
         yield rejects.select("file_url", line_no, "reject.line_text", "reject.field_count", "reject.reason")
 
 
-def _file_url(files: DataFrame) -> Column:
-    return F.col("file_url" if "file_url" in files.columns else "_metadata.file_path").cast("string").alias("file_url")
+def _file_url(files: DataFrame, path: Column) -> Column:
+    return (F.col("file_url").cast("string") if "file_url" in files.columns else path).alias("file_url")

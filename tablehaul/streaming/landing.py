@@ -10,6 +10,7 @@ from tablehaul.functions.fields import TextFormat
 from tablehaul.operators.conform import align
 from tablehaul.operators.lines import check_lines, good_rows, rejected_lines
 from tablehaul.sinks.warehouse import Table
+from tablehaul.sources.delimited import spread
 from tablehaul.storage import FreshFolder
 from tablehaul.streaming.arrivals import StreamOptions, batch_label
 
@@ -41,8 +42,8 @@ def load_arriving_lines(
 ) -> StreamingQuery:
     """Append good lines to ``target`` as typed rows after their ``file_url``, and bad ones to ``quarantine``.
 
-    Lines are read once for both tables. Each batch is one ``etl_batch`` partition, which a repeat of
-    the batch finds in place.
+    Lines are read once for both tables. A batch that has rows for a table adds one ``etl_batch``
+    partition to it, which a repeat of the batch finds in place.
     """
     checked = check_lines(lines, schema, text_format)
     outputs = ((target, lambda rows: good_rows(rows, schema, keep=["file_url"])), (quarantine, rejected_lines))
@@ -53,16 +54,18 @@ def load_arriving_lines(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch, batch_id)
-        batch.persist()
+        batch = check_lines(spread(batch) if text_format.gzip else batch, schema, text_format).persist()
         try:
             for table, pick in outputs:
+                if pick(batch).isEmpty():
+                    continue
                 folder = FreshFolder(table.spark, table.folder, label).path
                 pick(batch).write.parquet(folder)
                 table.entry.add_partitions([BATCH_COLUMN.name], {(label,): folder})
         finally:
             batch.unpersist()
 
-    return options.start(target.spark, checked.writeStream.foreachBatch(load))
+    return options.start(target.spark, lines.writeStream.foreachBatch(load))
 
 
 def _file_sink(rows: DataFrame, target: Table) -> DataStreamWriter:

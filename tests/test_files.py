@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from tablehaul import EXTRACT_FORMAT, LoadOptions, TextFormat, export_rows, load_files, load_manifest, write_manifest
-from tablehaul.errors import DelimiterClash, ManifestError, TooManyBadLines
+from tablehaul.errors import DelimiterClash, ManifestError, NothingDelivered, TooManyBadLines
 from tablehaul.operators.lines import check_lines, good_rows, to_lines
 from tablehaul.plans.loading import load_each_file, load_each_manifest
 from tablehaul.session import report_frame, session_settings
@@ -156,13 +156,47 @@ def test_an_incremental_load_upserts_and_cuts_to_the_declared_width(spark, wareh
     assert bag(target.read()) == bag([(1, "a"), (2, "bé"), (3, "c")])
 
 
-def test_gzip_files_need_their_suffix(warehouse, tmp_path):
-    for name in ("extract.tsv", "extract.tsv.gz"):
-        (tmp_path / name).write_bytes(gzip.compress(b"1\ta\n"))
-    options = replace(OPTIONS, text_format=EXTRACT_FORMAT)
-    with pytest.raises(ValueError, match=r"\.gz"):
-        load_files(str(tmp_path / "extract.tsv"), warehouse.table("pairs"), options)
-    assert load_files(str(tmp_path / "extract.tsv.gz"), warehouse.table("pairs"), options).loaded_rows == 1
+def test_gzip_files_load_under_any_name_unless_they_are_damaged(warehouse, tmp_path):
+    lines = {"odd name 100%/output.tsv": b"1\ta\nbad\n", "other/output.tsv.gz": b"2\tb\n"}
+    for name, text in lines.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True)
+        (tmp_path / "in" / name).write_bytes(gzip.compress(text))
+    target, quarantine, misnamed = warehouse.table("pairs"), warehouse.table("rejects"), tmp_path / "in" / min(lines)
+    options = replace(OPTIONS, text_format=EXTRACT_FORMAT, max_errors=None)
+    load_files(f"{tmp_path}/in/*", target, options, quarantine)
+    assert bag(quarantine.read().select("file_url", "line_no")) == bag([(misnamed.as_uri().replace("///", "/"), 2)])
+    misnamed.write_bytes(misnamed.read_bytes()[:-6])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load_files(f"{tmp_path}/in/*", target, options)
+    assert bag(target.read()) == bag([(1, "a"), (2, "b")])
+
+
+def test_the_quote_character_can_be_chosen(frame):
+    rows, apostrophes = frame([(1, "it's \"a\", b")], PAIRS), TextFormat(",", quoted=True, quote="'")
+    assert to_lines(rows, apostrophes).first()[0] == "1,'it''s \"a\", b'"
+    assert bag(round_trip(rows, apostrophes)) == bag(round_trip(rows, replace(apostrophes, quote="^"))) == bag(rows)
+
+
+def test_a_refused_or_repeated_load_quarantines_its_lines_once(warehouse, write):
+    target, quarantine, damaged = warehouse.table("pairs"), warehouse.table("rejects"), write("a", "1|a\nx\nx\n")
+    with pytest.raises(TooManyBadLines):
+        load_files(damaged, target, OPTIONS, quarantine)
+    assert quarantine.count() == 2 and not target.exists()
+    load_files(damaged, target, replace(OPTIONS, max_errors=2), quarantine)
+    assert bag(quarantine.read().select("line_no")) == bag([(2,), (3,)])
+
+
+def test_hidden_files_are_reported_and_no_files_empty_no_table(warehouse, write, tmp_path):
+    target, nothing = warehouse.table("pairs"), write("list", listing())
+    for name in ("a", "_late", ".draft", "_SUCCESS"):
+        write(f"in/{name}", "1|a")
+    result = load_files(str(tmp_path / "in"), target, OPTIONS)
+    assert [Path(path).name for path in result.skipped_files] == [".draft", "_late"]
+    with pytest.raises(NothingDelivered):
+        load_manifest(nothing, target, OPTIONS)
+    assert target.count() == 1
+    load_manifest(nothing, target, replace(OPTIONS, allow_empty=True))
+    assert target.count() == 0
 
 
 def test_each_file_has_its_own_budget(spark, warehouse, write):
