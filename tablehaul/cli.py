@@ -16,8 +16,9 @@ from tablehaul.errors import TablehaulError
 from tablehaul.functions.fields import TextFormat
 from tablehaul.operators.audit import Run
 from tablehaul.operators.reconcile import DEFAULT_THRESHOLD
+from tablehaul.plans.compaction import MAX_FILE_BYTES, MIN_FILE_BYTES, compact_table
 from tablehaul.plans.loading import LoadOptions, load_files, load_manifest
-from tablehaul.plans.scripts import backfill, monthly_windows, run_sql
+from tablehaul.plans.scripts import backfill, export_sql, monthly_windows, run_sql
 from tablehaul.plans.staging import StageOptions, clone_table, extract_rows, stage_tables, sync_table
 from tablehaul.session import start_session
 from tablehaul.sinks.delimited import ExtractArea, write_manifest
@@ -91,27 +92,25 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     """Bulk-load delimited files into a table, replacing its rows or upserting by key."""
     schema = args.columns and StructType.fromDDL(args.columns)
     max_errors = None if args.max_errors < 0 else args.max_errors
-    options = LoadOptions(_text_format(args), schema, max_errors, args.incremental, args.key_fields)
+    options = LoadOptions(_text_format(args), schema, max_errors, args.incremental, args.key_fields, args.allow_empty)
     quarantine = args.quarantine and Warehouse(spark, args.database, args.root).table(args.quarantine)
     load, what = (load_manifest, args.manifest) if args.manifest else (load_files, args.files)
     result = load(what, _warehouse(spark, args).table(args.target_table), options, quarantine)
     print(f"{args.target_table}: {result.loaded_rows} rows loaded, {result.skipped_lines} lines skipped")
+    for path in result.skipped_files:
+        print(f"not read because of its name: {path}")
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a SQL script or command. If it ends in a query, show that query's first rows."""
+    """Run a SQL script or command in full. Write all rows of its last query to files, or show the first few."""
     expose_tables(_source(spark, args), args.source_tables)
-    result = run_sql(
-        _script_host(spark, args),
-        args.script,
-        sql=args.sql,
-        params=args.params,
-        from_date=args.from_date,
-        to_date=args.to_date,
-        batch_id=args.batch_id,
-        whole_seconds=args.whole_seconds,
-    )
-    if result is not None:
+    names = ("sql", "params", "from_date", "to_date", "batch_id", "whole_seconds")
+    host, arguments = _script_host(spark, args), {name: getattr(args, name) for name in names}
+    if args.output and args.connection:
+        raise ValueError("a script that runs inside a database has no rows to write")
+    if args.output:
+        print(export_sql(host, args.script, args.output, _text_format(args), **arguments).folder)
+    elif (result := run_sql(host, args.script, **arguments)) is not None:
         result.show(truncate=False)
 
 
@@ -123,6 +122,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     print(f"ran {len(ran)} of {len(windows)} windows")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge a table's small files and split its oversized ones, changing no row."""
+    table = Warehouse(spark, args.database, args.root).table(args.target_table)
+    print(f"{table.name}: {compact_table(table, args.min_mib << 20, args.max_mib << 20)} partitions rewritten")
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table of the database uses any more. Nothing is removed."""
     for folder in Warehouse(spark, args.database, args.root).unused_folders():
@@ -151,7 +156,8 @@ def _row_choice(args: Namespace) -> StageOptions:
 
 
 def _text_format(args: Namespace) -> TextFormat:
-    return TextFormat(args.delimiter.replace("\\t", "\t"), args.gzip, args.quoted, null_marker=args.null_marker)
+    delimiter, quote = args.delimiter.replace("\\t", "\t"), args.quoted or TextFormat.quote
+    return TextFormat(delimiter, args.gzip, bool(args.quoted), null_marker=args.null_marker, quote=quote)
 
 
 def _selector(text: str) -> str | tuple[str, ...]:
@@ -217,7 +223,7 @@ def _format_arguments(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("file format")
     group.add_argument("--delimiter", default="\t", help="one character, by default a tab")
     group.add_argument("--gzip", action=BooleanOptionalAction, default=True, help="on by default")
-    group.add_argument("-q", "--quoted", action="store_true", help="fields stand in double quotes")
+    group.add_argument("-q", "--quoted", nargs="?", const='"', metavar="QUOTE", help="fields stand in these quotes")
     group.add_argument("--null-marker", default=TextFormat.null_marker, help="the field that stands for null")
 
 
@@ -269,10 +275,12 @@ def _parser() -> ArgumentParser:
     load.add_argument("--columns", help="the fields of a line as 'name type, ...', by default the table's")
     load.add_argument("--max-errors", type=int, default=0, help="bad lines to tolerate; -1 for any number")
     load.add_argument("--quarantine", metavar="TABLE", help="add the skipped lines to this table")
+    load.add_argument("--allow-empty", action="store_true", help="let a load of no files empty the table")
 
-    sql = command("sql", _sql, *both_ends)
+    sql = command("sql", _sql, *both_ends, _format_arguments)
     sql.add_argument("-s", "--script", metavar="PATH")
     sql.add_argument("-c", "--sql", help="the text to run if there is no script")
+    sql.add_argument("-o", "--output", metavar="PATH", help="a folder for all rows of the last query")
     sql.add_argument("-f", "--from-date")
     sql.add_argument("-t", "--to-date")
     sql.add_argument("-b", "--batch-id")
@@ -289,5 +297,10 @@ def _parser() -> ArgumentParser:
         scripted.add_argument("-p", "--params", help="values for placeholders, as 'name-value, name-value'")
         scripted.add_argument("--source-tables", nargs="+", default=(), metavar="TABLE", help="to be seen as views")
 
+    compact = command("compact", _compact, _warehouse_arguments)
+    compact.add_argument("--target-table", required=True)
+    compact.add_argument("--min-mib", type=int, default=MIN_FILE_BYTES >> 20, help="the least average file size")
+    compact.add_argument("--max-mib", type=int, default=MAX_FILE_BYTES >> 20, help="the greatest average file size")
+
     command("unused", _unused, _warehouse_arguments)
     return parser

@@ -54,3 +54,10 @@ def test_commands_reach_a_database_by_its_connection_name(spark, tablehaul, data
         pair = "--source-tables months --target-tables copied"
         tablehaul(f"stage --source-connection crm --split-by months=batch --connection crm {pair}")
     assert database.count("copied") == 3
+
+
+def test_a_query_runs_in_full_and_can_be_written_whole(spark, tablehaul, warehouse, tmp_path):
+    sql = f"sql -d {warehouse.database} -c"
+    assert "statement 1 of 1" in tablehaul(f"{sql} 'SELECT assert_true(id <> 500) FROM range(1000)'", status=1)
+    folder = tablehaul(f"{sql} 'SELECT id, chr(65) FROM range(1000)' -o {tmp_path}/all --delimiter , -q ~").strip()
+    assert bag(spark.read.text(folder)) == bag((f"{number},~A~",) for number in range(1000))

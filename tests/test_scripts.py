@@ -3,7 +3,7 @@ from datetime import date, datetime
 import duckdb
 import pytest
 
-from tablehaul import FolderSource, backfill, monthly_windows, run_sql
+from tablehaul import FolderSource, backfill, export_sql, monthly_windows, run_sql
 from tablehaul.errors import ScriptError
 from tablehaul.sources.tables import expose_tables
 from tests.expected import bag
@@ -55,7 +55,7 @@ def test_an_unfilled_placeholder_fails_before_anything_runs(warehouse):
         ("SELECT * FROM nowhere", "nowhere"),
         ("SELECT assert_true(count(*) = 0, 'stock is left') FROM stock", "stock is left"),
         ("UPDATE stock SET qty = 10 DIV qty", "DIVIDE_BY_ZERO"),
-        ("DELETE FROM stock WHERE", "UNSUPPORTED|PARSE"),
+        ("DELETE FROM stock WHERE", "lacks its condition"),
         ("UPDATE stock SET colour = 1", "colour"),
         ("MERGE INTO stock s USING stock t ON s.id = t.id WHEN MATCHED THEN UPDATE SET qty = 1", "several source rows"),
     ],
@@ -76,6 +76,8 @@ def test_a_failed_statement_changes_nothing_and_ends_the_script(warehouse, stock
         "DELETE FROM stock AS s WHERE s.id NOT IN (SELECT id FROM moves WHERE id > 1)",
         "DELETE FROM stock USING moves m WHERE stock.id = m.id",
         "TRUNCATE TABLE stock",
+        """MERGE INTO stock s USING (SELECT 2 AS id UNION ALL SELECT 2) m ON s.id = m.id
+           WHEN NOT MATCHED BY SOURCE AND qty > 0 THEN DELETE WHEN NOT MATCHED BY SOURCE THEN UPDATE SET qty = 1""",
         "UPDATE stock SET id = qty, qty = id, name = concat(name, ', set') WHERE qty > 0",
         """UPDATE stock s SET shelf = (SELECT max(m.shelf) FROM moves m WHERE m.id = s.id)
            WHERE id IN (SELECT id FROM moves)""",
@@ -115,7 +117,7 @@ def test_an_insert_leaves_attached_files_alone(spark, warehouse, tmp_path, state
     assert bag(spark.read.parquet(str(tmp_path / "landed"))) == bag([(0,)])
 
 
-def test_a_script_may_delete_from_a_table_that_it_recreates_on_every_run(warehouse):
+def test_a_script_may_delete_from_a_table_that_it_recreates_on_every_run(spark, warehouse):
     script = """
         DROP TABLE IF EXISTS ids;
         CREATE TABLE ids USING parquet AS SELECT * FROM range(3);
@@ -125,6 +127,8 @@ def test_a_script_may_delete_from_a_table_that_it_recreates_on_every_run(warehou
     """
     for _ in range(2):
         assert bag(run_sql(warehouse, sql=script)) == bag([(0,), (2,), (7,)])
+    assert [found.name for found in spark.catalog.listTables(warehouse.database) if not found.isTemporary] == ["ids"]
+    assert len(warehouse.unused_folders()) == 3
 
 
 def test_scripts_see_source_tables_and_registered_functions(spark, warehouse, sample_tables):
@@ -155,3 +159,63 @@ def test_a_stopped_backfill_goes_on_from_the_unfinished_window(warehouse, tmp_pa
         backfill(warehouse, script, windows, progress, "failing-2")
     assert backfill(warehouse, script, windows, progress, "failing-0") == windows[1:]
     assert bag(warehouse.table("months").read()) == bag([("2024-01-01",), ("2024-02-01",), ("2024-03-01",)])
+
+
+def test_a_failure_in_any_row_of_the_last_query_fails_the_run(spark, warehouse, tmp_path):
+    script, delivery = tmp_path / "checked.sql", str(tmp_path / "delivery")
+    script.write_text("SELECT id, assert_true(id <> $[?bad]) FROM range(1000) ORDER BY id DESC")
+    assert [row.id for row in run_sql(warehouse, script, params="bad--1").collect()] == list(range(999, -1, -1))
+    assert export_sql(warehouse, script, delivery, params="bad--1").row_count == 1000
+
+    with pytest.raises(ScriptError):
+        run_sql(warehouse, script, params="bad-500")
+    with pytest.raises(ScriptError):
+        export_sql(warehouse, script, delivery, params="bad-500")
+    assert spark.read.text(delivery).count() == 1000
+    windows, progress = monthly_windows(date(2024, 1, 1), date(2024, 2, 1)), str(tmp_path / "progress")
+    with pytest.raises(ScriptError):
+        backfill(warehouse, script, windows, progress, "bad-500")
+    assert backfill(warehouse, script, windows, progress, "bad--1") == windows
+
+
+@pytest.mark.parametrize(
+    "unsupported",
+    [
+        "WITH gone AS (SELECT 1 AS id) DELETE FROM stock WHERE id IN (SELECT id FROM gone)",
+        "BEGIN IF true THEN DELETE FROM stock; END IF; END",
+        "UPDATE stock SET qty = 1 FROM moves a JOIN moves b ON a.id = b.id WHERE a.id = stock.id",
+        "BEGIN; SELECT 1; COMMIT",
+    ],
+)
+def test_an_unsupported_statement_is_refused_before_the_first_runs(warehouse, unsupported):
+    with pytest.raises(ScriptError) as failure:
+        run_sql(warehouse, sql=f"CREATE TABLE early (id INT) USING parquet; {unsupported}")
+    assert failure.value.statement_no == 2
+    assert not warehouse.table("early").exists()
+
+
+def test_a_table_may_be_named_with_its_catalog(warehouse, stock):
+    run_sql(warehouse, sql=f"DELETE FROM spark_catalog.{warehouse.database}.stock WHERE stock.shelf < 3")
+    assert bag(stock.read()) == bag([(None, "n", 7, 3)])
+
+
+def test_a_merge_reads_a_changing_source_once(warehouse):
+    script = """
+        CREATE OR REPLACE TABLE seen AS SELECT id, -1L AS mark FROM range(200);
+        MERGE INTO seen s
+        USING (SELECT id AS mark, if(reflect('java.lang.Math', 'random') < '0.5', id, id + 200) AS id
+               FROM range(200)) live
+        ON s.id = live.id WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *;
+        SELECT mark FROM seen WHERE mark >= 0
+    """
+    assert bag(run_sql(warehouse, sql=script)) == bag((mark,) for mark in range(200))
+
+
+def test_updates_and_merges_keep_to_declared_widths(warehouse):
+    run_sql(warehouse, sql="CREATE TABLE codes (code VARCHAR(3)) USING parquet; INSERT INTO codes VALUES ('a')")
+    run_sql(warehouse, sql="UPDATE codes SET code = 'ééé'")
+    insert = "MERGE INTO codes USING (SELECT 'abcd' AS code) new ON false WHEN NOT MATCHED THEN INSERT *"
+    for too_long in ("UPDATE codes SET code = 'abcd'", insert):
+        with pytest.raises(ScriptError, match="width 3"):
+            run_sql(warehouse, sql=too_long)
+    assert bag(warehouse.table("codes").read()) == bag([("ééé",)])

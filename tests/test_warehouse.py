@@ -1,14 +1,19 @@
 """Publishing changes to Parquet tables."""
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablehaul import compact_table
 from tablehaul.errors import ConcurrentChange, SchemaMismatch
 from tablehaul.operators.column_types import width_of
-from tests.expected import bag
+from tablehaul.plans.compaction import file_statistics
+from tablehaul.sinks.catalog_entry import CatalogEntry
+from tablehaul.sinks.warehouse import TableDraft
+from tests.expected import bag, plan_of
 
 COLUMNS = "id int, day date"
 BY_MONTH = {"month": "trunc(day, 'month')"}
@@ -141,3 +146,60 @@ def test_tables_of_other_formats_are_not_taken_over(spark, warehouse, frame):
     spark.sql(f"CREATE TABLE {warehouse.database}.days ({COLUMNS}) USING json")
     with pytest.raises(ValueError, match="not a Parquet table"):
         warehouse.table("days").replace(frame([], COLUMNS))
+
+
+def test_a_reader_in_the_middle_of_a_swap_sees_the_old_rows_and_disturbs_nothing(warehouse, frame, monkeypatch):
+    table, reader, seen = warehouse.table("days", BY_MONTH), warehouse.table("days"), []
+    table.replace(frame([(1, JANUARY)], COLUMNS))
+    rename = CatalogEntry._rename_to
+
+    def rename_then_read(entry, other):
+        rename(entry, other)
+        seen.append((reader.exists(), reader.count()))
+
+    monkeypatch.setattr(CatalogEntry, "_rename_to", rename_then_read)
+    table.upsert(frame([(2, MARCH)], COLUMNS), ["id"])
+    assert seen == [(True, 1), (True, 2)]
+
+
+def test_a_small_upsert_costs_no_shuffle_of_keys_and_no_statement_per_partition(spark, warehouse, monkeypatch):
+    table, statements, plans = warehouse.table("numbers", {"part": "id % 30"}), [], []
+    table.replace(spark.range(3000, numPartitions=20))
+    assert len(table.read().inputFiles()) == 30
+    sql, partitions_of = spark.sql, TableDraft._partitions_of
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or sql(text))
+    monkeypatch.setattr(
+        TableDraft, "_partitions_of", lambda *given: plans.append(plan_of(given[1])) or partitions_of(*given)
+    )
+    table.upsert(spark.range(7, 8), ["id"])
+    assert len(statements) < 12
+    assert "BroadcastHashJoin LeftSemi" in plans[-1] and not re.search(r"hashpartitioning\(id#\d+L, part", plans[-1])
+    assert (table.count(), len(table.read().inputFiles())) == (3000, 31)
+
+
+def test_compacting_merges_small_files_splits_large_ones_and_frees_its_own(spark, warehouse):
+    def numbers(start, end, part):
+        return spark.range(start, end, numPartitions=1).select(
+            F.xxhash64("id").alias("id"), F.lit(part).cast("int").alias("part")
+        )
+
+    table, limits = warehouse.table("numbers", ["part"]), (10_000, 40_000)
+    table.replace(numbers(0, 20_000, 1).union(numbers(0, 5, 2)))
+    for load in range(3):
+        table.append(numbers(load, load + 1, None))
+    rows, fit = bag(table.read()), {path for path in table.read().inputFiles() if "part=2" in path}
+    assert compact_table(table, *limits) == 2
+    files = {row.partition.part: (row.files, row.bytes / row.files) for row in file_statistics(table).collect()}
+    assert files[None][0] == 1 and limits[0] <= files[1][1] <= limits[1]
+    in_use = set(table.read().inputFiles())
+    assert bag(table.read()) == rows and fit < in_use
+    assert {f"file://{path}" for path in Path(table.folder.removeprefix("file:")).rglob("*.parquet")} == in_use
+    assert compact_table(table, *limits) == 0
+
+
+def test_compacting_leaves_the_files_of_other_runs(spark, warehouse):
+    warehouse.table("numbers").replace(spark.range(100, numPartitions=4))
+    table = warehouse.table("numbers")
+    earlier = table.entry.layout().location
+    assert compact_table(table) == 1
+    assert (table.count(), len(table.read().inputFiles()), warehouse.unused_folders()) == (100, 1, [earlier])
