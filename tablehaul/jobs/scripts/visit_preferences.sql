@@ -1,70 +1,52 @@
 -- Each visit with the version of one preference that was in force for its account at the time.
--- Accounts with few versions take a range join, which tries a bounded number of periods per visit.
--- For the other, busy accounts that would be quadratic, so their visits and versions are merged in time order.
-CREATE OR REPLACE TABLE preference_versions AS
-SELECT user_id, coalesce(modified_on, created_on) AS valid_from, preference_value
-FROM (
-    SELECT user_id, preference_type_id, preference_value, created_on, modified_on FROM landed_preferences
-    UNION ALL
-    SELECT user_id, preference_type_id, preference_value, created_on, modified_on FROM preference_deltas
-)
-SEMI JOIN (
-    SELECT preference_type_id FROM preference_types WHERE preference_name = '$[?preference_name]'
-) USING (preference_type_id)
-WHERE user_id IS NOT NULL AND coalesce(modified_on, created_on) IS NOT NULL;
-
-CREATE OR REPLACE TABLE busy_accounts AS
-SELECT user_id FROM preference_versions GROUP BY user_id HAVING count(*) > 32;
-
--- Of tied versions, all but the one with the greatest value get an empty period.
-CREATE OR REPLACE TABLE quiet_periods AS
-SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, preference_value) AS valid_to
-FROM preference_versions
-ANTI JOIN busy_accounts USING (user_id);
-
+-- Visits and versions are merged in time order. Each clock hour of an account is merged on its own, starting from the
+-- version that the earlier hours left in force, so the largest account is spread over as many tasks as it has hours.
 CREATE OR REPLACE TABLE visit_preferences AS
-WITH busy_visits AS (
-    SELECT visit_id, user_id, visited_at, unix_date(CAST(visited_at AS DATE)) * 24L + hour(visited_at) AS hour_no
-    FROM facility_visits
-    SEMI JOIN busy_accounts USING (user_id)
+WITH versions AS (
+    SELECT user_id, coalesce(modified_on, created_on) AS valid_from, max(preference_value) AS preference_value
+    FROM (
+        SELECT user_id, preference_type_id, preference_value, created_on, modified_on FROM landed_preferences
+        UNION ALL
+        SELECT user_id, preference_type_id, preference_value, created_on, modified_on FROM preference_deltas
+    )
+    SEMI JOIN (
+        SELECT preference_type_id FROM preference_types WHERE preference_name = '$[?preference_name]'
+    ) USING (preference_type_id)
+    WHERE user_id IS NOT NULL AND coalesce(modified_on, created_on) IS NOT NULL
+    GROUP BY ALL
 ),
-busy_versions AS (
-    SELECT user_id,
-           unix_date(CAST(valid_from AS DATE)) * 24L + hour(valid_from) AS hour_no,
-           struct(valid_from, max(preference_value) AS preference_value) AS version
-    FROM preference_versions
-    SEMI JOIN busy_accounts USING (user_id)
-    GROUP BY user_id, valid_from
+events AS (
+    SELECT *, unix_date(CAST(happened_at AS DATE)) * 24L + hour(happened_at) AS hour_no
+    FROM (
+        SELECT NULL AS visit_id, user_id, valid_from AS happened_at, struct(valid_from, preference_value) AS version
+        FROM versions
+        UNION ALL
+        SELECT visit_id, user_id, visited_at, NULL FROM facility_visits
+    )
 ),
--- Each clock hour is merged on its own, starting from the version that the earlier hours left in force.
 hour_starts AS (
     SELECT user_id,
            hour_no,
            max(max(version)) OVER (
                PARTITION BY user_id ORDER BY hour_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ) AS version
-    FROM (SELECT * FROM busy_versions UNION ALL SELECT DISTINCT user_id, hour_no, NULL FROM busy_visits)
+    FROM events
+    WHERE user_id IS NOT NULL AND happened_at IS NOT NULL
     GROUP BY user_id, hour_no
 ),
--- Visits at the same instant are looked up once, so that a flood of copies does not fill one hour.
-in_force AS (
-    SELECT user_id,
-           visited_at,
-           max(version) OVER (PARTITION BY user_id, hour_no ORDER BY coalesce(visited_at, version.valid_from)) AS found
+-- Visits without an account or a time meet no version, so each may go anywhere.
+merged AS (
+    SELECT *,
+           max(version) OVER (
+               PARTITION BY user_id, hour_no, if(user_id IS NULL OR hour_no IS NULL, visit_id, NULL)
+               ORDER BY happened_at
+           ) AS in_force
     FROM (
-        SELECT DISTINCT user_id, hour_no, NULL AS version, visited_at FROM busy_visits
-        UNION ALL
-        SELECT *, NULL FROM busy_versions
+        SELECT * FROM events
         UNION ALL
-        SELECT *, NULL FROM hour_starts
+        SELECT NULL, user_id, version.valid_from, version, hour_no FROM hour_starts WHERE version IS NOT NULL
     )
 )
-SELECT v.visit_id, v.user_id, v.visited_at, p.valid_from, p.preference_value
-FROM facility_visits v
-ANTI JOIN busy_accounts b ON v.user_id = b.user_id
-LEFT JOIN quiet_periods p
-    ON v.user_id = p.user_id AND v.visited_at >= p.valid_from AND (v.visited_at < p.valid_to OR p.valid_to IS NULL)
-UNION ALL
-SELECT visit_id, user_id, visited_at, found.valid_from, found.preference_value
-FROM busy_visits
-LEFT JOIN in_force USING (user_id, visited_at);
+SELECT visit_id, user_id, happened_at AS visited_at, in_force.valid_from, in_force.preference_value
+FROM merged
+WHERE version IS NULL;
