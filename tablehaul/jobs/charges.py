@@ -34,6 +34,9 @@ SHAPES = {
     "posted_at": f"{DATE_SHAPE} {TIME_SHAPE}",
 }
 
+# Corrections come soon after their charge, so an upsert leaves the older weeks alone.
+BY_CHARGE_WEEK = {"charge_week": "trunc(charge_date, 'week')"}
+
 FORMATS = {
     "tab": TextFormat("\t", shapes=SHAPES),
     "pipe": TextFormat(shapes=SHAPES),

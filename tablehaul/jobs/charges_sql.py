@@ -36,6 +36,13 @@ def checked_lines(lines: str, fields: str) -> str:
 TAB_LINES = checked_lines("feed_lines WHERE dialect = 'tab'", AT_TABS)
 UNQUOTED_LINES = checked_lines("feed_lines WHERE dialect IN ('tab', 'pipe')", AT_OWN_DELIMITER)
 
+# A badly quoted field takes the rest of its line.
+_AT_COMMAS = """[
+    if(starts_with(field, '"'), field[2:-2], field)
+    FOR field IN regexp_extract_all(line_text || ',', '(?s)("[^"]*"|[^",][^,]*||.*),', 1)
+]"""
+QUOTED_LINES = checked_lines("feed_lines WHERE dialect = 'quoted'", _AT_COMMAS)
+
 QUARANTINED_LINES = f"""
 SELECT file_url, line_no, line_text, field_count, reason FROM {UNQUOTED_LINES} WHERE reason IS NOT NULL
 """

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.functions.times import micros_between, wall_time
-from tablehaul.jobs.charges import FORMATS, check_feeds
+from tablehaul.jobs.charges import CHARGE_SCHEMA, FORMATS, check_feeds
 from tablehaul.jobs.membership import new_warehouse, read
 from tablehaul.operators import anomalies, sketches
 from tablehaul.operators.forecast import forecast_daily_rows
+from tablehaul.operators.lines import good_rows
 
 LAG_PERCENTS = [50, 95, 99]
 # Deliveries before this time teach the model what is normal.
@@ -66,3 +67,11 @@ def unusual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     traits.replace(anomalies.delivery_traits(checked, amounts=["amount"]))
     model.replace(anomalies.fit_normal(traits.read().where(early)))
     return anomalies.score_deliveries(traits.read(), model.read()).withColumn("learnt_from", early)
+
+
+def screened_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the good lines of all deliveries but the unusual ones, which wait for somebody to look at them."""
+    lines = anomalies.without_unusual(read(spark, data_dir, "feed_lines"), unusual_deliveries(spark, data_dir))
+    target = new_warehouse(spark).table("charges")
+    target.replace(good_rows(check_feeds(lines, *FORMATS), CHARGE_SCHEMA, keep=["file_url"]))
+    return target.read()

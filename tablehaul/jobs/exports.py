@@ -4,17 +4,35 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablehaul import ExtractArea, LoadOptions, Run, TextFormat, extract_rows, load_files, write_manifest
+from tablehaul import (
+    EXTRACT_FORMAT,
+    ExtractArea,
+    LoadOptions,
+    Run,
+    StageOptions,
+    TextFormat,
+    clone_table,
+    extract_rows,
+    load_files,
+    write_manifest,
+)
 from tablehaul.errors import DelimiterClash
-from tablehaul.jobs.membership import NIGHTLY, SINCE_LAST_RUN, file_source, new_warehouse, read
+from tablehaul.jobs.membership import NIGHTLY, SINCE_LAST_RUN, WIDTHS, file_source, new_warehouse, read
+from tablehaul.operators.column_types import describe_schema
 from tablehaul.operators.reconcile import labelled
 from tablehaul.session import report_frame
 from tablehaul.sinks.delimited import Manifest
-from tablehaul.sources.delimited import read_lines
+from tablehaul.sinks.target import Target
+from tablehaul.sources.delimited import Paths, read_lines
 from tablehaul.storage import scratch_path
 
 FEE_FIELDS = ["visit_id", "user_id", "facility_id", "visited_at", "fee"]
+PREFERENCE_COLUMNS = """
+    user_id bigint, preference_type_id bigint, preference_value string, is_active boolean,
+    created_on timestamp_ntz, modified_on timestamp_ntz, modified_by string
+"""
 
 
 def preference_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +73,10 @@ def publish_visit_fees(visits: DataFrame, area: ExtractArea) -> Manifest:
     """Export ``FEE_FIELDS`` for billing and then list exactly those files, so that stray ones do no harm."""
     extract = area.export(visits.select(FEE_FIELDS), "billing.visit_fees")
     return write_manifest(visits.sparkSession, extract.files, f"{extract.folder}-manifests")
+
+
+def restore_preferences(extracts: Paths, target: Target) -> None:
+    """Replace the landed preferences with the lines of archived gzip extracts, which bring their own audit values."""
+    columns = describe_schema(StructType.fromDDL(PREFERENCE_COLUMNS), WIDTHS["user_preferences"])
+    clone_table(columns, target, StageOptions(incremental=True))
+    load_files(extracts, target, LoadOptions(EXTRACT_FORMAT))

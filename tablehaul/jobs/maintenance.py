@@ -1,12 +1,15 @@
-"""Change the landed preferences by key. Each job works on a copy and returns it, or a report on it."""
+"""Change landed tables by key, and compact them. Each job works on a copy and returns it, or a report on it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehaul.jobs.membership import NIGHTLY, PREFERENCE_KEY, WIDTHS, landed, read
+from tablehaul.jobs.membership import MONEY, NIGHTLY, PREFERENCE_KEY, WIDTHS, landed, read
 from tablehaul.operators.audit import with_audit_columns, with_audit_columns_from
 from tablehaul.operators.conform import conform_by_schema
 from tablehaul.operators.upsert import latest_versions, preview_upsert, upsert_steps
+from tablehaul.plans.compaction import compact_table, file_statistics
+from tablehaul.sinks.warehouse import Table
+from tablehaul.storage import computed
 
 
 def as_loaded_tonight(preferences: DataFrame) -> DataFrame:
@@ -68,3 +71,17 @@ def replayed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     survivors = as_loaded_when_extracted(latest_versions(extracts, PREFERENCE_KEY, "extracted_at"))
     target.upsert(survivors.drop("extracted_at"), PREFERENCE_KEY)
     return steps
+
+
+def compact_visits(target: Table) -> DataFrame:
+    """Compact a visit table that is stored by month, and report each month's control totals and files."""
+    before = computed(file_statistics(target).select("partition", F.col("files").alias("files_before")))
+    compact_table(target)
+    months = target.read().groupBy(F.struct("visit_month").alias("partition"))
+    totals = months.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("etl_run_id").alias("run_count"),
+        F.zeroifnull(F.sum("fee")).cast(MONEY).alias("fees"),
+    )
+    after = file_statistics(target).toDF("partition", "files_after", "bytes_after")
+    return totals.join(before, "partition").join(after, "partition").select("partition.*", "*").drop("partition")

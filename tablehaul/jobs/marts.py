@@ -3,13 +3,29 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tablehaul import run_sql
-from tablehaul.jobs.membership import SCRIPTS, new_warehouse, read, warehouse_with
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tablehaul import Run, Warehouse, run_sql
+from tablehaul.jobs.membership import (
+    BY_VISIT_MONTH,
+    DATE_FIELDS,
+    LAST_RUN_START,
+    MONEY,
+    NIGHTLY,
+    SCRIPTS,
+    VISIT_KEY,
+    new_warehouse,
+    read,
+    warehouse_with,
+)
+from tablehaul.operators.changes import changed_since, unchanged_since
 from tablehaul.operators.hierarchy import find_roots
+from tablehaul.operators.upsert import matching
 from tablehaul.storage import scratch_folder
 
 FIRST_HALF_YEAR = {"from_date": "2024-01-01", "to_date": "2024-07-01"}
+VISIT_DAYS = f"visit_date date, facility_id bigint, visit_rows bigint, user_count bigint, fees {MONEY}, batch_id bigint"
 
 
 def current_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +72,50 @@ def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def refreshed_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily summary after two batches: the settled visits, and then the new, late and corrected ones."""
+    visits, warehouse = read(spark, data_dir, "facility_visits"), new_warehouse(spark)
+    load_and_summarise(warehouse, unchanged_since(visits, DATE_FIELDS, LAST_RUN_START), Run(LAST_RUN_START).run_id)
+    load_and_summarise(warehouse, changed_since(visits, DATE_FIELDS, LAST_RUN_START), NIGHTLY.run_id)
+    return warehouse.table("visit_days").read()
+
+
+def load_and_summarise(warehouse: Warehouse, delta: DataFrame, batch_id: int) -> None:
+    """Upsert visits into ``loaded_visits``, and work out ``visit_days`` again for the days that gain or lose a row.
+
+    Those days are noted before the upsert hides which rows went, so a batch that fails at any point can be run again.
+    """
+    loaded, summary = warehouse.table("loaded_visits", BY_VISIT_MONTH), warehouse.table("visit_days")
+    moved = delta.select("visited_at")
+    if loaded.exists():
+        moved = moved.union(matching(loaded.read(), delta, VISIT_KEY).select("visited_at"))
+    days = moved.select(F.col("visited_at").cast("date").alias("visit_date")).distinct()
+    touched = warehouse.table("touched_days")
+    touched.append(days.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    loaded.upsert(delta, VISIT_KEY)
+    if not summary.exists():
+        summary.create(StructType.fromDDL(VISIT_DAYS))
+    first_day = touched.read().where(F.col("batch_id") == batch_id).agg(F.min("visit_date")).first()[0]
+    run_sql(warehouse, SCRIPTS / "refresh_visit_days.sql", from_date=first_day, batch_id=batch_id)
+
+
+def visits_with_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an account dimension in two batches and then the visit facts, and return those with their accounts.
+
+    Ids that only visits know get a placeholder, so that every fact with an account finds it.
+    """
+    warehouse = warehouse_with(spark, data_dir, "user_accounts", "facility_visits")
+    batches = {
+        1: f"SELECT user_id FROM user_accounts WHERE created_on <= TIMESTAMP_NTZ '{LAST_RUN_START}'",
+        2: "SELECT user_id FROM user_accounts UNION ALL SELECT user_id FROM facility_visits",
+    }
+    for batch_id, ids in batches.items():
+        run_sql(warehouse, SCRIPTS / "account_dimension.sql", params={"ids": ids}, batch_id=batch_id)
+    run_sql(warehouse, SCRIPTS / "visit_facts.sql", batch_id=2)
+    star = warehouse.table("fact_visits").read().join(warehouse.table("dim_account").read(), "account_key", "left")
+    return star.select("visit_id", "visited_at", "fee", "account_key", "user_id", "added_batch", "is_placeholder")
+
+
 def _build(spark: SparkSession, data_dir: str, table: str, inputs: Sequence[str], **arguments) -> DataFrame:
     """Run the script that is named after ``table``."""
     warehouse = warehouse_with(spark, data_dir, *inputs)

@@ -1,6 +1,6 @@
 """What the marts hold, in DuckDB's SQL."""
 
-from tablehaul.jobs.membership_sql import money
+from tablehaul.jobs.membership_sql import changed, money, upserted
 
 CURRENT_VISITS = """
 SELECT * FROM facility_visits
@@ -121,3 +121,32 @@ WITH RECURSIVE reached AS (
 SELECT user_id, coalesce(status, 'cycle') AS status, root_id, depth
 FROM user_accounts LEFT JOIN reached USING (user_id)
 """
+
+REFRESHED_VISIT_DAYS = f"""
+WITH delta AS (FROM facility_visits WHERE {changed()}),
+settled AS (FROM facility_visits WHERE NOT {changed()}),
+touched AS (SELECT CAST(visited_at AS DATE) AS visit_date FROM facility_visits SEMI JOIN delta USING (visit_id)),
+days AS (
+    SELECT CAST(visited_at AS DATE) AS visit_date, facility_id, count(*) AS visit_rows,
+           count(DISTINCT user_id) AS user_count, {money("sum(fee)")} AS fees
+    FROM ({upserted("settled", "d.visit_id = t.visit_id")})
+    GROUP BY ALL
+)
+SELECT *, CAST(
+    if(EXISTS (FROM touched t WHERE t.visit_date IS NOT DISTINCT FROM days.visit_date),
+       1719799200, 1717207200) AS BIGINT
+) AS batch_id
+FROM days
+"""
+
+VISITS_WITH_ACCOUNT_KEYS = """
+WITH ids AS (SELECT user_id FROM user_accounts UNION SELECT user_id FROM facility_visits WHERE user_id IS NOT NULL),
+batches AS (
+    SELECT ids.user_id, if(a.created_on <= TIMESTAMP '2024-06-01 02:00:00', 1, 2) AS added_batch,
+           a.user_id IS NULL AS is_placeholder
+    FROM ids LEFT JOIN user_accounts a ON a.user_id = ids.user_id
+),
+accounts AS (SELECT row_number() OVER (ORDER BY added_batch, user_id) AS account_key, * FROM batches)
+SELECT visit_id, visited_at, fee, account_key, user_id, added_batch, is_placeholder
+FROM facility_visits LEFT JOIN accounts USING (user_id)
+"""

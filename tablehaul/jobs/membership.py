@@ -20,6 +20,8 @@ ACCOUNT_KEY = ("user_id",)
 PREFERENCE_KEY = ("user_id", "preference_type_id")
 VISIT_KEY = ("visit_id",)
 
+BY_VISIT_MONTH = {"visit_month": "trunc(CAST(visited_at AS DATE), 'month')"}
+
 # The columns of user_accounts that the warehouse keeps in landed_accounts.
 ACCOUNT_FIELDS = ("user_id", "display_name", "email", "home_facility_id", "balance", "is_active", *DATE_FIELDS)
 

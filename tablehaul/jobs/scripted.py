@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablehaul import BatchWindow, backfill, monthly_windows, run_sql
+from tablehaul import BatchWindow, backfill, export_sql, monthly_windows, run_sql
 from tablehaul.errors import ScriptError
-from tablehaul.jobs.membership import MONEY, NIGHTLY, SCRIPTS, warehouse_with
+from tablehaul.jobs.membership import LAST_RUN_START, MONEY, NIGHTLY, SCRIPTS, warehouse_with
 
 log = logging.getLogger(__name__)
 
@@ -91,6 +91,21 @@ def tidied_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("landed_accounts").read()
 
 
+def merged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a script whose one ``MERGE`` updates changed accounts, adds new ones and drops deleted ones."""
+    warehouse, now = warehouse_with(spark, data_dir, "landed_accounts", "user_accounts"), f"now-{NIGHTLY.started_at}"
+    run_sql(warehouse, SCRIPTS / "merge_accounts.sql", params=now, from_date=LAST_RUN_START, batch_id=NIGHTLY.run_id)
+    return warehouse.table("landed_accounts").read()
+
+
+def monthly_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the whole result of a script as gzip files for the billing system, and return their lines."""
+    warehouse = warehouse_with(spark, data_dir, "facility_visits", "user_accounts")
+    window = BatchWindow("2024-01-01", "2024-07-01", 31)
+    delivery = export_sql(warehouse, SCRIPTS / "monthly_statements.sql", f"{warehouse.root}/statements", **vars(window))
+    return spark.read.text(delivery.folder).toDF("line_text")
+
+
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a script as teams have them, which deletes, merges, updates, asserts and calls a registered function."""
     warehouse = warehouse_with(spark, data_dir, "landed_accounts", "landed_preferences", "facility_visits")

@@ -1,6 +1,7 @@
 """What the script jobs return, in DuckDB's SQL."""
 
-from tablehaul.jobs.membership_sql import NIGHTLY_START, money
+from tablehaul.jobs.exports_sql import value_field
+from tablehaul.jobs.membership_sql import NIGHTLY_START, audit, changed, money, scrubbed
 
 VISITS_OF_TWO_CHANNELS = """
 SELECT visit_id, visited_at, channel AS var, TIMESTAMP '2024-06-01 07:00:00' AS from_date, 4711 AS batch_no
@@ -91,3 +92,27 @@ FULL JOIN (
 ) USING (user_id)
 LEFT JOIN (SELECT user_id, count(*) AS settings FROM landed_preferences GROUP BY user_id) USING (user_id)
 """
+
+MERGED_ACCOUNTS = f"""
+WITH source AS (
+    SELECT user_id, display_name, email, home_facility_id, balance, CAST(is_active AS SMALLINT) AS is_active,
+           created_on, modified_on, {audit()}
+    FROM user_accounts
+)
+SELECT * FROM landed_accounts SEMI JOIN (FROM source WHERE NOT {changed()}) USING (user_id)
+UNION ALL
+SELECT s.* REPLACE (t.etl_source_system_cd AS etl_source_system_cd, t.etl_row_create_dts AS etl_row_create_dts)
+FROM (FROM source WHERE {changed()}) s JOIN landed_accounts t USING (user_id)
+UNION ALL
+SELECT * FROM source ANTI JOIN landed_accounts USING (user_id)
+"""
+
+MONTHLY_STATEMENT_LINES = f"""
+SELECT concat_ws(
+    chr(9), user_id, {value_field(scrubbed("display_name"))}, strftime(visited_at, '%Y-%m-01'), count(*),
+    {money("sum(fee)")}, 31
+) AS line_text
+FROM facility_visits JOIN user_accounts USING (user_id)
+WHERE visited_at >= TIMESTAMP '2024-01-01' AND visited_at < TIMESTAMP '2024-07-01'
+GROUP BY user_id, display_name, strftime(visited_at, '%Y-%m-01')
+"""

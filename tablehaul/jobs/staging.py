@@ -12,6 +12,7 @@ from tablehaul.functions.times import wall_time
 from tablehaul.jobs.membership import (
     ACCOUNT_FIELDS,
     ACCOUNT_KEY,
+    BY_VISIT_MONTH,
     DATE_FIELDS,
     LAST_RUN_START,
     NIGHTLY,
@@ -119,12 +120,16 @@ def preferences_by_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_from_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run an incremental job on two nights: the first creates and fills its target, the second updates it."""
-    orders, target = file_source(spark, data_dir).table("orders"), new_warehouse(spark).table("stg_orders")
+    """Run an incremental job on two nights: the first creates and fills its target, the second updates it.
+
+    The target is stored by year, so the second night leaves the files of the earlier years alone.
+    """
+    orders = file_source(spark, data_dir).table("orders")
+    target = new_warehouse(spark).table("stg_orders", {"order_year": "year(o_orderdate)"})
     options = StageOptions(incremental=True, key_fields=["o_orderkey"], date_fields=["o_orderdate"])
     stage_table(orders, target, Run.start("2024-07-01 02:00", "erp"), options)
     stage_table(orders, target, Run.start("2024-07-02 02:00", "erp"), replace(options, from_date="2000-01-01"))
-    return target.read()
+    return target.loaded_rows()
 
 
 def visits_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +138,7 @@ def visits_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     The second run rewrites only the months that gain or lose a row, also when a visit changes its month.
     """
     visits = file_source(spark, data_dir).table("facility_visits")
-    target = new_warehouse(spark).table("stg_visits", {"visit_month": "trunc(CAST(visited_at AS DATE), 'month')"})
+    target = new_warehouse(spark).table("stg_visits", BY_VISIT_MONTH)
     settled = unchanged_since(visits.read(), DATE_FIELDS, LAST_RUN_START)
     stage_table(SourceTable.of(visits.name, settled, WIDTHS[visits.name]), target, Run(LAST_RUN_START, "crm"))
     stage_or_keep(visits, target, NIGHTLY, replace(UPSERT_CHANGES, key_fields=VISIT_KEY))

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tablehaul import EXTRACT_FORMAT, Run
 from tablehaul.functions import fields, text
-from tablehaul.jobs.charges import CHARGE_SCHEMA, FORMATS
+from tablehaul.jobs.charges import FORMATS, check_feeds
 from tablehaul.jobs.membership import NIGHTLY, WIDTHS, catalogued_source, file_source, read
 from tablehaul.operators.audit import with_audit_columns
 from tablehaul.operators.changes import changed_since
 from tablehaul.operators.conform import conform, map_columns, select_columns
-from tablehaul.operators.lines import check_lines
 from tablehaul.operators.reconcile import count_rows
 
 
@@ -94,7 +93,6 @@ def preferences_without_null_markers(spark: SparkSession, data_dir: str) -> Data
 
 
 def dates_of_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date and time of each tab-delimited line, good or bad; null where the field is not a real one."""
-    lines = read(spark, data_dir, "feed_lines").where(F.col("dialect") == "tab")
-    checked = check_lines(lines, CHARGE_SCHEMA, FORMATS["tab"])
+    """The date and time of each line of every dialect, good or bad; null where the field is not a real one."""
+    checked = check_feeds(read(spark, data_dir, "feed_lines"), *FORMATS)
     return checked.select("file_url", "line_no", "row.charge_date", "row.posted_at")

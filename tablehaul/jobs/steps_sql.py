@@ -1,6 +1,6 @@
 """What the single steps return, in DuckDB's SQL."""
 
-from tablehaul.jobs.charges_sql import TAB_LINES
+from tablehaul.jobs.charges_sql import QUOTED_LINES, UNQUOTED_LINES
 from tablehaul.jobs.exports_sql import time_field, value_field
 from tablehaul.jobs.membership_sql import audit, cut, scrubbed
 
@@ -47,4 +47,6 @@ PREFERENCES_WITHOUT_NULL_MARKERS = """
 SELECT user_id, preference_type_id, nullif(preference_value, 'None') AS preference_value FROM user_preferences
 """
 
-DATES_OF_DELIVERED_LINES = f"SELECT file_url, line_no, charge_date, posted_at FROM {TAB_LINES}"
+DATES_OF_DELIVERED_LINES = " UNION ALL ".join(
+    f"SELECT file_url, line_no, charge_date, posted_at FROM {lines}" for lines in (UNQUOTED_LINES, QUOTED_LINES)
+)

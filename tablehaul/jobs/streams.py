@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablehaul.jobs.charges import CHARGE_SCHEMA, FORMATS
+from tablehaul.jobs.exports import PREFERENCE_COLUMNS
 from tablehaul.jobs.maintenance import as_loaded_when_extracted
 from tablehaul.jobs.membership import MONEY, NIGHTLY, PREFERENCE_KEY, WIDTHS
 from tablehaul.operators.audit import with_audit_columns
@@ -18,10 +19,7 @@ VISIT_COLUMNS = """
     visit_id bigint, user_id bigint, facility_id bigint, channel string, visited_at timestamp_ntz,
     stay_minutes int, fee decimal(10,2), remark string, created_on timestamp_ntz, modified_on timestamp_ntz
 """
-EXTRACT_COLUMNS = """
-    extracted_at timestamp_ntz, user_id bigint, preference_type_id bigint, preference_value string,
-    is_active boolean, created_on timestamp_ntz, modified_on timestamp_ntz, modified_by string
-"""
+EXTRACT_COLUMNS = f"extracted_at timestamp_ntz, {PREFERENCE_COLUMNS}"
 
 
 def land_visits(folder: str, target: Table, options: StreamOptions) -> StreamingQuery:
@@ -38,9 +36,9 @@ def total_visits(folder: str, target: Table, options: StreamOptions) -> Streamin
 
 
 def follow_preferences(folder: str, target: Table, options: StreamOptions) -> StreamingQuery:
-    """Upsert preference extracts as they arrive."""
+    """Upsert preference extracts as they arrive, keeping only the files of the last two versions."""
     extracts = as_loaded_when_extracted(watch_rows(target.spark, folder, EXTRACT_COLUMNS))
-    return upsert_stream(extracts, target, PREFERENCE_KEY, "extracted_at", options)
+    return upsert_stream(extracts, target, PREFERENCE_KEY, "extracted_at", options, free_replaced=True)
 
 
 def collect_preference_changes(folder: str, target: Table, options: StreamOptions) -> StreamingQuery:

@@ -147,3 +147,9 @@ def test_every_delivered_file_gets_a_score(spark, tables):
     files = duckdb_over(tables).sql("SELECT file_url, count(*), true FROM feed_lines GROUP BY file_url").fetchall()
     scores = estimates.unusual_deliveries(spark, tables)
     assert bag(scores.select("file_url", "line_count", F.isnotnull("score"))) == bag(files)
+
+
+def test_a_screened_load_holds_back_exactly_the_unusual_files(spark):
+    scores = estimates.unusual_deliveries(spark, data_folder("sf0.01")).collect()
+    loaded = estimates.screened_charges(spark, data_folder("sf0.01")).groupBy("file_url").count()
+    assert dict(loaded.collect()) == {row.file_url: row.line_count - row.bad_lines for row in scores if not row.unusual}

@@ -20,6 +20,9 @@ from tablehaul import (
     stage_table,
 )
 from tablehaul.errors import CountCheckFailed, DatabaseError, SourceNotFound
+from tablehaul.jobs import relational
+from tablehaul.jobs.exports import PREFERENCE_COLUMNS
+from tablehaul.jobs.streams import VISIT_COLUMNS
 from tablehaul.operators.changes import changed_since
 from tablehaul.operators.column_types import SourceColumn, width_of
 from tablehaul.session import session_settings
@@ -181,3 +184,107 @@ def test_credentials_stay_out_of_urls_and_errors(spark, database):
     with pytest.raises(DatabaseError, match=r"\*\*\*") as failure:
         guarded.count(f'"{password}"')
     assert password not in "".join(traceback.format_exception(failure.value)) + repr(JdbcSource(guarded))
+
+
+def reader_sizes(rows):
+    return bag(rows.select(F.spark_partition_id())).values()
+
+
+@pytest.mark.parametrize(
+    ("key_type", "value"),
+    [
+        ("DECIMAL(18, 2)", "{number}.5"),
+        ("VARCHAR(12)", "'é''\\{number}'"),
+        ("DATE", "'{number}-01-01'"),
+        ("TIMESTAMP", "'2024-01-01 00:00:00.00{number}'"),
+    ],
+)
+def test_a_primary_key_of_any_ordered_type_divides_the_read(database, key_type, value):
+    rows = ", ".join(f"(0, {value.format(number=number)})" for number in range(1900, 2020))
+    database.execute(f"CREATE TABLE keyed (moves INT, code {key_type} PRIMARY KEY)", f"INSERT INTO keyed VALUES {rows}")
+    planned = JdbcSource(database, readers=4).table("keyed").read()
+    database.execute("UPDATE keyed SET moves = 1")
+    assert sorted(reader_sizes(planned)) == [27, 31, 31, 31]
+
+
+@pytest.mark.parametrize("kind", ["int", "decimal(9,0)"])
+def test_without_a_key_a_hot_value_falls_through_to_the_next_column(spark, database, kind):
+    site = F.when(F.col("id") < 600, 7).when(F.col("id") < 700, F.col("id"))
+    rows = spark.range(1000).select(site.cast(kind).alias("site"), F.col("id").cast(kind).alias("line"))
+    JdbcWarehouse(database).table("unkeyed").replace(rows)
+    read = JdbcSource(database, readers=8).table("unkeyed").read()
+    assert bag(read) == bag(rows) and max(reader_sizes(read)) <= 2 * 1000 / 8 + 2
+
+
+def test_a_table_that_cannot_be_divided_is_read_with_a_warning(database, caplog):
+    database.execute("CREATE TABLE notes (note CLOB)", "INSERT INTO notes VALUES ('a')")
+    assert JdbcSource(database).table("notes").read().count() == 1
+    assert "one task reads it" in caplog.text
+
+
+def test_a_backslash_ends_no_text_in_a_database_script(database):
+    run_sql(
+        database, sql=r"CREATE TABLE dirs (dir VARCHAR(9)); INSERT INTO dirs VALUES 'C:\'; INSERT INTO dirs VALUES ';'"
+    )
+    assert bag(database.read("dirs")) == bag([("C:\\",), (";",)])
+
+
+class RecordingDatabase(Database):
+    """Stands in for a database whose catalog lists one table ``codes``, and notes the statements that it is sent."""
+
+    def __init__(self, frame, family, schema):
+        self.codes, self.transactions = frame([("a",)], "code string"), []
+        columns = "table_schema string, table_name string, column_name string, ordinal_position int, data_type string"
+        sizes = "character_maximum_length int, numeric_precision int, numeric_scale int"
+        self.catalog = frame([(schema, "codes", "code", 1, "varchar", 3, None, None)], f"{columns}, {sizes}")
+        super().__init__(self.codes.sparkSession, f"jdbc:{family}://db.example/crm")
+
+    def read(self, table, predicates=()):
+        return self.catalog if table == self.family.catalog else self.codes
+
+    def result_columns(self, table):
+        return [SourceColumn("code", "varchar", 3)]
+
+    def count(self, table, where=""):
+        return 1
+
+    def insert(self, rows, table, writers):
+        self.side_table = table
+
+    def execute(self, *statements):
+        self.transactions.append(statements)
+
+
+@pytest.mark.parametrize(
+    ("family", "schema", "text", "rename"),
+    [
+        ("sqlserver", "dbo", "NVARCHAR(3)", "EXEC sp_rename '{}', codes"),
+        ("postgresql", "public", "VARCHAR(3)", "ALTER TABLE {} RENAME TO codes"),
+        ("redshift", "public", "VARCHAR(3)", "ALTER TABLE {} RENAME TO codes"),
+    ],
+)
+def test_other_families_get_their_own_statements_and_a_grant_with_every_load(frame, family, schema, text, rename):
+    database, grant = RecordingDatabase(frame, family, schema), "GRANT ALL PRIVILEGES ON codes TO analysts"
+    target = JdbcWarehouse(database, grant_to=["analysts"]).table("codes")
+    target.upsert(database.codes, ["code"])
+    side = database.side_table
+    delete = f'DELETE FROM codes WHERE EXISTS (SELECT 1 FROM {side} WHERE {side}."code" = codes."code")'
+    assert database.transactions == [
+        (f'CREATE TABLE {side} ("code" {text})',),
+        (delete, f"INSERT INTO codes SELECT * FROM {side}", f"DROP TABLE {side}", grant),
+    ]
+    target.replace(database.codes)
+    assert database.transactions[-1] == ("DROP TABLE codes", rename.format(database.side_table), grant)
+
+
+def test_the_relational_jobs_copy_and_then_upsert(database, warehouse, frame):
+    source, may, june = JdbcWarehouse(database), datetime(2024, 5, 1), datetime(2024, 6, 2)
+    preferences = [(1, 1, "back-dated", True, may, None, None), (2, 1, "new\tvalue", False, may, june, "é" * 30)]
+    source.table("user_preferences").replace(frame(preferences, PREFERENCE_COLUMNS))
+    copied = relational.copy_preferences(database, database).read()
+    source.table("landed_preferences").replace(copied.withColumn("preference_value", F.lit("old")))
+    upserted = relational.upsert_preferences(database, database).read()
+    expected = [(1, "old", 1, None), (2, "new value", 0, "é" * 25)]
+    assert bag(upserted.select("user_id", "preference_value", "is_active", "modified_by")) == bag(expected)
+    source.table("facility_visits").replace(frame([(1, *[None] * 9)] * 2, VISIT_COLUMNS))
+    assert relational.copy_live_visits(database, warehouse.table("visits")).new_rows == 2

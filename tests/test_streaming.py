@@ -3,12 +3,14 @@
 import os
 from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from tablehaul import TextFormat
+from tablehaul.jobs import streams
 from tablehaul.streaming.arrivals import StreamOptions, watch_lines, watch_rows
 from tablehaul.streaming.landing import append_new_rows, append_stream, load_arriving_lines
 from tablehaul.streaming.totals import hourly_totals, keep_totals
@@ -107,6 +109,21 @@ def test_upserts_cope_with_late_split_and_repeated_batches(
         [(1, "new"), (2, "first half"), (2, "second half"), (3, "newer"), (4, "old"), (4, "old")]
         + [(None, "old"), (None, "keyless"), (None, "keyless")]
     )
+    assert target.schema().names == ["id", "value"]
+    target.upsert(frame([(4, "by hand")], "id int, value string"), ["id"])
+    assert target.count() == 8
+
+
+def test_a_batch_rewrites_only_the_partitions_that_it_touches(spark, warehouse, frame, folder, options, run_waves):
+    target = warehouse.table("current", {"tens": "id DIV 10"})
+    target.replace(frame([(1, "old"), (11, "old")], "id int, value string"))
+    untouched = {path for path in target.read().inputFiles() if "tens=1" in path}
+    waves = [[(1, f"version {version}", version)] for version in range(3)]
+    changes = watch_rows(spark, folder, CHANGES)
+    run_waves(lambda: upsert_stream(changes, target, ["id"], "version", options, free_replaced=True), CHANGES, *waves)
+    assert bag(target.loaded_rows()) == bag([(1, "version 2"), (11, "old")])
+    assert untouched < set(target.read().inputFiles())
+    assert len(list(Path(target.folder.removeprefix("file:")).rglob("*.parquet"))) == 3
 
 
 def test_a_row_counts_in_its_hour_however_late_it_comes(spark, warehouse, folder, options, run_waves):
@@ -132,3 +149,37 @@ def test_every_arriving_line_ends_in_the_target_or_the_quarantine_once(spark, wa
         forget_last_commit(options)
     assert bag(target.read().select("id", "name")) == bag([(1, "a"), (1, "a"), (2, "b")])
     assert bag(quarantine.read().select("line_text", "reason")) == bag([("", "field_count"), ("x|b", "id")])
+
+
+def test_the_visit_streams_clean_and_total_what_arrives(warehouse, frame, folder, tmp_path):
+    at, late = datetime(2024, 6, 1, 9, 30), datetime(2024, 6, 1, 11)
+    visits = [
+        (1, 7, 1, "app", at, 5, Decimal(2), "two\nlines", at, None), (2, 7, 1, "web", at, 5, None, None, late, None)
+    ]
+    frame(visits, streams.VISIT_COLUMNS).write.parquet(folder, mode="append")
+    for job in (streams.land_visits, streams.total_visits):
+        job(folder, warehouse.table(job.__name__), StreamOptions(str(tmp_path / job.__name__))).awaitTermination()
+    landed = warehouse.table("land_visits").read().select("visit_id", "remark", "etl_run_id")
+    assert bag(landed) == bag([(1, "two lines", 1719799200), (2, None, 1719799200)])
+    assert bag(warehouse.table("total_visits").read()) == bag([(at.replace(minute=0), 2, 2, 1, late)])
+
+
+def test_the_preference_streams_keep_the_last_extract_and_each_change_once(warehouse, frame, folder, tmp_path):
+    values = {3: "on", 6: "on", 9: "off"}
+    extracts = [(datetime(2024, 6, day), 7, 1, value, True, None, None, None) for day, value in values.items()]
+    frame(extracts, streams.EXTRACT_COLUMNS).write.parquet(folder, mode="append")
+    for job in (streams.follow_preferences, streams.collect_preference_changes):
+        job(folder, warehouse.table(job.__name__), StreamOptions(str(tmp_path / job.__name__))).awaitTermination()
+    current = warehouse.table("follow_preferences").read().select("preference_value", "is_active", "etl_row_update_dts")
+    assert bag(current) == bag([("off", 1, datetime(2024, 6, 9))])
+    assert bag(
+        warehouse.table("collect_preference_changes").read().select("preference_value")
+    ) == bag([("on",), ("off",)])
+
+
+def test_clean_charge_files_add_nothing_to_the_quarantine(warehouse, folder, options):
+    target, quarantine = warehouse.table("charges"), warehouse.table("rejects")
+    Path(folder, "charges").write_text("1\t7\t2024-06-01\t9.50\t2024-06-01 10:00:00\tNone\n")
+    streams.load_charges(folder, target, quarantine, options).awaitTermination()
+    assert bag(target.read().select("charge_id", "amount", "memo")) == bag([(1, Decimal("9.5"), None)])
+    assert quarantine.entry.partitions() == []
