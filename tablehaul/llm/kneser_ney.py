@@ -93,6 +93,11 @@ class KneserNeyModel:
     counts: DataFrame
     shards: int
 
+    def word_perplexity(self) -> float:
+        """The perplexity of a word without any context."""
+        probabilities = self.word_probabilities.value[ngrams.END :]
+        return float(np.exp(-probabilities @ np.log(probabilities)))
+
     def perplexities(self, documents: DataFrame) -> DataFrame:
         """``documents`` with ``n_tokens`` (words and one end) and ``perplexity`` in place of a non-null ``text``."""
         order, shards, discounts = self.order, self.shards, self.discounts

@@ -1,12 +1,12 @@
 """Reject documents that a language model of trusted text finds far less likely than others of their language."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.llm.kneser_ney import train_kneser_ney
 from tablehaul.llm.support.skew import look_up
 from tablehaul.llm.support.texts import doc_id, sample_by_id, whole_text
-from tablehaul.llm.support.workspace import Workspace
+from tablehaul.llm.support.workspace import Workspace, lasting
 
 # Quantiles come from a histogram of all documents, with this many bins for each doubling of the perplexity.
 BINS_PER_DOUBLING = 256
@@ -26,7 +26,8 @@ def classify_quality(
     The model learns from a sample of at most ``max_trusted`` of the documents whose ``doc_id`` is in ``trusted_ids``.
     The threshold of a ``lang`` is ``tolerance`` times the ``quantile`` of the perplexities of all its other documents
     with words. The defaults reject outliers only, so a clean corpus stays whole. With a tolerance of 1 they become a
-    fixed share instead: a quantile of 0.7 then keeps the best 70% of each language.
+    fixed share instead: a quantile of 0.7 then keeps the best 70% of each language. So that a flood of copies cannot
+    set the threshold, equal texts count once in the quantile, and those that the model knows by heart do not count.
 
     Returns ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``kept``, for each row by itself, also
     when its id is null or repeated. Null and wordless texts are rejected. A null language is one of its own. Documents
@@ -39,11 +40,13 @@ def classify_quality(
         sample = work.keep(sample_by_id(trusted_ids.select(doc_id()).distinct(), max_trusted))
         texts = documents.select(doc_id(), F.col("lang").cast("string"), whole_text())
         texts = texts.join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
-        scored = train_kneser_ney(texts.where("trusted"), order).perplexities(texts)
+        model = train_kneser_ney(texts.where("trusted"), order)
+        scored = model.perplexities(texts).withColumn("language", F.struct("lang"))
 
     has_words = F.col("n_tokens") > 1
-    scored = scored.withColumn("language", F.struct("lang"))
-    quantiles = _quantiles(scored.where(has_words & F.col("trusted").isNull()), quantile)
+    # A text is known by heart if its contexts take away over half of what is uncertain about a single word.
+    unfamiliar = F.col("trusted").isNull() & (F.col("perplexity") ** 2 >= model.word_perplexity())
+    quantiles = lasting(_quantiles(scored.where(has_words & unfamiliar), quantile), "perplexity-quantiles")
     judged = look_up(scored, quantiles, "language", "doc_id").withColumn("threshold", F.col("quantile") * tolerance)
     kept = has_words & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return judged.select("doc_id", "lang", "n_tokens", "perplexity", "threshold", kept.alias("kept"))
@@ -51,8 +54,7 @@ def classify_quality(
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """For each language, the upper edge of the bin that holds the quantile."""
-    bins = scored.groupBy("language", F.ceil(F.log2("perplexity") * BINS_PER_DOUBLING).alias("bin")).count()
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("bin")) >= quantile * F.sum("count").over(language)
-    edge = F.pow(2.0, F.min("bin") / BINS_PER_DOUBLING)
-    return bins.withColumn("reached", reached).where("reached").groupBy("language").agg(edge.alias("quantile"))
+    distinct = scored.select("language", "n_tokens", "perplexity").distinct()
+    bins = distinct.withColumn("bin", F.ceil(F.log2("perplexity") * BINS_PER_DOUBLING)).groupBy("language")
+    chosen = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY bin)")
+    return bins.agg(F.pow(2.0, chosen / BINS_PER_DOUBLING).alias("quantile"))

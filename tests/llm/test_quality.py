@@ -77,6 +77,16 @@ def test_each_language_has_its_own_threshold(table, frame):
     assert Counter(row.lang for row in others if row.kept) == pytest.approx({"en": 30, None: 30}, abs=1)
 
 
+def test_floods_of_copies_do_not_move_the_threshold(documents, frame):
+    # The junk is made up for the test.
+    clean, junk = [prose(seed) for seed in range(100)], [prose(7).replace(" ", "### ")] * 150
+    near_trusted = [f"{prose(0)} {prose(seed, 2)}" for seed in range(150)]
+    trusted = frame([(seed,) for seed in range(60)], "doc_id long")
+    for flood, kept in ((junk, False), (near_trusted, True)):
+        verdicts = sorted(classify_quality(documents(list(enumerate(clean + flood))), trusted).collect())
+        assert [row.kept for row in verdicts] == [True] * 100 + [kept] * 150
+
+
 def test_odd_rows_without_trusted_text_and_empty_tables(documents, frame):
     nobody = frame([(None,), (12345,)], "doc_id long")
     verdicts = classify_quality(documents(ODD_ROWS), nobody).collect()
