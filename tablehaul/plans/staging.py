@@ -6,11 +6,11 @@ is counted against the source before it is published, so a run that fails leaves
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
 
@@ -37,7 +37,7 @@ from tablehaul.sinks.target import Draft, Target
 from tablehaul.sinks.warehouse import Table, Warehouse
 from tablehaul.sources.delimited import read_lines
 from tablehaul.sources.tables import Source, SourceTable
-from tablehaul.storage import written
+from tablehaul.storage import unique_name, written
 
 log = logging.getLogger(__name__)
 
@@ -122,16 +122,21 @@ def stage_tables(
         _TableJob(source.table(name), warehouse.table(target), replace(options, **overrides.get(name, {})))
         for name, target in zip(source_tables, target_tables)
     ]
-    results, writes = [], []
+    results, writes, context, tag = [], [], warehouse.spark.sparkContext, unique_name()
+
+    def write_aside(job: _TableJob) -> tuple[Draft, StageResult]:
+        context.addJobTag(tag)
+        return job.write(run)
+
     with ThreadPoolExecutor(at_once) as pool:
         for number, job in enumerate(jobs):
             if at_once > 1:
                 starting = jobs[len(writes) : number + at_once]
-                writes += [pool.submit(inheritable_thread_target(warehouse.spark)(j.write), run) for j in starting]
+                writes += [pool.submit(inheritable_thread_target(warehouse.spark)(write_aside), j) for j in starting]
             try:
                 results.append(job.publish(*(writes[number].result() if writes else job.write(run))))
             except Exception as error:
-                _discard(writes[number + 1 :])
+                _abandon(writes[number + 1 :], context, tag)
                 raise RunStopped(f"run {run.run_id} stopped at {job.table.name}: {error}", results) from error
     return results
 
@@ -227,7 +232,10 @@ class _TableJob:
         return draft_load(lines, self.target, load)[0]
 
 
-def _discard(writes: Sequence[Future]) -> None:
+def _abandon(writes: Sequence[Future], context: SparkContext, tag: str) -> None:
+    """Cancel the jobs of the writes that are still running, and discard the drafts of the others."""
+    while wait(writes, timeout=1).not_done:
+        context.cancelJobsWithTag(tag)
     for write in writes:
         if write.exception() is None:
             write.result()[0].discard()

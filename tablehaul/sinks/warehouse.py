@@ -318,7 +318,11 @@ class TableDraft(Draft):
         if self._partitioning and not self._arranged:
             # Otherwise every task writes a file into every partition. Large partitions are still split.
             rows = rows.hint("rebalance", *map(column, self._partitioning))
-        rows.write.parquet(self._folder.path, mode="append", partitionBy=list(self._partitioning) or None)
+        try:
+            rows.write.parquet(self._folder.path, mode="append", partitionBy=list(self._partitioning) or None)
+        except Exception:
+            self.discard()
+            raise
 
     def _written(self) -> DataFrame:
         """The files in the folder at this moment; later writes do not show in the result."""

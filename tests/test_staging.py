@@ -148,3 +148,12 @@ def test_tasks_that_fail_halfway_and_run_again_double_nothing(spark, warehouse,
     target, options = warehouse.table("ids"), StageOptions(via_files=ExtractArea(str(tmp_path)), threshold=0)
     assert stage_table(SourceTable.of("ids", flaky), target, Run(JULY), options).new_rows == 50_000
     assert tuple(target.read().agg(F.count("*"), F.count_distinct("id")).first()) == (50_000, 50_000)
+
+
+def test_a_failure_cancels_the_tables_that_are_still_being_written(spark, warehouse, people):
+    people.read().createOrReplaceTempView("people_a")
+    spark.range(10**13, numPartitions=1).where("xxhash64(id) = 0").createOrReplaceTempView("endless")
+    pairs = ["people_a", "endless"], ["a", "b"]
+    too_short = {"people_a": {"date_fields": ["changed"], "from_date": JUNE}}
+    with pytest.raises(RunStopped, match="people_a"):
+        stage_tables(SparkSource(spark), warehouse, *pairs, Run(JULY), overrides=too_short, at_once=2)
