@@ -1,5 +1,7 @@
 """Allow or block pages by rules on the host and path of their URL."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tablehaul.llm.support.workspace import lasting
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_CANDIDATES = "array<struct<length: int, verdict: string, rule: string>>"
+_SHAPES = "array<struct<verdict: string, labels: int, path_length: int>>"
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bytes: int = 64 << 20) -> DataFrame:
@@ -58,13 +60,16 @@ def _key(candidate: Column) -> Column:
 
 def _candidates(rules: DataFrame) -> Column:
     """The rules that would fit a URL, one for each combination of verdict, host labels and path length in use."""
-    shapes = rules.select("verdict", F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
+    labels, path_length = F.size(F.split("host", r"\.")), F.length("path")
+    in_use = rules.select("verdict", labels.alias("labels"), path_length.alias("path_length")).distinct().collect()
+    shapes = F.from_json(F.lit(json.dumps([shape.asDict() for shape in sorted(in_use)])), _SHAPES)
 
-    def candidate(verdict: str, labels: int, path_length: int) -> Column:
-        rule = F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, path_length))
-        return F.struct(F.length(rule).alias("length"), F.lit(verdict).alias("verdict"), rule.alias("rule"))
+    def candidate(shape: Column) -> Column:
+        domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
+        rule = F.concat(domain, F.substring("path", 1, shape["path_length"]))
+        return F.struct(F.length(rule).alias("length"), shape["verdict"].alias("verdict"), rule.alias("rule"))
 
-    return F.array(*(candidate(*shape) for shape in sorted(shapes))).cast(_CANDIDATES)
+    return F.transform(F.filter(shapes, lambda shape: shape["path_length"] <= path_length), candidate)
 
 
 def _best_by_join(parsed: DataFrame, listed: DataFrame) -> DataFrame:
