@@ -11,13 +11,13 @@ Discounts are Good-Turing's, and the mass freed among single words belongs to th
 count plus a small reserve, so a context whose counts are all too large to discount can still back off. Masses are whole
 numbers of ``1 / UNIT``, which makes every distribution sum to one exactly. No n-gram is pruned.
 
-An n-gram is stored with all others that end in the same two words or, if its last word is rare, in the same word. Counts
-of the frequent words are broadcast. So a shard knows the count of every suffix of its n-grams, and a frequent word's
-n-grams are spread over all shards. Words and n-grams are told apart by 64-bit hashes.
+An n-gram's shard is named by its shortest suffix that is not frequent, and the counts of the frequent words and phrases
+are broadcast. So a shard knows the count of every suffix of its n-grams, while those that end alike in something
+frequent are spread over all shards. Words and n-grams are told apart by 64-bit hashes.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.support import ngrams
+from tablehaul.llm.support import ngrams, packed
 from tablehaul.llm.support.arrays import Groups, bucket, mix, numbers, pick
 from tablehaul.llm.support.ngrams import END, NOTHING, cost, gram_keys, suffix_keys, summed
 from tablehaul.llm.support.packed import DEALT, RECORDS, by_first_field, deal, pack_records, shards_for, unpack_records
@@ -41,9 +41,12 @@ RESERVE = UNIT // 16
 # Counts above this are taken as reliable and are not discounted.
 MAX_DISCOUNTED = 5
 
+# Discounts do not depend on how many n-grams have this count or a larger one.
+_LARGE_COUNT = MAX_DISCOUNTED + 2
+
 
 def good_turing(frequencies: Sequence[int]) -> np.ndarray:
-    """The discounted mass of the counts 0 to ``MAX_DISCOUNTED``, where ``frequencies[r]`` n-grams were seen ``r`` times.
+    """The discounted mass of each small count, where ``frequencies[r]`` n-grams were seen ``r`` times.
 
     A count stays as it is where the estimate is no discount, as happens with little text.
     """
@@ -58,37 +61,59 @@ def good_turing(frequencies: Sequence[int]) -> np.ndarray:
     return masses
 
 
+def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's words as negative hashes, and its end."""
+    words = lower_case_words(texts)
+    return ngrams.with_ends(words.hashes().view(np.int64) | np.iinfo(np.int64).min, words.bounds)
+
+
 @dataclass(frozen=True)
 class _Layout:
-    """Which code a word has and which shard holds an n-gram. Frequent words have small codes, rare ones negative."""
+    """Which code a word has and which shard holds an n-gram. Frequent words have small codes, rare ones their hash.
+
+    ``words`` has the counts of the frequent words by hash. ``phrases`` has, by key, the ``count`` of each frequent
+    phrase and its ``home``, the one shard that speaks for it.
+    """
 
     order: int
     shards: int
     texts: int
-    frequent_hashes: np.ndarray
-    frequent_counts: np.ndarray
-
-    @cached_property
-    def _ranks(self) -> pd.Index:
-        return pd.Index(self.frequent_hashes)
+    words: pd.Series
+    phrases: pd.DataFrame
 
     @cached_property
     def _counts_by_code(self) -> np.ndarray:
-        return np.concatenate([[0, self.texts, self.texts], self.frequent_counts])
+        return np.concatenate([[0, self.texts, self.texts], self.words.to_numpy()])
+
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        ranks = self.words.index.get_indexer(hashes)
+        return np.where(ranks >= 0, ranks + (END + 1), hashes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = lower_case_words(texts)
-        hashes = words.hashes().view(np.int64)
-        ranks = self._ranks.get_indexer(hashes)
-        return ngrams.with_ends(np.where(ranks >= 0, ranks + END + 1, hashes | np.iinfo(np.int64).min), words.bounds)
+        hashes, bounds = _hashed_tokens(texts)
+        return self.codes(hashes), bounds
 
     def shard(self, words: Sequence[np.ndarray]) -> np.ndarray:
-        previous = np.where(words[0] >= 0, words[1] if len(words) > 1 else NOTHING, NOTHING)
-        return bucket(mix(previous, mix(words[0])), self.shards)
-
-    def word_counts(self, codes: np.ndarray, in_shard: np.ndarray) -> np.ndarray:
-        """Corpus counts of words, given their counts in their shard."""
-        return np.where(codes >= 0, self._counts_by_code[np.maximum(codes, 0)], in_shard)
+        keys = mix(words[0])
+        if len(words) > 1:
+            keys = np.where(words[0] >= 0, mix(words[1], keys), keys)
+        for word in words[2:]:
+            frequent = np.flatnonzero(self.phrases.index.get_indexer(keys) >= 0)
+            keys[frequent] = mix(word[frequent], keys[frequent])
+        return bucket(keys, self.shards)
+
+    def corpus_counts(self, words: Sequence[np.ndarray], in_shard: np.ndarray) -> np.ndarray:
+        """The counts of suffixes, given what one shard has of them."""
+        if len(words) == 1:
+            return np.where(words[0] >= 0, self._counts_by_code[np.maximum(words[0], 0)], in_shard)
+        ranks = self.phrases.index.get_indexer(gram_keys(words))
+        return np.where(ranks >= 0, pick(self.phrases["count"].to_numpy(), ranks, 0), in_shard)
+
+    def at_home(self, words: Sequence[np.ndarray], shards: np.ndarray) -> np.ndarray | slice:
+        """Which of the n-grams found in these shards are not accounted for by another."""
+        if len(words) == self.order:
+            return slice(None)
+        return pick(np.isin(self.phrases["home"], shards), self.phrases.index.get_indexer(gram_keys(words)), True)
 
 
 @dataclass(frozen=True)
@@ -153,8 +178,8 @@ class KatzModel:
             texts = documents.select(doc_id(), whole_text())
             corpus = ngrams.encode_corpus(work, texts, lambda batch: layout.value.encode(batch))
             sizes = work.keep(corpus.drop("codes"))
-            schema = f"records {RECORDS}, backoffs {RECORDS}"
-            matched = ngrams.join_shards(work, corpus.select("row", "codes"), gram_requests, self.counts, match_grams, schema)
+            codes, schema = corpus.select("row", "codes"), f"records {RECORDS}, backoffs {RECORDS}"
+            matched = ngrams.join_shards(work, codes, gram_requests, self.counts, match_grams, schema)
             work.drop(corpus)
             weighed = ngrams.join_shards(
                 work, matched.select("backoffs"), context_requests, self.weights, weigh_contexts, f"records {RECORDS}"
@@ -172,20 +197,24 @@ class KatzModel:
             return lasting(scores, "katz-scores")
 
 
-def train_katz(documents: DataFrame, order: int = 3, frequent_words: int = 1 << 19) -> KatzModel:
+def train_katz(documents: DataFrame, order: int = 3, max_frequent: int = 1 << 19) -> KatzModel:
     """Count all n-grams in the ``text`` of all ``documents``, with A to Z in lower case.
 
     A null text is an empty one and repeated rows count again. Without any rows every token is the unknown word and has
-    probability 1. ``frequent_words`` bounds what is broadcast and does not change the model.
+    probability 1. At most ``max_frequent`` words and as many phrases are broadcast, which does not change the model.
     """
     if order < 2:
         raise ValueError("a backoff model needs an order of at least 2")
-    spark, texts = documents.sparkSession, documents.select(whole_text())
-    layout, word_frequencies, tokens = _count_words(texts, order, frequent_words)
-    shared = spark.sparkContext.broadcast(layout)
-    counts = _count_grams(texts, shared)
+    broadcast, texts = documents.sparkSession.sparkContext.broadcast, documents.select(whole_text())
+    layout, word_frequencies, tokens = _plan_layout(texts, order, max_frequent)
+    counts = _count_grams(texts, broadcast(layout))
+
+    by_phrase = counts.select("shard", F.inline(F.arrays_zip("phrases", "occurrences"))).groupBy("phrases")
+    ranks, occurrences, homes = map(numbers, by_phrase.agg(F.sum("occurrences"), F.min("shard")).toArrow().columns)
+    phrases = pd.DataFrame({"count": occurrences, "home": homes}, layout.phrases.index[ranks])
+    shared = broadcast(replace(layout, phrases=phrases))
 
-    frequencies = np.zeros((order, MAX_DISCOUNTED + 3), np.int64)
+    frequencies = np.zeros((order, _LARGE_COUNT + 1), np.int64)
     frequencies[0] = word_frequencies
     for place, total in counts.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect():
         frequencies[1:].flat[place] = total
@@ -197,33 +226,56 @@ def train_katz(documents: DataFrame, order: int = 3, frequent_words: int = 1 <<
 
 
 def _frequencies(counts: np.ndarray) -> np.ndarray:
-    """How many of ``counts`` are 0, 1, 2 and so on. The last entry is for all that discounts do not depend on."""
-    return np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
+    """How many of ``counts`` are 0, 1, 2 and so on, and last how many are large."""
+    return np.bincount(np.minimum(counts, _LARGE_COUNT), minlength=_LARGE_COUNT + 1)
 
 
-def _count_words(texts: DataFrame, order: int, frequent_words: int) -> tuple[_Layout, np.ndarray, int]:
-    """The layout, the frequencies of token counts, and the number of tokens."""
+def _plan_layout(texts: DataFrame, order: int, max_frequent: int) -> tuple[_Layout, np.ndarray, int]:
+    """The layout, still without the counts of its phrases, the frequencies of word counts, and the number of tokens.
 
-    def count_words(batch):
-        words = Groups(lower_case_words(batch["text"]).hashes().view(np.int64))
-        return [words.keys, words.sizes()]
+    A phrase that could crowd a shard recurs within batches, so only those that do are added up to find such phrases.
+    """
+    names = [f"word{place}" for place in range(order - 1)]
+
+    def count_suffixes(batch):
+        words, parts = ngrams.windows(*_hashed_tokens(batch["text"]), order - 1), []
+        for length in range(1, order):
+            suffixes = Groups(gram_keys(words[:length]))
+            sizes = suffixes.sizes()
+            chosen = sizes > (0 if length == 1 else 3)
+            suffix = _filled([word[suffixes.rows[chosen]] for word in words[:length]], order - 1)
+            parts.append([np.full(chosen.sum(), length), *suffix, sizes[chosen]])
+            words = [word[(sizes > 3)[suffixes.of_row]] for word in words]
+        return [np.concatenate(column) for column in zip(*parts)]
+
+    def commonest(suffixes: DataFrame) -> pa.Table:
+        return suffixes.orderBy(F.desc("count"), "length", *names).limit(max_frequent).toArrow()
 
     with Workspace(texts.sparkSession, "katz-words") as work:
-        counted = map_batches(texts, count_words, "word long, count long")
-        words = work.keep(counted.groupBy("word").agg(F.sum("count").alias("count")))
-        frequent = words.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
-        classes = words.groupBy(F.least("count", F.lit(MAX_DISCOUNTED + 2))).agg(F.count("*"), F.sum("count")).collect()
-    ends = texts.count()
-    frequencies, tokens = _frequencies(np.array([ends] if ends else [], np.int64)), ends
-    for count, kinds, occurrences in classes:
+        counted = map_batches(texts, count_suffixes, ", ".join(f"{name} long" for name in ("length", *names, "count")))
+        suffixes = work.keep(counted.groupBy("length", *names).agg(F.sum("count").alias("count")))
+        words, is_end = suffixes.where("length = 1"), F.col("word0") == END
+        frequent = commonest(words.where(~is_end))
+        phrases = commonest(suffixes.where(f"length > 1 AND count > {packed.RECORDS_PER_SHARD // 8 + _LARGE_COUNT}"))
+        by_count = words.groupBy(F.least("count", F.lit(_LARGE_COUNT)), is_end)
+        classes = by_count.agg(F.count("*"), F.sum("count")).collect()
+
+    frequencies, tokens, ends = np.zeros(_LARGE_COUNT + 1, np.int64), 0, 0
+    for count, of_ends, kinds, occurrences in classes:
         frequencies[count] += kinds
-        tokens += occurrences
-    layout = _Layout(order, shards_for(tokens), ends, numbers(frequent["word"]), numbers(frequent["count"]))
-    return layout, frequencies, tokens
+        tokens, ends = tokens + occurrences, ends + occurrences * of_ends
+    word_counts = pd.Series(numbers(frequent["count"]), numbers(frequent["word0"]))
+    layout = _Layout(order, shards_for(tokens), ends, word_counts, pd.DataFrame())
+    keys_by_length = suffix_keys([layout.codes(numbers(phrases[name])) for name in names])
+    keys = np.choose(numbers(phrases["length"]) - 1, list(keys_by_length))
+    return replace(layout, phrases=pd.DataFrame(index=keys)), frequencies, tokens
 
 
 def _count_grams(texts: DataFrame, layout: Broadcast) -> DataFrame:
-    """For each shard, its longest n-grams with their counts, and the frequencies of counts from two words up."""
+    """For each shard, its longest n-grams with their counts.
+
+    Beside them are the ``frequencies`` of counts from two words up, and the ``occurrences`` of frequent ``phrases``.
+    """
     order = layout.value.order
 
     def deal_grams(batch):
@@ -234,12 +286,18 @@ def _count_grams(texts: DataFrame, layout: Broadcast) -> DataFrame:
     def add_up_grams(dealt):
         *words, counts = unpack_records(dealt["records"], order + 1)
         *words, counts = summed(words, [counts])
-        frequencies = [_frequencies(Groups(keys).sum(counts)) for keys in list(suffix_keys(words))[1:-1]]
-        frequencies = np.concatenate([*frequencies, _frequencies(counts)])
-        return [dealt["shard"][:1], pack_records([*words, counts]), [frequencies]]
+        frequencies, phrases, occurrences = [], [], []
+        for suffixes in map(Groups, list(suffix_keys(words[:-1]))[1:]):
+            totals, ranks = suffixes.sum(counts), layout.value.phrases.index.get_indexer(suffixes.keys)
+            frequencies.extend(_frequencies(totals[ranks < 0]))
+            phrases.extend(ranks[ranks >= 0])
+            occurrences.extend(totals[ranks >= 0])
+        frequencies.extend(_frequencies(counts))
+        return [dealt["shard"][:1], pack_records([*words, counts]), [frequencies], [phrases], [occurrences]]
 
-    dealt = map_batches(texts, deal_grams, DEALT)
-    return ngrams.store_shards(map_groups(dealt, "shard", add_up_grams, f"{DEALT}, frequencies array<long>"), "katz-counts")
+    schema = f"{DEALT}, frequencies array<long>, phrases array<long>, occurrences array<long>"
+    shards = map_groups(map_batches(texts, deal_grams, DEALT), "shard", add_up_grams, schema)
+    return ngrams.store_shards(shards, "katz-counts")
 
 
 def _backoff_weights(counts: DataFrame, layout: Broadcast, discounts: _Discounts, tokens: int) -> DataFrame:
@@ -249,16 +307,16 @@ def _backoff_weights(counts: DataFrame, layout: Broadcast, discounts: _Discounts
     def deal_context_sums(batch):
         *words, counts = unpack_records(batch["records"], order + 1)
         parts = []
-        for length, keys in enumerate(suffix_keys(words), 1):
-            grams = Groups(keys)
-            totals = grams.sum(counts)
-            if length == 1:
-                totals = layout.value.word_counts(words[0][grams.rows], totals)
-            masses = discounts.mass(length, totals)
-            if length > 1:
-                contexts = _contexts(words, grams.rows, length)
-                parts.append(summed(contexts, [totals, totals * UNIT - masses, shorter_masses[grams.rows]]))
-            shorter_masses = masses[grams.of_row]
+        for length in range(order, 1, -1):
+            suffixes = Groups(gram_keys(words[: length - 1]))
+            shorter_words = [word[suffixes.rows] for word in words[:-1]]
+            shorter_counts = layout.value.corpus_counts(shorter_words, suffixes.sum(counts))
+            freed = counts * UNIT - discounts.mass(length, counts)
+            covered = discounts.mass(length - 1, shorter_counts)[suffixes.of_row]
+            own = layout.value.at_home(words, numbers(batch["shard"]))
+            contexts = _filled([word[own] for word in words[1:]], order - 1)
+            parts.append(summed(contexts, [counts[own], freed[own], covered[own]]))
+            words, counts = shorter_words, shorter_counts
         fields = [np.concatenate(field) for field in zip(*parts)]
         return deal(layout.value.shard(fields[: order - 1]), fields)
 
@@ -268,41 +326,41 @@ def _backoff_weights(counts: DataFrame, layout: Broadcast, discounts: _Discounts
         lengths = sum(word != NOTHING for word in contexts)
         shortened = [np.where(place < lengths - 1, word, NOTHING) for place, word in enumerate(contexts)]
         shorter = pick(totals, pd.Index(gram_keys(contexts)).get_indexer(gram_keys(shortened)), tokens)
-        shorter = np.where(lengths == 2, layout.value.word_counts(contexts[0], shorter), shorter)
+        for length in range(2, order):
+            shorter = np.where(lengths == length, layout.value.corpus_counts(contexts[: length - 1], shorter), shorter)
         weights = (freed + RESERVE) / (shorter * UNIT + RESERVE - covered)
         return [dealt["shard"][:1], pack_records([*contexts, cost(weights)])]
 
-    dealt = map_batches(counts.select("records"), deal_context_sums, DEALT)
+    dealt = map_batches(counts.select("shard", "records"), deal_context_sums, DEALT)
     return ngrams.store_shards(map_groups(dealt, "shard", normalise_contexts, DEALT), "katz-weights")
 
 
-def _contexts(words: Sequence[np.ndarray], chosen: np.ndarray, length: int) -> list[np.ndarray]:
-    """The contexts of the chosen n-grams' last ``length`` words, filled up to the length of the longest context."""
-    filler = np.full(len(chosen), NOTHING)
-    return [words[place][chosen] if place < length else filler for place in range(1, len(words))]
+def _filled(context: Sequence[np.ndarray], length: int) -> list[np.ndarray]:
+    return [*context, *[np.full_like(context[0], NOTHING)] * (length - len(context))]
 
 
 def _suffix_counts(layout: _Layout, stored: pa.Table, words: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The training counts of each n-gram's last word, its last two words, and so on."""
     *seen, seen_counts = unpack_records(stored["records"], layout.order + 1)
     counts = []
-    for seen_keys, keys in zip(suffix_keys(seen), suffix_keys(words)):
-        grams = Groups(seen_keys)
-        counts.append(pick(grams.sum(seen_counts), grams.find(keys), 0))
-    return [layout.word_counts(words[0], counts[0]), *counts[1:]]
+    for keys in zip(suffix_keys(seen), suffix_keys(words)):
+        grams = Groups(np.concatenate(keys))
+        counts.append(grams.sum(np.pad(seen_counts, (0, len(words[0]))))[grams.of_row[len(seen_counts) :]])
+    shorter = [layout.corpus_counts(words[:length], found) for length, found in enumerate(counts[:-1], 1)]
+    return [*shorter, counts[-1]]
 
 
 def _matched_masses(
     discounts: _Discounts, counts: Sequence[np.ndarray], words: Sequence[np.ndarray], chosen: np.ndarray, length: int
 ) -> tuple[np.ndarray, list]:
-    """Katz's recursion for the chosen tokens: the mass of their longest seen n-gram, and the contexts they backed off from."""
+    """Katz's recursion: the mass of each chosen token's longest seen n-gram, and the contexts backed off from."""
     if not length:
         return np.full(len(chosen), discounts.unknown), []
     masses = discounts.mass(length, counts[length - 1][chosen])
     unseen = masses == 0
     masses[unseen], backoffs = _matched_masses(discounts, counts, words, chosen[unseen], length - 1)
     if length > 1:
-        backoffs.append([chosen[unseen], *_contexts(words, chosen[unseen], length)])
+        backoffs.append([chosen[unseen], *_filled([word[chosen[unseen]] for word in words[1:length]], len(words) - 1)])
     return masses, backoffs
 
 

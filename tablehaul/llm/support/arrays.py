@@ -11,11 +11,14 @@ import pyarrow as pa
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# So many values stay in the processor's cache from one step over them to the next.
+_CACHED_VALUES = 1 << 15
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     bounds = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, dtype=np.int64, out=bounds[1:])
-    return bounds
+    bounds[1:] = lengths
+    return np.cumsum(bounds, out=bounds)
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:
@@ -43,18 +46,24 @@ def pick(values: np.ndarray, positions: np.ndarray, missing) -> np.ndarray:
 
 def mix(values: np.ndarray, seed: np.ndarray | int = 0) -> np.ndarray:
     """Well-spread 64-bit hashes of 64-bit values. An earlier hash as ``seed`` gives the hash of a sequence."""
-    # The constants of the SplitMix64 generator.
-    hashes = (values.view(np.uint64) ^ seed) + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        hashes ^= hashes >> np.uint64(shift)
-        hashes *= np.uint64(factor)
-    hashes ^= hashes >> np.uint64(31)
+    hashes = values.view(np.uint64) ^ seed
+    for start in range(0, len(hashes), _CACHED_VALUES):
+        # The constants are those of the SplitMix64 generator.
+        some = hashes[start : start + _CACHED_VALUES]
+        some += np.uint64(0x9E3779B97F4A7C15)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            some ^= some >> np.uint64(shift)
+            some *= np.uint64(factor)
+        some ^= some >> np.uint64(31)
     return hashes
 
 
 def bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Spread hashes evenly over fewer than 2**32 buckets."""
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+    scaled = hashes >> np.uint64(32)
+    scaled *= np.uint64(buckets)
+    scaled >>= np.uint64(32)
+    return scaled.view(np.int64)
 
 
 def eight_byte_view(data: np.ndarray) -> np.ndarray:

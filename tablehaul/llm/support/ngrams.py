@@ -63,11 +63,13 @@ def gram_keys(words: Sequence[np.ndarray]) -> np.ndarray:
 def summed(words: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> list[np.ndarray]:
     """One record for each distinct combination of ``words``, followed by the sums of ``values``."""
     groups = Groups(gram_keys(words))
-    return packed.by_first_field([*(word[groups.rows] for word in words), *map(groups.sum, values)])
+    order = np.argsort(words[0][groups.rows])
+    rows = groups.rows[order]
+    return [*(word[rows] for word in words), *(groups.sum(value)[order] for value in values)]
 
 
 def encode_corpus(work: Workspace, documents: DataFrame, encode: Encoder) -> DataFrame:
-    """Store ``documents`` with ``n_tokens`` and packed ``codes`` in place of ``text``, and a distinct ``row`` number."""
+    """Store ``documents`` with ``n_tokens`` and packed ``codes`` in place of ``text``, and a ``row`` number."""
     carried = documents.drop("text").dtypes
 
     def encode_texts(batch):
@@ -99,8 +101,8 @@ def join_shards(
 ) -> DataFrame:
     """Bring the records that ``requests`` makes of ``source`` to their shards of ``table``, and ``answer`` them there.
 
-    A shard that is asked more than one task holds is copied to several lanes, so hot n-grams are split. A join with more
-    lanes than cores takes the table's partitions in turns, so only a share of it is ever in shuffle files.
+    A shard that is asked more than one task holds is copied to several lanes, so hot n-grams are split. A join with
+    more lanes than cores takes the table's partitions in turns, so only a share of it is ever in shuffle files.
     """
 
     def count_requests(batch):
@@ -115,7 +117,7 @@ def join_shards(
     def take_turn(turn: int) -> DataFrame:
         def deal_requests(batch):
             shards, fields = requests(batch)
-            due = np.flatnonzero(shards % PARTS % turns == turn)
+            due = np.flatnonzero(shards.astype(np.uint32) % PARTS % turns == turn)
             return deal(shards[due], [field[due] for field in fields])
 
         asked = map_batches(source, deal_requests, DEALT, _PACKED_BATCH_BYTES).join(lanes, "shard")

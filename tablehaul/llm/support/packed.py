@@ -2,7 +2,7 @@
 
 N-gram work moves a record for every word of the corpus. As Spark rows those take several times the size of the text,
 so the records that one batch sends to one shard travel together, each number in as few bytes as it needs. Nothing is
-done per row in Python, so a row of a single record costs about as much as a plain row.
+done per row in Python, so with more shards than a batch has records this comes down to a row for each record.
 """
 
 from collections.abc import Sequence
@@ -26,9 +26,7 @@ RECORDS = f"array<{NUMBERS}>"
 DEALT = f"shard long, records {RECORDS}"
 
 # What one task holds in memory at a time.
-RECORDS_PER_SHARD = 1_500_000
-
-_USED_BYTES = LOW_BYTES & np.uint64(0x0101010101010101)
+RECORDS_PER_SHARD = 1_000_000
 
 
 def shards_for(records: int) -> int:
@@ -38,10 +36,12 @@ def shards_for(records: int) -> int:
 def pack_numbers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A column of type ``NUMBERS``, with one row for each list."""
     values = np.ascontiguousarray(values).view("<u8")
-    widths = np.zeros(len(values), np.uint8)
-    for limit in LOW_BYTES[LOW_BYTES < values.max(initial=0)]:
-        widths += values > limit
-    digits = np.compress(_USED_BYTES.take(widths).view(bool), values.view(np.uint8))
+    values = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"), copy=False)
+    # A byte is used if it or a higher one is not zero.
+    used = (values.view(np.uint8) != 0).view(values.dtype)
+    for shift in (8, 16, 32)[: values.itemsize.bit_length() - 1]:
+        used |= used >> shift
+    widths, digits = np.bitwise_count(used), np.compress(used.view(bool), values.view(np.uint8))
     parts = [binary_column(widths, bounds), binary_column(digits, bounds_of(widths)[bounds])]
     return pa.StructArray.from_arrays(parts, ["widths", "digits"])
 

@@ -18,12 +18,20 @@ from tablehaul.storage import Storage, scratch_path
 # About a million words of text.
 BATCH_BYTES = 8 << 20
 
+# Every batch makes and frees arrays of some megabytes. By default each goes back to the system at once, and mapping
+# fresh pages for the next then costs as much as the work itself. These make a worker reuse its memory instead.
+_WORKER_ENVIRONMENT = {
+    "MALLOC_MMAP_MAX_": "0",
+    "MALLOC_TRIM_THRESHOLD_": str(512 << 20),
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+}
+
 _supplied_contexts = weakref.WeakSet()
 _supplying = threading.Lock()
 
 
 def supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors once, so that they need not have it installed."""
+    """Send this package and its worker settings to the executors once, so that they need not have it installed."""
     with _supplying:
         if spark.sparkContext in _supplied_contexts:
             return
@@ -35,6 +43,8 @@ def supply_package(spark: SparkSession) -> None:
         storage = Storage(spark)
         storage.write_bytes(path, content.getvalue())
         spark.sparkContext.addPyFile(storage.qualify(path))
+        for name, value in _WORKER_ENVIRONMENT.items():
+            spark.sparkContext.environment.setdefault(name, value)
         _supplied_contexts.add(spark.sparkContext)
 
 

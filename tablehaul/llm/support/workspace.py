@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tablehaul.session import session_settings
 from tablehaul.storage import FreshFolder, scratch_path, scratch_root
 
-# Once a table is written, nothing needs the shuffle files that led to it.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Once a table is written, nothing needs the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on slices of a few megabytes, so larger batches would only lie in memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
 
 # Rows may hold megabytes each, so row groups are small and their size is looked at after every few rows.
 _PARQUET_OPTIONS = {
@@ -20,7 +24,7 @@ _PARQUET_OPTIONS = {
 def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a new folder and return them as read from there."""
     spark = rows.sparkSession
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
+    with session_settings(spark, _SETTINGS):
         rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

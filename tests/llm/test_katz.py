@@ -3,10 +3,11 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablehaul.llm import jobs
 from tablehaul.llm.katz import MAX_DISCOUNTED, RESERVE, UNIT, good_turing, train_katz
-from tests.llm.corpus import ODD_ROWS, prose, words_of
+from tests.llm.corpus import ODD_ROWS, WORDS, prose, words_of
 
 BEGIN, END, UNKNOWN = "\tbegin", "\tend", "\tunknown"
 
@@ -56,11 +57,12 @@ def test_good_turing_frees_the_mass_of_the_singletons():
     assert (good_turing([0, 5, 0, 0, 0, 0, 0]) / UNIT).tolist() == [0, 1, 2, 3, 4, 5]
 
 
-@pytest.mark.parametrize(("order", "frequent_words"), [(2, 10_000), (3, 25), (4, 25)])
-def test_scores_equal_the_textbook_model(documents, small_shards, order, frequent_words):
+@pytest.mark.parametrize(("order", "max_frequent"), [(2, 10_000), (3, 25), (4, 25)])
+def test_scores_equal_the_textbook_model(documents, small_shards, order, max_frequent):
     training = [prose(seed) for seed in range(1, 60)] + [prose(1), None, "", "again " * 50]
+    training += [" ".join(f"{word} and of the" for word in WORDS[:500]), *["to the"] * 450]
     rows = [*ODD_ROWS, (7, prose(3)), (8, "the of " * 3000)]
-    model = train_katz(documents(list(enumerate(training))), order, frequent_words)
+    model = train_katz(documents(list(enumerate(training))), order, max_frequent)
     found = sorted(model.score(documents(rows)).collect(), key=lambda row: str(row.doc_id))
 
     textbook = TextbookKatz(training, order)
@@ -75,6 +77,12 @@ def test_scores_equal_the_textbook_model(documents, small_shards, order, frequen
         assert row[3:] == pytest.approx((textbook.score(text), add_one), rel=1e-8)
 
 
+def test_a_phrase_that_ends_a_third_of_all_trigrams_crowds_no_shard(documents, small_shards):
+    model = train_katz(documents([(1, " ".join(f"word{number} of the" for number in range(8000)))]))
+    sizes = [size for (size,) in model.counts.select(F.length(F.col("records")[0]["widths"])).collect()]
+    assert len(sizes) == 9 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_empty_tables(documents):
     model = train_katz(documents([]))
     assert model.score(documents([(1, "two words")])).collect() == [(1, 3, 0, 0.0, 0.0)]
