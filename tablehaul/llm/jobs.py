@@ -14,7 +14,7 @@ from tablehaul.llm.katz import train_katz
 from tablehaul.llm.line_rules import clean_lines
 from tablehaul.llm.packing import pack_documents
 from tablehaul.llm.quality import classify_quality
-from tablehaul.llm.sentence_pieces import decode_pieces, encode_pieces
+from tablehaul.llm.sentence_pieces import encode_pieces
 from tablehaul.llm.sharding import equal_text_links, shard_documents
 from tablehaul.llm.toxicity import TOXIC_SCORE, train_toxicity
 from tablehaul.llm.url_filter import ALLOW, BLOCK, filter_urls
@@ -102,13 +102,13 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of their decoded text, and the source bytes that they cover."""
     model = tokenizer_file(PIECE_MODEL)
     covered = F.coalesce(F.try_element_at("ends", F.lit(-1)) - F.get("starts", 0), F.lit(0)).cast("long")
-    encoded = encode_pieces(read(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded.select("doc_id", "ids", covered.alias("covered_bytes")), model).select(
+    encoded = encode_pieces(read(spark, data_dir, "documents"), model, decode=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "covered_bytes",
+        covered.alias("covered_bytes"),
     )
 
 

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +32,7 @@ _NO_NORMALISATION = b"\x1a\x04\x18\x00\x20\x00"
 _BATCH_BYTES = 1 << 20
 
 
-def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_path: str, decode: bool = False) -> DataFrame:
     """The ``ids`` that the ``sentencepiece`` library gives the whole ``text`` of every row, without begin or end ids.
 
     Returns ``doc_id``, ``ids``, ``starts`` and ``ends``: piece ``i`` stands for the UTF-8 bytes of the original text
@@ -40,6 +40,8 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     the others an empty span. A null text is an empty one and has no pieces. Each row is encoded by itself, also when
     its id is null or repeated. Other columns are ignored. There is no shuffle, and executors need not have the model's
     file.
+
+    With ``decode`` the same pass adds the ``decoded`` text, in half the workers of a separate ``decode_pieces``.
     """
     model = Path(model_path).read_bytes()
     _check_supported(model)
@@ -47,9 +49,10 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
 
     def encode_texts(batch):
         *columns, bounds = _encoder_of_job(job, shared.value).encode(batch["text"])
-        return [batch["doc_id"], *(list_column(column.astype(np.int32), bounds) for column in columns)]
+        lists = [list_column(column.astype(np.int32), bounds) for column in columns]
+        return [batch["doc_id"], *lists, *([_decode(shared.value, columns[0], bounds)] if decode else [])]
 
-    schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
+    schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>" + (", decoded string" if decode else "")
     return map_batches(documents.select(doc_id(), whole_text()), encode_texts, schema, _BATCH_BYTES)
 
 
@@ -61,8 +64,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode_ids(batch):
         lengths, ids = numbers(batch["ids"].value_lengths().fill_null(0)), batch["ids"].flatten()
         bounds = bounds_of(numbers(ids.is_valid()))[bounds_of(lengths)]
-        processor, ids = _processor(shared.value), numbers(ids.drop_null())
-        return [*batch.columns, [processor.decode(ids[start:end].tolist()) for start, end in zip(bounds, bounds[1:])]]
+        return [*batch.columns, _decode(shared.value, numbers(ids.drop_null()), bounds)]
 
     return map_batches(encoded, decode_ids, encoded.withColumn("decoded", F.lit("")).schema.toDDL())
 
@@ -128,6 +130,10 @@ def _processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
 
+def _decode(model: bytes, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+    return [_processor(model).decode(ids[start:end].tolist()) for start, end in pairwise(bounds)]
+
+
 def _check_supported(model: bytes) -> None:
     processor, normaliser = _processor(model), _settings(model, _NORMALISER)
     marks_spaces = normaliser.get(_ESCAPES_SPACES, True) and processor.piece_to_id(SPACE_MARK) != processor.unk_id()
