@@ -12,7 +12,7 @@ from tablehaul.errors import ManifestError, NothingDelivered, TooManyBadLines
 from tablehaul.functions.fields import TextFormat
 from tablehaul.operators.lines import check_lines, good_rows
 from tablehaul.operators.upsert import require_keys
-from tablehaul.session import report_frame
+from tablehaul.session import report_frame, session_settings
 from tablehaul.sinks.target import Draft, Target
 from tablehaul.sinks.warehouse import Table
 from tablehaul.sources.delimited import (
@@ -31,6 +31,11 @@ from tablehaul.storage import computed
 
 log = logging.getLogger(__name__)
 
+# If no line is good, adaptive execution would drop the stage before a shuffle, and with it the counts taken there.
+_KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -122,7 +127,8 @@ def draft_load(lines: DataFrame, target: Target, options: LoadOptions) -> tuple[
         F.count("reason").alias("bad_lines"),
         F.min(F.concat("reason", F.lit(" in "), "file_url")).alias("example"),
     )
-    draft = options.draft(good_rows(checked, schema), target)
+    with session_settings(target.spark, _KEEP_EMPTY_STAGES):
+        draft = options.draft(good_rows(checked, schema), target)
     counts = seen.get
     if options.max_errors is not None and counts["bad_lines"] > options.max_errors:
         draft.discard()

@@ -186,6 +186,11 @@ def test_a_refused_or_repeated_load_quarantines_its_lines_once(warehouse, write)
     assert bag(quarantine.read().select("line_no")) == bag([(2,), (3,)])
 
 
+def test_a_partitioned_target_refuses_a_file_of_only_bad_lines(warehouse, write):
+    with pytest.raises(TooManyBadLines, match="2 bad lines"):
+        load_files(write("a", "x\ny\n"), warehouse.table("pairs", ["name"]), OPTIONS)
+
+
 def test_hidden_files_are_reported_and_no_files_empty_no_table(warehouse, write, tmp_path):
     target, nothing = warehouse.table("pairs"), write("list", listing())
     for name in ("a", "_late", ".draft", "_SUCCESS"):
