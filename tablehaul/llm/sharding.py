@@ -4,12 +4,11 @@ This is balanced label propagation (Ugander and Backstrom, 2013), in DataFrame f
 """
 
 import json
-import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, cycle, islice, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.llm.support.skew import with_running_sums, with_totals
@@ -18,8 +17,8 @@ from tablehaul.llm.support.workspace import Workspace, lasting
 # A document's shard is copied once for every so many of its links, which spreads the links of a hub over tasks.
 LINKS_PER_SLICE = 128
 
-# Stands for the free room of all shards when moves are matched up.
-_ROOM = -1
+_MAY_MOVE = ("moves_in_even_sweeps", "moves_in_odd_sweeps")
+_FILLING_BLOCKS = 4096
 
 
 def equal_text_links(documents: DataFrame) -> DataFrame:
@@ -45,18 +44,17 @@ def shard_documents(documents: DataFrame, links: DataFrame, shards: int, max_swe
     if shards < 1:
         raise ValueError("there must be at least one shard")
     with Workspace(documents.sparkSession, "sharding") as work:
-        nodes = work.keep(documents.select(F.col("doc_id").cast("long").alias("node")).dropna().distinct())
+        edges = work.keep(_edges(links))
+        known = documents.select(F.col("doc_id").cast("long").alias("node")).dropna().distinct()
+        degrees = edges.groupBy(F.col("neighbour").alias("node")).agg(F.max("degree").alias("degree"))
+        nodes = work.keep(known.join(degrees, "node", "left"))
         each, extra = divmod(nodes.count(), shards)
-        capacities = documents.sparkSession.range(shards).select(
-            F.col("id").alias("shard"), (each + (F.col("id") < extra).cast("long")).alias("capacity")
-        )
-        edges = _edges(work, nodes, links)
-        linked = work.keep(edges.select(F.col("neighbour").alias("node"), "degree").distinct())
-        dealt = _numbered(linked).select("node", "degree", (F.col("number") % shards).alias("shard"))
-        placed = _propagate(work, work.keep(dealt), edges, capacities, max_sweeps).select("node", "shard")
-        free = work.keep(nodes.join(linked, "node", "left_anti"))
-        slots = _numbered(placed, "shard").select("node", "shard", "number")
-        slots = slots.union(_fill_up(free, _room(placed, capacities)))
+        capacities = [each + (shard < extra) for shard in range(shards)]
+
+        dealt = _numbered(nodes.dropna()).select("node", "degree", (F.col("number") % shards).alias("shard"))
+        best = _propagate(work, dealt, edges, capacities, max_sweeps)
+        slots = _numbered(best.nodes, "shard").select("node", "shard", "number")
+        slots = slots.union(_fill_up(nodes.where("degree IS NULL"), capacities, best.room(capacities)))
         columns = [F.col("node").alias("doc_id"), F.col("shard").cast("int"), F.col("number").alias("slot")]
         return lasting(slots.select(*columns), "shards")
 
@@ -69,123 +67,144 @@ def _slices(degree: str) -> Column:
     return F.ceil(F.col(degree) / LINKS_PER_SLICE)
 
 
-def _edges(work: Workspace, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Both directions of each link of known nodes, with the neighbour's ``degree`` and a ``slice`` of its links."""
+def _literal_table(beside: DataFrame, names: Sequence[str], rows: Iterable[Sequence[int]]) -> DataFrame:
+    """A few rows of numbers about shards, as part of the plan."""
+    listed = F.explode(F.from_json(F.lit(json.dumps(list(rows))), "array<array<long>>"))
+    values = beside.sparkSession.range(1).select(listed.alias("row"))
+    return values.select(*(F.col("row")[place].alias(name) for place, name in enumerate(names)))
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    """Both directions of each link, with the neighbour's ``degree`` and a ``slice`` of its links."""
     ends = [F.col("doc_id").cast("long"), F.col("other_id").cast("long")]
-    pairs = links.where(ends[0] != ends[1]).select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
-    pairs = work.keep(pairs.distinct())
-    # Both sides of these joins are plain tables, so adaptive execution splits the links of a hub.
-    pairs = work.keep(pairs.join(nodes, "node", "left_semi").join(nodes.toDF("neighbour"), "neighbour", "left_semi"))
-    both = pairs.select("node", "neighbour").union(pairs.select("neighbour", "node"))
+    directions = [F.struct(node.alias("node"), other.alias("neighbour")) for node, other in (ends, ends[::-1])]
+    both = links.where(ends[0] != ends[1]).select(F.inline(F.array(*directions))).distinct()
     edges = with_totals(both, "neighbour", "node", degree=(F.sum, F.lit(1)))
-    return work.keep(edges.withColumn("slice", F.pmod(F.xxhash64("node"), _slices("degree"))))
+    return edges.withColumn("slice", F.pmod(F.xxhash64("node"), _slices("degree")))
 
 
-def _propagate(
-    work: Workspace, placed: DataFrame, edges: DataFrame, capacities: DataFrame, max_sweeps: int
-) -> DataFrame:
-    """The placement with the fewest cut links that the sweeps reach.
+class _Placement:
+    """Linked ``nodes`` with their shards and wishes, and totals of those: a few rows for each pair of shards."""
 
-    Two neighbours that draw each other must not just trade places. So a node that follows a single neighbour, or only
-    its own leaves, moves in every other sweep: in the even ones if it follows a better connected node.
-    """
-    best, fewest, idle_sweeps = placed, None, 0
-    for sweep in range(max_sweeps + 1):
-        wishes = work.keep(_wishes(placed, edges))
-        cut, gain = wishes.agg(F.sum("cut"), F.max("gain")).first()
-        if fewest is None or cut < fewest:
-            best, fewest, idle_sweeps = placed, cut, 0
-        else:
-            idle_sweeps += 1
-        if not gain or idle_sweeps == 2 or sweep == max_sweeps:
+    def __init__(self, work: Workspace, placed: DataFrame, edges: DataFrame):
+        self.nodes = work.keep(_wishes(placed, edges))
+        by_wish = self.nodes.groupBy("shard", "target", *_MAY_MOVE)
+        self._totals = by_wish.agg(F.count("*").alias("nodes"), F.sum("cut").alias("cut")).collect()
+        self.cut = sum(total.cut for total in self._totals)
+
+    def room(self, capacities: Sequence[int]) -> dict[int, int]:
+        room = dict(enumerate(capacities))
+        for total in self._totals:
+            room[total.shard] -= total.nodes
+        return room
+
+    def wanted(self, may_move: str) -> dict[tuple[int, int], int]:
+        wanted = Counter()
+        for total in self._totals:
+            if total[may_move]:
+                wanted[total.shard, total.target] += total.nodes
+        return wanted
+
+
+def _propagate(
+    work: Workspace, dealt: DataFrame, edges: DataFrame, capacities: Sequence[int], max_sweeps: int
+) -> _Placement:
+    """The placement with the fewest cut links that the sweeps reach."""
+    best = current = _Placement(work, dealt, edges)
+    idle_sweeps = 0
+    for may_move in islice(cycle(_MAY_MOVE), max_sweeps):
+        if quotas := move_quotas(current.wanted(may_move), current.room(capacities)):
+            moved = current.nodes.drop("target").join(_granted(current.nodes.where(may_move), quotas), "node", "left")
+            placed = moved.select("node", "degree", F.coalesce("target", "shard").alias("shard"))
+            current = _Placement(work, placed, edges)
+        best, idle_sweeps = (current, 0) if current.cut < best.cut else (best, idle_sweeps + 1)
+        if idle_sweeps == 2:
             break
-        willing = wishes.where("gain > 0").where(F.col("joins_crowd") | (F.col("upwards") == (sweep % 2 == 0)))
-        # One row for each pair of shards, and one for each shard.
-        wanted = {
-            (shard, target): count for shard, target, count in willing.groupBy("shard", "target").count().collect()
-        }
-        if quotas := move_quotas(wanted, dict(_room(placed, capacities).select("shard", "room").collect())):
-            moved = placed.join(_granted(willing, quotas), "node", "left")
-            placed = work.keep(moved.select("node", "degree", F.coalesce("target", "shard").alias("shard")))
-        work.drop(wishes)
     return best
 
 
 def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node's ``cut`` links, the ``target`` shard of most of its neighbours and the ``gain`` of moving there."""
+    """Each node's ``cut`` links, the ``target`` shard of most of its neighbours and the ``gain`` of moving there.
+
+    Two neighbours that draw each other must not just trade places. So a node that follows a single neighbour, or only
+    its own leaves, moves in every other sweep: in the even ones if it follows a better connected node.
+    """
     slices = F.explode(F.sequence(F.lit(0), _slices("degree") - 1))
     homes = placed.select(F.col("node").alias("neighbour"), slices.alias("slice"), F.col("shard").alias("target"))
     votes = edges.join(homes, ["neighbour", "slice"]).groupBy("node", "target")
     leader = F.max(F.struct("degree", F.col("neighbour").alias("node")))
     votes = votes.agg(F.count("*").alias("votes"), leader.alias("leader"))
-    tallies = votes.join(placed, "node").groupBy("node", "degree", "shard")
+    tallies = placed.join(votes, "node", "left").groupBy("node", "degree", "shard")
     tallies = tallies.agg(
         F.max(F.struct("votes", "leader", "target")).alias("best"),
         F.sum(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0)).alias("at_home"),
+        F.sum(F.when(F.col("target") != F.col("shard"), F.col("votes")).otherwise(0)).alias("cut"),
     )
-    return tallies.select(
-        "node",
-        "shard",
-        "best.target",
-        (F.col("best.votes") - F.col("at_home")).alias("gain"),
-        (F.col("degree") - F.col("at_home")).alias("cut"),
-        ((F.col("best.votes") > 1) & (F.col("best.leader.degree") > 1)).alias("joins_crowd"),
-        (F.col("best.leader") > F.struct("degree", "node")).alias("upwards"),
-    )
-
-
-def _room(placed: DataFrame, capacities: DataFrame) -> DataFrame:
-    """For each shard the rows ``taken`` by linked documents, and the ``room`` for more."""
-    taken = capacities.join(placed.groupBy("shard").agg(F.count("*").alias("taken")), "shard", "left").fillna(0)
-    return taken.select("shard", "taken", (F.col("capacity") - F.col("taken")).alias("room"))
+    gain, upwards = F.col("best.votes") - F.col("at_home"), F.col("best.leader") > F.struct("degree", "node")
+    joins_crowd = (F.col("best.votes") > 1) & (F.col("best.leader.degree") > 1)
+    may_move = (((gain > 0) & (joins_crowd | due)).alias(name) for name, due in zip(_MAY_MOVE, (upwards, ~upwards)))
+    return tallies.select("node", "degree", "shard", "cut", "best.target", gain.alias("gain"), *may_move)
 
 
 def move_quotas(wanted: Mapping[tuple[int, int], int], room: Mapping[int, int]) -> dict[tuple[int, int], int]:
     """How many of the ``wanted`` moves between shards can be made, so that none gains more than its ``room``.
 
-    Moves are granted in cycles, on which every shard loses as many as it gains, until no cycle is left. A chain of
-    moves that ends in free room is a cycle through ``_ROOM``.
+    Moves are granted in cycles, on which every shard loses as many as it gains, until no cycle is left. Then they are
+    granted into free room, which frees as much in the shards that they leave.
     """
-    left, quotas = defaultdict(dict, {shard: {_ROOM: free} for shard, free in room.items() if free}), Counter()
+    left, room, quotas = defaultdict(dict), Counter(room), Counter()
     for (shard, target), count in sorted(wanted.items(), key=lambda flow: (-flow[1], flow[0])):
-        left[shard][target], left[_ROOM][shard] = count, math.inf
-    for start in sorted(left):
+        left[shard][target] = count
+
+    def grant(shard: int, target: int, count: int) -> None:
+        quotas[shard, target] += count
+        room.update({shard: count, target: -count})
+        left[shard][target] -= count
+        if not left[shard][target]:
+            del left[shard][target]
+
+    for moves in _cycles(left):
+        count = min(left[shard][target] for shard, target in moves)
+        for shard, target in moves:
+            grant(shard, target, count)
+    while possible := [(shard, target) for shard in sorted(left) for target in left[shard] if room[target]]:
+        for shard, target in possible:
+            grant(shard, target, min(left[shard][target], room[target]))
+    return +quotas
+
+
+def _cycles(targets: defaultdict[int, dict]) -> Iterator[list[tuple[int, int]]]:
+    """The arcs of cycles in a graph, from which the caller removes at least one arc of each before asking for more."""
+    dead_ends = set()
+    for start in sorted(targets):
         path = [start]
-        while left[start]:
-            step = next(iter(left[path[-1]]), None)
+        while path:
+            step = next((target for target in targets[path[-1]] if target not in dead_ends), None)
             if step is None:
-                dead_end = path.pop()
-                del left[path[-1]][dead_end]
+                dead_ends.add(path.pop())
             elif step in path:
-                cycle = list(pairwise([*path[path.index(step) :], step]))
-                count = min(left[shard][target] for shard, target in cycle)
-                for shard, target in cycle:
-                    quotas[shard, target] += count
-                    left[shard][target] -= count
-                    if not left[shard][target]:
-                        del left[shard][target]
+                yield list(pairwise([*path[path.index(step) :], step]))
                 del path[path.index(step) + 1 :]
             else:
                 path.append(step)
-    return {move: count for move, count in quotas.items() if _ROOM not in move}
 
 
 def _granted(willing: DataFrame, quotas: Mapping[tuple[int, int], int]) -> DataFrame:
     """The ``node`` and ``target`` of the moves within their quotas, those of greatest gain first."""
-    listed = json.dumps(
-        [{"shard": shard, "target": target, "quota": quota} for (shard, target), quota in quotas.items()]
-    )
-    parsed = F.from_json(F.lit(listed), "array<struct<shard: long, target: long, quota: long>>")
+    limits = _literal_table(willing, ["shard", "target", "quota"], ((*move, quota) for move, quota in quotas.items()))
     queued = _numbered(willing.withColumn("loss", -F.col("gain")), "shard", "target", first_by=("loss",))
-    allowed = queued.join(willing.sparkSession.range(1).select(F.inline(parsed)), ["shard", "target"])
-    return allowed.where("number < quota").select("node", "target")
-
-
-def _fill_up(free: DataFrame, room: DataFrame) -> DataFrame:
-    """The node, shard and slot of unlinked nodes, which take the open slots of all shards in order."""
-    first = F.sum("room").over(Window.partitionBy(F.lit(0)).orderBy("shard")) - F.col("room")
-    openings = room.withColumn("first", first).where("room > 0")
-    blocks = F.sequence(F.expr("first div 64"), F.expr("(first + room - 1) div 64"))
-    numbered = _numbered(free).withColumn("block", F.expr("number div 64"))
-    matched = numbered.join(openings.withColumn("block", F.explode(blocks)), "block")
-    return matched.where("number - first BETWEEN 0 AND room - 1").selectExpr("node", "shard", "taken + number - first")
+    return queued.join(limits, ["shard", "target"]).where("number < quota").select("node", "target")
+
+
+def _fill_up(free: DataFrame, capacities: Sequence[int], room: Mapping[int, int]) -> DataFrame:
+    """The node, shard and slot of unlinked nodes, which take the open slots of all shards in order.
+
+    A node finds its shard through a block of consecutive numbers, which few shards share.
+    """
+    ends = accumulate(room.values())
+    openings = _literal_table(free, ["shard", "room", "end", "capacity"], zip(room, room.values(), ends, capacities))
+    size = max(1, sum(room.values()) // _FILLING_BLOCKS)
+    blocks = F.sequence(F.expr(f"(`end` - room) div {size}"), F.expr(f"(`end` - 1) div {size}"))
+    numbered = _numbered(free).withColumn("block", F.expr(f"number div {size}"))
+    matched = numbered.join(openings.where("room > 0").withColumn("block", F.explode(blocks)), "block")
+    return matched.where("`end` - number BETWEEN 1 AND room").selectExpr("node", "shard", "capacity - `end` + number")

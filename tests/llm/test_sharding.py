@@ -71,3 +71,4 @@ def test_moves_are_granted_along_cycles_and_into_free_room():
     wanted = {(0, 1): 5, (1, 2): 4, (2, 0): 3, (3, 2): 9, (2, 4): 7}
     assert move_quotas(wanted, {}) == {(0, 1): 3, (1, 2): 3, (2, 0): 3}
     assert move_quotas({(3, 2): 9, (2, 4): 7}, {2: 1, 4: 2}) == {(3, 2): 3, (2, 4): 2}
+    assert move_quotas(wanted, dict.fromkeys(range(5), 20)) == wanted
