@@ -59,10 +59,9 @@ def jaccard_join(documents: DataFrame, width: int = 5, threshold: float = 0.8, c
 
         blocks = _blocks(work, leaders, sets)
         postings = work.keep(_postings(blocks))
-        fullest = (F.max, F.struct("sets", "block"))
-        postings = work.keep(with_totals(postings, "shingle", "block", blocks=(F.sum, F.lit(1)), hub=fullest))
+        postings = work.keep(with_totals(postings, "shingle", "block", blocks=(F.sum, F.lit(1)), hub=(F.max, "rank")))
         crowded = F.lit(False) if count_links else F.col("blocks") > CROWDED_BLOCKS
-        spokes = postings.where(crowded).select("block", "hub.block")
+        spokes = postings.where(crowded).where("rank < hub").select("block", "hub.block")
         pairs = _meeting(postings.where(~crowded), exact).union(spokes)
         links = work.keep(_verify(blocks, pairs, exact))
         if not postings.where(crowded).isEmpty():
@@ -99,9 +98,12 @@ def _blocks(work: Workspace, leaders: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _postings(blocks: DataFrame) -> DataFrame:
-    """For each prefix ``shingle`` of each block, the ``smallest`` and ``largest`` size of its groups there."""
-    groups = blocks.select("block", "sets", "component", F.inline("groups"))
-    shingles = groups.withColumn("shingle", F.explode("prefix")).groupBy("shingle", "block", "sets", "component")
+    """For each prefix ``shingle`` of each block, the ``smallest`` and ``largest`` size of its groups there.
+
+    A block's ``rank`` orders it by how full it is.
+    """
+    groups = blocks.select("block", F.struct("sets", "block").alias("rank"), "component", F.inline("groups"))
+    shingles = groups.withColumn("shingle", F.explode("prefix")).groupBy("shingle", "block", "rank", "component")
     return shingles.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
 
 
@@ -111,10 +113,10 @@ def _meeting(postings: DataFrame, threshold: Fraction) -> DataFrame:
     def reaches(size: str, other: str) -> Column:
         return F.col(size) * threshold.denominator >= F.col(other) * threshold.numerator
 
-    left = postings.where("blocks > 1").select("shingle", "block", "smallest", "largest")
+    left = postings.where("blocks > 1").select("shingle", "rank", "smallest", "largest")
     pairs = left.join(left.toDF("shingle", "other", "other_smallest", "other_largest"), "shingle")
     sizes_fit = reaches("largest", "other_smallest") & reaches("other_largest", "smallest")
-    return pairs.where("block < other").where(sizes_fit).select("block", "other")
+    return pairs.where("rank < other").where(sizes_fit).select("rank.block", "other.block")
 
 
 def _remaining_links(
@@ -152,12 +154,14 @@ def _remaining_links(
 
 
 def _verify(blocks: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """``LINK_SUMMARY`` rows for the ``pairs`` of blocks, and for the inside of each block of several components."""
-    inside = blocks.where(F.col("component").isNull()).select("block", "block")
-    pairs = pairs.union(inside).toDF("block", "other")
-    pairs = pairs.select(F.least("block", "other"), F.greatest("block", "other")).toDF("block", "other").distinct()
-    sides = pairs.join(blocks.select("block", "members"), "block")
+    """``LINK_SUMMARY`` rows for the ``pairs`` of blocks, and for the inside of each block of several components.
+
+    A hub is the second of its pairs. They are wide by the time it is joined, so adaptive execution splits them.
+    """
+    sides = pairs.toDF("block", "other").distinct().join(blocks.select("block", "members"), "block")
     sides = sides.join(blocks.select("block", "members").toDF("other", "others"), "other")
+    inside = blocks.where(F.col("component").isNull()).select("block", "block", "members", "members")
+    sides = sides.select("block", "other", "members", "others").union(inside)
 
     def verify_blocks(batch):
         left, right = _Members(batch["members"]), _Members(batch["others"])

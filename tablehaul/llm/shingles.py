@@ -1,7 +1,7 @@
 """Each document's set of word shingles, ordered from the rarest in the corpus to the most common.
 
 Shingles are told apart by 64-bit hashes. Those that no other document has are only counted, since they can be in no
-intersection.
+intersection. The others get small numbers, which take half the room.
 """
 
 from fractions import Fraction
@@ -60,7 +60,7 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
 
     Two sets reach the Jaccard ``threshold`` only if their prefixes meet. A document's own shingles are its rarest, so
     they take up the start of its prefix, and if they fill it the document has neither prefix nor shared shingles here.
-    ``anchor`` is the smallest of the rarer half of the shared shingles, which similar documents tend to agree on.
+    ``anchor`` is the least hash in the rarer half of the shared shingles, on which similar documents tend to agree.
     """
     texts = documents.select(doc_id(), whole_text()).where(F.col("doc_id").isNotNull())
     shards = shards_for((texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_WORD)).first()[0] or 0) // _BYTES_PER_WORD)
@@ -83,12 +83,18 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
         ids, shingles = unpack_records(dealt["records"], 2)
         once = ~pd.Index(mix(ids, shingles.view(np.uint64))).duplicated()
         ids, shingles = ids[once], shingles[once]
-        kinds = Groups(shingles)
-        hot_counts = pick(hot.value.to_numpy(), hot.value.index.get_indexer(kinds.keys), 0)
-        frequencies = np.where(kinds.keys == _OWN, 0, np.where(hot_counts > 0, hot_counts, kinds.sizes()))[kinds.of_row]
-        shared, holders = frequencies > 1, Groups(ids)
+        kinds, holders = Groups(shingles), Groups(ids)
+        ranks = hot.value.index.get_indexer(kinds.keys)
+        frequencies = np.where(ranks >= 0, pick(hot.value.to_numpy(), ranks, 0), kinds.sizes()) * (kinds.keys != _OWN)
+        # Numbers in the order of the hashes are the same when a task is repeated, and no two shards share one.
+        numbered = np.flatnonzero((frequencies > 1) & (ranks < 0))
+        first = len(hot.value) + dealt["shard"][0].as_py()
+        ranks[numbered[np.argsort(kinds.keys[numbered])]] = first + shards * np.arange(len(numbered))
+
+        frequencies = frequencies[kinds.of_row]
+        shared = np.flatnonzero(frequencies > 1)
         own = [holders.keys, np.full_like(holders.keys, _OWN), holders.sum((frequencies == 1).astype(np.int64))]
-        postings = [ids[shared], shingles[shared], frequencies[shared]]
+        postings = [ids[shared], _OWN + 1 + ranks[kinds.of_row[shared]], frequencies[shared]]
         fields = by_first_field([np.concatenate(pair) for pair in zip(own, postings)])
         return deal(bucket(mix(fields[0] >> 3), shards), fields)
 
@@ -104,7 +110,8 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
         ordered = shingles[rows[np.lexsort((shingles[rows], counts[rows], holders.of_row[rows]))]]
         bounds, halves = bounds_of(shared_sizes), (shared_sizes + 1) // 2
         anchors = np.full(len(sizes), np.iinfo(np.int64).max)
-        np.minimum.at(anchors, np.repeat(np.arange(len(sizes)), halves), ordered[ranges(bounds[:-1], halves)])
+        rarer_half = mix(ordered[ranges(bounds[:-1], halves)]).view(np.int64)
+        np.minimum.at(anchors, np.repeat(np.arange(len(sizes)), halves), rarer_half)
         prefixes = list_column(ordered[ranges(bounds[:-1], prefix_sizes)], bounds_of(prefix_sizes))
         return [holders.keys, sizes, binary_column(ordered, bounds), prefixes, anchors]
 
