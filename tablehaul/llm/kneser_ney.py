@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.llm.support import ngrams
-from tablehaul.llm.support.arrays import Groups, mix, numbers, owners, pick, run_bounds
+from tablehaul.llm.support.arrays import Groups, mix, numbers, owners, pick, run_bounds, whole
 from tablehaul.llm.support.packed import DEALT, RECORDS, by_first_field, pack_records, shards_for, unpack_records
-from tablehaul.llm.support.tasks import map_batches, map_groups
+from tablehaul.llm.support.tasks import bounded, map_batches, map_groups
 from tablehaul.llm.support.texts import split_words, whole_text
 from tablehaul.llm.support.workspace import Workspace, lasting
 
@@ -39,6 +39,9 @@ LONGEST_RUN = 7
 _FIRST_SHAPE = ngrams.END + LONGEST_RUN + 1
 _FIRST_WORD = _FIRST_SHAPE + 128
 
+# A task works out the probabilities of some 200,000 tokens at a time.
+_INTERPOLATED_BYTES = 2 << 20
+
 # For counts 0, 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
@@ -79,6 +82,21 @@ def modified_discounts(frequencies: Sequence[int]) -> np.ndarray:
     return np.array([0.0, *discounts] if min(discounts) > 0 else _FALLBACK_DISCOUNTS)
 
 
+class _Level:
+    """A shard's n-grams of one length, with the totals of their contexts."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, base: int):
+        freed, contexts = discounts[np.minimum(counts, 3)], Groups(grams // base)
+        self._base, self._grams, self._contexts = base, pd.Index(grams), pd.Index(contexts.keys)
+        self._kept, self._freed, self._totals = counts - freed, contexts.sum(freed), contexts.sum(counts)
+
+    def interpolate(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """The probabilities of ``grams``, given those of their suffixes, which an unseen context passes on."""
+        contexts = self._contexts.get_indexer(grams // self._base)
+        own = pick(self._kept, self._grams.get_indexer(grams), 0)
+        return (own + pick(self._freed, contexts, 1) * shorter) / pick(self._totals, contexts, 1)
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """Counts of two words and more, sharded by the last word of their context, and the probabilities of single words.
@@ -108,24 +126,25 @@ class KneserNeyModel:
             return words[1] % shards, [rows, *words]
 
         def interpolate(asked, stored):
-            rows, *words = unpack_records(asked["records"], 1 + order)
-            all_grams, lengths, all_counts = unpack_records(stored["records"], 3)
-            grams, probabilities = words[0], word_probabilities.value[words[0]]
-            for length in range(2, order + 1):
-                grams = grams + words[length - 1] * base ** (length - 1)
-                seen, counts = all_grams[lengths == length], all_counts[lengths == length]
-                freed, contexts = discounts[length][np.minimum(counts, 3)], Groups(seen // base)
-                context = contexts.find(grams // base)
-                own = pick(counts - freed, pd.Index(seen).get_indexer(grams), 0)
-                lent = pick(contexts.sum(freed), context, 1) * probabilities
-                probabilities = (own + lent) / pick(contexts.sum(counts), context, 1)
-            return [pack_records(ngrams.summed([rows], [ngrams.cost(probabilities)]))]
+            grams, lengths, counts = unpack_records(stored["records"], 3)
+            levels = [
+                _Level(grams[lengths == length], counts[lengths == length], discounts[length], base)
+                for length in range(2, order + 1)
+            ]
+            costs = [pa.array([], asked["records"].type)]
+            for records in bounded(whole(asked["records"]), _INTERPOLATED_BYTES):
+                rows, *words = unpack_records(records, 1 + order)
+                grams, probabilities = words[0], word_probabilities.value[words[0]]
+                for place, level in enumerate(levels, 1):
+                    grams = grams + words[place] * base**place
+                    probabilities = level.interpolate(grams, probabilities)
+                costs.append(pack_records(ngrams.summed([rows], [ngrams.cost(probabilities)])).cast(costs[0].type))
+            return [pa.concat_arrays(costs)]
 
         with Workspace(documents.sparkSession, "perplexity") as work:
             corpus = ngrams.encode_corpus(work, documents, lambda texts: vocabulary.value.encode(texts))
-            costs = ngrams.join_shards(
-                work, corpus.select("row", "codes"), gram_requests, self.counts, interpolate, f"records {RECORDS}"
-            )
+            codes, schema = corpus.select("row", "codes"), f"records {RECORDS}"
+            costs = ngrams.join_shards(work, codes, gram_requests, self.counts, interpolate, schema)
             totals = ngrams.totals_by_row(costs, ["cost"], corpus.agg(F.sum("n_tokens")).first()[0] or 0)
             perplexity = F.pow(10.0, F.col("cost") / ngrams.COST_OF_TENFOLD / F.col("n_tokens"))
             scored = corpus.join(totals, "row").withColumn("perplexity", perplexity)

@@ -1,7 +1,6 @@
 """Tokenize documents and pack them into training sequences of several context sizes."""
 
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -14,16 +13,18 @@ from tokenizers import Tokenizer
 from tablehaul.llm.packing_plan import PackingPlan
 from tablehaul.llm.support.arrays import binary_column, bounds_of, flat_bytes, numbers, owners, ranges
 from tablehaul.llm.support.skew import with_running_sums
-from tablehaul.llm.support.tasks import map_batches
+from tablehaul.llm.support.tasks import map_batches, remembered
 from tablehaul.llm.support.texts import doc_id, split_words, whole_text
 from tablehaul.llm.support.token_cache import TokenCache
 from tablehaul.llm.support.workspace import lasting
-from tablehaul.storage import unique_name
 
 TIERS = (512, 1024, 2048, 4096)
 
 _WORDS_PER_CALL = 256
 
+# Small batches leave a worker room for its cache of tokens.
+_BATCH_BYTES = 2 << 20
+
 # A tokenizer that gives this text the ids of its single words ignores white space.
 _SPACING_PROBE = " It's  a test,\tof 12 spaced\r\nwords.\n\n( Ünï\x0bcode\x0c) "
 
@@ -55,12 +56,6 @@ class _Encoder:
         return np.array(ids, np.int32), counts
 
 
-@lru_cache(maxsize=1)
-def _encoder_of_job(job: str, definition: str) -> _Encoder:
-    """The tasks of a job that run in one worker share an encoder and its cache."""
-    return _Encoder(definition)
-
-
 def pack_documents(
     documents: DataFrame, tokenizer_path: str, end_id: int, tiers: Sequence[int] = TIERS, step_tokens: int = 1 << 18
 ) -> DataFrame:
@@ -111,20 +106,19 @@ def pack_documents(
     weights = {"rank": F.lit(1), "earlier_wholes": F.col("wholes")}
     ranked = with_running_sums(tokens, ["rest"], ["doc_id", "row"], weights)
     schema = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
-    return map_batches(ranked, cut_pieces, f"{schema}, tier int, step long", 2 << 20)
+    return map_batches(ranked, cut_pieces, f"{schema}, tier int, step long", _BATCH_BYTES)
 
 
 def _tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, np.dtype]:
     """Store each row's ``ids`` in the narrowest type that holds the vocabulary, which is returned too."""
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     stored_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()))
-    job = unique_name()
 
     def tokenize_texts(batch):
-        ids, bounds = _encoder_of_job(job, definition.value).encode(batch["text"])
+        ids, bounds = remembered(lambda: _Encoder(definition.value)).encode(batch["text"])
         ids, bounds = np.insert(ids.astype(stored_type), bounds[1:], end_id), bounds + np.arange(len(bounds))
         return [batch["doc_id"], np.diff(bounds), binary_column(ids, bounds)]
 
     texts = documents.select(doc_id(), whole_text())
-    tokens = map_batches(texts, tokenize_texts, "doc_id long, doc_tokens long, ids binary", 4 << 20)
+    tokens = map_batches(texts, tokenize_texts, "doc_id long, doc_tokens long, ids binary", _BATCH_BYTES)
     return lasting(tokens.withColumn("row", F.monotonically_increasing_id()), "token-ids"), stored_type

@@ -14,10 +14,9 @@ from sentencepiece import SentencePieceProcessor
 
 from tablehaul.llm.piece_normaliser import SPACE, SPACE_MARK, CharacterMap, Normalised, Normaliser
 from tablehaul.llm.support.arrays import bounds_of, flat_bytes, list_column, numbers
-from tablehaul.llm.support.tasks import map_batches
+from tablehaul.llm.support.tasks import map_batches, remembered
 from tablehaul.llm.support.texts import Spans, doc_id, whole_text
 from tablehaul.llm.support.token_cache import TokenCache
-from tablehaul.storage import unique_name
 
 # Field numbers and values in the protocol buffer of a model.
 _PIECE, _TRAINER, _NORMALISER = 1, 2, 3
@@ -45,10 +44,10 @@ def encode_pieces(documents: DataFrame, model_path: str, decode: bool = False) -
     """
     model = Path(model_path).read_bytes()
     _check_supported(model)
-    shared, job = documents.sparkSession.sparkContext.broadcast(model), unique_name()
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def encode_texts(batch):
-        *columns, bounds = _encoder_of_job(job, shared.value).encode(batch["text"])
+        *columns, bounds = remembered(lambda: PieceEncoder(shared.value)).encode(batch["text"])
         lists = [list_column(column.astype(np.int32), bounds) for column in columns]
         return [batch["doc_id"], *lists, *([_decode(shared.value, columns[0], bounds)] if decode else [])]
 
@@ -119,12 +118,6 @@ class PieceEncoder:
         return np.fromiter(chain.from_iterable(codes), np.int32), np.fromiter(map(len, codes), np.int64)
 
 
-@lru_cache(maxsize=1)
-def _encoder_of_job(job: str, model: bytes) -> PieceEncoder:
-    """The tasks of a job that run in one worker share an encoder and its cache."""
-    return PieceEncoder(model)
-
-
 @lru_cache(maxsize=1)
 def _processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)

@@ -32,6 +32,7 @@ MAX_HOT_SHINGLES = 100_000
 HOT_OCCURRENCES = 1000
 
 _BYTES_PER_WORD = 6
+_BATCH_BYTES = 4 << 20
 
 # In place of a shingle, this marks a record that counts the shingles which only its document has.
 _OWN = 0
@@ -115,7 +116,7 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
         prefixes = list_column(ordered[ranges(bounds[:-1], prefix_sizes)], bounds_of(prefix_sizes))
         return [holders.keys, sizes, binary_column(ordered, bounds), prefixes, anchors]
 
-    counted = map_groups(map_batches(texts, deal_shingles, DEALT), "shard", count_documents, DEALT)
+    counted = map_groups(map_batches(texts, deal_shingles, DEALT, _BATCH_BYTES), "shard", count_documents, DEALT)
     schema = "id long, size long, shared binary, prefix array<long>, anchor long"
     return map_groups(counted, "shard", order_sets, schema)
 
@@ -130,7 +131,7 @@ def _hot_shingles(texts: DataFrame, width: int) -> pd.Series:
         shingles, counts = np.unique(shingles_of(batch["text"], width)[0], return_counts=True)
         return [shingles[counts > 3], counts[counts > 3]]
 
-    repeated = map_batches(texts.select("text"), count_repeated_shingles, "shingle long, count long")
+    repeated = map_batches(texts.select("text"), count_repeated_shingles, "shingle long, count long", _BATCH_BYTES)
     totals = repeated.groupBy("shingle").agg(F.sum("count").alias("count")).where(F.col("count") >= HOT_OCCURRENCES)
     hot = totals.orderBy(F.desc("count"), "shingle").limit(MAX_HOT_SHINGLES).toArrow()
     return pd.Series(numbers(hot["count"]), numbers(hot["shingle"]))

@@ -1,5 +1,6 @@
 """Run array code inside Spark tasks, on Arrow batches of bounded size."""
 
+import gc
 import io
 import threading
 import weakref
@@ -7,13 +8,14 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablehaul.storage import Storage, scratch_path
+from tablehaul.storage import Storage, scratch_path, unique_name
 
 # About a million words of text.
 BATCH_BYTES = 8 << 20
@@ -29,6 +31,11 @@ _WORKER_ENVIRONMENT = {
 _supplied_contexts = weakref.WeakSet()
 _supplying = threading.Lock()
 
+# In a worker: the step that its last task belonged to, and what that step has asked it to remember.
+_step = {"name": None}
+
+Remembered = TypeVar("Remembered")
+
 
 def supply_package(spark: SparkSession) -> None:
     """Send this package and its worker settings to the executors once, so that they need not have it installed."""
@@ -56,6 +63,23 @@ def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
             yield f"{name}/{entry.name}", entry.read_bytes()
 
 
+def remembered(make: Callable[[], Remembered]) -> Remembered:
+    """The one object that a step's tasks share within a worker. It is freed when the worker turns to another step."""
+    if "value" not in _step:
+        pa.default_memory_pool().release_unused()
+        _step["value"] = make()
+    return _step["value"]
+
+
+def _enter_step(name: str) -> None:
+    if _step["name"] != name:
+        _step["name"] = name
+        if _step.pop("value", None) is not None:
+            # An encoder and its cache refer to each other.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+
+
 def bounded(rows: pa.RecordBatch | pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator:
     """``rows`` in consecutive slices of at most ``max_bytes``. A single larger row stays whole."""
     if len(rows) > 1 and rows.nbytes > max_bytes:
@@ -70,9 +94,10 @@ def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Apply ``function``, which returns the columns of ``schema``, to bounded batches of ``rows``."""
-    table = _table_maker(rows.sparkSession, schema)
+    table, step = _table_maker(rows.sparkSession, schema), unique_name()
 
     def run(batches):
+        _enter_step(step)
         for batch in batches:
             for part in bounded(batch, max_bytes):
                 yield from table(function(part)).to_batches()
@@ -83,9 +108,10 @@ def map_batches(
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
     """Apply ``function`` to the rows of each key. The caller sees to it that groups are bounded."""
-    table = _table_maker(rows.sparkSession, schema)
+    table, step = _table_maker(rows.sparkSession, schema), unique_name()
 
     def run(group):
+        _enter_step(step)
         return table(function(group))
 
     run.__name__ = function.__name__
@@ -100,9 +126,10 @@ def map_group_pairs(
     schema: str,
 ) -> DataFrame:
     """Apply ``function`` to the rows of each key on both sides, either of which may have none."""
-    table = _table_maker(left.sparkSession, schema)
+    table, step = _table_maker(left.sparkSession, schema), unique_name()
 
     def run(first, second):
+        _enter_step(step)
         return table(function(first, second))
 
     run.__name__ = function.__name__
