@@ -44,6 +44,9 @@ MAX_DISCOUNTED = 5
 # Discounts do not depend on how many n-grams have this count or a larger one.
 _LARGE_COUNT = MAX_DISCOUNTED + 2
 
+# What is seen less often than this is never taken for frequent.
+_RECURRING = 4
+
 
 def good_turing(frequencies: Sequence[int]) -> np.ndarray:
     """The discounted mass of each small count, where ``frequencies[r]`` n-grams were seen ``r`` times.
@@ -85,6 +88,14 @@ class _Layout:
     def _counts_by_code(self) -> np.ndarray:
         return np.concatenate([[0, self.texts, self.texts], self.words.to_numpy()])
 
+    def phrase_ranks(self, keys: np.ndarray) -> np.ndarray:
+        """The row of ``phrases`` for each key, or -1. Their low bits rule out most keys faster than a look-up."""
+        possible, ranks = np.zeros(1 << 16, bool), np.full(len(keys), -1, np.int32)
+        possible[self.phrases.index.to_numpy().astype(np.uint16)] = True
+        tried = np.flatnonzero(possible.take(keys.view(np.int64) & 0xFFFF))
+        ranks[tried] = self.phrases.index.get_indexer(keys[tried])
+        return ranks
+
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         ranks = self.words.index.get_indexer(hashes)
         return np.where(ranks >= 0, ranks + (END + 1), hashes)
@@ -98,7 +109,7 @@ class _Layout:
         if len(words) > 1:
             keys = np.where(words[0] >= 0, mix(words[1], keys), keys)
         for word in words[2:]:
-            frequent = np.flatnonzero(self.phrases.index.get_indexer(keys) >= 0)
+            frequent = np.flatnonzero(self.phrase_ranks(keys) >= 0)
             keys[frequent] = mix(word[frequent], keys[frequent])
         return bucket(keys, self.shards)
 
@@ -106,14 +117,14 @@ class _Layout:
         """The counts of suffixes, given what one shard has of them."""
         if len(words) == 1:
             return np.where(words[0] >= 0, self._counts_by_code[np.maximum(words[0], 0)], in_shard)
-        ranks = self.phrases.index.get_indexer(gram_keys(words))
+        ranks = self.phrase_ranks(gram_keys(words))
         return np.where(ranks >= 0, pick(self.phrases["count"].to_numpy(), ranks, 0), in_shard)
 
     def at_home(self, words: Sequence[np.ndarray], shards: np.ndarray) -> np.ndarray | slice:
         """Which of the n-grams found in these shards are not accounted for by another."""
         if len(words) == self.order:
             return slice(None)
-        return pick(np.isin(self.phrases["home"], shards), self.phrases.index.get_indexer(gram_keys(words)), True)
+        return pick(np.isin(self.phrases["home"], shards), self.phrase_ranks(gram_keys(words)), True)
 
 
 @dataclass(frozen=True)
@@ -179,7 +190,7 @@ class KatzModel:
             corpus = ngrams.encode_corpus(work, texts, lambda batch: layout.value.encode(batch))
             sizes = work.keep(corpus.drop("codes"))
             codes, schema = corpus.select("row", "codes"), f"records {RECORDS}, backoffs {RECORDS}"
-            matched = ngrams.join_shards(work, codes, gram_requests, self.counts, match_grams, schema)
+            matched = ngrams.join_shards(work, codes, gram_requests, self.counts, match_grams, schema, max_turns=4)
             work.drop(corpus)
             weighed = ngrams.join_shards(
                 work, matched.select("backoffs"), context_requests, self.weights, weigh_contexts, f"records {RECORDS}"
@@ -235,30 +246,39 @@ def _plan_layout(texts: DataFrame, order: int, max_frequent: int) -> tuple[_Layo
 
     A phrase that could crowd a shard recurs within batches, so only those that do are added up to find such phrases.
     """
-    names = [f"word{place}" for place in range(order - 1)]
+    names, shards = [f"word{place}" for place in range(order - 1)], 4 * texts.rdd.getNumPartitions()
 
-    def count_suffixes(batch):
+    def deal_suffixes(batch):
         words, parts = ngrams.windows(*_hashed_tokens(batch["text"]), order - 1), []
         for length in range(1, order):
             suffixes = Groups(gram_keys(words[:length]))
             sizes = suffixes.sizes()
-            chosen = sizes > (0 if length == 1 else 3)
-            suffix = _filled([word[suffixes.rows[chosen]] for word in words[:length]], order - 1)
-            parts.append([np.full(chosen.sum(), length), *suffix, sizes[chosen]])
-            words = [word[(sizes > 3)[suffixes.of_row]] for word in words]
-        return [np.concatenate(column) for column in zip(*parts)]
+            chosen = sizes >= (1 if length == 1 else _RECURRING)
+            parts.append([*_filled([word[suffixes.rows[chosen]] for word in words[:length]], order - 1), sizes[chosen]])
+            recurring = np.flatnonzero((sizes >= _RECURRING)[suffixes.of_row])
+            words = [word[recurring] for word in words]
+        fields = [np.concatenate(field) for field in zip(*parts)]
+        return deal(bucket(gram_keys(fields[:-1]), shards), fields)
+
+    def add_up_suffixes(dealt):
+        *words, counts = unpack_records(dealt["records"], order)
+        *words, counts = summed(words, [counts])
+        # Of the words that do not recur, it only matters how many ``kinds`` have each count.
+        named = (counts >= _RECURRING) | (words[0] == END)
+        lengths = sum(word != NOTHING for word in words)
+        return summed([lengths, *(np.where(named, word, NOTHING) for word in words), counts], [np.ones_like(counts)])
 
     def commonest(suffixes: DataFrame) -> pa.Table:
         return suffixes.orderBy(F.desc("count"), "length", *names).limit(max_frequent).toArrow()
 
     with Workspace(texts.sparkSession, "katz-words") as work:
-        counted = map_batches(texts, count_suffixes, ", ".join(f"{name} long" for name in ("length", *names, "count")))
-        suffixes = work.keep(counted.groupBy("length", *names).agg(F.sum("count").alias("count")))
-        words, is_end = suffixes.where("length = 1"), F.col("word0") == END
-        frequent = commonest(words.where(~is_end))
+        schema = ", ".join(f"{name} long" for name in ("length", *names, "count", "kinds"))
+        suffixes = work.keep(map_groups(map_batches(texts, deal_suffixes, DEALT), "shard", add_up_suffixes, schema))
+        words = suffixes.where("length = 1")
+        frequent = commonest(words.where(~F.col("word0").isin(NOTHING, END)))
         phrases = commonest(suffixes.where(f"length > 1 AND count > {packed.RECORDS_PER_SHARD // 8 + _LARGE_COUNT}"))
-        by_count = words.groupBy(F.least("count", F.lit(_LARGE_COUNT)), is_end)
-        classes = by_count.agg(F.count("*"), F.sum("count")).collect()
+        by_count = words.groupBy(F.least("count", F.lit(_LARGE_COUNT)), F.col("word0") == END)
+        classes = by_count.agg(F.sum("kinds"), F.sum(F.col("kinds") * F.col("count"))).collect()
 
     frequencies, tokens, ends = np.zeros(_LARGE_COUNT + 1, np.int64), 0, 0
     for count, of_ends, kinds, occurrences in classes:
@@ -288,7 +308,7 @@ def _count_grams(texts: DataFrame, layout: Broadcast) -> DataFrame:
         *words, counts = summed(words, [counts])
         frequencies, phrases, occurrences = [], [], []
         for suffixes in map(Groups, list(suffix_keys(words[:-1]))[1:]):
-            totals, ranks = suffixes.sum(counts), layout.value.phrases.index.get_indexer(suffixes.keys)
+            totals, ranks = suffixes.sum(counts), layout.value.phrase_ranks(suffixes.keys)
             frequencies.extend(_frequencies(totals[ranks < 0]))
             phrases.extend(ranks[ranks >= 0])
             occurrences.extend(totals[ranks >= 0])
@@ -342,12 +362,15 @@ def _filled(context: Sequence[np.ndarray], length: int) -> list[np.ndarray]:
 def _suffix_counts(layout: _Layout, stored: pa.Table, words: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The training counts of each n-gram's last word, its last two words, and so on."""
     *seen, seen_counts = unpack_records(stored["records"], layout.order + 1)
-    counts = []
-    for keys in zip(suffix_keys(seen), suffix_keys(words)):
-        grams = Groups(np.concatenate(keys))
-        counts.append(grams.sum(np.pad(seen_counts, (0, len(words[0]))))[grams.of_row[len(seen_counts) :]])
-    shorter = [layout.corpus_counts(words[:length], found) for length, found in enumerate(counts[:-1], 1)]
-    return [*shorter, counts[-1]]
+    rare, rare_words = seen[0] < 0, Groups(seen[0][seen[0] < 0])
+    counts, asked = [np.zeros_like(words[0])], np.flatnonzero(words[0] < 0)
+    counts[0][asked] = pick(rare_words.sum(seen_counts[rare]), rare_words.find(words[0][asked]), 0)
+    _, *middle, (seen_keys, keys) = zip(suffix_keys(seen), suffix_keys(words))
+    for both in middle:
+        grams = Groups(np.concatenate(both))
+        counts.append(grams.sum(np.pad(seen_counts, (0, len(keys))))[grams.of_row[len(seen_counts) :]])
+    shorter = [layout.corpus_counts(words[:length], found) for length, found in enumerate(counts, 1)]
+    return [*shorter, pick(seen_counts, pd.Index(seen_keys).get_indexer(keys), 0)]
 
 
 def _matched_masses(

@@ -39,6 +39,9 @@ LONGEST_RUN = 7
 _FIRST_SHAPE = ngrams.END + LONGEST_RUN + 1
 _FIRST_WORD = _FIRST_SHAPE + 128
 
+# A large corpus is joined with the counts in so many turns.
+_TURNS = 6
+
 # A task works out the probabilities of some 200,000 tokens at a time.
 _INTERPOLATED_BYTES = 2 << 20
 
@@ -144,7 +147,7 @@ class KneserNeyModel:
         with Workspace(documents.sparkSession, "perplexity") as work:
             corpus = ngrams.encode_corpus(work, documents, lambda texts: vocabulary.value.encode(texts))
             codes, schema = corpus.select("row", "codes"), f"records {RECORDS}"
-            costs = ngrams.join_shards(work, codes, gram_requests, self.counts, interpolate, schema)
+            costs = ngrams.join_shards(work, codes, gram_requests, self.counts, interpolate, schema, _TURNS)
             totals = ngrams.totals_by_row(costs, ["cost"], corpus.agg(F.sum("n_tokens")).first()[0] or 0)
             perplexity = F.pow(10.0, F.col("cost") / ngrams.COST_OF_TENFOLD / F.col("n_tokens"))
             scored = corpus.join(totals, "row").withColumn("perplexity", perplexity)
@@ -182,7 +185,7 @@ def train_kneser_ney(trusted: DataFrame, order: int = 3, max_words: int = 30_000
         words = spark.sparkContext.broadcast(_word_probabilities(levels[1].toArrow(), base, discounts[1]))
 
         # Shards are copied to as many tasks as the scored corpus needs, so they are kept small.
-        shards = ngrams.PARTS * shards_for(int(frequencies.sum()))
+        shards = _TURNS * shards_for(int(frequencies.sum()))
         longer = grams.where("length > 1").withColumn("shard", F.expr(f"(gram div {base}) % {base} % {shards}"))
         counts = ngrams.store_shards(map_groups(longer, "shard", _pack_shard, DEALT), "kneser-ney-counts")
     return KneserNeyModel(order, vocabulary, words, discounts, counts, shards)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.llm.support import packed
-from tablehaul.llm.support.arrays import Groups, bucket, mix, numbers
+from tablehaul.llm.support.arrays import Groups, bucket, mix, numbers, rough_order
 from tablehaul.llm.support.packed import DEALT, NUMBERS, deal, pack_numbers, shards_for, unpack_numbers, unpack_records
 from tablehaul.llm.support.tasks import map_batches, map_group_pairs, map_groups
 from tablehaul.llm.support.workspace import Workspace, lasting
@@ -17,8 +17,8 @@ from tablehaul.llm.support.workspace import Workspace, lasting
 # Codes that are no word: the filler of a short context, what precedes a text, and what ends it.
 NOTHING, BEGIN, END = 0, 1, 2
 
-# Shards are stored in this many table partitions, which a large join takes one after another.
-PARTS = 6
+# Shards are stored in this many table partitions, which a large join takes in turns.
+PARTS = 12
 
 # About a million packed codes.
 _PACKED_BATCH_BYTES = 4 << 20
@@ -63,7 +63,7 @@ def gram_keys(words: Sequence[np.ndarray]) -> np.ndarray:
 def summed(words: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> list[np.ndarray]:
     """One record for each distinct combination of ``words``, followed by the sums of ``values``."""
     groups = Groups(gram_keys(words))
-    order = np.argsort(words[0][groups.rows])
+    order = rough_order(words[0][groups.rows])
     rows = groups.rows[order]
     return [*(word[rows] for word in words), *(groups.sum(value)[order] for value in values)]
 
@@ -98,11 +98,13 @@ def join_shards(
     table: DataFrame,
     answer: Callable[[pa.Table, pa.Table], Sequence],
     schema: str,
+    max_turns: int = 1,
 ) -> DataFrame:
     """Bring the records that ``requests`` makes of ``source`` to their shards of ``table``, and ``answer`` them there.
 
     A shard that is asked more than one task holds is copied to several lanes, so hot n-grams are split. A join with
-    more lanes than cores takes the table's partitions in turns, so only a share of it is ever in shuffle files.
+    more lanes than cores takes the table's partitions in up to ``max_turns`` turns, so only a share of it is ever in
+    shuffle files.
     """
 
     def count_requests(batch):
@@ -112,7 +114,7 @@ def join_shards(
     loads = map_batches(source, count_requests, "shard long, load long", _PACKED_BATCH_BYTES)
     lanes = work.keep(loads.groupBy("shard").agg(F.ceil(F.sum("load") / packed.RECORDS_PER_SHARD / 1.5).alias("lanes")))
     tasks = lanes.agg(F.sum("lanes")).first()[0] or 0
-    turns = min(PARTS, max(1, tasks // source.sparkSession.sparkContext.defaultParallelism))
+    turns = min(max_turns, max(1, tasks // source.sparkSession.sparkContext.defaultParallelism))
 
     def take_turn(turn: int) -> DataFrame:
         def deal_requests(batch):

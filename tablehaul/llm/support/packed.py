@@ -17,6 +17,7 @@ from tablehaul.llm.support.arrays import (
     eight_byte_view,
     flat_bytes,
     list_column,
+    rough_order,
     run_bounds,
     whole,
 )
@@ -88,5 +89,5 @@ def deal(shards: np.ndarray, fields: Sequence[np.ndarray]) -> list:
 
 
 def by_first_field(fields: Sequence[np.ndarray]) -> list[np.ndarray]:
-    order = np.argsort(fields[0])
+    order = rough_order(fields[0])
     return [field[order] for field in fields]
