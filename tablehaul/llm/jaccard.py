@@ -36,8 +36,8 @@ def jaccard_join(documents: DataFrame, width: int = 5, threshold: float = 0.8, c
 
     Words are runs of anything but space and U+0009 to U+000D, with A to Z in lower case. A text of fewer words is one
     shingle. A null or wordless text has an empty set and links with nothing. Returns for each ``doc_id`` its
-    ``n_shingles`` and ``component_id``, the smallest id that links lead to. Rows without an id are left out, and rows
-    that repeat one are one document with the shingles of all. Other columns are ignored.
+    ``n_shingles`` and ``component_id``, the smallest id that links lead to. Rows without an id are left out, and a
+    repeated id counts once, with the greatest of its texts. Other columns are ignored.
 
     Where very many blocks share a prefix shingle, as in a large family of near copies, each is first compared with one
     of them, and afterwards only with the blocks that this has not connected it to. No component is lost by that. With

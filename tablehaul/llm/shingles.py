@@ -1,6 +1,6 @@
 """Each document's set of word shingles, ordered from the rarest in the corpus to the most common.
 
-Shingles are told apart by 64-bit hashes. Those that no other document has are only counted, since they can be in no
+Shingles are told apart by 63-bit hashes. Those that no other document has are only counted, since they can be in no
 intersection. The others get small numbers, which take half the room.
 """
 
@@ -34,9 +34,6 @@ HOT_OCCURRENCES = 1000
 _BYTES_PER_WORD = 6
 _BATCH_BYTES = 4 << 20
 
-# In place of a shingle, this marks a record that counts the shingles which only its document has.
-_OWN = 0
-
 
 def required_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     """How many shingles a set of this size shares with any set that is similar to it, at least."""
@@ -44,7 +41,7 @@ def required_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all runs of ``width`` words, and how many each text has. Fewer words make a single shingle."""
+    """Negative hashes of all runs of ``width`` words, and how many each text has. Fewer words make one shingle."""
     words = lower_case_words(texts)
     lengths = np.diff(words.bounds)
     hashes = np.insert(words.hashes(), np.repeat(words.bounds[1:], width - 1), 0)
@@ -53,7 +50,8 @@ def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     for place in range(width):
         shingles = mix(hashes[place : place + windows], shingles)
     counts = np.maximum(lengths - width + 1, np.sign(lengths))
-    return shingles[ranges(bounds_of(lengths + width - 1)[:-1], counts)].view(np.int64), counts
+    inside_texts = shingles[ranges(bounds_of(lengths + width - 1)[:-1], counts)]
+    return inside_texts.view(np.int64) | np.iinfo(np.int64).min, counts
 
 
 def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -64,46 +62,44 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
     ``anchor`` is the least hash in the rarer half of the shared shingles, on which similar documents tend to agree.
     """
     texts = documents.select(doc_id(), whole_text()).where(F.col("doc_id").isNotNull())
-    shards = shards_for((texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_WORD)).first()[0] or 0) // _BYTES_PER_WORD)
+    rows, ids, size = texts.agg(F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))).first()
+    if rows > ids:
+        texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    shards = shards_for(rows + (size or 0) // _BYTES_PER_WORD)
     hot = documents.sparkSession.sparkContext.broadcast(_hot_shingles(texts, width))
 
     def deal_shingles(batch):
-        ids = numbers(batch["doc_id"])
+        """Records of an id and either a shingle, which is negative, or the size of its set."""
         shingles, counts = shingles_of(batch["text"], width)
-        # A document without shingles is passed on under a mark, so that it has a row in the end.
-        ids = np.concatenate([np.repeat(ids, counts), ids[counts == 0]])
-        shingles = np.pad(shingles, (0, len(ids) - len(shingles)), constant_values=_OWN)
-        keys = shingles.view(np.uint64).copy()
-        spread = np.flatnonzero((hot.value.index.get_indexer(shingles) >= 0) | (shingles == _OWN))
+        ids, holders = numbers(batch["doc_id"]), np.repeat(np.arange(len(batch)), counts)
+        once = ~pd.Index(mix(holders, shingles.view(np.uint64))).duplicated()
+        values = np.concatenate([shingles[once], np.bincount(holders[once], minlength=len(batch))])
+        ids, keys = np.concatenate([ids[holders[once]], ids]), mix(values)
+        spread = np.flatnonzero((hot.value.index.get_indexer(values) >= 0) | (values >= 0))
         keys[spread] = mix(ids[spread])
-        # What a document repeats is sent once.
-        once = np.flatnonzero(~pd.Index(mix(ids, shingles.view(np.uint64))).duplicated())
-        return deal(bucket(keys[once], shards), [ids[once], shingles[once]])
+        return deal(bucket(keys, shards), [ids, values])
 
     def count_documents(dealt):
-        ids, shingles = unpack_records(dealt["records"], 2)
-        once = ~pd.Index(mix(ids, shingles.view(np.uint64))).duplicated()
-        ids, shingles = ids[once], shingles[once]
-        kinds, holders = Groups(shingles), Groups(ids)
-        ranks = hot.value.index.get_indexer(kinds.keys)
-        frequencies = np.where(ranks >= 0, pick(hot.value.to_numpy(), ranks, 0), kinds.sizes()) * (kinds.keys != _OWN)
+        """Records of an id and either a shared shingle's number and frequency, or 0 and the size of its set."""
+        ids, values = unpack_records(dealt["records"], 2)
+        kinds = Groups(values)
+        ranks, is_size = hot.value.index.get_indexer(kinds.keys), kinds.keys >= 0
+        frequencies = np.where(ranks >= 0, pick(hot.value.to_numpy(), ranks, 0), kinds.sizes())
         # Numbers in the order of the hashes are the same when a task is repeated, and no two shards share one.
-        numbered = np.flatnonzero((frequencies > 1) & (ranks < 0))
+        numbered = np.flatnonzero((frequencies > 1) & (ranks < 0) & ~is_size)
         first = len(hot.value) + dealt["shard"][0].as_py()
         ranks[numbered[np.argsort(kinds.keys[numbered])]] = first + shards * np.arange(len(numbered))
 
-        frequencies = frequencies[kinds.of_row]
-        shared = np.flatnonzero(frequencies > 1)
-        own = [holders.keys, np.full_like(holders.keys, _OWN), holders.sum((frequencies == 1).astype(np.int64))]
-        postings = [ids[shared], _OWN + 1 + ranks[kinds.of_row[shared]], frequencies[shared]]
-        fields = by_first_field([np.concatenate(pair) for pair in zip(own, postings)])
+        sent = np.flatnonzero((is_size | (frequencies > 1))[kinds.of_row])
+        of_sent, counts = kinds.of_row[sent], np.where(is_size, kinds.keys, frequencies)
+        fields = by_first_field([ids[sent], ranks[of_sent] + 1, counts[of_sent]])
         return deal(bucket(mix(fields[0] >> 3), shards), fields)
 
     def order_sets(dealt):
         ids, shingles, counts = unpack_records(dealt["records"], 3)
-        holders, is_shared = Groups(ids), shingles != _OWN
+        holders, is_shared = Groups(ids), shingles > 0
         shared_sizes = holders.sum(is_shared.astype(np.int64))
-        sizes = shared_sizes + holders.sum(np.where(is_shared, 0, counts))
+        sizes = holders.sum(np.where(is_shared, 0, counts))
         prefix_sizes = np.clip(shared_sizes - required_overlap(sizes, threshold) + 1, 0, shared_sizes)
         shared_sizes[prefix_sizes == 0] = 0
 

@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -11,10 +11,10 @@ from tests.llm.corpus import ODD_ROWS, components_of, prose, words_of
 
 
 def by_brute_force(rows, width, percent):
-    sets = defaultdict(set)
-    for doc_id, text in rows:
+    sets = {}
+    for doc_id, text in sorted(rows, key=lambda row: row[1] or ""):
         words = words_of(text, lower=True)
-        sets[doc_id] |= {
+        sets[doc_id] = {
             tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))
         }
     sets.pop(None, None)
@@ -43,7 +43,9 @@ def corpus():
     texts = [text for seed in range(10, 30) for text in near_copies(seed, seed % 7 + 1, 8 * seed)]
     texts += near_copies(5, 150) + [f"{prose(6, 60)} {prose(seed, seed % 12)}" for seed in range(40)]
     texts += ["two words", "TWO  words", "two words more", "", prose(0, 30_000) + " and one more"]
-    return [*zip(random.Random(0).sample(range(100, 10_000), len(texts)), texts), *ODD_ROWS]
+    return [
+        *zip(random.Random(0).sample(range(100, 10_000), len(texts)), texts), *ODD_ROWS, (50, "one"), (50, "two words")
+    ]
 
 
 @pytest.fixture
