@@ -35,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that a similarity of 0.8 between five-word shingles connects."""
     firsts = jaccard_join(docs, width=5, threshold=0.8).where("doc_id = component_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     rows = _having_ids(docs, firsts).select("doc_id", F.struct("*").alias("row"))
     return rows.withColumn("place", place).where("place = 1").select("row.*")
 
