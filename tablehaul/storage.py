@@ -45,10 +45,13 @@ class Storage:
         return {status.getPath().toString(): status.getLen() for status in found if status.isFile()}
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode("utf-8-sig")
+
+    def read_bytes(self, path: str) -> bytes:
         system, located = self._locate(path)
         stream = system.open(located)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
