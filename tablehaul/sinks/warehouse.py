@@ -157,7 +157,7 @@ class Table(Target):
             self.replace(self.read().to(schema).unionByName(rows))
         else:
             stored = _with_derived(rows, self._partitioning(layout)).to(self._columns())
-            stored.write.insertInto(str(self.entry))
+            _clustered(stored, layout.partition_by).write.insertInto(str(self.entry))
 
     def delete_matched(self, other: DataFrame, keys: Sequence[str]) -> None:
         """Delete the rows whose key occurs in ``other``."""
@@ -315,9 +315,8 @@ class TableDraft(Draft):
     def _write(self, rows: DataFrame) -> None:
         rows = _with_derived(rows, self._partitioning)
         self._schema = self._schema or rows.schema.toNullable()
-        if self._partitioning and not self._arranged:
-            # Otherwise every task writes a file into every partition. Large partitions are still split.
-            rows = rows.hint("rebalance", *map(column, self._partitioning))
+        if not self._arranged:
+            rows = _clustered(rows, self._partitioning)
         try:
             rows.write.parquet(self._folder.path, mode="append", partitionBy=list(self._partitioning) or None)
         except Exception:
@@ -359,6 +358,11 @@ class TableDraft(Draft):
         return F.array_contains(listed, self._partition_values())
 
 
+def _clustered(rows: DataFrame, partition_by: Collection[str]) -> DataFrame:
+    """Without this every task writes a file into every partition. Large partitions are still split."""
+    return rows.hint("rebalance", *map(column, partition_by)) if partition_by else rows
+
+
 def _with_derived(rows: DataFrame, partitioning: Mapping[str, str | None]) -> DataFrame:
     derived = {name: sql for name, sql in partitioning.items() if sql}
     if not derived:

@@ -177,6 +177,13 @@ def test_a_small_upsert_costs_no_shuffle_of_keys_and_no_statement_per_partition(
     assert (table.count(), len(table.read().inputFiles())) == (3000, 31)
 
 
+def test_an_append_adds_one_file_to_each_small_partition_however_many_tasks_read_it(spark, warehouse):
+    table = warehouse.table("numbers", {"part": "id % 6"})
+    table.replace(spark.range(6))
+    table.append(spark.range(6, 3000, numPartitions=20))
+    assert (table.count(), len(table.read().inputFiles())) == (3000, 12)
+
+
 def test_compacting_merges_small_files_splits_large_ones_and_frees_its_own(spark, warehouse):
     def numbers(start, end, part):
         return spark.range(start, end, numPartitions=1).select(
