@@ -1,6 +1,9 @@
 """The text normalisation of a SentencePiece model, keeping for every byte the place in the source that it came from."""
 
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +15,14 @@ SPACE_MARK = "▁"
 
 
 class CharacterMap:
-    """A compiled character map: the byte length of a double-array trie, that trie, and NUL-terminated replacements."""
+    """A compiled character map: the byte length of a double-array trie, that trie, and NUL-terminated replacements.
 
-    def __init__(self, compiled: bytes):
+    A model's user-defined ``symbols`` go before the keys of the map, and stay as they are.
+    """
+
+    def __init__(self, compiled: bytes, symbols: Collection[bytes] = ()):
+        longest_first = b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
+        self._symbol_ahead = re.compile(b"(?=(%b))" % longest_first) if symbols else None
         trie_bytes = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled[4 : 4 + trie_bytes], "<u4").astype(np.int64)
         # The bit fields of a unit of the trie.
@@ -34,17 +42,26 @@ class CharacterMap:
             return starts, starts, ends - starts
         limits = bounds[np.searchsorted(bounds, starts, "right")]
         key_ends, values = self._longest_keys(data, starts, limits)
+        if self._symbol_ahead:
+            symbol_starts, symbol_ends = self._longest_symbols(data.tobytes(), bounds)
+            verbatim = np.searchsorted(starts, symbol_starts)
+            key_ends[verbatim], values[verbatim] = symbol_ends, -1
 
         parts, covered = np.ones(len(starts), bool), 0
         for character in np.flatnonzero(key_ends > ends):
             if starts[character] >= covered:
                 covered = key_ends[character]
                 parts[character + 1 : np.searchsorted(starts, covered)] = False
-        sources, lengths, mapped = starts.copy(), ends - starts, np.flatnonzero(values >= 0)
+        sources, lengths, mapped = starts.copy(), np.maximum(ends, key_ends) - starts, np.flatnonzero(values >= 0)
         sources[mapped] = len(data) + values[mapped]
         lengths[mapped] = self._terminators[np.searchsorted(self._terminators, values[mapped])] - values[mapped]
         return starts[parts], sources[parts], lengths[parts]
 
+    def _longest_symbols(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        """The starts and the ends of the longest symbols at all places, also where they overlap."""
+        spans = [found.span(1) for text in pairwise(bounds) for found in self._symbol_ahead.finditer(data, *text)]
+        return np.array(spans, np.int64).reshape(-1, 2).T
+
     def _longest_keys(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all starts at once: where the longest key ends, and its value or -1."""
         key_ends, values = starts.copy(), np.full(len(starts), -1)

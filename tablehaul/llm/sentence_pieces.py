@@ -20,7 +20,7 @@ from tablehaul.llm.support.token_cache import TokenCache
 
 # Field numbers and values in the protocol buffer of a model.
 _PIECE, _TRAINER, _NORMALISER = 1, 2, 3
-_PIECE_TYPE, _USER_DEFINED = 3, 4
+_PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
 _MODEL_TYPE, _BPE, _SPACE_AS_SUFFIX = 3, 2, 24
 _CHARACTER_MAP, _ADDS_FIRST_SPACE, _DROPS_EXTRA_SPACES, _ESCAPES_SPACES = 2, 3, 4, 5
 
@@ -73,8 +73,9 @@ class PieceEncoder:
 
     def __init__(self, model: bytes):
         settings = _settings(model, _NORMALISER)
+        compiled_map = settings.get(_CHARACTER_MAP, b"")
         self._normaliser = Normaliser(
-            CharacterMap(settings.get(_CHARACTER_MAP, b"")),
+            CharacterMap(compiled_map, _user_symbols(model) if compiled_map else ()),
             bool(settings.get(_ADDS_FIRST_SPACE, True)),
             bool(settings.get(_DROPS_EXTRA_SPACES, True)),
         )
@@ -132,13 +133,18 @@ def _check_supported(model: bytes) -> None:
     marks_spaces = normaliser.get(_ESCAPES_SPACES, True) and processor.piece_to_id(SPACE_MARK) != processor.unk_id()
     if not marks_spaces or _settings(model, _TRAINER).get(_SPACE_AS_SUFFIX):
         raise ValueError("only models that mark spaces at the start of a piece are supported")
-    pieces = (_fields(piece) for number, piece, _ in _fields(model) if number == _PIECE)
-    if normaliser.get(_CHARACTER_MAP) and any(field[:2] == (_PIECE_TYPE, _USER_DEFINED) for field in chain(*pieces)):
-        raise ValueError("user-defined symbols are not supported together with a character map")
+
+
+def _user_symbols(model: bytes) -> list[bytes]:
+    pieces = (_values(piece) for number, piece, _ in _fields(model) if number == _PIECE)
+    return [piece[_PIECE_TEXT] for piece in pieces if piece.get(_PIECE_TYPE) == _USER_DEFINED]
 
 
 def _settings(model: bytes, section: int) -> dict:
-    message = b"".join(value for number, value, _ in _fields(model) if number == section)
+    return _values(b"".join(value for number, value, _ in _fields(model) if number == section))
+
+
+def _values(message: bytes) -> dict:
     return {number: value for number, value, _ in _fields(message)}
 
 

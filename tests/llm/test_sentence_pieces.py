@@ -22,6 +22,13 @@ DROP_EXTRA_SPACES, NO_FIRST_SPACE, SPACE_AS_SUFFIX = b"\x1a\x02\x20\x01", b"\x1a
 # Characters that the maps delete, expand, compose or turn into spaces.
 TRICKY = st.text("ae AÉ▁\t\n\x00\x01\u0301\u0323\u00a0\u00a8\u200b\u3000ﬁ㍿ｶﾞ\u1100\u1161\u11a8ﷺ😀𪚥", max_size=14)
 
+# User-defined symbols that a character map would change, that overlap, or of which one starts another.
+SYMBOLS = ["<SEP>", "<SEP>É", "P>ﬁ", "ＡＢ", "\t\t", "㍿"]
+WITH_SYMBOLS = b"".join(
+    b"\x0a%c\x0a%c%b\x18\x04" % (len(symbol) + 4, len(symbol), symbol) for symbol in map(str.encode, SYMBOLS)
+)
+AROUND_SYMBOLS = st.lists(st.sampled_from([*SYMBOLS, *"<SEP>ÉﬁＡＢ \t\u0301"]) | TRICKY, max_size=8).map("".join)
+
 
 @cache
 def variant(character_map, overrides):
@@ -38,7 +45,20 @@ def variant(character_map, overrides):
 @settings(deadline=None, max_examples=150)
 @given(texts=st.lists(TRICKY | st.text(), min_size=1, max_size=5))
 def test_ids_and_spans_equal_the_librarys(character_map, overrides, texts):
-    library, encoder = variant(character_map, overrides)
+    assert_encodes_like_the_library(*variant(character_map, overrides), texts)
+
+
+@pytest.mark.parametrize("overrides", [b"", DROP_EXTRA_SPACES])
+@pytest.mark.parametrize("character_map", [None, "nmt_nfkc_cf"])
+@settings(deadline=None, max_examples=150)
+@given(texts=st.lists(AROUND_SYMBOLS, min_size=1, max_size=5))
+def test_user_defined_symbols_escape_the_character_map(character_map, overrides, texts):
+    library, encoder = variant(character_map, overrides + WITH_SYMBOLS)
+    assert "<SEP>" in library.encode_as_pieces("A<SEP>B")
+    assert_encodes_like_the_library(library, encoder, texts)
+
+
+def assert_encodes_like_the_library(library, encoder, texts):
     *columns, bounds = encoder.encode(pa.array(texts))
     for text, ids, starts, ends in zip(texts, *(np.split(column, bounds[1:-1]) for column in columns), strict=True):
         expected = library.encode_as_offset_mapping(text)
