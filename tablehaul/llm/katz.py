@@ -24,11 +24,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.llm.support import ngrams, packed
 from tablehaul.llm.support.arrays import Groups, bucket, mix, numbers, pick
+from tablehaul.llm.support.model_files import load_model, save_model
 from tablehaul.llm.support.ngrams import END, NOTHING, cost, gram_keys, suffix_keys, summed
 from tablehaul.llm.support.packed import DEALT, RECORDS, by_first_field, deal, pack_records, shards_for, unpack_records
 from tablehaul.llm.support.tasks import map_batches, map_groups
@@ -150,6 +151,34 @@ class KatzModel:
     layout: Broadcast
     discounts: _Discounts
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, from which any later session can ``load`` it."""
+        layout = self.layout.value
+        values = {
+            "order": layout.order,
+            "shards": layout.shards,
+            "texts": layout.texts,
+            "tokens": self.tokens,
+            "vocabulary": self.vocabulary,
+            "words": layout.words.index,
+            "word_counts": layout.words,
+            "phrases": layout.phrases.index,
+            "phrase_counts": layout.phrases["count"],
+            "phrase_homes": layout.phrases["home"],
+            "masses": self.discounts.masses,
+            "unknown": self.discounts.unknown,
+        }
+        save_model(self.counts.sparkSession, path, "katz", values, counts=self.counts, weights=self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        saved = load_model(spark, path, "katz")
+        words = pd.Series(saved["word_counts"], saved["words"])
+        phrases = pd.DataFrame({"count": saved["phrase_counts"], "home": saved["phrase_homes"]}, saved["phrases"])
+        layout = spark.sparkContext.broadcast(_Layout(saved["order"], saved["shards"], saved["texts"], words, phrases))
+        discounts = _Discounts(list(saved["masses"]), saved["unknown"])
+        return cls(saved["counts"], saved["weights"], saved["tokens"], saved["vocabulary"], layout, discounts)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Score the whole ``text`` of every row.
 

@@ -19,11 +19,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.llm.support import ngrams
 from tablehaul.llm.support.arrays import Groups, mix, numbers, owners, pick, run_bounds, whole
+from tablehaul.llm.support.model_files import load_model, save_model
 from tablehaul.llm.support.packed import DEALT, RECORDS, by_first_field, pack_records, shards_for, unpack_records
 from tablehaul.llm.support.tasks import bounded, map_batches, map_groups
 from tablehaul.llm.support.texts import split_words, whole_text
@@ -114,6 +115,24 @@ class KneserNeyModel:
     counts: DataFrame
     shards: int
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, from which any later session can ``load`` it."""
+        values = {
+            "order": self.order,
+            "shards": self.shards,
+            "words": self.vocabulary.value.hashes,
+            "probabilities": self.word_probabilities.value,
+            "discounts": [self.discounts[length] for length in range(1, self.order + 1)],
+        }
+        save_model(self.counts.sparkSession, path, "kneser-ney", values, counts=self.counts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KneserNeyModel":
+        saved, broadcast = load_model(spark, path, "kneser-ney"), spark.sparkContext.broadcast
+        vocabulary, probabilities = broadcast(Vocabulary(saved["words"])), broadcast(saved["probabilities"])
+        discounts = dict(enumerate(saved["discounts"], 1))
+        return cls(saved["order"], vocabulary, probabilities, discounts, saved["counts"], saved["shards"])
+
     def word_perplexity(self) -> float:
         """The perplexity of a word without any context."""
         probabilities = self.word_probabilities.value[ngrams.END :]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.kneser_ney import train_kneser_ney
+from tablehaul.llm.kneser_ney import KneserNeyModel, train_kneser_ney
 from tablehaul.llm.support.skew import look_up
 from tablehaul.llm.support.texts import doc_id, sample_by_id, whole_text
 from tablehaul.llm.support.workspace import Workspace, lasting
@@ -11,6 +11,9 @@ from tablehaul.llm.support.workspace import Workspace, lasting
 # Quantiles come from a histogram of all documents, with this many bins for each doubling of the perplexity.
 BINS_PER_DOUBLING = 256
 
+# By default a document is rejected above six times the median perplexity of its language.
+QUANTILE, TOLERANCE = 0.5, 6.0
+
 
 def classify_quality(
     documents: DataFrame,
@@ -18,8 +21,8 @@ def classify_quality(
     *,
     max_trusted: int = 10_000,
     order: int = 3,
-    quantile: float = 0.5,
-    tolerance: float = 6.0,
+    quantile: float = QUANTILE,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Judge the whole ``text`` of every row by its perplexity under a Kneser-Ney model.
 
@@ -34,15 +37,32 @@ def classify_quality(
     at the threshold are kept, and so are those of a language that has no threshold, and all with words when no trusted
     text is given. Other columns are ignored.
     """
-    if not 0 < quantile <= 1:
-        raise ValueError("the quantile must be above 0 and at most 1")
+    _check_quantile(quantile)
     with Workspace(documents.sparkSession, "quality") as work:
         sample = work.keep(sample_by_id(trusted_ids.select(doc_id()).distinct(), max_trusted))
-        texts = documents.select(doc_id(), F.col("lang").cast("string"), whole_text())
-        texts = texts.join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
-        model = train_kneser_ney(texts.where("trusted"), order)
-        scored = model.perplexities(texts).withColumn("language", F.struct("lang"))
+        texts = _texts(documents).join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
+        return _verdicts(texts, train_kneser_ney(texts.where("trusted"), order), quantile, tolerance)
+
+
+def judge_quality(
+    documents: DataFrame, model: KneserNeyModel, *, quantile: float = QUANTILE, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """As ``classify_quality``, with a ``model`` of trusted text from elsewhere. Thresholds come from ``documents``."""
+    _check_quantile(quantile)
+    return _verdicts(_texts(documents).withColumn("trusted", F.lit(None).cast("boolean")), model, quantile, tolerance)
+
+
+def _check_quantile(quantile: float) -> None:
+    if not 0 < quantile <= 1:
+        raise ValueError("the quantile must be above 0 and at most 1")
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(doc_id(), F.col("lang").cast("string"), whole_text())
+
 
+def _verdicts(texts: DataFrame, model: KneserNeyModel, quantile: float, tolerance: float) -> DataFrame:
+    scored = model.perplexities(texts).withColumn("language", F.struct("lang"))
     has_words = F.col("n_tokens") > 1
     # A text is known by heart if its contexts take away over half of what is uncertain about a single word.
     unfamiliar = F.col("trusted").isNull() & (F.col("perplexity") ** 2 >= model.word_perplexity())

@@ -8,7 +8,7 @@ addressed. A text's score is the probability that its strongest hits and the sha
 import math
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablehaul.llm.lexicon import FuzzyLexicon, allowed_edits
 from tablehaul.llm.support.arrays import Groups, mix, numbers, owners, run_bounds
+from tablehaul.llm.support.model_files import load_model, save_model
 from tablehaul.llm.support.tasks import bounded, map_batches, supply_package
 from tablehaul.llm.support.texts import doc_id, sample_by_id, split_words, whole_text
 from tablehaul.llm.support.workspace import Workspace
@@ -110,6 +111,14 @@ class ToxicityModel:
         edits = [allowed_edits(term) * (worth > 0) for term, worth in zip(self.terms, self.misspelled_evidence)]
         return FuzzyLexicon(self.terms, edits)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, from which any later session can ``load`` it."""
+        save_model(spark, path, "toxicity", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        return cls(**{name: np.asarray(value).tolist() for name, value in load_model(spark, path, "toxicity").items()})
+
     def assessment(self, spark: SparkSession) -> Column:
         """A struct of the ``score`` of the column ``text``, from 0 to 1, and its numbers of hits."""
         supply_package(spark)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablehaul.llm import jobs
-from tablehaul.llm.katz import MAX_DISCOUNTED, RESERVE, UNIT, good_turing, train_katz
+from tablehaul.llm.katz import MAX_DISCOUNTED, RESERVE, UNIT, KatzModel, good_turing, train_katz
+from tests.expected import bag
 from tests.llm.corpus import ODD_ROWS, WORDS, prose, words_of
 
 BEGIN, END, UNKNOWN = "\tbegin", "\tend", "\tunknown"
@@ -83,8 +84,18 @@ def test_a_phrase_that_ends_a_third_of_all_trigrams_crowds_no_shard(documents, s
     assert len(sizes) == 9 and max(sizes) < 1.2 * min(sizes)
 
 
-def test_empty_tables(documents):
-    model = train_katz(documents([]))
+def test_a_saved_model_scores_alike_from_its_own_files(spark, documents, small_shards, tmp_path):
+    model = train_katz(documents(list(enumerate([*map(prose, range(1, 40)), *["to the"] * 450]))), max_frequent=25)
+    model.save(str(tmp_path))
+    loaded, unseen = KatzModel.load(spark, str(tmp_path)), documents([(1, f"to the {prose(99)}"), (2, None)])
+    assert len(loaded.layout.value.phrases)
+    assert all(str(tmp_path) in path for table in (loaded.counts, loaded.weights) for path in table.inputFiles())
+    assert bag(loaded.score(unseen)) == bag(model.score(unseen))
+
+
+def test_empty_tables(spark, documents, tmp_path):
+    train_katz(documents([])).save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     assert model.score(documents([(1, "two words")])).collect() == [(1, 3, 0, 0.0, 0.0)]
     assert model.score(documents([])).isEmpty()
 

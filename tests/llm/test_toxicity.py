@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tablehaul.llm import jobs
 from tablehaul.llm.lexicon import FuzzyLexicon
-from tablehaul.llm.toxicity import TOXIC_SCORE, train_toxicity
+from tablehaul.llm.toxicity import TOXIC_SCORE, ToxicityModel, train_toxicity
 from tablehaul.session import report_frame
 from tests.expected import data_folder, plan_of
 from tests.llm.corpus import ODD_ROWS, prose
@@ -103,6 +103,14 @@ def test_given_terms_need_no_labels_and_tables_may_be_empty(documents, frame):
     assert blank.score(documents([])).isEmpty()
 
 
+def test_a_model_is_loaded_as_it_was_saved_and_is_never_overwritten(spark, model, tmp_path):
+    for name, saved in {"learnt": model, "blank": ToxicityModel([], [], [], [], -2.0)}.items():
+        saved.save(spark, str(tmp_path / name))
+        assert ToxicityModel.load(spark, str(tmp_path / name)) == saved
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path / "blank"))
+
+
 def test_the_job_meets_held_out_labels(spark):
     folder = data_folder("sf0.1")
     rows = jobs.toxicity_scores(spark, folder).join(jobs.read(spark, folder, "labels"), "doc_id").collect()
