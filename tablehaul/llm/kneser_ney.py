@@ -11,21 +11,32 @@ the run, since a model of a few words cannot otherwise tell a stutter from an en
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.llm.support import ngrams
 from tablehaul.llm.support.arrays import Groups, mix, numbers, owners, pick, run_bounds, whole
+from tablehaul.llm.support.families import family_keys
 from tablehaul.llm.support.model_files import load_model, save_model
-from tablehaul.llm.support.packed import DEALT, RECORDS, by_first_field, pack_records, shards_for, unpack_records
+from tablehaul.llm.support.packed import (
+    DEALT,
+    NUMBERS,
+    RECORDS,
+    by_first_field,
+    pack_numbers,
+    pack_records,
+    shards_for,
+    unpack_records,
+)
 from tablehaul.llm.support.tasks import bounded, map_batches, map_groups
 from tablehaul.llm.support.texts import split_words, whole_text
 from tablehaul.llm.support.workspace import Workspace, lasting
@@ -40,6 +51,12 @@ LONGEST_RUN = 7
 _FIRST_SHAPE = ngrams.END + LONGEST_RUN + 1
 _FIRST_WORD = _FIRST_SHAPE + 128
 
+# Trusted texts are dealt into so many folds, numbered from 1. Model ``i`` leaves out fold ``i``, so model 0 has all.
+FOLDS = 4
+
+# A task encodes so much text at a time.
+_ENCODED_BYTES = 2 << 20
+
 # A large corpus is joined with the counts in so many turns.
 _TURNS = 6
 
@@ -133,44 +150,9 @@ class KneserNeyModel:
         discounts = dict(enumerate(saved["discounts"], 1))
         return cls(saved["order"], vocabulary, probabilities, discounts, saved["counts"], saved["shards"])
 
-    def word_perplexity(self) -> float:
-        """The perplexity of a word without any context."""
-        probabilities = self.word_probabilities.value[ngrams.END :]
-        return float(np.exp(-probabilities @ np.log(probabilities)))
-
     def perplexities(self, documents: DataFrame) -> DataFrame:
         """``documents`` with ``n_tokens`` (words and one end) and ``perplexity`` in place of a non-null ``text``."""
-        order, shards, discounts = self.order, self.shards, self.discounts
-        vocabulary, word_probabilities, base = self.vocabulary, self.word_probabilities, self.vocabulary.value.size
-
-        def gram_requests(batch):
-            rows, *words = ngrams.corpus_windows(batch, order)
-            return words[1] % shards, [rows, *words]
-
-        def interpolate(asked, stored):
-            grams, lengths, counts = unpack_records(stored["records"], 3)
-            levels = [
-                _Level(grams[lengths == length], counts[lengths == length], discounts[length], base)
-                for length in range(2, order + 1)
-            ]
-            costs = [pa.array([], asked["records"].type)]
-            for records in bounded(whole(asked["records"]), _INTERPOLATED_BYTES):
-                rows, *words = unpack_records(records, 1 + order)
-                grams, probabilities = words[0], word_probabilities.value[words[0]]
-                for place, level in enumerate(levels, 1):
-                    grams = grams + words[place] * base**place
-                    probabilities = level.interpolate(grams, probabilities)
-                costs.append(pack_records(ngrams.summed([rows], [ngrams.cost(probabilities)])).cast(costs[0].type))
-            return [pa.concat_arrays(costs)]
-
-        with Workspace(documents.sparkSession, "perplexity") as work:
-            corpus = ngrams.encode_corpus(work, documents, lambda texts: vocabulary.value.encode(texts))
-            codes, schema = corpus.select("row", "codes"), f"records {RECORDS}"
-            costs = ngrams.join_shards(work, codes, gram_requests, self.counts, interpolate, schema, _TURNS)
-            totals = ngrams.totals_by_row(costs, ["cost"], corpus.agg(F.sum("n_tokens")).first()[0] or 0)
-            perplexity = F.pow(10.0, F.col("cost") / ngrams.COST_OF_TENFOLD / F.col("n_tokens"))
-            scored = corpus.join(totals, "row").withColumn("perplexity", perplexity)
-            return lasting(scored.drop("row", "codes", "cost"), "perplexities")
+        return _perplexities([self], lambda texts: np.zeros(len(texts), np.int64), documents)
 
 
 def train_kneser_ney(trusted: DataFrame, order: int = 3, max_words: int = 30_000, min_texts: int = 3) -> KneserNeyModel:
@@ -178,48 +160,159 @@ def train_kneser_ney(trusted: DataFrame, order: int = 3, max_words: int = 30_000
 
     The vocabulary is the ``max_words`` most widespread among the words that occur in at least ``min_texts`` texts.
     """
-    if order < 2 or (_FIRST_WORD + max_words) ** order >= 1 << 63:
-        raise ValueError("the order must be at least 2, and (max_words + 138) ** order below 2 ** 63")
+    with Workspace(trusted.sparkSession, "kneser-ney") as work:
+        return _train(work, work.keep(_with_families(trusted)), 1, order, max_words, min_texts)[0]
+
+
+def held_out_perplexities(
+    documents: DataFrame, trusted: DataFrame, order: int = 3, max_words: int = 30_000, min_texts: int = 3
+) -> DataFrame:
+    """As ``train_kneser_ney(trusted).perplexities(documents)``, for ``documents`` that may hold the trusted texts.
+
+    A model finds what it has learnt from far too likely. So a text of the same family as a trusted one is scored by a
+    model that is trained without that family's fold. All others are scored by the model of all trusted texts.
+    """
     spark = trusted.sparkSession
     with Workspace(spark, "kneser-ney") as work:
-        texts = work.keep(trusted.select(whole_text()).distinct())
-        vocabulary = spark.sparkContext.broadcast(_learn_vocabulary(texts, max_words, min_texts))
-        base = vocabulary.value.size
-
-        def count_grams(batch):
-            words = ngrams.windows(*vocabulary.value.encode(batch["text"]), order)
-            grams = Groups(sum(word * base**place for place, word in enumerate(words)))
-            return [grams.keys, grams.sizes()]
-
-        counted = map_batches(texts, count_grams, "gram long, count long")
-        levels = {order: work.keep(counted.groupBy("gram").agg(F.sum("count").alias("count")))}
-        for length in range(order - 1, 0, -1):
-            levels[length] = work.keep(levels[length + 1].groupBy((F.col("gram") % base**length).alias("gram")).count())
-        grams = reduce(DataFrame.union, (level.withColumn("length", F.lit(length)) for length, level in levels.items()))
-
-        frequencies = np.zeros((order + 1, 6), np.int64)
-        for length, count, kinds in grams.groupBy("length", F.least("count", F.lit(5))).count().collect():
-            frequencies[length, count] = kinds
-        discounts = {length: modified_discounts(frequencies[length]) for length in levels}
-        words = spark.sparkContext.broadcast(_word_probabilities(levels[1].toArrow(), base, discounts[1]))
-
-        # Shards are copied to as many tasks as the scored corpus needs, so they are kept small.
-        shards = _TURNS * shards_for(int(frequencies.sum()))
-        longer = grams.where("length > 1").withColumn("shard", F.expr(f"(gram div {base}) % {base} % {shards}"))
-        counts = ngrams.store_shards(map_groups(longer, "shard", _pack_shard, DEALT), "kneser-ney-counts")
-    return KneserNeyModel(order, vocabulary, words, discounts, counts, shards)
-
-
-def _learn_vocabulary(texts: DataFrame, max_words: int, min_texts: int) -> Vocabulary:
-    def count_texts_of_words(batch):
-        words = split_words(batch["text"])
+        learnt = work.keep(_with_families(trusted))
+        models = _train(work, learnt, 1 + FOLDS, order, max_words, min_texts)
+        familiar = spark.sparkContext.broadcast(np.unique(numbers(learnt.select("family").toArrow()["family"])))
+
+    def choose_models(texts):
+        families = family_keys(texts)
+        return np.where(np.isin(families, familiar.value), fold_of(families), 0)
+
+    return _perplexities(models, choose_models, documents)
+
+
+def fold_of(families: np.ndarray) -> np.ndarray:
+    return 1 + families % FOLDS
+
+
+def _with_families(trusted: DataFrame) -> DataFrame:
+    def add_families(batch):
+        return [batch["text"], family_keys(batch["text"])]
+
+    texts = trusted.select(whole_text()).distinct()
+    return map_batches(texts, add_families, "text string, family long", _ENCODED_BYTES)
+
+
+def _perplexities(
+    models: Sequence[KneserNeyModel], choose: Callable[[pa.Array], np.ndarray], documents: DataFrame
+) -> DataFrame:
+    """Score each text by the one that ``choose`` names of ``models`` that were trained together."""
+    order, shards, table = models[0].order, models[0].shards, models[0].counts
+    vocabularies, discounts = [model.vocabulary for model in models], [model.discounts for model in models]
+    word_probabilities = [model.word_probabilities for model in models]
+    base, carried = max(vocabulary.value.size for vocabulary in vocabularies), documents.drop("text").dtypes
+
+    def encode_texts(batch):
+        chosen, parts = choose(batch["text"]), []
+        for model in np.unique(chosen):
+            some = batch.filter(pa.array(chosen == model))
+            codes, bounds = vocabularies[model].value.encode(some["text"])
+            added = [np.diff(bounds), np.full(len(some), model)]
+            parts.append([*(some[name] for name, _ in carried), *map(pa.array, added), pack_numbers(codes, bounds)])
+        return [pa.concat_arrays(column) for column in zip(*parts)]
+
+    def gram_requests(batch):
+        rows, *words = ngrams.corpus_windows(batch, order)
+        first_shards = np.repeat(numbers(batch["scored_by"]) * shards, numbers(batch["n_tokens"]))
+        return first_shards + words[1] % shards, [rows, *words]
+
+    def interpolate(asked, stored):
+        model = (asked if len(asked) else stored)["shard"][0].as_py() // shards
+        grams, lengths, counts = unpack_records(stored["records"], 3)
+        levels = [
+            _Level(grams[lengths == length], counts[lengths == length], discounts[model][length], base)
+            for length in range(2, order + 1)
+        ]
+        costs = [pa.array([], asked["records"].type)]
+        for records in bounded(whole(asked["records"]), _INTERPOLATED_BYTES):
+            rows, *words = unpack_records(records, 1 + order)
+            grams, probabilities = words[0], word_probabilities[model].value[words[0]]
+            for place, level in enumerate(levels, 1):
+                grams = grams + words[place] * base**place
+                probabilities = level.interpolate(grams, probabilities)
+            costs.append(pack_records(ngrams.summed([rows], [ngrams.cost(probabilities)])).cast(costs[0].type))
+        return [pa.concat_arrays(costs)]
+
+    with Workspace(documents.sparkSession, "perplexity") as work:
+        added = f"n_tokens long, scored_by long, codes {NUMBERS}"
+        encoded = map_batches(documents, encode_texts, ", ".join([*map(" ".join, carried), added]), _ENCODED_BYTES)
+        corpus = work.keep(encoded.withColumn("row", F.monotonically_increasing_id()))
+        codes, schema = corpus.select("row", "n_tokens", "scored_by", "codes"), f"records {RECORDS}"
+        costs = ngrams.join_shards(work, codes, gram_requests, table, interpolate, schema, _TURNS)
+        totals = ngrams.totals_by_row(costs, ["cost"], corpus.agg(F.sum("n_tokens")).first()[0] or 0)
+        perplexity = F.pow(10.0, F.col("cost") / ngrams.COST_OF_TENFOLD / F.col("n_tokens"))
+        scored = corpus.join(totals, "row").withColumn("perplexity", perplexity)
+        return lasting(scored.drop("row", "scored_by", "codes", "cost"), "perplexities")
+
+
+def _train(
+    work: Workspace, texts: DataFrame, models: int, order: int, max_words: int, min_texts: int
+) -> list[KneserNeyModel]:
+    """Train so many ``models`` in the same passes. They share one table of counts, in which each has its own shards."""
+    if order < 2 or (_FIRST_WORD + max_words) ** order >= 1 << 63:
+        raise ValueError("the order must be at least 2, and (max_words + 138) ** order below 2 ** 63")
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    vocabularies = [broadcast(words) for words in _learn_vocabularies(work, texts, models, max_words, min_texts)]
+    base = max(vocabulary.value.size for vocabulary in vocabularies)
+
+    def word_grams(model, some):
+        codes, bounds = vocabularies[model].value.encode(some)
+        return sum(word * base**place for place, word in enumerate(ngrams.windows(codes, bounds, order)))
+
+    levels = {order: work.keep(_count_by_model(texts, models, word_grams))}
+    for length in range(order - 1, 0, -1):
+        suffix = (F.col("gram") % base**length).alias("gram")
+        levels[length] = work.keep(levels[length + 1].groupBy("model", suffix).count())
+    grams = reduce(DataFrame.union, (level.withColumn("length", F.lit(length)) for length, level in levels.items()))
+
+    frequencies = np.zeros((models, order + 1, 6), np.int64)
+    for model, length, count, kinds in grams.groupBy("model", "length", F.least("count", F.lit(5))).count().collect():
+        frequencies[model, length, count] = kinds
+
+    # Shards are copied to as many tasks as the scored corpus needs, so they are kept small.
+    shards = _TURNS * shards_for(int(frequencies[0].sum()))
+    shard = F.expr(f"model * {shards} + (gram div {base}) % {base} % {shards}")
+    longer = grams.where("length > 1").withColumn("shard", shard).drop("model")
+    counts = ngrams.store_shards(map_groups(longer, "shard", _pack_shard, DEALT), "kneser-ney-counts")
+
+    trained, single_words = [], levels[1].toArrow()
+    for model, vocabulary in enumerate(vocabularies):
+        own = pc.field("model") == model
+        discounts = {length: modified_discounts(frequencies[model, length]) for length in levels}
+        words = broadcast(_word_probabilities(single_words.filter(own), vocabulary.value.size, discounts[1]))
+        trained.append(KneserNeyModel(order, vocabulary, words, discounts, counts, shards))
+    return trained
+
+
+def _count_by_model(texts: DataFrame, models: int, grams_of: Callable[[int, pa.Array], np.ndarray]) -> DataFrame:
+    """The ``count`` of each ``gram`` that ``grams_of`` finds in the texts that each ``model`` learns from."""
+
+    def count_grams(batch):
+        folds, parts = fold_of(numbers(batch["family"])), []
+        for model in range(models):
+            grams = Groups(grams_of(model, batch["text"].filter(pa.array(folds != model))))
+            parts.append([np.full(len(grams.keys), model), grams.keys, grams.sizes()])
+        return [np.concatenate(column) for column in zip(*parts)]
+
+    counted = map_batches(texts, count_grams, "model long, gram long, count long", _ENCODED_BYTES)
+    return counted.groupBy("model", "gram").agg(F.sum("count").alias("count"))
+
+
+def _learn_vocabularies(
+    work: Workspace, texts: DataFrame, models: int, max_words: int, min_texts: int
+) -> list[Vocabulary]:
+    def words_once_per_text(_, some):
+        words = split_words(some)
         hashes = words.hashes()
-        spread = Groups(hashes[Groups(mix(owners(words.bounds), hashes)).rows].view(np.int64))
-        return [spread.keys, spread.sizes()]
+        return hashes[Groups(mix(owners(words.bounds), hashes)).rows].view(np.int64)
 
-    counted = map_batches(texts, count_texts_of_words, "word long, texts long")
-    words = counted.groupBy("word").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= min_texts)
-    return Vocabulary(numbers(words.orderBy(F.desc("texts"), "word").limit(max_words).toArrow()["word"]))
+    words = work.keep(_count_by_model(texts, models, words_once_per_text).where(F.col("count") >= min_texts))
+    ranked = (words.where(F.col("model") == model).orderBy(F.desc("count"), "gram") for model in range(models))
+    return [Vocabulary(numbers(own.limit(max_words).toArrow()["gram"])) for own in ranked]
 
 
 def _word_probabilities(words: pa.Table, size: int, discounts: np.ndarray) -> np.ndarray:

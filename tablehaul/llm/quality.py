@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.kneser_ney import KneserNeyModel, train_kneser_ney
+from tablehaul.llm.kneser_ney import KneserNeyModel, held_out_perplexities
 from tablehaul.llm.support.skew import look_up
 from tablehaul.llm.support.texts import doc_id, sample_by_id, whole_text
 from tablehaul.llm.support.workspace import Workspace, lasting
@@ -27,10 +27,11 @@ def classify_quality(
     """Judge the whole ``text`` of every row by its perplexity under a Kneser-Ney model.
 
     The model learns from a sample of at most ``max_trusted`` of the documents whose ``doc_id`` is in ``trusted_ids``.
-    The threshold of a ``lang`` is ``tolerance`` times the ``quantile`` of the perplexities of all its other documents
-    with words. The defaults reject outliers only, so a clean corpus stays whole. With a tolerance of 1 they become a
-    fixed share instead: a quantile of 0.7 then keeps the best 70% of each language. So that a flood of copies cannot
-    set the threshold, equal texts count once in the quantile, and those that the model knows by heart do not count.
+    Those, their copies and most of their near copies are scored by a model that has not seen them. The threshold of a
+    ``lang`` is ``tolerance`` times the ``quantile`` of the perplexities of all its documents with words, trusted or
+    not. The defaults reject outliers only, so a clean corpus stays whole. With a tolerance of 1 they become a fixed
+    share instead: a quantile of 0.7 then keeps the best 70% of each language. So that a flood of copies cannot set the
+    threshold, equal texts count once in the quantile.
 
     Returns ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``kept``, for each row by itself, also
     when its id is null or repeated. Null and wordless texts are rejected. A null language is one of its own. Documents
@@ -40,8 +41,9 @@ def classify_quality(
     _check_quantile(quantile)
     with Workspace(documents.sparkSession, "quality") as work:
         sample = work.keep(sample_by_id(trusted_ids.select(doc_id()).distinct(), max_trusted))
-        texts = _texts(documents).join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
-        return _verdicts(texts, train_kneser_ney(texts.where("trusted"), order), quantile, tolerance)
+        texts = _texts(documents)
+        trusted = texts.join(F.broadcast(sample), "doc_id", "left_semi")
+        return _verdicts(held_out_perplexities(texts, trusted, order), quantile, tolerance)
 
 
 def judge_quality(
@@ -49,7 +51,7 @@ def judge_quality(
 ) -> DataFrame:
     """As ``classify_quality``, with a ``model`` of trusted text from elsewhere. Thresholds come from ``documents``."""
     _check_quantile(quantile)
-    return _verdicts(_texts(documents).withColumn("trusted", F.lit(None).cast("boolean")), model, quantile, tolerance)
+    return _verdicts(model.perplexities(_texts(documents)), quantile, tolerance)
 
 
 def _check_quantile(quantile: float) -> None:
@@ -61,12 +63,10 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(doc_id(), F.col("lang").cast("string"), whole_text())
 
 
-def _verdicts(texts: DataFrame, model: KneserNeyModel, quantile: float, tolerance: float) -> DataFrame:
-    scored = model.perplexities(texts).withColumn("language", F.struct("lang"))
+def _verdicts(perplexities: DataFrame, quantile: float, tolerance: float) -> DataFrame:
+    scored = perplexities.withColumn("language", F.struct("lang"))
     has_words = F.col("n_tokens") > 1
-    # A text is known by heart if its contexts take away over half of what is uncertain about a single word.
-    unfamiliar = F.col("trusted").isNull() & (F.col("perplexity") ** 2 >= model.word_perplexity())
-    quantiles = lasting(_quantiles(scored.where(has_words & unfamiliar), quantile), "perplexity-quantiles")
+    quantiles = lasting(_quantiles(scored.where(has_words), quantile), "perplexity-quantiles")
     judged = look_up(scored, quantiles, "language", "doc_id").withColumn("threshold", F.col("quantile") * tolerance)
     kept = has_words & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return judged.select("doc_id", "lang", "n_tokens", "perplexity", "threshold", kept.alias("kept"))

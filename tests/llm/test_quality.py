@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from tablehaul.llm import jobs
-from tablehaul.llm.kneser_ney import modified_discounts, train_kneser_ney
+from tablehaul.llm.kneser_ney import fold_of, held_out_perplexities, modified_discounts, train_kneser_ney
 from tablehaul.llm.quality import classify_quality
+from tablehaul.llm.support.families import family_keys
 from tablehaul.llm.support.ngrams import BEGIN, END
 from tablehaul.llm.support.texts import whole_text
 from tests.expected import data_folder
@@ -71,10 +72,29 @@ def test_each_language_has_its_own_threshold(table, frame):
     verdicts = classify_quality(
         table(rows, "doc_id long, text string, lang string"), trusted, quantile=0.75, tolerance=1
     )
-    others = [row for row in verdicts.collect() if row.doc_id >= 60]
-    thirtieth = {lang: sorted(row.perplexity for row in others if row.lang == lang)[29] for lang in ("en", None)}
-    assert {row.lang: row.threshold for row in others} == pytest.approx(thirtieth, rel=0.003)
-    assert Counter(row.lang for row in others if row.kept) == pytest.approx({"en": 30, None: 30}, abs=1)
+    found, shares = verdicts.collect(), {"en": 75, None: 30}
+    last_kept = {lang: sorted(row.perplexity for row in found if row.lang == lang)[shares[lang] - 1] for lang in shares}
+    assert {row.lang: row.threshold for row in found} == pytest.approx(last_kept, rel=0.003)
+    assert Counter(row.lang for row in found if row.kept) == pytest.approx(shares, abs=1)
+
+
+def test_junk_is_rejected_when_all_clean_documents_are_trusted(documents, frame):
+    # The junk is made up for the test.
+    texts = [prose(seed) for seed in range(60)] + [prose(seed).replace(" ", "### ") for seed in range(60, 70)]
+    verdicts = classify_quality(documents(list(enumerate(texts))), frame([(n,) for n in range(60)], "doc_id long"))
+    assert [row.kept for row in sorted(verdicts.collect())] == [True] * 60 + [False] * 10
+
+
+def test_trusted_texts_are_scored_without_their_fold_and_others_by_the_whole_model(documents):
+    texts = [prose(seed) for seed in range(50)]
+    corpus = documents(list(enumerate(texts))).select("doc_id", "text")
+    trusted = corpus.where("doc_id < 40")
+    found = dict(held_out_perplexities(corpus, trusted).select("doc_id", "perplexity").collect())
+    folds = fold_of(family_keys(pa.array(texts[:40])))
+    in_fold = corpus.doc_id.isin([doc_id for doc_id, fold in enumerate(folds) if fold == folds[0]])
+    for learnt, scored in ((trusted.where(~in_fold), in_fold), (trusted, "doc_id >= 40")):
+        expected = train_kneser_ney(learnt).perplexities(corpus.where(scored)).collect()
+        assert [found[row.doc_id] for row in expected] == pytest.approx([row.perplexity for row in expected])
 
 
 def test_floods_of_copies_do_not_move_the_threshold(documents, frame):
