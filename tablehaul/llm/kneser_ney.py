@@ -5,15 +5,15 @@
 The longest n-grams have their plain counts, and shorter ones count the distinct words before them. Each length has
 three discounts, for the counts 1, 2 and more. Single words are interpolated with the uniform distribution.
 
-Words keep their case and punctuation. One outside the vocabulary stands for its shape, the kinds of characters in it,
-so that an unknown word is cheap and ``word###`` is not. A word that repeats its predecessor stands for its place in
-the run, since a model of a few words cannot otherwise tell a stutter from an endless one.
+Words keep their case and punctuation. One outside the vocabulary stands for its shape, the kinds of characters in it.
+A word that repeats its predecessor stands for its place in the run, since a model of a few words cannot otherwise tell
+a stutter from an endless one. Neither class says which word it is, so both pay for that by their ``Spelling``.
 """
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,21 +24,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.llm.support import ngrams
-from tablehaul.llm.support.arrays import Groups, mix, numbers, owners, pick, run_bounds, whole
+from tablehaul.llm.support.arrays import Groups, bounds_of, mix, numbers, owners, pick, ranges, run_bounds, whole
 from tablehaul.llm.support.families import family_keys
 from tablehaul.llm.support.model_files import load_model, save_model
 from tablehaul.llm.support.packed import (
     DEALT,
     NUMBERS,
     RECORDS,
-    by_first_field,
+    deal,
     pack_numbers,
     pack_records,
     shards_for,
     unpack_records,
 )
 from tablehaul.llm.support.tasks import bounded, map_batches, map_groups
-from tablehaul.llm.support.texts import split_words, whole_text
+from tablehaul.llm.support.texts import Spans, split_words, whole_text
 from tablehaul.llm.support.workspace import Workspace, lasting
 
 # The kinds of characters that make a word's shape, besides other symbols. Beyond ASCII all count as lower case.
@@ -81,8 +81,8 @@ class Vocabulary:
     def _ranks(self) -> pd.Index:
         return pd.Index(self.hashes)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of each text's words and of its end, and their bounds."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Spans]:
+        """The codes of each text's words and of its end, their bounds, and the words that a class stands for."""
         words = split_words(texts)
         hashes = words.hashes()
         ranks = self._ranks.get_indexer(hashes.view(np.int64))
@@ -91,7 +91,9 @@ class Vocabulary:
         runs = run_bounds(mix(owners(words.bounds), hashes))
         repeats = np.arange(len(codes)) - np.repeat(runs[:-1], np.diff(runs))
         codes = np.where(repeats > 0, ngrams.END + np.minimum(repeats, LONGEST_RUN), codes)
-        return ngrams.with_ends(codes, words.bounds)
+        chosen = np.flatnonzero(codes < _FIRST_WORD)
+        classed = Spans(words.data, words.starts[chosen], words.ends[chosen], np.searchsorted(chosen, words.bounds))
+        return *ngrams.with_ends(codes, words.bounds), classed
 
 
 def modified_discounts(frequencies: Sequence[int]) -> np.ndarray:
@@ -118,6 +120,47 @@ class _Level:
         return (own + pick(self._freed, contexts, 1) * shorter) / pick(self._totals, contexts, 1)
 
 
+def _byte_trigrams(words: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """The trigram of each byte of the words and of each word's end, and their bounds. Spaces surround a word."""
+    lengths, space = words.ends - words.starts + 1, ord(" ")
+    last, bounds = words.data[ranges(words.starts, lengths)].astype(np.int64), bounds_of(lengths)
+    last[bounds[1:] - 1] = space
+    middle = np.roll(last, 1)
+    return np.where(middle == space, space, np.roll(middle, 1)) << 16 | middle << 8 | last, bounds
+
+
+@dataclass(frozen=True)
+class Spelling:
+    """What a word pays within its class, given the ``counts`` of the byte trigrams in such words of trusted texts.
+
+    It is one choice among the ``rare_words``, the trusted ones outside the vocabulary, and a new one. It also pays the
+    mean cost of its bytes, which tells noise from the words of a language that has few trusted texts. Their sum would
+    let one link or a few long words outweigh a short text.
+    """
+
+    rare_words: int
+    grams: np.ndarray
+    counts: np.ndarray
+
+    @cached_property
+    def _levels(self) -> dict[int, _Level]:
+        levels, grams, counts = {}, self.grams, self.counts
+        for length in (3, 2, 1):
+            discounts = modified_discounts(np.bincount(np.minimum(counts, 5), minlength=6))
+            levels[length], shorter = _Level(grams, counts, discounts, 256), Groups(grams % 256 ** (length - 1))
+            grams, counts = shorter.keys, shorter.sizes()
+        return levels
+
+    def costs(self, words: Spans) -> np.ndarray:
+        """What each text pays for its ``words``."""
+        trigrams, bounds = _byte_trigrams(words)
+        grams, probabilities = Groups(trigrams), 1 / 256
+        for length in (1, 2, 3):
+            probabilities = self._levels[length].interpolate(grams.keys % 256**length, probabilities)
+        means = np.add.reduceat(ngrams.cost(probabilities)[grams.of_row], bounds[:-1]) // np.diff(bounds)
+        return np.diff(bounds_of(means + ngrams.cost(1 / (self.rare_words + 1)))[words.bounds])
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """Counts of two words and more, sharded by the last word of their context, and the probabilities of single words.
@@ -128,6 +171,7 @@ class KneserNeyModel:
     order: int
     vocabulary: Broadcast
     word_probabilities: Broadcast
+    spelling: Broadcast
     discounts: dict[int, np.ndarray]
     counts: DataFrame
     shards: int
@@ -139,6 +183,9 @@ class KneserNeyModel:
             "shards": self.shards,
             "words": self.vocabulary.value.hashes,
             "probabilities": self.word_probabilities.value,
+            "rare_words": self.spelling.value.rare_words,
+            "byte_grams": self.spelling.value.grams,
+            "byte_counts": self.spelling.value.counts,
             "discounts": [self.discounts[length] for length in range(1, self.order + 1)],
         }
         save_model(self.counts.sparkSession, path, "kneser-ney", values, counts=self.counts)
@@ -148,24 +195,30 @@ class KneserNeyModel:
         saved, broadcast = load_model(spark, path, "kneser-ney"), spark.sparkContext.broadcast
         vocabulary, probabilities = broadcast(Vocabulary(saved["words"])), broadcast(saved["probabilities"])
         discounts = dict(enumerate(saved["discounts"], 1))
-        return cls(saved["order"], vocabulary, probabilities, discounts, saved["counts"], saved["shards"])
+        if "byte_grams" not in saved:
+            raise ValueError(f"the model in {path} cannot spell unknown words and must be trained again")
+        spelling = broadcast(Spelling(saved["rare_words"], saved["byte_grams"], saved["byte_counts"]))
+        return cls(saved["order"], vocabulary, probabilities, spelling, discounts, saved["counts"], saved["shards"])
 
     def perplexities(self, documents: DataFrame) -> DataFrame:
         """``documents`` with ``n_tokens`` (words and one end) and ``perplexity`` in place of a non-null ``text``."""
         return _perplexities([self], lambda texts: np.zeros(len(texts), np.int64), documents)
 
 
-def train_kneser_ney(trusted: DataFrame, order: int = 3, max_words: int = 30_000, min_texts: int = 3) -> KneserNeyModel:
+def train_kneser_ney(
+    trusted: DataFrame, order: int = 3, max_words: int | None = None, min_texts: int = 3
+) -> KneserNeyModel:
     """Learn from the distinct texts of a sample of ``trusted`` documents. Without any, all tokens are equally likely.
 
-    The vocabulary is the ``max_words`` most widespread among the words that occur in at least ``min_texts`` texts.
+    The vocabulary is the words that occur in at least ``min_texts`` texts, and all others are spelled. It has room for
+    the ``max_words`` most widespread, by default as many as an n-gram's 63 bits can number: two million at order 3.
     """
     with Workspace(trusted.sparkSession, "kneser-ney") as work:
         return _train(work, work.keep(_with_families(trusted)), 1, order, max_words, min_texts)[0]
 
 
 def held_out_perplexities(
-    documents: DataFrame, trusted: DataFrame, order: int = 3, max_words: int = 30_000, min_texts: int = 3
+    documents: DataFrame, trusted: DataFrame, order: int = 3, max_words: int | None = None, min_texts: int = 3
 ) -> DataFrame:
     """As ``train_kneser_ney(trusted).perplexities(documents)``, for ``documents`` that may hold the trusted texts.
 
@@ -191,10 +244,10 @@ def fold_of(families: np.ndarray) -> np.ndarray:
 
 def _with_families(trusted: DataFrame) -> DataFrame:
     def add_families(batch):
-        return [batch["text"], family_keys(batch["text"])]
+        return [batch["text"], family_keys(batch["text"]), np.diff(split_words(batch["text"]).bounds) + 1]
 
     texts = trusted.select(whole_text()).distinct()
-    return map_batches(texts, add_families, "text string, family long", _ENCODED_BYTES)
+    return map_batches(texts, add_families, "text string, family long, n_tokens long", _ENCODED_BYTES)
 
 
 def _perplexities(
@@ -204,14 +257,18 @@ def _perplexities(
     order, shards, table = models[0].order, models[0].shards, models[0].counts
     vocabularies, discounts = [model.vocabulary for model in models], [model.discounts for model in models]
     word_probabilities = [model.word_probabilities for model in models]
+    spellings = [model.spelling for model in models]
     base, carried = max(vocabulary.value.size for vocabulary in vocabularies), documents.drop("text").dtypes
 
     def encode_texts(batch):
         chosen, parts = choose(batch["text"]), []
         for model in np.unique(chosen):
             some = batch.filter(pa.array(chosen == model))
-            codes, bounds = vocabularies[model].value.encode(some["text"])
-            added = [np.diff(bounds), np.full(len(some), model)]
+            vocabulary, spelling = vocabularies[model].value, spellings[model].value
+            codes, bounds, unknown = vocabulary.encode(some["text"])
+            # A model that has seen no word has no reason to prefer one to another.
+            has_learnt = len(vocabulary.hashes) + spelling.rare_words > 0
+            added = [np.diff(bounds), np.full(len(some), model), spelling.costs(unknown) * has_learnt]
             parts.append([*(some[name] for name, _ in carried), *map(pa.array, added), pack_numbers(codes, bounds)])
         return [pa.concat_arrays(column) for column in zip(*parts)]
 
@@ -238,63 +295,97 @@ def _perplexities(
         return [pa.concat_arrays(costs)]
 
     with Workspace(documents.sparkSession, "perplexity") as work:
-        added = f"n_tokens long, scored_by long, codes {NUMBERS}"
+        added = f"n_tokens long, scored_by long, spelling_cost long, codes {NUMBERS}"
         encoded = map_batches(documents, encode_texts, ", ".join([*map(" ".join, carried), added]), _ENCODED_BYTES)
         corpus = work.keep(encoded.withColumn("row", F.monotonically_increasing_id()))
         codes, schema = corpus.select("row", "n_tokens", "scored_by", "codes"), f"records {RECORDS}"
         costs = ngrams.join_shards(work, codes, gram_requests, table, interpolate, schema, _TURNS)
         totals = ngrams.totals_by_row(costs, ["cost"], corpus.agg(F.sum("n_tokens")).first()[0] or 0)
-        perplexity = F.pow(10.0, F.col("cost") / ngrams.COST_OF_TENFOLD / F.col("n_tokens"))
+        perplexity = F.pow(10.0, (F.col("cost") + F.col("spelling_cost")) / ngrams.COST_OF_TENFOLD / F.col("n_tokens"))
         scored = corpus.join(totals, "row").withColumn("perplexity", perplexity)
-        return lasting(scored.drop("row", "scored_by", "codes", "cost"), "perplexities")
+        return lasting(scored.drop("row", "scored_by", "spelling_cost", "codes", "cost"), "perplexities")
 
 
 def _train(
-    work: Workspace, texts: DataFrame, models: int, order: int, max_words: int, min_texts: int
+    work: Workspace, texts: DataFrame, models: int, order: int, max_words: int | None, min_texts: int
 ) -> list[KneserNeyModel]:
     """Train so many ``models`` in the same passes. They share one table of counts, in which each has its own shards."""
+    if max_words is None and order >= 2:
+        max_words = max(0, int(2 ** (63 / order)) - 1 - _FIRST_WORD)
     if order < 2 or (_FIRST_WORD + max_words) ** order >= 1 << 63:
         raise ValueError("the order must be at least 2, and (max_words + 138) ** order below 2 ** 63")
     broadcast = texts.sparkSession.sparkContext.broadcast
-    vocabularies = [broadcast(words) for words in _learn_vocabularies(work, texts, models, max_words, min_texts)]
+    known, rare_words = zip(*_learn_vocabularies(work, texts, models, max_words, min_texts))
+    vocabularies = [broadcast(words) for words in known]
     base = max(vocabulary.value.size for vocabulary in vocabularies)
 
-    def word_grams(model, some):
-        codes, bounds = vocabularies[model].value.encode(some)
-        return sum(word * base**place for place, word in enumerate(ngrams.windows(codes, bounds, order)))
-
-    levels = {order: work.keep(_count_by_model(texts, models, word_grams))}
-    for length in range(order - 1, 0, -1):
-        suffix = (F.col("gram") % base**length).alias("gram")
-        levels[length] = work.keep(levels[length + 1].groupBy("model", suffix).count())
-    grams = reduce(DataFrame.union, (level.withColumn("length", F.lit(length)) for length, level in levels.items()))
-
-    frequencies = np.zeros((models, order + 1, 6), np.int64)
-    for model, length, count, kinds in grams.groupBy("model", "length", F.least("count", F.lit(5))).count().collect():
-        frequencies[model, length, count] = kinds
-
     # Shards are copied to as many tasks as the scored corpus needs, so they are kept small.
-    shards = _TURNS * shards_for(int(frequencies[0].sum()))
-    shard = F.expr(f"model * {shards} + (gram div {base}) % {base} % {shards}")
-    longer = grams.where("length > 1").withColumn("shard", shard).drop("model")
-    counts = ngrams.store_shards(map_groups(longer, "shard", _pack_shard, DEALT), "kneser-ney-counts")
-
-    trained, single_words = [], levels[1].toArrow()
+    shards = _TURNS * shards_for(texts.agg(F.sum("n_tokens")).first()[0] or 0)
+
+    def deal_grams(batch):
+        parts = []
+        for model, some in enumerate(_texts_by_model(batch, models)):
+            codes, bounds, _ = vocabularies[model].value.encode(some)
+            found = Groups(sum(word * base**place for place, word in enumerate(ngrams.windows(codes, bounds, order))))
+            ordered = np.argsort(found.keys)
+            grams = found.keys[ordered]
+            parts.append([model * shards + grams // base % base % shards, grams, found.sizes()[ordered]])
+        shard, *fields = map(np.concatenate, zip(*parts))
+        return deal(shard, fields)
+
+    def count_shard(dealt):
+        # An n-gram's suffixes of two words and more belong to its own shard.
+        grams, counts = unpack_records(dealt["records"], 2)
+        levels = []
+        for length in range(order, 1, -1):
+            found = Groups(grams % base**length)
+            grams, counts = found.keys, found.sum(counts) if length == order else found.sizes()
+            levels.append([grams, np.full(len(grams), length), counts])
+        fields = [np.concatenate(field) for field in zip(*levels)]
+        ordered = np.argsort(fields[0])
+        return [dealt["shard"][:1], pack_records([field[ordered] for field in fields])]
+
+    def summarise_shard(shard):
+        """By ``length``, the n-grams of each count up to 5. For length 1, the words before each word instead."""
+        grams, lengths, counts = unpack_records(shard["records"], 3)
+        tallied = Groups(np.concatenate([lengths * base + np.minimum(counts, 5), base + grams[lengths == 2] % base]))
+        model = np.full(len(tallied.keys), shard["shard"][0].as_py() // shards)
+        return [model, *np.divmod(tallied.keys, base), tallied.sizes()]
+
+    def byte_grams(model, some):
+        return _byte_trigrams(vocabularies[model].value.encode(some)[2])[0]
+
+    dealt = map_batches(texts, deal_grams, DEALT, _ENCODED_BYTES)
+    counts = ngrams.store_shards(map_groups(dealt, "shard", count_shard, DEALT), "kneser-ney-counts")
+    partial = map_batches(counts, summarise_shard, "model long, length long, gram long, count long", max_bytes=0)
+    summary = partial.groupBy("model", "length", "gram").agg(F.sum("count").alias("count")).toArrow()
+    trained, spelled = [], _count_by_model(texts, models, byte_grams).toArrow()
     for model, vocabulary in enumerate(vocabularies):
         own = pc.field("model") == model
-        discounts = {length: modified_discounts(frequencies[model, length]) for length in levels}
-        words = broadcast(_word_probabilities(single_words.filter(own), vocabulary.value.size, discounts[1]))
-        trained.append(KneserNeyModel(order, vocabulary, words, discounts, counts, shards))
+        levels = {length: summary.filter(own & (pc.field("length") == length)) for length in range(1, order + 1)}
+        frequencies = {1: np.bincount(np.minimum(numbers(levels[1]["count"]), 5), minlength=6)}
+        for length in range(2, order + 1):
+            frequencies[length] = np.bincount(numbers(levels[length]["gram"]), numbers(levels[length]["count"]), 6)
+        discounts = {length: modified_discounts(kinds) for length, kinds in frequencies.items()}
+        words = broadcast(_word_probabilities(levels[1], vocabulary.value.size, discounts[1]))
+        trigrams = spelled.filter(own).sort_by("gram")
+        spelling = broadcast(Spelling(rare_words[model], numbers(trigrams["gram"]), numbers(trigrams["count"])))
+        trained.append(KneserNeyModel(order, vocabulary, words, spelling, discounts, counts, shards))
     return trained
 
 
+def _texts_by_model(batch: pa.RecordBatch, models: int) -> Iterator[pa.Array]:
+    folds = fold_of(numbers(batch["family"]))
+    return (batch["text"].filter(pa.array(folds != model)) for model in range(models))
+
+
 def _count_by_model(texts: DataFrame, models: int, grams_of: Callable[[int, pa.Array], np.ndarray]) -> DataFrame:
     """The ``count`` of each ``gram`` that ``grams_of`` finds in the texts that each ``model`` learns from."""
 
     def count_grams(batch):
-        folds, parts = fold_of(numbers(batch["family"])), []
-        for model in range(models):
-            grams = Groups(grams_of(model, batch["text"].filter(pa.array(folds != model))))
+        parts = []
+        for model, some in enumerate(_texts_by_model(batch, models)):
+            grams = Groups(grams_of(model, some))
             parts.append([np.full(len(grams.keys), model), grams.keys, grams.sizes()])
         return [np.concatenate(column) for column in zip(*parts)]
 
@@ -304,15 +395,21 @@ def _count_by_model(texts: DataFrame, models: int, grams_of: Callable[[int, pa.A
 
 def _learn_vocabularies(
     work: Workspace, texts: DataFrame, models: int, max_words: int, min_texts: int
-) -> list[Vocabulary]:
+) -> Iterator[tuple[Vocabulary, int]]:
+    """Each model's vocabulary, and the number of distinct words in its texts that are outside it."""
+
     def words_once_per_text(_, some):
         words = split_words(some)
         hashes = words.hashes()
         return hashes[Groups(mix(owners(words.bounds), hashes)).rows].view(np.int64)
 
-    words = work.keep(_count_by_model(texts, models, words_once_per_text).where(F.col("count") >= min_texts))
-    ranked = (words.where(F.col("model") == model).orderBy(F.desc("count"), "gram") for model in range(models))
-    return [Vocabulary(numbers(own.limit(max_words).toArrow()["gram"])) for own in ranked]
+    words, widespread = work.keep(_count_by_model(texts, models, words_once_per_text)), F.col("count") >= min_texts
+    sizes = dict(words.groupBy("model").agg(F.array(F.count("*"), F.count_if(widespread))).collect())
+    for model in range(models):
+        seen, fit = sizes.get(model, (0, 0))
+        ranked = words.where(widespread & (F.col("model") == model)).orderBy(F.desc("count"), "gram")
+        hashes = numbers(ranked.limit(min(max_words, fit)).toArrow()["gram"])
+        yield Vocabulary(hashes), seen - len(hashes)
 
 
 def _word_probabilities(words: pa.Table, size: int, discounts: np.ndarray) -> np.ndarray:
@@ -321,8 +418,3 @@ def _word_probabilities(words: pa.Table, size: int, discounts: np.ndarray) -> np
     uniform = (np.arange(size) >= ngrams.END) / (size - ngrams.END)
     freed = discounts[np.minimum(counts, 3)]
     return (counts - freed + freed.sum() * uniform) / counts.sum() if counts.any() else uniform
-
-
-def _pack_shard(grams: pa.Table) -> list:
-    fields = [numbers(grams[name]).astype(np.int64) for name in ("gram", "length", "count")]
-    return [grams["shard"][:1], pack_records(by_first_field(fields))]

@@ -1,5 +1,8 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -14,12 +17,12 @@ from tests.expected import data_folder
 from tests.llm.corpus import ODD_ROWS, prose, words_of
 
 
-class TextbookKneserNey:
-    """The interpolated trigram model over a vocabulary's codes, with dictionaries."""
+class TextbookTrigrams:
+    """The interpolated trigram model over so many symbols, with dictionaries."""
 
-    def __init__(self, texts, vocabulary):
-        self.vocabulary, self.followers, self.discounts = vocabulary, defaultdict(Counter), {}
-        counts = Counter(gram for text in set(texts) for gram in self.grams(text))
+    def __init__(self, grams, symbols):
+        self.symbols, self.followers, self.discounts = symbols, defaultdict(Counter), {}
+        counts = Counter(grams)
         for length in (3, 2, 1):
             frequencies = Counter(counts.values())
             self.discounts[length] = modified_discounts([frequencies[count] for count in range(5)])
@@ -31,20 +34,40 @@ class TextbookKneserNey:
             for context, seen in self.followers.items()
         }
 
-    def grams(self, text):
-        codes = [BEGIN, BEGIN, *self.vocabulary.encode(pa.array([text or ""]))[0].tolist()]
-        return list(zip(codes, codes[1:], codes[2:]))
-
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / (self.vocabulary.size - END)
+        lower = self.probability(context[1:], word) if context else 1 / self.symbols
         if context not in self.sums:
             return lower
         count, (total, freed) = self.followers[context][word], self.sums[context]
         return (count - self.discounts[len(context) + 1][min(count, 3)] + freed * lower) / total
 
+
+class TextbookKneserNey(TextbookTrigrams):
+    """One such model over a vocabulary's codes, and one over the bytes of rare and of repeated words."""
+
+    def __init__(self, texts, vocabulary):
+        self.vocabulary, self.spread = vocabulary, Counter(word for text in set(texts) for word in set(words_of(text)))
+        super().__init__((gram for text in set(texts) for gram in self.grams(text)), vocabulary.size - END)
+        self.bytes = TextbookTrigrams((gram for text in set(texts) for word in self.spell(text) for gram in word), 256)
+
+    def grams(self, text):
+        codes = [BEGIN, BEGIN, *self.vocabulary.encode(pa.array([text or ""]))[0].tolist()]
+        return list(zip(codes, codes[1:], codes[2:]))
+
+    def spell(self, text):
+        pairs = pairwise([None, *words_of(text)])
+        padded = [f"  {word} ".encode() for before, word in pairs if self.spread[word] < 3 or word == before]
+        return [list(zip(word, word[1:], word[2:])) for word in padded]
+
     def perplexity(self, text):
         logs = [math.log(self.probability(gram[:-1], gram[-1])) for gram in self.grams(text)]
-        return math.exp(-sum(logs) / len(logs))
+        choices = 1 + sum(texts < 3 for texts in self.spread.values())
+        spelled = [
+            math.log(self.bytes.probability(gram[:-1], gram[-1]) / choices) / len(word)
+            for word in self.spell(text)
+            for gram in word
+        ]
+        return math.exp(-sum(logs + spelled) / len(logs))
 
 
 def test_discounts_follow_the_frequencies_of_counts():
@@ -97,6 +120,27 @@ def test_trusted_texts_are_scored_without_their_fold_and_others_by_the_whole_mod
         assert [found[row.doc_id] for row in expected] == pytest.approx([row.perplexity for row in expected])
 
 
+def test_unknown_words_are_judged_by_their_spelling_also_in_a_language_with_few_trusted_texts(table, frame):
+    # The second language, the random letters and the mojibake are made up for the test.
+    chance, other_letters = random.Random(0), str.maketrans("bdklmnrstv", "cfghjpqwxz")
+
+    def noise(letters):
+        return " ".join("".join(chance.choices(letters, k=chance.randint(3, 9))) for _ in range(200))
+
+    clean = [(prose(seed), "en") for seed in range(100)]
+    clean += [(prose(seed).translate(other_letters), "xx") for seed in range(100, 140)]
+    junk = [(noise(letters), lang) for letters in (string.ascii_lowercase, "ÃÂ©¤¶â€™ž") for lang in ("en", "xx")]
+    corpus = table([(n, *row) for n, row in enumerate(clean + junk)], "doc_id long, text string, lang string")
+    verdicts = classify_quality(corpus, frame([(n,) for n in [*range(60), *range(100, 105)]], "doc_id long"))
+    assert [row.kept for row in sorted(verdicts.collect())] == [True] * len(clean) + [False] * len(junk)
+
+
+def test_the_vocabulary_holds_every_widespread_word(documents):
+    words = " ".join(f"w{number}" for number in range(31_000))
+    model = train_kneser_ney(documents([(doc_id, f"{words} {doc_id}") for doc_id in range(3)]))
+    assert len(model.vocabulary.value.hashes) == 31_000
+
+
 def test_floods_of_copies_do_not_move_the_threshold(documents, frame):
     # The junk is made up for the test.
     clean, junk = [prose(seed) for seed in range(100)], [prose(7).replace(" ", "### ")] * 150
