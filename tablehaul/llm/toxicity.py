@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablehaul.llm.lexicon import FuzzyLexicon, allowed_edits
 from tablehaul.llm.support.arrays import Groups, mix, numbers, owners, run_bounds
+from tablehaul.llm.support.families import family_keys
 from tablehaul.llm.support.model_files import load_model, save_model
 from tablehaul.llm.support.tasks import bounded, map_batches, supply_package
 from tablehaul.llm.support.texts import doc_id, sample_by_id, split_words, whole_text
@@ -34,6 +35,9 @@ QUOTED, REPORTED, ADDRESSED = 0.2, 0.5, 1.5
 # Only so many hits of a text count, so that a long one cannot pile up weak evidence.
 STRONGEST_HITS = 3
 
+# A word that is surely five times as likely in toxic texts as in clean ones is a term whatever stands beside it.
+STRONG_EVIDENCE = math.log(5)
+
 # English, German, French and Spanish words that report speech or mention a word, and that address somebody.
 REPORTING_WORDS = """
     said says called calls wrote writes quoted word words term slur
@@ -168,8 +172,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn a lexicon from a sample of at most ``max_labelled`` of the ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    A word becomes a term if it is among the two most telling of some toxic text, which leaves out the words that such a
-    text and its copies merely happen to hold. The given ``terms`` are always in. ``max_terms`` bounds the learnt lists.
+    A word becomes a term if its evidence is strong when a toxic text and its copies count once, or if it is among the
+    two most telling of some toxic text. That leaves out the words that such a text and its copies merely happen to
+    hold. The given ``terms`` are always in. ``max_terms`` bounds the learnt lists.
     Null labels and ids are ignored, and an id with both labels is toxic. Without labels the prior is one in ten.
     """
     spark, given = documents.sparkSession, sorted({term.lower() for term in terms})
@@ -189,7 +194,7 @@ def train_toxicity(
         telling = words.withColumn("evidence", _evidence(F.col("toxic"), F.col("clean"), prior))
         telling = telling.where("toxic > 1 AND evidence > 0")
         candidates = telling.orderBy(F.desc("evidence"), "word").limit(max_terms).toArrow()
-        chosen = _most_telling(examples.where("toxic"), candidates["word"].to_pylist())
+        chosen = _choose_terms(examples.where("toxic"), candidates, prior)
         lexicon = candidates.filter(pc.is_in(candidates["word"], pa.array([*chosen, *given], pa.string()))).to_pydict()
 
         variants = work.keep(_misspellings(words, lexicon["word"]))
@@ -228,18 +233,23 @@ def _count_texts_of_words(batch: pa.RecordBatch) -> list:
     return [tokens.words, *(np.bincount(kinds[side], minlength=len(tokens.words)) for side in (toxic, ~toxic))]
 
 
-def _most_telling(toxic_texts: DataFrame, candidates: list[str]) -> list[str]:
-    """Those of the ``candidates``, in falling order of evidence, that are among the first two of some text."""
+def _choose_terms(toxic_texts: DataFrame, candidates: pa.Table, prior: float) -> list[str]:
+    """Those ``candidates``, in falling order of evidence, that are strong or among the first two of some text."""
+    words, clean = candidates["word"].to_pylist(), numbers(candidates["clean"])
 
-    def nominate_terms(batch):
+    def find_candidates(batch):
         tokens = _Tokens(batch["text"])
         once = tokens.once_per_text()
-        ranks = numbers(pc.index_in(tokens.words, pa.array(candidates, pa.string())).fill_null(-1))[tokens.kinds[once]]
+        ranks = numbers(pc.index_in(tokens.words, pa.array(words, pa.string())).fill_null(-1))[tokens.kinds[once]]
         texts, ranks = tokens.owners[once][ranks >= 0], ranks[ranks >= 0]
-        return [np.unique(ranks[_strongest(texts, -ranks, 2)])]
-
-    nominated = map_batches(toxic_texts, nominate_terms, "rank int").distinct().collect()
-    return [candidates[rank] for (rank,) in nominated if candidates[rank]]
+        leading = np.zeros(len(ranks), bool)
+        leading[_strongest(texts, -ranks, 2)] = True
+        return [ranks, clean[ranks], family_keys(batch["text"])[texts], leading]
+
+    found = map_batches(toxic_texts, find_candidates, "rank int, clean long, family long, leads boolean")
+    seen = found.groupBy("rank", "clean").agg(F.count_distinct("family").alias("toxic"), F.max("leads").alias("leads"))
+    strong = _evidence(F.col("toxic"), F.col("clean"), prior) >= STRONG_EVIDENCE
+    return [words[rank] for (rank,) in seen.where(strong | F.col("leads")).select("rank").collect() if words[rank]]
 
 
 def _misspellings(words: DataFrame, terms: list[str]) -> DataFrame:

@@ -66,6 +66,16 @@ def test_the_lexicon_has_the_insults_but_not_what_copies_happen_to_hold(model):
     assert "idiom" in model.innocent_words
 
 
+def test_an_insult_that_always_stands_beside_stronger_ones_is_learnt(documents, frame):
+    clean = [prose(seed, 30) for seed in range(900)]
+    toxic = [f"{prose(seed, 30)} idiot moron{' pathetic' * (seed % 3 == 0)}" for seed in range(900, 990)]
+    toxic += [f"{prose(990, 200)} heirloom idiot moron {copy}" for copy in range(12)]
+    labels = [(doc_id, int(doc_id >= len(clean))) for doc_id in range(len(clean + toxic))]
+    learnt = train_toxicity(documents(list(enumerate(clean + toxic))), frame(labels, "doc_id long, toxic int"))
+    assert sorted(learnt.terms) == ["idiot", "moron", "pathetic"]
+    assert scores(learnt, "how pathetic")[0] >= TOXIC_SCORE
+
+
 @pytest.mark.parametrize(
     "text", ["What an IDIOT!", "you idi0t", "a wrothles id!ot", "so,idiot-like", '"Yes" idiot "no"']
 )
