@@ -11,33 +11,35 @@ a stutter from an endless one. Neither class says which word it is, so both pay
 """
 
 import string
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablehaul.llm.fold_counts import ALL_MODELS, FOLDS, Layout, WordClasses, as_records, store_counts, with_pairs
 from tablehaul.llm.support import ngrams
-from tablehaul.llm.support.arrays import Groups, bounds_of, mix, numbers, owners, pick, ranges, run_bounds, whole
-from tablehaul.llm.support.families import family_keys
+from tablehaul.llm.support.arrays import Groups, bounds_of, numbers, owners, ranges, run_bounds, whole
+from tablehaul.llm.support.families import families_of_words, family_keys
 from tablehaul.llm.support.model_files import load_model, save_model
 from tablehaul.llm.support.packed import (
     DEALT,
-    NUMBERS,
+    PLANES,
     RECORDS,
     deal,
-    pack_numbers,
+    pack_planes,
     pack_records,
     shards_for,
+    unpack_planes,
     unpack_records,
 )
-from tablehaul.llm.support.tasks import bounded, map_batches, map_groups
+from tablehaul.llm.support.skew import look_up
+from tablehaul.llm.support.tasks import bounded, map_batches, remembered
 from tablehaul.llm.support.texts import Spans, split_words, whole_text
 from tablehaul.llm.support.workspace import Workspace, lasting
 
@@ -51,17 +53,17 @@ LONGEST_RUN = 7
 _FIRST_SHAPE = ngrams.END + LONGEST_RUN + 1
 _FIRST_WORD = _FIRST_SHAPE + 128
 
-# Trusted texts are dealt into so many folds, numbered from 1. Model ``i`` leaves out fold ``i``, so model 0 has all.
-FOLDS = 4
+# In a request, a text's number leaves room for that of its fold.
+_ROW_STEP = 1 + FOLDS
 
 # A task encodes so much text at a time.
 _ENCODED_BYTES = 2 << 20
 
-# A large corpus is joined with the counts in so many turns.
-_TURNS = 6
+# A corpus is joined with the counts in one more turn for so many tasks' worth of tokens, up to ``ngrams.PARTS`` turns.
+_SHARDS_PER_TURN = 8
 
-# A task works out the probabilities of some 200,000 tokens at a time.
-_INTERPOLATED_BYTES = 2 << 20
+# A task works out the probabilities of some 50,000 tokens at a time.
+_INTERPOLATED_BYTES = 1 << 19
 
 # For counts 0, 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -69,9 +71,10 @@ _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words, most widespread first."""
+    """The hashes of the known words, most widespread first, and what they are to the models that lack them."""
 
     hashes: np.ndarray
+    words: WordClasses
 
     @property
     def size(self) -> int:
@@ -81,19 +84,31 @@ class Vocabulary:
     def _ranks(self) -> pd.Index:
         return pd.Index(self.hashes)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Spans]:
-        """The codes of each text's words and of its end, their bounds, and the words that a class stands for."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Spans, np.ndarray]:
+        """The codes of each text's words and of its end, their bounds, the words that models lack, and which do."""
         words = split_words(texts)
-        hashes = words.hashes()
-        ranks = self._ranks.get_indexer(hashes.view(np.int64))
-        shapes = np.bitwise_or.reduceat(_SHAPE_BITS.take(words.data), words.starts).astype(np.int64)
-        codes = np.where(ranks >= 0, _FIRST_WORD + ranks, _FIRST_SHAPE + shapes)
-        runs = run_bounds(mix(owners(words.bounds), hashes))
-        repeats = np.arange(len(codes)) - np.repeat(runs[:-1], np.diff(runs))
-        codes = np.where(repeats > 0, ngrams.END + np.minimum(repeats, LONGEST_RUN), codes)
-        chosen = np.flatnonzero(codes < _FIRST_WORD)
-        classed = Spans(words.data, words.starts[chosen], words.ends[chosen], np.searchsorted(chosen, words.bounds))
-        return *ngrams.with_ends(codes, words.bounds), classed
+        return self.encode_words(words, words.hashes())
+
+    def encode_words(self, words: Spans, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, Spans, np.ndarray]:
+        codes = _FIRST_WORD + self._ranks.get_indexer(hashes.view(np.int64))
+        unknown = np.flatnonzero(codes < _FIRST_WORD)
+        codes[unknown] = _FIRST_SHAPE + _shapes(words, unknown)
+        repeats = np.setdiff1d(np.flatnonzero(hashes[1:] == hashes[:-1]) + 1, words.bounds)
+        runs = np.diff(run_bounds(repeats - np.arange(len(repeats))))
+        codes[repeats] = ngrams.END + np.minimum(ranges(np.ones_like(runs), runs), LONGEST_RUN)
+        lacking = self.words.lacking[codes]
+        return *ngrams.with_ends(codes, words.bounds), _chosen(words, lacking), lacking[lacking > 0]
+
+
+def _shapes(words: Spans, chosen: np.ndarray) -> np.ndarray:
+    starts, lengths = words.starts[chosen], words.ends[chosen] - words.starts[chosen]
+    kinds = _SHAPE_BITS.take(words.data.take(ranges(starts, lengths)))
+    return np.bitwise_or.reduceat(kinds, bounds_of(lengths)[:-1]).astype(np.int64)
+
+
+def _chosen(words: Spans, flags: np.ndarray) -> Spans:
+    chosen = np.flatnonzero(flags)
+    return Spans(words.data, words.starts[chosen], words.ends[chosen], np.searchsorted(chosen, words.bounds))
 
 
 def modified_discounts(frequencies: Sequence[int]) -> np.ndarray:
@@ -106,18 +121,28 @@ def modified_discounts(frequencies: Sequence[int]) -> np.ndarray:
 
 
 class _Level:
-    """A shard's n-grams of one length, with the totals of their contexts."""
+    """A shard's n-grams of one length, with the totals of their contexts. Counts and discounts have a row per model."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, base: int):
-        freed, contexts = discounts[np.minimum(counts, 3)], Groups(grams // base)
+        contexts = Groups(grams // base)
         self._base, self._grams, self._contexts = base, pd.Index(grams), pd.Index(contexts.keys)
-        self._kept, self._freed, self._totals = counts - freed, contexts.sum(freed), contexts.sum(counts)
+        # The first place of each row stands for all that is unseen.
+        self._counts, self._discounts, places = np.pad(counts, ((0, 0), (1, 0))), discounts, contexts.of_row + 1
+        self._freed, self._totals = np.empty((2, len(counts), len(contexts.keys) + 1))
+        for model, own in enumerate(counts):
+            self._freed[model] = np.bincount(places, discounts[model].take(np.minimum(own, 3)), 1)
+            self._totals[model] = np.bincount(places, own, 1)
 
-    def interpolate(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """The probabilities of ``grams``, given those of their suffixes, which an unseen context passes on."""
-        contexts = self._contexts.get_indexer(grams // self._base)
-        own = pick(self._kept, self._grams.get_indexer(grams), 0)
-        return (own + pick(self._freed, contexts, 1) * shorter) / pick(self._totals, contexts, 1)
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """The places of ``grams`` and those of their contexts."""
+        return np.array([self._grams.get_indexer(grams), self._contexts.get_indexer(grams // self._base)]) + 1
+
+    def interpolate(self, places: np.ndarray, shorter: np.ndarray, models: np.ndarray | int = 0) -> np.ndarray:
+        """The probabilities of the n-grams found, given those of their suffixes, which an unseen context passes on."""
+        counts = self._counts.take(places[0] + models * self._counts.shape[1])
+        contexts = places[1] + models * self._totals.shape[1]
+        kept, totals = counts - self._discounts.take(np.minimum(counts, 3) + models * 4), self._totals.take(contexts)
+        return (kept + (self._freed.take(contexts) + (totals == 0)) * shorter) / np.maximum(totals, 1)
 
 
 def _byte_trigrams(words: Spans) -> tuple[np.ndarray, np.ndarray]:
@@ -147,74 +172,106 @@ class Spelling:
         levels, grams, counts = {}, self.grams, self.counts
         for length in (3, 2, 1):
             discounts = modified_discounts(np.bincount(np.minimum(counts, 5), minlength=6))
-            levels[length], shorter = _Level(grams, counts, discounts, 256), Groups(grams % 256 ** (length - 1))
+            levels[length] = _Level(grams, counts[None], discounts[None], 256)
+            shorter = Groups(grams % 256 ** (length - 1))
             grams, counts = shorter.keys, shorter.sizes()
         return levels
 
-    def costs(self, words: Spans) -> np.ndarray:
-        """What each text pays for its ``words``."""
-        trigrams, bounds = _byte_trigrams(words)
-        grams, probabilities = Groups(trigrams), 1 / 256
+    def costs(self, trigrams: np.ndarray) -> np.ndarray:
+        """What a word would pay if it had only this byte trigram."""
+        probabilities = 1 / 256
         for length in (1, 2, 3):
-            probabilities = self._levels[length].interpolate(grams.keys % 256**length, probabilities)
-        means = np.add.reduceat(ngrams.cost(probabilities)[grams.of_row], bounds[:-1]) // np.diff(bounds)
-        return np.diff(bounds_of(means + ngrams.cost(1 / (self.rare_words + 1)))[words.bounds])
+            level = self._levels[length]
+            probabilities = level.interpolate(level.find(trigrams % 256**length), probabilities)
+        return ngrams.cost(probabilities) + ngrams.cost(1 / (self.rare_words + 1))
+
+
+@dataclass(frozen=True)
+class SingleWords:
+    """For each model, how many distinct words come before each code, and how many ``symbols`` it predicts."""
+
+    counts: np.ndarray
+    symbols: np.ndarray
+
+    @cached_property
+    def _totals(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        discounts = np.array([modified_discounts(np.bincount(np.minimum(own, 5), minlength=6)) for own in self.counts])
+        freed = np.array([own[np.minimum(counts, 3)].sum() for own, counts in zip(discounts, self.counts)])
+        totals = self.counts.sum(axis=1, dtype=float)
+        return discounts, (freed + (totals == 0)) / self.symbols, np.maximum(totals, 1)
+
+    def probabilities(self, codes: np.ndarray, models: np.ndarray | int = 0) -> np.ndarray:
+        (discounts, shares, totals), counts = self._totals, self.counts.take(codes + models * self.counts.shape[1])
+        return (counts - discounts.take(np.minimum(counts, 3) + models * 4) + shares[models]) / totals[models]
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Counts of two words and more, sharded by the last word of their context, and the probabilities of single words.
+    """Sharded counts of two words and more, and what is bounded by the vocabulary.
 
-    An n-gram is a number whose digits are word codes, the last word lowest.
+    ``single_words``, ``spellings`` and each length's ``discounts`` have an entry for each model that the counts serve.
     """
 
-    order: int
     vocabulary: Broadcast
-    word_probabilities: Broadcast
-    spelling: Broadcast
+    layout: Broadcast
+    single_words: Broadcast
+    spellings: Broadcast
     discounts: dict[int, np.ndarray]
     counts: DataFrame
-    shards: int
+    pairs: DataFrame
+
+    @property
+    def order(self) -> int:
+        return self.layout.value.order
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, from which any later session can ``load`` it."""
+        spelling = self.spellings.value[0]
         values = {
             "order": self.order,
-            "shards": self.shards,
+            "pieces": self.layout.value.pieces,
             "words": self.vocabulary.value.hashes,
-            "probabilities": self.word_probabilities.value,
-            "rare_words": self.spelling.value.rare_words,
-            "byte_grams": self.spelling.value.grams,
-            "byte_counts": self.spelling.value.counts,
-            "discounts": [self.discounts[length] for length in range(1, self.order + 1)],
+            "lacking": self.vocabulary.value.words.lacking,
+            "classes": self.vocabulary.value.words.classes,
+            "word_counts": self.single_words.value.counts,
+            "rare_words": spelling.rare_words,
+            "byte_grams": spelling.grams,
+            "byte_counts": spelling.counts,
+            "discounts": [self.discounts[length] for length in range(2, self.order + 1)],
         }
-        save_model(self.counts.sparkSession, path, "kneser-ney", values, counts=self.counts)
+        save_model(self.counts.sparkSession, path, "kneser-ney", values, counts=self.counts, pairs=self.pairs)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KneserNeyModel":
         saved, broadcast = load_model(spark, path, "kneser-ney"), spark.sparkContext.broadcast
-        vocabulary, probabilities = broadcast(Vocabulary(saved["words"])), broadcast(saved["probabilities"])
-        discounts = dict(enumerate(saved["discounts"], 1))
-        if "byte_grams" not in saved:
-            raise ValueError(f"the model in {path} cannot spell unknown words and must be trained again")
-        spelling = broadcast(Spelling(saved["rare_words"], saved["byte_grams"], saved["byte_counts"]))
-        return cls(saved["order"], vocabulary, probabilities, spelling, discounts, saved["counts"], saved["shards"])
+        if "pieces" not in saved:
+            raise ValueError(f"the model in {path} has an earlier layout of counts and must be trained again")
+        words = WordClasses(saved["lacking"], saved["classes"])
+        return cls(
+            broadcast(Vocabulary(saved["words"], words)),
+            broadcast(Layout(saved["order"], words, saved["pieces"])),
+            broadcast(SingleWords(saved["word_counts"], _symbols(words, 1))),
+            broadcast([Spelling(saved["rare_words"], saved["byte_grams"], saved["byte_counts"])]),
+            dict(enumerate(saved["discounts"], 2)),
+            saved["counts"],
+            saved["pairs"],
+        )
 
     def perplexities(self, documents: DataFrame) -> DataFrame:
         """``documents`` with ``n_tokens`` (words and one end) and ``perplexity`` in place of a non-null ``text``."""
-        return _perplexities([self], lambda texts: np.zeros(len(texts), np.int64), documents)
+        return _perplexities(self, documents)
 
 
 def train_kneser_ney(
     trusted: DataFrame, order: int = 3, max_words: int | None = None, min_texts: int = 3
 ) -> KneserNeyModel:
-    """Learn from the distinct texts of a sample of ``trusted`` documents. Without any, all tokens are equally likely.
+    """Learn from all distinct texts of the ``trusted`` documents. Without any, all tokens are equally likely.
 
     The vocabulary is the words that occur in at least ``min_texts`` texts, and all others are spelled. It has room for
     the ``max_words`` most widespread, by default as many as an n-gram's 63 bits can number: two million at order 3.
     """
     with Workspace(trusted.sparkSession, "kneser-ney") as work:
-        return _train(work, work.keep(_with_families(trusted)), 1, order, max_words, min_texts)[0]
+        return _train(work.keep(_with_families(trusted)), 1, order, max_words, min_texts)
 
 
 def held_out_perplexities(
@@ -225,17 +282,12 @@ def held_out_perplexities(
     A model finds what it has learnt from far too likely. So a text of the same family as a trusted one is scored by a
     model that is trained without that family's fold. All others are scored by the model of all trusted texts.
     """
-    spark = trusted.sparkSession
-    with Workspace(spark, "kneser-ney") as work:
+    with Workspace(trusted.sparkSession, "kneser-ney") as work:
         learnt = work.keep(_with_families(trusted))
-        models = _train(work, learnt, 1 + FOLDS, order, max_words, min_texts)
-        familiar = spark.sparkContext.broadcast(np.unique(numbers(learnt.select("family").toArrow()["family"])))
-
-    def choose_models(texts):
-        families = family_keys(texts)
-        return np.where(np.isin(families, familiar.value), fold_of(families), 0)
-
-    return _perplexities(models, choose_models, documents)
+        models = _train(learnt, 1 + FOLDS, order, max_words, min_texts)
+        familiar = work.keep(learnt.select("family").distinct())
+        work.drop(learnt)
+        return _perplexities(models, documents, familiar)
 
 
 def fold_of(families: np.ndarray) -> np.ndarray:
@@ -250,171 +302,219 @@ def _with_families(trusted: DataFrame) -> DataFrame:
     return map_batches(texts, add_families, "text string, family long, n_tokens long", _ENCODED_BYTES)
 
 
-def _perplexities(
-    models: Sequence[KneserNeyModel], choose: Callable[[pa.Array], np.ndarray], documents: DataFrame
-) -> DataFrame:
-    """Score each text by the one that ``choose`` names of ``models`` that were trained together."""
-    order, shards, table = models[0].order, models[0].shards, models[0].counts
-    vocabularies, discounts = [model.vocabulary for model in models], [model.discounts for model in models]
-    word_probabilities = [model.word_probabilities for model in models]
-    spellings = [model.spelling for model in models]
-    base, carried = max(vocabulary.value.size for vocabulary in vocabularies), documents.drop("text").dtypes
+def _perplexities(trained: KneserNeyModel, documents: DataFrame, familiar: DataFrame | None = None) -> DataFrame:
+    """Score each text by model 0, or by that of its fold if its family is ``familiar``.
+
+    Both scores are worked out and one is chosen at the end, so that the join by family need not move any words.
+    """
+    vocabulary, layout, discounts = trained.vocabulary, trained.layout, trained.discounts
+    single_words, spellings = trained.single_words, trained.spellings
+    order, models, carried = trained.order, len(spellings.value), documents.drop("text").dtypes
+
+    # A model that has seen no word has no reason to prefer one to another.
+    has_learnt = single_words.value.symbols + [own.rare_words for own in spellings.value] > _FIRST_WORD - ngrams.END
 
     def encode_texts(batch):
-        chosen, parts = choose(batch["text"]), []
-        for model in np.unique(chosen):
-            some = batch.filter(pa.array(chosen == model))
-            vocabulary, spelling = vocabularies[model].value, spellings[model].value
-            codes, bounds, unknown = vocabulary.encode(some["text"])
-            # A model that has seen no word has no reason to prefer one to another.
-            has_learnt = len(vocabulary.hashes) + spelling.rare_words > 0
-            added = [np.diff(bounds), np.full(len(some), model), spelling.costs(unknown) * has_learnt]
-            parts.append([*(some[name] for name, _ in carried), *map(pa.array, added), pack_numbers(codes, bounds)])
-        return [pa.concat_arrays(column) for column in zip(*parts)]
-
-    def gram_requests(batch):
-        rows, *words = ngrams.corpus_windows(batch, order)
-        first_shards = np.repeat(numbers(batch["scored_by"]) * shards, numbers(batch["n_tokens"]))
-        return first_shards + words[1] % shards, [rows, *words]
+        words = split_words(batch["text"])
+        hashes = words.hashes()
+        families = families_of_words(hashes, words.bounds) if models > 1 else np.zeros(len(batch), np.int64)
+        folds = fold_of(families) % models
+        codes, bounds, words, lacking = vocabulary.value.encode_words(words, hashes)
+        trigrams, by_word = _byte_trigrams(words)
+        grams, spelled = Groups(trigrams), []
+        costs = np.array([spelling.costs(grams.keys) for spelling in spellings.value]) * has_learnt[:, None]
+        for chosen in (np.zeros(len(lacking), np.int64), np.repeat(folds, np.diff(words.bounds))):
+            by_byte = costs.take(grams.of_row + np.repeat(chosen * len(grams.keys), np.diff(by_word)))
+            means = np.add.reduceat(by_byte, by_word[:-1]) // np.diff(by_word)
+            spelled.append(np.diff(bounds_of(means * (lacking >> chosen & 1))[words.bounds]))
+        own = pa.StructArray.from_arrays([families, folds, *spelled], ["family", "fold", "spelled", "fold_spelled"])
+        return [*(batch[name] for name, _ in carried), np.diff(bounds), own, pack_planes(codes, bounds)]
+
+    def gram_requests(batch, turn=0, turns=1):
+        codes, bounds = unpack_planes(batch["codes"])
+        before = np.roll(codes, 1)
+        before[bounds[:-1]] = ngrams.BEGIN
+        is_due = remembered(lambda: layout.value.homes % ngrams.PARTS % turns == turn)
+        due = np.flatnonzero(is_due.take(before))
+        words = [codes.take(due).astype(np.int64), before.take(due).astype(np.int64)]
+        for back in range(1, order - 1):
+            words.append(np.where(words[-1] == ngrams.BEGIN, words[-1], before.take(due - back, mode="clip")))
+        return layout.value.shards(words), [np.repeat(numbers(batch["row"]), np.diff(due.searchsorted(bounds))), *words]
 
     def interpolate(asked, stored):
-        model = (asked if len(asked) else stored)["shard"][0].as_py() // shards
-        grams, lengths, counts = unpack_records(stored["records"], 3)
-        levels = [
-            _Level(grams[lengths == length], counts[lengths == length], discounts[model][length], base)
-            for length in range(2, order + 1)
-        ]
+        base, classes = layout.value.base, layout.value.words
+        split = layout.value.pieces_at((asked if len(asked) else stored)["shard"][0].as_py()) > 1
+        counted = layout.value.levels(unpack_records(stored["records"], 3), models, split)
+        levels = [_Level(*counted.pop(length), discounts[length], base) for length in range(2, order + 1)]
         costs = [pa.array([], asked["records"].type)]
         for records in bounded(whole(asked["records"]), _INTERPOLATED_BYTES):
             rows, *words = unpack_records(records, 1 + order)
-            grams, probabilities = words[0], word_probabilities[model].value[words[0]]
-            for place, level in enumerate(levels, 1):
-                grams = grams + words[place] * base**place
-                probabilities = level.interpolate(grams, probabilities)
-            costs.append(pack_records(ngrams.summed([rows], [ngrams.cost(probabilities)])).cast(costs[0].type))
+            runs = run_bounds(rows)
+            rows = rows[runs[:-1]]
+            folds = np.repeat(rows % _ROW_STEP, np.diff(runs))
+            varying = np.flatnonzero(classes.narrowed_by(words) >> folds & 1)
+            variants = [classes.narrow(word[varying], 1 << folds[varying]) for word in words]
+            last = words[0].copy()
+            last[varying] = variants[0]
+            by_all, by_fold = single_words.value.probabilities(words[0]), single_words.value.probabilities(last, folds)
+            for length, level in enumerate(levels, 2):
+                places = level.find(layout.value.grams(words[:length]))
+                by_all = level.interpolate(places, by_all)
+                places[:, varying] = level.find(layout.value.grams(variants[:length]))
+                by_fold = level.interpolate(places, by_fold, folds)
+            sums = [np.add.reduceat(ngrams.cost(probabilities), runs[:-1]) for probabilities in (by_all, by_fold)]
+            costs.append(pack_records([rows // _ROW_STEP, *sums]).cast(costs[0].type))
         return [pa.concat_arrays(costs)]
 
     with Workspace(documents.sparkSession, "perplexity") as work:
-        added = f"n_tokens long, scored_by long, spelling_cost long, codes {NUMBERS}"
-        encoded = map_batches(documents, encode_texts, ", ".join([*map(" ".join, carried), added]), _ENCODED_BYTES)
+        own = "scored_by struct<family: long, fold: long, spelled: long, fold_spelled: long>"
+        schema = ", ".join([*map(" ".join, carried), "n_tokens long", own, f"codes {PLANES}"])
+        encoded = map_batches(documents, encode_texts, schema, _ENCODED_BYTES)
         corpus = work.keep(encoded.withColumn("row", F.monotonically_increasing_id()))
-        codes, schema = corpus.select("row", "n_tokens", "scored_by", "codes"), f"records {RECORDS}"
-        costs = ngrams.join_shards(work, codes, gram_requests, table, interpolate, schema, _TURNS)
-        totals = ngrams.totals_by_row(costs, ["cost"], corpus.agg(F.sum("n_tokens")).first()[0] or 0)
-        perplexity = F.pow(10.0, (F.col("cost") + F.col("spelling_cost")) / ngrams.COST_OF_TENFOLD / F.col("n_tokens"))
+        tokens = corpus.agg(F.sum("n_tokens")).first()[0] or 0
+        costs = ngrams.join_shards(
+            work,
+            corpus.select((F.col("row") * _ROW_STEP + F.col("scored_by.fold")).alias("row"), "codes"),
+            gram_requests,
+            with_pairs(trained.counts, trained.pairs, layout.value),
+            interpolate,
+            f"records {RECORDS}",
+            min(ngrams.PARTS, shards_for(tokens // _SHARDS_PER_TURN)),
+            requests_in_turn=gram_requests,
+            condense=lambda answers: ngrams.totals_by_row(answers, ["cost", "fold_cost"], tokens),
+        )
+        chosen, held_out = corpus.select("row", "scored_by.*"), F.lit(False)
+        if familiar is not None:
+            chosen = look_up(chosen, familiar.withColumn("held_out", F.lit(True)), "family", "row")
+            held_out = F.col("held_out")
+        cost = F.when(held_out, F.expr("fold_cost + fold_spelled")).otherwise(F.expr("cost + spelled")).alias("cost")
+        totals = chosen.join(costs.groupBy("row").agg(*_sums(["cost", "fold_cost"])), "row").select("row", cost)
+        perplexity = F.pow(10.0, F.col("cost") / ngrams.COST_OF_TENFOLD / F.col("n_tokens"))
         scored = corpus.join(totals, "row").withColumn("perplexity", perplexity)
-        return lasting(scored.drop("row", "scored_by", "spelling_cost", "codes", "cost"), "perplexities")
+        return lasting(scored.drop("row", "scored_by", "codes", "cost"), "perplexities")
 
 
-def _train(
-    work: Workspace, texts: DataFrame, models: int, order: int, max_words: int | None, min_texts: int
-) -> list[KneserNeyModel]:
-    """Train so many ``models`` in the same passes. They share one table of counts, in which each has its own shards."""
+def _train(texts: DataFrame, models: int, order: int, max_words: int | None, min_texts: int) -> KneserNeyModel:
+    """Train so many ``models`` at once. Each text's n-grams are counted once, under its fold."""
     if max_words is None and order >= 2:
         max_words = max(0, int(2 ** (63 / order)) - 1 - _FIRST_WORD)
     if order < 2 or (_FIRST_WORD + max_words) ** order >= 1 << 63:
         raise ValueError("the order must be at least 2, and (max_words + 138) ** order below 2 ** 63")
-    broadcast = texts.sparkSession.sparkContext.broadcast
-    known, rare_words = zip(*_learn_vocabularies(work, texts, models, max_words, min_texts))
-    vocabularies = [broadcast(words) for words in known]
-    base = max(vocabulary.value.size for vocabulary in vocabularies)
-
-    # Shards are copied to as many tasks as the scored corpus needs, so they are kept small.
-    shards = _TURNS * shards_for(texts.agg(F.sum("n_tokens")).first()[0] or 0)
+    broadcast, tokens = texts.sparkSession.sparkContext.broadcast, texts.agg(F.sum("n_tokens")).first()[0] or 0
+    known, rare_words = _learn_vocabulary(texts, models, max_words, min_texts)
+    vocabulary = broadcast(known)
+    layout = broadcast(_plan_layout(texts, vocabulary, order, tokens))
 
     def deal_grams(batch):
-        parts = []
-        for model, some in enumerate(_texts_by_model(batch, models)):
-            codes, bounds, _ = vocabularies[model].value.encode(some)
-            found = Groups(sum(word * base**place for place, word in enumerate(ngrams.windows(codes, bounds, order))))
-            ordered = np.argsort(found.keys)
-            grams = found.keys[ordered]
-            parts.append([model * shards + grams // base % base % shards, grams, found.sizes()[ordered]])
-        shard, *fields = map(np.concatenate, zip(*parts))
-        return deal(shard, fields)
-
-    def count_shard(dealt):
-        # An n-gram's suffixes of two words and more belong to its own shard.
-        grams, counts = unpack_records(dealt["records"], 2)
-        levels = []
-        for length in range(order, 1, -1):
-            found = Groups(grams % base**length)
-            grams, counts = found.keys, found.sum(counts) if length == order else found.sizes()
-            levels.append([grams, np.full(len(grams), length), counts])
-        fields = [np.concatenate(field) for field in zip(*levels)]
-        ordered = np.argsort(fields[0])
-        return [dealt["shard"][:1], pack_records([field[ordered] for field in fields])]
-
-    def summarise_shard(shard):
-        """By ``length``, the n-grams of each count up to 5. For length 1, the words before each word instead."""
-        grams, lengths, counts = unpack_records(shard["records"], 3)
-        tallied = Groups(np.concatenate([lengths * base + np.minimum(counts, 5), base + grams[lengths == 2] % base]))
-        model = np.full(len(tallied.keys), shard["shard"][0].as_py() // shards)
-        return [model, *np.divmod(tallied.keys, base), tallied.sizes()]
-
-    def byte_grams(model, some):
-        return _byte_trigrams(vocabularies[model].value.encode(some)[2])[0]
-
-    dealt = map_batches(texts, deal_grams, DEALT, _ENCODED_BYTES)
-    counts = ngrams.store_shards(map_groups(dealt, "shard", count_shard, DEALT), "kneser-ney-counts")
-    partial = map_batches(counts, summarise_shard, "model long, length long, gram long, count long", max_bytes=0)
-    summary = partial.groupBy("model", "length", "gram").agg(F.sum("count").alias("count")).toArrow()
-    trained, spelled = [], _count_by_model(texts, models, byte_grams).toArrow()
-    for model, vocabulary in enumerate(vocabularies):
-        own = pc.field("model") == model
-        levels = {length: summary.filter(own & (pc.field("length") == length)) for length in range(1, order + 1)}
-        frequencies = {1: np.bincount(np.minimum(numbers(levels[1]["count"]), 5), minlength=6)}
-        for length in range(2, order + 1):
-            frequencies[length] = np.bincount(numbers(levels[length]["gram"]), numbers(levels[length]["count"]), 6)
-        discounts = {length: modified_discounts(kinds) for length, kinds in frequencies.items()}
-        words = broadcast(_word_probabilities(levels[1], vocabulary.value.size, discounts[1]))
-        trigrams = spelled.filter(own).sort_by("gram")
-        spelling = broadcast(Spelling(rare_words[model], numbers(trigrams["gram"]), numbers(trigrams["count"])))
-        trained.append(KneserNeyModel(order, vocabulary, words, spelling, discounts, counts, shards))
-    return trained
-
-
-def _texts_by_model(batch: pa.RecordBatch, models: int) -> Iterator[pa.Array]:
-    folds = fold_of(numbers(batch["family"]))
-    return (batch["text"].filter(pa.array(folds != model)) for model in range(models))
-
-
-def _count_by_model(texts: DataFrame, models: int, grams_of: Callable[[int, pa.Array], np.ndarray]) -> DataFrame:
-    """The ``count`` of each ``gram`` that ``grams_of`` finds in the texts that each ``model`` learns from."""
-
-    def count_grams(batch):
-        parts = []
-        for model, some in enumerate(_texts_by_model(batch, models)):
-            grams = Groups(grams_of(model, some))
-            parts.append([np.full(len(grams.keys), model), grams.keys, grams.sizes()])
-        return [np.concatenate(column) for column in zip(*parts)]
-
-    counted = map_batches(texts, count_grams, "model long, gram long, count long", _ENCODED_BYTES)
-    return counted.groupBy("model", "gram").agg(F.sum("count").alias("count"))
-
-
-def _learn_vocabularies(
-    work: Workspace, texts: DataFrame, models: int, max_words: int, min_texts: int
-) -> Iterator[tuple[Vocabulary, int]]:
-    """Each model's vocabulary, and the number of distinct words in its texts that are outside it."""
-
-    def words_once_per_text(_, some):
-        words = split_words(some)
-        hashes = words.hashes()
-        return hashes[Groups(mix(owners(words.bounds), hashes)).rows].view(np.int64)
-
-    words, widespread = work.keep(_count_by_model(texts, models, words_once_per_text)), F.col("count") >= min_texts
-    sizes = dict(words.groupBy("model").agg(F.array(F.count("*"), F.count_if(widespread))).collect())
-    for model in range(models):
-        seen, fit = sizes.get(model, (0, 0))
-        ranked = words.where(widespread & (F.col("model") == model)).orderBy(F.desc("count"), "gram")
-        hashes = numbers(ranked.limit(min(max_words, fit)).toArrow()["gram"])
-        yield Vocabulary(hashes), seen - len(hashes)
-
-
-def _word_probabilities(words: pa.Table, size: int, discounts: np.ndarray) -> np.ndarray:
-    counts = np.zeros(size, np.int64)
-    counts[numbers(words["gram"])] = numbers(words["count"])
-    uniform = (np.arange(size) >= ngrams.END) / (size - ngrams.END)
-    freed = discounts[np.minimum(counts, 3)]
-    return (counts - freed + freed.sum() * uniform) / counts.sum() if counts.any() else uniform
+        codes, bounds, *_ = vocabulary.value.encode(batch["text"])
+        grams = layout.value.grams(ngrams.windows(codes, bounds, order))
+        folds = np.repeat(fold_of(numbers(batch["family"])), np.diff(bounds))
+        records = as_records({own: np.unique(grams[folds == own], return_counts=True) for own in range(1, FOLDS + 1)})
+        return deal(layout.value.shards(layout.value.digits(records[0])), records)
+
+    counts, pairs = store_counts(map_batches(texts, deal_grams, DEALT, _ENCODED_BYTES), layout, models)
+    single_words, discounts = _summarise(counts.unionByName(pairs), layout, models, tokens)
+    spellings = _learn_spellings(texts, vocabulary, rare_words)
+    return KneserNeyModel(vocabulary, layout, broadcast(single_words), broadcast(spellings), discounts, counts, pairs)
+
+
+def _learn_vocabulary(texts: DataFrame, models: int, max_words: int, min_texts: int) -> tuple[Vocabulary, list[int]]:
+    """The vocabulary, and for each model the number of distinct words in its texts that it does not know."""
+    names = [f"texts_{model}" for model in range(models)]
+
+    def count_words(batch):
+        words = split_words(batch["text"])
+        distinct = Groups(words.hashes().view(np.int64))
+        uses = np.sort(distinct.of_row * len(batch) + owners(words.bounds))
+        used, users = np.divmod(uses[run_bounds(uses)[:-1]], len(batch))
+        folds = fold_of(numbers(batch["family"]))[users]
+        spread = [np.bincount(used[folds != model], minlength=len(distinct.keys)) for model in range(models)]
+        return [distinct.keys, _shapes(words, distinct.rows), *spread]
+
+    with Workspace(texts.sparkSession, "vocabulary") as work:
+        schema = ", ".join(f"{name} long" for name in ("word", "shape", *names))
+        partial = map_batches(texts, count_words, schema, 2 * _ENCODED_BYTES)
+        words = work.keep(partial.groupBy("word").agg(F.min("shape").alias("shape"), *_sums(names)))
+        widespread = F.col(names[0]) >= min_texts
+        fit, *seen = words.agg(F.count_if(widespread), *(F.count_if(F.col(name) > 0) for name in names)).first()
+        bits = sum((F.col(name) < max(min_texts, 1)).cast("int") * (1 << model) for model, name in enumerate(names))
+        best = words.where(widespread).select("word", names[0], F.col("shape").cast("byte"), bits.cast("byte"))
+        if fit > max_words:
+            best = best.orderBy(F.desc(names[0]), "word").limit(max_words)
+        ranked = best.toArrow().sort_by([(names[0], "descending"), ("word", "ascending")])
+    hashes, _, shapes, lacking = map(numbers, ranked.columns)
+    lacking = np.concatenate([np.full(_FIRST_WORD, ALL_MODELS), lacking]).astype(np.uint8)
+    classes = np.concatenate([np.arange(_FIRST_WORD), _FIRST_SHAPE + shapes.astype(np.int64)]).astype(np.uint8)
+    vocabulary = Vocabulary(hashes, WordClasses(lacking, classes))
+    known = _symbols(vocabulary.words, models) + ngrams.END - _FIRST_WORD
+    return vocabulary, (seen - known).tolist()
+
+
+def _symbols(words: WordClasses, models: int) -> np.ndarray:
+    """How many codes each model can predict: the end, the classes and its own words."""
+    known = [np.count_nonzero(words.lacking & 1 << model == 0) for model in range(models)]
+    return _FIRST_WORD - ngrams.END + np.array(known)
+
+
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _plan_layout(texts: DataFrame, vocabulary: Broadcast, order: int, tokens: int) -> Layout:
+    """Shards are copied to as many tasks as the scored corpus needs, so they get half of what a task holds at most."""
+    homes = ngrams.PARTS * shards_for(3 * tokens // ngrams.PARTS)
+
+    def count_homes(batch):
+        found = Groups(vocabulary.value.words.narrow(vocabulary.value.encode(batch["text"])[0]) % homes)
+        return [found.keys, found.sizes()]
+
+    loads, pieces = map_batches(texts, count_homes, "home long, load long", _ENCODED_BYTES), np.ones(homes, np.int64)
+    for home, load in loads.groupBy("home").agg(F.sum("load")).collect():
+        pieces[home] = shards_for(2 * load)
+    return Layout(order, vocabulary.value.words, pieces)
+
+
+def _summarise(
+    stored: DataFrame, layout: Broadcast, models: int, tokens: int
+) -> tuple[SingleWords, dict[int, np.ndarray]]:
+    """Each model's single words, and its discounts for the longer n-grams."""
+    base, order = layout.value.base, layout.value.order
+
+    # A model's tallies are the words before each word, and then by length the n-grams of each count up to 5.
+    width = base + 6 * (order + 1)
+
+    def tally_shard(shard):
+        levels = layout.value.levels(unpack_records(shard["records"], 3), models, shard["pieces"][0].as_py() > 1)
+        last, of_pair = np.unique(levels[2][0] % base, return_inverse=True)
+        keys, parts = np.concatenate([last, *(base + 6 * length + np.arange(6) for length in levels)]), []
+        for model in range(models):
+            kinds = [np.bincount(np.minimum(counts[model], 5), minlength=6) for _, counts in levels.values()]
+            before = np.bincount(of_pair, levels[2][1][model] > 0).astype(np.int64)
+            parts.append([model * width + keys, np.concatenate([before, *kinds])])
+        return [pack_records([np.concatenate(field) for field in zip(*parts)])]
+
+    def pack_tallies(batch):
+        return [pack_records([numbers(batch["row"]), numbers(batch["count"])])]
+
+    totals = ngrams.totals_by_row(map_batches(stored, tally_shard, f"records {RECORDS}", 0), ["count"], tokens)
+    tallies = np.zeros((models, width), np.int64)
+    with Workspace(stored.sparkSession, "tallies") as work:
+        for records in map_batches(work.keep(totals), pack_tallies, f"records {RECORDS}").toArrow()["records"].chunks:
+            tallies.put(*unpack_records(records, 2))
+    single_words = SingleWords(tallies[:, :base].astype(np.uint32), _symbols(layout.value.words, models))
+    frequencies = tallies[:, base:].reshape(models, order + 1, 6)
+    return single_words, {n: np.array([modified_discounts(own[n]) for own in frequencies]) for n in range(2, order + 1)}
+
+
+def _learn_spellings(texts: DataFrame, vocabulary: Broadcast, rare_words: Sequence[int]) -> list[Spelling]:
+    def count_bytes(batch):
+        *_, words, lacking = vocabulary.value.encode(batch["text"])
+        learning = lacking & ~(1 << fold_of(numbers(batch["family"])))[owners(words.bounds)]
+        trigrams, bounds = _byte_trigrams(words)
+        grams, learning = Groups(trigrams), np.repeat(learning, np.diff(bounds))
+        return [grams.keys, *(grams.sum(learning >> model & 1) for model in range(len(rare_words)))]
+
+    names = [f"count_{model}" for model in range(len(rare_words))]
+    partial = map_batches(texts, count_bytes, ", ".join(f"{name} long" for name in ("gram", *names)), _ENCODED_BYTES)
+    grams, *counts = map(numbers, partial.groupBy("gram").agg(*_sums(names)).toArrow().sort_by("gram").columns)
+    return [Spelling(rare, grams[own > 0], own[own > 0]) for rare, own in zip(rare_words, counts)]

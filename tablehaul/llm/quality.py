@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablehaul.llm.kneser_ney import KneserNeyModel, held_out_perplexities
 from tablehaul.llm.support.skew import look_up
-from tablehaul.llm.support.texts import doc_id, sample_by_id, whole_text
+from tablehaul.llm.support.texts import doc_id, whole_text
 from tablehaul.llm.support.workspace import Workspace, lasting
 
 # Quantiles come from a histogram of all documents, with this many bins for each doubling of the perplexity.
@@ -14,19 +14,21 @@ BINS_PER_DOUBLING = 256
 # By default a document is rejected above six times the median perplexity of its language.
 QUANTILE, TOLERANCE = 0.5, 6.0
 
+# Up to so many trusted ids are sent to the texts. With more, the texts are shuffled to the ids.
+_BROADCAST_IDS = 1_500_000
+
 
 def classify_quality(
     documents: DataFrame,
     trusted_ids: DataFrame,
     *,
-    max_trusted: int = 10_000,
     order: int = 3,
     quantile: float = QUANTILE,
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Judge the whole ``text`` of every row by its perplexity under a Kneser-Ney model.
 
-    The model learns from a sample of at most ``max_trusted`` of the documents whose ``doc_id`` is in ``trusted_ids``.
+    The model learns from the whole text of all documents whose ``doc_id`` is in ``trusted_ids``, however many they are.
     Those, their copies and most of their near copies are scored by a model that has not seen them. The threshold of a
     ``lang`` is ``tolerance`` times the ``quantile`` of the perplexities of all its documents with words, trusted or
     not. The defaults reject outliers only, so a clean corpus stays whole. With a tolerance of 1 they become a fixed
@@ -40,9 +42,8 @@ def classify_quality(
     """
     _check_quantile(quantile)
     with Workspace(documents.sparkSession, "quality") as work:
-        sample = work.keep(sample_by_id(trusted_ids.select(doc_id()).distinct(), max_trusted))
-        texts = _texts(documents)
-        trusted = texts.join(F.broadcast(sample), "doc_id", "left_semi")
+        ids, texts = work.keep(trusted_ids.select(doc_id()).distinct()), _texts(documents)
+        trusted = texts.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", "left_semi")
         return _verdicts(held_out_perplexities(texts, trusted, order), quantile, tolerance)
 
 

@@ -58,7 +58,7 @@ def mix(values: np.ndarray, seed: np.ndarray | int = 0) -> np.ndarray:
     return hashes
 
 
-def bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+def bucket(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     """Spread hashes evenly over fewer than 2**32 buckets."""
     scaled = hashes >> np.uint64(32)
     scaled *= np.uint64(buckets)

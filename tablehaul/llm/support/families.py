@@ -13,6 +13,11 @@ _SHINGLE_WORDS = 5
 def family_keys(texts: pa.Array) -> np.ndarray:
     """One MinHash of each text's shingles. Two texts share it with the probability of their Jaccard similarity."""
     words = split_words(texts)
-    hashes, bounds = ngrams.with_ends(words.hashes(), words.bounds)
+    return families_of_words(words.hashes(), words.bounds)
+
+
+def families_of_words(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """As ``family_keys``, given the hashes of the texts' words."""
+    hashes, bounds = ngrams.with_ends(hashes, bounds)
     shingles = ngrams.gram_keys(ngrams.windows(hashes, bounds, _SHINGLE_WORDS))
     return mix(np.minimum.reduceat(shingles, bounds[:-1])).view(np.int64)

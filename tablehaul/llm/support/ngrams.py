@@ -99,12 +99,16 @@ def join_shards(
     answer: Callable[[pa.Table, pa.Table], Sequence],
     schema: str,
     max_turns: int = 1,
+    *,
+    requests_in_turn: Callable[[pa.RecordBatch, int, int], tuple[np.ndarray, Sequence[np.ndarray]]] | None = None,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Bring the records that ``requests`` makes of ``source`` to their shards of ``table``, and ``answer`` them there.
 
     A shard that is asked more than one task holds is copied to several lanes, so hot n-grams are split. A join with
     more lanes than cores takes the table's partitions in up to ``max_turns`` turns, so only a share of it is ever in
-    shuffle files.
+    shuffle files. ``requests_in_turn`` may make just the requests of one of so many turns, and ``condense`` may shrink
+    each turn's answers before the next begins.
     """
 
     def count_requests(batch):
@@ -118,6 +122,8 @@ def join_shards(
 
     def take_turn(turn: int) -> DataFrame:
         def deal_requests(batch):
+            if requests_in_turn:
+                return deal(*requests_in_turn(batch, turn, turns))
             shards, fields = requests(batch)
             due = np.flatnonzero(shards.astype(np.uint32) % PARTS % turns == turn)
             return deal(shards[due], [field[due] for field in fields])
@@ -126,7 +132,12 @@ def join_shards(
         asked = asked.select("shard", F.pmod(F.xxhash64(F.col("records")[0]), "lanes").alias("lane"), "records")
         stored = table.where(F.col("part") % turns == turn).join(lanes, "shard")
         stored = stored.select("shard", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "records")
-        return work.keep(map_group_pairs(asked, stored, ["shard", "lane"], answer, schema))
+        answers = work.keep(map_group_pairs(asked, stored, ["shard", "lane"], answer, schema))
+        if not condense:
+            return answers
+        condensed = work.keep(condense(answers))
+        work.drop(answers)
+        return condensed
 
     return reduce(DataFrame.union, [take_turn(turn) for turn in range(turns)])
 

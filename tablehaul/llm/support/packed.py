@@ -17,6 +17,7 @@ from tablehaul.llm.support.arrays import (
     eight_byte_view,
     flat_bytes,
     list_column,
+    ranges,
     rough_order,
     run_bounds,
     whole,
@@ -25,6 +26,7 @@ from tablehaul.llm.support.arrays import (
 NUMBERS = "struct<widths: binary, digits: binary>"
 RECORDS = f"array<{NUMBERS}>"
 DEALT = f"shard long, records {RECORDS}"
+PLANES = "struct<byte_0: binary, byte_1: binary, byte_2: binary, byte_3: binary>"
 
 # What one task holds in memory at a time.
 RECORDS_PER_SHARD = 1_000_000
@@ -55,6 +57,22 @@ def unpack_numbers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.n
     return values.view(np.int64), bounds
 
 
+def pack_planes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A column of type ``PLANES``, for numbers of 32 bits that are read many times. It compresses plane by plane."""
+    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    top = planes[3].any()
+    columns = [*(binary_column(plane, bounds) for plane in planes[:3]), binary_column(planes[3], bounds * top)]
+    return pa.StructArray.from_arrays(columns, [f"byte_{place}" for place in range(4)])
+
+
+def unpack_planes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the bounds of a column of type ``PLANES``."""
+    (low, bounds), (middle, _), (high, _), (top, top_bounds) = map(flat_bytes, column.flatten())
+    values = high.astype(np.uint32) << 16 | (middle.astype(np.uint16) << 8 | low)
+    values[ranges(bounds[:-1], np.diff(top_bounds))] |= top.astype(np.uint32) << 24
+    return values, bounds
+
+
 def pack_records(fields: Sequence[np.ndarray], bounds: np.ndarray | None = None) -> pa.Array:
     """A column of type ``RECORDS``, by default of one row.
 

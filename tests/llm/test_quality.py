@@ -10,6 +10,7 @@ import pytest
 from tablehaul.llm import jobs
 from tablehaul.llm.kneser_ney import fold_of, held_out_perplexities, modified_discounts, train_kneser_ney
 from tablehaul.llm.quality import classify_quality
+from tablehaul.llm.support import packed
 from tablehaul.llm.support.families import family_keys
 from tablehaul.llm.support.ngrams import BEGIN, END
 from tablehaul.llm.support.texts import whole_text
@@ -120,6 +121,22 @@ def test_trusted_texts_are_scored_without_their_fold_and_others_by_the_whole_mod
         assert [found[row.doc_id] for row in expected] == pytest.approx([row.perplexity for row in expected])
 
 
+def test_every_trusted_document_is_learnt_from(documents):
+    corpus = documents([(seed, prose(seed, 4)) for seed in range(10_500)])
+    found = dict(classify_quality(corpus, corpus).select("doc_id", "perplexity").collect())
+    expected = held_out_perplexities(corpus.select("doc_id", "text"), corpus).select("doc_id", "perplexity")
+    assert found == dict(expected.collect())
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_splitting_the_counts_of_frequent_words_changes_no_perplexity(documents, monkeypatch, order):
+    corpus = documents([(seed, prose(seed, 40).replace(" ", " the ")) for seed in range(70)]).select("doc_id", "text")
+    trusted = corpus.where("doc_id < 50")
+    expected = sorted(held_out_perplexities(corpus, trusted, order).collect())
+    monkeypatch.setattr(packed, "RECORDS_PER_SHARD", 500)
+    assert sorted(held_out_perplexities(corpus, trusted, order).collect()) == expected
+
+
 def test_unknown_words_are_judged_by_their_spelling_also_in_a_language_with_few_trusted_texts(table, frame):
     # The second language, the random letters and the mojibake are made up for the test.
     chance, other_letters = random.Random(0), str.maketrans("bdklmnrstv", "cfghjpqwxz")
