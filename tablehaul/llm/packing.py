@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablehaul.llm.packing_plan import PackingPlan
+from tablehaul.llm.plain_words import has_plain_words, plain_pieces
 from tablehaul.llm.support.arrays import binary_column, bounds_of, flat_bytes, numbers, owners, ranges
 from tablehaul.llm.support.skew import with_running_sums
 from tablehaul.llm.support.tasks import map_batches, remembered
@@ -37,7 +38,8 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         by_word = np.array_equal(self._words(_SPACING_PROBE.split())[0], self._texts([_SPACING_PROBE])[0])
-        self._cache = TokenCache(self._words) if by_word else None
+        tokenize = self._mostly_plain_words if has_plain_words(definition) else self._words
+        self._cache = TokenCache(tokenize) if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._cache.encode(split_words(texts)) if self._cache else self._texts(texts.to_pylist())
@@ -55,6 +57,19 @@ class _Encoder:
             counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
         return np.array(ids, np.int32), counts
 
+    def _mostly_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        merge, ids, ends, others = self._tokenizer.model.tokenize, [], [0], []
+        for place, pieces in enumerate(map(plain_pieces, words)):
+            if pieces:
+                ids += [token.id for piece in pieces if piece for token in merge(piece)]
+            else:
+                others.append(place)
+            ends.append(len(ids))
+        starts, counts = np.array(ends)[:-1], np.diff(ends)
+        other_ids, counts[others] = self._words([words[place] for place in others])
+        starts[others] = len(ids) + bounds_of(counts[others])[:-1]
+        return np.concatenate([np.array(ids, np.int32), other_ids])[ranges(starts, counts)], counts
+
 
 def pack_documents(
     documents: DataFrame, tokenizer_path: str, end_id: int, tiers: Sequence[int] = TIERS, step_tokens: int = 1 << 18

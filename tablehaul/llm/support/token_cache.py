@@ -12,7 +12,8 @@ class TokenCache:
     """The tokens of recently seen words, in fixed memory (about 110 MB when full).
 
     ``tokenize`` returns the tokens of all given words as one array, and how many each word has. A word's hash names its
-    only slot, which a later word may take over. When the pool of tokens is full, all words are forgotten.
+    only slot. Most words of a large corpus are rare, so one that has been used again is spared once: when another word
+    wants its slot, or when the pool of tokens is full and the others are forgotten.
     """
 
     def __init__(
@@ -23,6 +24,7 @@ class TokenCache:
     ):
         self._tokenize = tokenize
         self._slots = np.zeros(slots, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
+        self._reused = np.zeros(slots, bool)
         self._pool = np.zeros(tokens, np.int32)
         self._used = 0
 
@@ -31,7 +33,11 @@ class TokenCache:
         distinct = Groups(words.hashes())
         slots = (distinct.keys % np.uint64(len(self._slots))).view(np.int64)
         entries = self._slots[slots]
-        new = np.flatnonzero(entries["hash"] != distinct.keys)
+        found = entries["hash"] == distinct.keys
+        new = np.flatnonzero(~found)
+        self._reused[slots[found]] = True
+        admitted = new[~self._reused[slots[new]]]
+        self._reused[slots[new]] = False
         tokens, counts = self._tokenize(words.strings(distinct.rows[new]))
         entries["hash"] = distinct.keys
         entries["start"][new] = self._used + bounds_of(counts)[:-1]
@@ -40,12 +46,22 @@ class TokenCache:
         if self._used + len(tokens) <= len(self._pool):
             pool = self._pool
             pool[self._used : self._used + len(tokens)] = tokens
-            self._slots[slots[new]] = entries[new]
+            self._slots[slots[admitted]] = entries[admitted]
             self._used += len(tokens)
         else:
             pool = np.concatenate([self._pool[: self._used], tokens], dtype=np.int32)
-            self._slots[:] = 0
-            self._used = 0
+            self._forget_rare_words()
 
         counts = entries["count"][distinct.of_row]
         return pool[ranges(entries["start"][distinct.of_row], counts)], bounds_of(counts)[words.bounds]
+
+    def _forget_rare_words(self) -> None:
+        """Keep as many of the words that were used again as fit a third of the pool, the shortest first."""
+        slots = np.flatnonzero(self._reused)
+        slots = slots[np.argsort(self._slots["count"][slots])]
+        slots = slots[np.cumsum(self._slots["count"][slots]) <= len(self._pool) // 3]
+        entries = self._slots[slots]
+        tokens = self._pool[ranges(entries["start"], entries["count"])]
+        entries["start"] = bounds_of(entries["count"])[:-1]
+        self._slots[:], self._reused[:] = 0, False
+        self._slots[slots], self._pool[: len(tokens)], self._used = entries, tokens, len(tokens)

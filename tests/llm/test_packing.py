@@ -2,13 +2,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tablehaul.llm import jobs
-from tablehaul.llm.packing import TIERS, pack_documents
+from tablehaul.llm.packing import TIERS, _Encoder, pack_documents
 from tablehaul.llm.packing_plan import PackingPlan, Windows, best_fit
 from tests.expected import bag, data_folder
 from tests.llm.corpus import ODD_ROWS, prose
@@ -69,6 +70,26 @@ def test_pieces_hold_the_ids_that_the_tokenizer_gives(documents, name):
     assert max(filled_lengths((piece.sequence_id, piece.offset, piece.length) for piece in pieces).values()) == 512
 
 
+def test_plain_words_skip_the_normaliser_and_get_the_same_ids(monkeypatch):
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file(jobs.PACKING_TOKENIZER))
+    encoder, normalised = _Encoder(tokenizer.to_str()), []
+    whole_way = encoder._words
+    monkeypatch.setattr(encoder, "_words", lambda words: normalised.extend(words) or whole_way(words))
+    encoder.encode(pa.array(["Plain words, ÜBER señor?! ... it's 42"]))
+    assert normalised == ["it's", "42"]
+    texts = [f"{mark} a{mark} {mark}B. É{mark}ß!? ,{mark}" for mark in map(chr, range(0x400))]
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [some.tolist() for some in np.split(ids, bounds[1:-1])] == expected
+
+
+def test_an_added_token_is_found_inside_plain_words():
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file(jobs.PACKING_TOKENIZER))
+    tokenizer.add_special_tokens(["qzq."])
+    ids, _ = _Encoder(tokenizer.to_str()).encode(pa.array(["aqzq. word"]))
+    assert ids.tolist() == tokenizer.encode("aqzq. word", add_special_tokens=False).ids
+
+
 def test_the_packing_does_not_depend_on_partitions_and_may_be_empty(documents):
     path, tied = jobs.tokenizer_file(jobs.PACKING_TOKENIZER), documents([(n, "the " * (n % 3)) for n in range(200)])
     assert bag(pack_documents(tied, path, 2, (8, 16))) == bag(pack_documents(tied.repartition(7), path, 2, (8, 16)))

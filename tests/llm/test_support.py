@@ -55,6 +55,20 @@ def test_a_cache_that_keeps_overflowing_gives_the_same_tokens():
         assert spelled == ["".join(words_of(text)) for text in texts]
 
 
+def test_a_full_cache_keeps_the_words_that_are_in_use():
+    asked = []
+
+    def spell(words):
+        asked.extend(words)
+        return np.array([ord(letter) for word in words for letter in word], int), np.array(list(map(len, words)), int)
+
+    cache = TokenCache(spell, slots=1 << 16, tokens=900)
+    for batch in range(30):
+        text = " ".join(["common", *(f"rare{batch}x{number}" for number in range(20))])
+        assert "".join(map(chr, cache.encode(split_words(pa.array([text])))[0])) == text.replace(" ", "")
+    assert asked.count("common") == 1
+
+
 def test_batches_are_bounded_but_rows_stay_whole():
     texts = pa.array(["a" * 100] * 40 + ["b" * 5000] + ["c"] * 3)
     parts = list(bounded(texts, 1000))
