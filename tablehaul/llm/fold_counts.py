@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,21 +84,17 @@ class Layout:
         shards[split] += bucket(keys, self.pieces[shards[split]]) * len(self.pieces)
         return shards
 
-    def levels(self, records: Sequence[np.ndarray], models: int, split: bool) -> dict[int, tuple]:
+    def levels(self, records: pa.Array | pa.ChunkedArray, models: int, split: bool) -> dict[int, tuple]:
         """By length, the n-grams and a row of counts for each model. A ``split`` home's pairs are the stored sums."""
-        own = records[1] > 0
-        levels = {self.order: self._longest(*(field[own] for field in records), models)}
+        own, pairs = _unpack_shard(records, models)
+        levels = {self.order: self._longest(*own, models)}
         for length in range(self.order - 1, 1 + split, -1):
             grams, counts = levels[length + 1]
             found = Groups(grams % self.base**length)
             before = [np.bincount(found.of_row, row > 0) for row in counts]
             levels[length] = found.keys, np.array(before, np.int64)
         if split:
-            grams, sources, sums = (field[~own] for field in records)
-            found = Groups(grams)
-            counts = np.zeros((models, len(found.keys)), np.int64)
-            counts[-sources, found.of_row] = sums
-            levels[2] = found.keys, counts
+            levels[2] = pairs
         return levels
 
     def _longest(self, grams: np.ndarray, folds: np.ndarray, counts: np.ndarray, models: int) -> tuple:
@@ -114,6 +111,24 @@ class Layout:
         return found.keys, sums
 
 
+def _unpack_shard(records: pa.Array | pa.ChunkedArray, models: int) -> tuple[list, tuple]:
+    """The fields of a shard's own records, and its home's pairs with a row of sums for each model.
+
+    The sums can be many times the size of the shard. Their slices share no pair, so each is unpacked by itself.
+    """
+
+    def unpack_row(row: int) -> tuple:
+        grams, sources, counts = unpack_records(records.slice(row, 1), 3)
+        own = sources > 0
+        pairs = Groups(grams[~own])
+        sums = np.zeros((models, len(pairs.keys)), np.int64)
+        sums[-sources[~own], pairs.of_row] = counts[~own]
+        return grams[own], sources[own], counts[own], pairs.keys, sums
+
+    *fields, pairs, sums = map(np.hstack, zip(*map(unpack_row, range(max(len(records), 1)))))
+    return fields, (pairs, sums)
+
+
 def _added_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = np.argsort(grams)
     starts = run_bounds(grams[ordered])[:-1]
@@ -136,7 +151,7 @@ def store_counts(dealt: DataFrame, layout: Broadcast, models: int) -> tuple[Data
         return [[shard], pack_records(as_records(sums)), [layout.value.pieces_at(shard)]]
 
     def deal_pairs(shard):
-        grams, counts = layout.value.levels(unpack_records(shard["records"], 3), models, split=False)[2]
+        grams, counts = layout.value.levels(shard["records"], models, split=False)[2]
         ordered = np.argsort(grams)
         grams, counts = grams[ordered], counts.take(ordered, axis=1)
         records = as_records({-model: (grams[own > 0], own[own > 0]) for model, own in enumerate(counts)})

@@ -344,7 +344,7 @@ def _perplexities(trained: KneserNeyModel, documents: DataFrame, familiar: DataF
     def interpolate(asked, stored):
         base, classes = layout.value.base, layout.value.words
         split = layout.value.pieces_at((asked if len(asked) else stored)["shard"][0].as_py()) > 1
-        counted = layout.value.levels(unpack_records(stored["records"], 3), models, split)
+        counted = layout.value.levels(stored["records"], models, split)
         levels = [_Level(*counted.pop(length), discounts[length], base) for length in range(2, order + 1)]
         costs = [pa.array([], asked["records"].type)]
         for records in bounded(whole(asked["records"]), _INTERPOLATED_BYTES):
@@ -483,20 +483,25 @@ def _summarise(
     # A model's tallies are the words before each word, and then by length the n-grams of each count up to 5.
     width = base + 6 * (order + 1)
 
-    def tally_shard(shard):
-        levels = layout.value.levels(unpack_records(shard["records"], 3), models, shard["pieces"][0].as_py() > 1)
-        last, of_pair = np.unique(levels[2][0] % base, return_inverse=True)
-        keys, parts = np.concatenate([last, *(base + 6 * length + np.arange(6) for length in levels)]), []
-        for model in range(models):
-            kinds = [np.bincount(np.minimum(counts[model], 5), minlength=6) for _, counts in levels.values()]
-            before = np.bincount(of_pair, levels[2][1][model] > 0).astype(np.int64)
-            parts.append([model * width + keys, np.concatenate([before, *kinds])])
-        return [pack_records([np.concatenate(field) for field in zip(*parts)])]
+    def tally_shard(shard, tallies):
+        levels = layout.value.levels(shard["records"], models, shard["pieces"][0].as_py() > 1)
+        last = levels[2][0] % base
+        for model, own in enumerate(tallies):
+            np.add.at(own, last[levels[2][1][model] > 0], 1)
+            for length, (_, counts) in levels.items():
+                own[base:].reshape(-1, 6)[length] += np.bincount(np.minimum(counts[model], 5), minlength=6)
+
+    def tally_shards(batch):
+        tallies = np.zeros((models, width), np.int64)
+        for shard in bounded(batch, 0):
+            tally_shard(shard, tallies)
+        rows = np.flatnonzero(tallies)
+        return [rows, tallies.take(rows)]
 
     def pack_tallies(batch):
         return [pack_records([numbers(batch["row"]), numbers(batch["count"])])]
 
-    totals = ngrams.totals_by_row(map_batches(stored, tally_shard, f"records {RECORDS}", 0), ["count"], tokens)
+    totals = ngrams.totals_by_row(stored, ["count"], tokens, subtotals=tally_shards)
     tallies = np.zeros((models, width), np.int64)
     with Workspace(stored.sparkSession, "tallies") as work:
         for records in map_batches(work.keep(totals), pack_tallies, f"records {RECORDS}").toArrow()["records"].chunks:

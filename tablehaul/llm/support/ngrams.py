@@ -142,8 +142,17 @@ def join_shards(
     return reduce(DataFrame.union, [take_turn(turn) for turn in range(turns)])
 
 
-def totals_by_row(partial: DataFrame, names: Sequence[str], tokens: int) -> DataFrame:
-    """Add up packed ``records`` of a row number and the values ``names``, to which ``tokens`` tokens have led."""
+def totals_by_row(
+    partial: DataFrame,
+    names: Sequence[str],
+    tokens: int,
+    *,
+    subtotals: Callable[[pa.RecordBatch], Sequence[np.ndarray]] | None = None,
+) -> DataFrame:
+    """Add up packed ``records`` of a row number and the values ``names``, to which ``tokens`` tokens have led.
+
+    ``subtotals`` may work out those fields from each batch instead, which spares a Python step before this one.
+    """
     shards = shards_for(tokens)
 
     def add_up(batch):
@@ -151,7 +160,7 @@ def totals_by_row(partial: DataFrame, names: Sequence[str], tokens: int) -> Data
         return summed([rows], values)
 
     def deal_by_row(batch):
-        fields = add_up(batch)
+        fields = (subtotals or add_up)(batch)
         # Neighbouring rows stay together, which keeps the differences between their numbers small.
         return deal(bucket(mix(fields[0] >> 5), shards), fields)
 

@@ -93,7 +93,11 @@ def bounded(rows: pa.RecordBatch | pa.Array, max_bytes: int = BATCH_BYTES) -> It
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Apply ``function``, which returns the columns of ``schema``, to bounded batches of ``rows``."""
+    """Apply ``function``, which returns the columns of ``schema``, to bounded batches of ``rows``.
+
+    Put a shuffle or a stored table between two such steps. Otherwise each task takes a Python worker for both, and
+    Spark keeps all those workers, each with the memory of its largest batch, for the later jobs of the session.
+    """
     table, step = _table_maker(rows.sparkSession, schema), unique_name()
 
     def run(batches):

@@ -1,19 +1,25 @@
 import math
+import os
 import random
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tablehaul.llm import jobs
+from tablehaul.llm.fold_counts import Layout, WordClasses, as_records
 from tablehaul.llm.kneser_ney import fold_of, held_out_perplexities, modified_discounts, train_kneser_ney
 from tablehaul.llm.quality import classify_quality
 from tablehaul.llm.support import packed
 from tablehaul.llm.support.families import family_keys
 from tablehaul.llm.support.ngrams import BEGIN, END
+from tablehaul.llm.support.tasks import map_batches
 from tablehaul.llm.support.texts import whole_text
+from tablehaul.storage import unique_name
 from tests.expected import data_folder
 from tests.llm.corpus import ODD_ROWS, prose, words_of
 
@@ -182,3 +188,33 @@ def test_held_out_labels_are_met(spark):
     held_out = verdicts.join(labels.where("quality = 0 OR doc_id % 3 = 0"), "doc_id")
     kept = dict(held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] >= 0.98 and kept[0] <= 0.1
+
+
+def test_judging_quality_leaves_no_more_python_workers_than_cores(spark, documents, monkeypatch):
+    def name_worker(batch):
+        return [[os.getpid()]]
+
+    # Spark keeps a pool of workers for each environment, so this test starts with an empty one.
+    monkeypatch.setitem(spark.sparkContext.environment, "WORKER_POOL", unique_name())
+    docs, cores = documents([(doc_id, prose(doc_id)) for doc_id in range(200)]), spark.sparkContext.defaultParallelism
+    assert classify_quality(docs, docs).count() == 200
+    workers = map_batches(spark.range(8 * cores, numPartitions=8 * cores), name_worker, "pid long").collect()
+    assert len(set(workers)) <= cores
+
+
+def test_the_pairs_of_a_frequent_word_load_in_little_more_memory_than_they_fill():
+    base, models, slices = 100_000, 5, 10
+    layout = Layout(3, WordClasses(np.zeros(base, np.uint8), np.zeros(base, np.uint8)), np.array([slices]))
+    sums = [
+        packed.pack_records(as_records({-model: (some, some + model) for model in range(models)}))
+        for some in np.split(7 * base + np.arange(base), slices)
+    ]
+    tracemalloc.start()
+    try:
+        pairs, counts = layout.levels(pa.concat_arrays(sums), models, split=True)[2]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(np.sort(pairs), 7 * base + np.arange(base))
+    assert np.array_equal(counts, pairs + np.arange(models)[:, None])
+    assert peak < 3 * (pairs.nbytes + counts.nbytes)
