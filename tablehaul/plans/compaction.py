@@ -4,10 +4,12 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablehaul.functions.names import column
+from tablehaul.session import report_frame
 from tablehaul.sinks.warehouse import Table
-from tablehaul.storage import written
+from tablehaul.storage import Storage, written
 
 MIN_FILE_BYTES, MAX_FILE_BYTES = 16 << 20, 512 << 20
 
@@ -16,9 +18,20 @@ ATTEMPTS = 3
 
 
 def file_statistics(table: Table) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` for each ``partition``, a struct of its values."""
-    files = table.read().select(_partition(table), "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy("partition").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    """The number of data ``files`` and their ``bytes`` for each ``partition``, a struct of its values.
+
+    Files without rows do not count. A table's own plain folders are listed, and only files small enough to be empty
+    are opened. Any other table is scanned: a stream's folder, for one, may hold files that were never committed.
+    """
+    rows, layout = table.read(), table.entry.layout()
+    if layout.repointable and not Storage(table.spark).exists(f"{layout.location}/_spark_metadata"):
+        # An empty file holds little but its schema, which some writers spell out several times.
+        empty_bytes = 4096 + 16 * len(rows.schema.json())
+        tiny = _scanned_files(table, rows.where(F.col("_metadata.file_size") <= empty_bytes))
+        files = tiny.unionByName(_listed_files(table, rows.schema, empty_bytes))
+    else:
+        files = _scanned_files(table, rows)
+    return files.groupBy("partition").agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
 
 
 def compact_table(table: Table, min_bytes: int = MIN_FILE_BYTES, max_bytes: int = MAX_FILE_BYTES) -> int:
@@ -51,6 +64,26 @@ def _partition(table: Table) -> Column:
     return F.struct(*map(column, names) if names else [F.lit(True).alias("whole")]).alias("partition")
 
 
+def _scanned_files(table: Table, rows: DataFrame) -> DataFrame:
+    """One row for each file that ``rows`` come from."""
+    files = rows.select(_partition(table), "_metadata.file_path", "_metadata.file_size").distinct()
+    return files.select("partition", F.lit(1).alias("files"), F.col("file_size").alias("bytes"))
+
+
+def _listed_files(table: Table, schema: StructType, above_bytes: int) -> DataFrame:
+    """One row for each folder with files of more than ``above_bytes``, which are counted but not opened."""
+    layout, storage, totals = table.entry.layout(), Storage(table.spark), []
+    names = layout.partition_by
+    folders = table.entry.partition_locations(names) if names else {(): layout.location}
+    for values, folder in folders.items():
+        if sizes := [size for size in storage.data_file_sizes(folder) if size > above_bytes]:
+            totals.append((values, len(sizes), sum(sizes)))
+    typed = [F.col("texts")[place].cast(schema[name].dataType).alias(name) for place, name in enumerate(names)]
+    partition = F.struct(*typed).alias("partition") if names else _partition(table)
+    listed = report_frame(table.spark, totals, "texts array<string>, files bigint, bytes bigint")
+    return listed.select(partition, "files", "bytes")
+
+
 def _rewrite(table: Table, plan: DataFrame, new_files: int) -> None:
     """One task writes each new file, so a large partition is shared by as many tasks as it gets files."""
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
@@ -63,4 +96,4 @@ def _rewrite(table: Table, plan: DataFrame, new_files: int) -> None:
         placed = rows.withColumn("_place", place).join(plan, planned)
         return placed.repartitionById(new_files, (F.col("_first_file") + F.pmod("_place", "_files")).cast("int"))
 
-    table.rewrite(lambda rows: rows.join(plan, planned, "left_semi"), deal, arranged=True)
+    table.rewrite(lambda _: plan.select("_partition.*"), deal, arranged=True)

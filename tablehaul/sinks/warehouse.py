@@ -181,6 +181,7 @@ class Table(Target):
         """Pass the table's rows through ``change`` and insert ``added``, as one step.
 
         ``affected`` picks the rows that ``change`` alters or drops; partitions without any are left alone.
+        Only their partition columns are used, so a caller that knows the partitions may return just those.
         A ``label`` is published with the rows and can be asked for with ``has_label``. If ``change`` has
         ``arranged`` the rows into files, they are written as they come.
         """

@@ -3,11 +3,14 @@
 import io
 import os
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tablehaul.storage import unique_name
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -49,3 +52,22 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def counted_work(spark: SparkSession) -> Iterator[Counter]:
+    """The ``rows_read`` and ``bytes_shuffled`` by the jobs of a block, filled in when it ends."""
+    context, tag, work = spark.sparkContext, unique_name(), Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = inner.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages at once.
+    for stage in filter(tracker.getStageInfo, stages):
+        totals = inner.statusStore().lastStageAttempt(stage)
+        work.update(rows_read=totals.inputRecords(), bytes_shuffled=totals.shuffleWriteBytes())

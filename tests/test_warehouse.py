@@ -1,9 +1,11 @@
 """Publishing changes to Parquet tables."""
 
 import re
+import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tablehaul.operators.column_types import width_of
 from tablehaul.plans.compaction import file_statistics
 from tablehaul.sinks.catalog_entry import CatalogEntry
 from tablehaul.sinks.warehouse import TableDraft
-from tests.expected import bag, plan_of
+from tests.expected import bag, counted_work, plan_of
 
 COLUMNS = "id int, day date"
 BY_MONTH = {"month": "trunc(day, 'month')"}
@@ -210,3 +212,45 @@ def test_compacting_leaves_the_files_of_other_runs(spark, warehouse):
     earlier = table.entry.layout().location
     assert compact_table(table) == 1
     assert (table.count(), len(table.read().inputFiles()), warehouse.unused_folders()) == (100, 1, [earlier])
+
+
+def test_compacting_reads_only_the_rows_that_it_rewrites_and_those_once(spark, warehouse):
+    table, scrambled = warehouse.table("numbers", ["part"]), F.xxhash64("id").alias("number")
+    table.replace(spark.range(20_000).select(scrambled, (F.col("id") % 2).alias("part")))
+    table.append(spark.range(10_000).select(scrambled, F.lit(0).cast("long").alias("part")))
+    with counted_work(spark) as work:
+        assert compact_table(table) == 1
+    assert 20_000 <= work["rows_read"] < 20_100
+
+
+def statistics_by_scan(table, names):
+    partition = F.struct(*names or [F.lit(True)]).alias("partition")
+    files = table.read().select(partition, "_metadata.file_path", "_metadata.file_size").distinct()
+    return bag(files.groupBy("partition").agg(F.count("*"), F.sum("file_size")))
+
+
+@pytest.mark.parametrize("names", [[], ["day", "label"]])
+def test_file_statistics_count_just_the_files_with_rows_in_odd_partitions(spark, warehouse, frame, names):
+    partitions = frame([(JANUARY, "a/b=[c]* 100%:"), (JANUARY, None), (None, "")], "day date, label string")
+    rows = spark.range(3000).select(F.xxhash64("id").alias("id")).crossJoin(partitions)
+    table = warehouse.table("numbers", names)
+    table.create(rows.schema)
+    assert file_statistics(table).isEmpty()
+    for load in (rows, rows, rows.limit(1), rows.limit(0)):
+        table.append(load)
+    largest = max(Path(table.folder.removeprefix("file:")).rglob("*.parquet"), key=lambda path: path.stat().st_size)
+    pq.write_table(pq.read_schema(largest).empty_table(), largest.with_name("empty.parquet"))
+    for name in ("_hidden", ".hidden", "unfinished._COPYING_"):
+        shutil.copy(largest, largest.with_name(name))
+    assert bag(file_statistics(table)) == statistics_by_scan(table, names)
+
+
+def test_file_statistics_leave_out_what_a_stream_has_not_committed(spark, warehouse, tmp_path):
+    rows, table = spark.range(3000, numPartitions=1).select(F.xxhash64("id").alias("id")), warehouse.table("numbers")
+    rows.write.parquet(str(tmp_path / "source"))
+    writer = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "source")).writeStream
+    writer.trigger(availableNow=True).start(table.stream_folder, checkpointLocation=f"{tmp_path}/at").awaitTermination()
+    table.entry.register(table.stream_folder, rows.schema)
+    (committed,) = Path(table.stream_folder.removeprefix("file:")).glob("*.parquet")
+    shutil.copy(committed, committed.with_name("uncommitted.parquet"))
+    assert bag(file_statistics(table)) == bag([((True,), 1, committed.stat().st_size)])
