op4_packed_pieces: rank documents without shuffling token ids

Symptom: Packing shuffled as many bytes as the corpus holds, and kept a second copy of all token ids on disk for it.
Evidence: On 0.51 GB of documents, 498 of the 508 MB shuffled came from one exchange, which carried every document's token ids only to number the documents of equal length.
Fix: Documents are ranked by id and length alone, with one sort fewer. The token ids are stored in buckets and streamed past their ranks in a hash join; this takes a short-lived entry in the current database and broadcasts no table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 431 -> 457 s, shuffle 0.60 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.15 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 171 -> 70 MB; at 6 GB of input CPU 1610 -> 1525 s, shuffle 5.93 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 11.45 -> 11.51 GB, longest task 40 -> 45 s, peak JVM execution memory of a task 238 -> 80 MB; with hot keys, at 0.6 GB of input CPU 263 -> 327 s, shuffle 0.18 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 77 -> 78 MB.

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,6 +26,10 @@ _WORDS_PER_CALL = 256
 # Small batches leave a worker room for its cache of tokens.
 _BATCH_BYTES = 2 << 20
 
+# A block is up to so many consecutive documents of one task, whose ranks take a few megabytes at most. It must be a
+# power of two, so that every task's first row number begins a block.
+_BLOCK_ROWS = 1 << 16
+
 # A tokenizer that gives this text the ids of its single words ignores white space.
 _SPACING_PROBE = " It's  a test,\tof 12 spaced\r\nwords.\n\n( Ünï\x0bcode\x0c) "
 
@@ -86,13 +90,17 @@ def pack_documents(
     Returns a row for each piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``token_ids``
     (little-endian, unsigned, 32 bits each), ``doc_tokens``, ``sequence_id``, ``offset`` (gapless from 0), ``tier`` and
     ``step``. A null text is an empty one, with only the end id. Each row is packed, also when its id is null or
-    repeated. Equal lengths are ordered by a hash of the id. Other columns are ignored. The ids are shuffled once.
+    repeated. Equal lengths are ordered by a hash of the id. Other columns are ignored.
+
+    Only lengths and ranks are shuffled. The token ids stay where they were written, in a bucketed scratch table that
+    briefly has an entry in the session's current database.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
         raise ValueError("tiers must be positive, and a step must hold the longest")
     spark, window = documents.sparkSession, tiers[-1]
-    tokens, stored_type = _tokenize(documents, tokenizer_path, end_id)
+    buckets = _bucket_count(spark)
+    tokens, stored_type = _tokenize(documents, tokenizer_path, end_id, buckets)
     tokens = tokens.withColumns({"rest": F.col("doc_tokens") % window, "wholes": F.expr(f"doc_tokens div {window}")})
 
     histogram, wholes_by_rest = np.zeros((2, window), np.int64)
@@ -118,14 +126,35 @@ def pack_documents(
         columns = [batch["doc_id"].take(rows), starts, lengths, token_ids, doc_tokens[rows], sequences, offsets]
         return [*columns, *plan.value.tiers_and_steps(sequences)]
 
-    weights = {"rank": F.lit(1), "earlier_wholes": F.col("wholes")}
-    ranked = with_running_sums(tokens, ["rest"], ["doc_id", "row"], weights)
     schema = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
-    return map_batches(ranked, cut_pieces, f"{schema}, tier int, step long", _BATCH_BYTES)
+    return map_batches(_with_ranks(tokens, buckets), cut_pieces, f"{schema}, tier int, step long", _BATCH_BYTES)
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
 
+def _with_ranks(tokens: DataFrame, buckets: int) -> DataFrame:
+    """``tokens`` with each row's ``rank`` among those of its ``rest``, and the ``earlier_wholes`` of those before it.
 
-def _tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, np.dtype]:
-    """Store each row's ``ids`` in the narrowest type that holds the vocabulary, which is returned too."""
+    Spark uses buckets only for a join on just their column, so the ranks come back as one list for each block.
+    """
+    weights = {"rank": F.lit(1), "earlier_wholes": F.col("wholes")}
+    ranked = with_running_sums(tokens.drop("ids"), ["rest"], ["doc_id", "row"], weights)
+    in_row_order = F.sort_array(F.collect_list(F.struct("row", *weights))).alias("ranks")
+    blocks = ranked.repartition(buckets, "block").groupBy("block").agg(in_row_order)
+    own = F.col("ranks")[(F.col("row") % _BLOCK_ROWS).cast("int")]
+    # A hash join streams the ids, which a merge join would hold in order to sort them.
+    joined = tokens.join(blocks.hint("shuffle_hash"), "block")
+    return joined.withColumns({name: own[name] for name in weights}).drop("ranks", "block", "row")
+
+
+def _tokenize(documents: DataFrame, tokenizer_path: str, end_id: int, buckets: int) -> tuple[DataFrame, np.dtype]:
+    """Store each row's ``ids`` in the narrowest type that holds the vocabulary, which is returned too.
+
+    The table is bucketed by ``block``, within which ``row`` counts up without gaps from a multiple of the block size.
+    """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     stored_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()))
 
@@ -136,4 +165,6 @@ def _tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> tuple[D
 
     texts = documents.select(doc_id(), whole_text())
     tokens = map_batches(texts, tokenize_texts, "doc_id long, doc_tokens long, ids binary", _BATCH_BYTES)
-    return lasting(tokens.withColumn("row", F.monotonically_increasing_id()), "token-ids"), stored_type
+    tokens = tokens.withColumn("row", F.monotonically_increasing_id())
+    tokens = tokens.withColumn("block", F.expr(f"row div {_BLOCK_ROWS}"))
+    return lasting(tokens, "token-ids", bucket_by=(buckets, "block")), stored_type

@@ -57,6 +57,9 @@ def with_running_sums(
         return F.coalesce(F.sum(weight).over(window), F.lit(0))
 
     sums = sliced.groupBy(*cell).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-    starts = sums.withColumns({name: earlier(name, keys, [*first_by, _SLICE]) for name in weights})
-    running = {name: F.col(name) + earlier(weight, cell, identity) for name, weight in weights.items()}
-    return sliced.join(starts, cell).withColumns(running).drop(_SLICE)
+    start = {name: f"{name}_before_slice" for name in weights}
+    starts = sums.select(*cell, *(earlier(name, keys, [*first_by, _SLICE]).alias(start[name]) for name in weights))
+    # The join reuses the order of this window; the other way round, a task would sort its rows twice.
+    in_cells = sliced.withColumns({name: earlier(weight, cell, identity) for name, weight in weights.items()})
+    running = {name: F.col(start[name]) + F.col(name) for name in weights}
+    return in_cells.join(starts, cell).withColumns(running).drop(_SLICE, *start.values())

@@ -1,9 +1,9 @@
 """Intermediate tables in the shared scratch folder. They cut lineage, so a lost executor costs only its own tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tablehaul.session import session_settings
-from tablehaul.storage import FreshFolder, scratch_path, scratch_root
+from tablehaul.storage import FreshFolder, Storage, scratch_path, scratch_root, unique_name
 
 _SETTINGS = {
     # Once a table is written, nothing needs the shuffle files that led to it.
@@ -12,6 +12,9 @@ _SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
 }
 
+# A task that may keep a few files open does not have to sort its rows by bucket first.
+_BUCKET_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 # Rows may hold megabytes each, so row groups are small and their size is looked at after every few rows.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -21,17 +24,35 @@ _PARQUET_OPTIONS = {
 }
 
 
-def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` to a new folder and return them as read from there."""
+def save(rows: DataFrame, path: str, *partition_by: str, bucket_by: tuple[int, str] | None = None) -> DataFrame:
+    """Write ``rows`` to a new folder and return them as read from there.
+
+    With ``bucket_by``, a number of buckets and a column, a join on that column need not shuffle them. A task writes a
+    file for each bucket that it has rows for, so it should hold few values of the column.
+    """
     spark = rows.sparkSession
     with session_settings(spark, _SETTINGS):
-        rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
+        writer = rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by)
+        if bucket_by:
+            return _save_buckets(spark, writer.bucketBy(*bucket_by), path)
+        writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def lasting(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+def _save_buckets(spark: SparkSession, writer: DataFrameWriter, path: str) -> DataFrame:
+    """Spark knows buckets only from its catalog. The entry is external, so the files and their reader outlive it."""
+    name = f"tablehaul_scratch_{unique_name()}"
+    try:
+        with session_settings(spark, _BUCKET_SETTINGS):
+            writer.saveAsTable(name, format="parquet", path=Storage(spark).qualify(path))
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def lasting(rows: DataFrame, label: str, *partition_by: str, **save_options) -> DataFrame:
     """A scratch table that outlives the call that makes it, because a result or a model reads from it."""
-    return save(rows, scratch_path(rows.sparkSession, label), *partition_by)
+    return save(rows, scratch_path(rows.sparkSession, label), *partition_by, **save_options)
 
 
 class Workspace:

@@ -6,12 +6,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablehaul.llm import jobs
+from tablehaul.llm import jobs, packing
 from tablehaul.llm.packing import TIERS, _Encoder, pack_documents
 from tablehaul.llm.packing_plan import PackingPlan, Windows, best_fit
-from tests.expected import bag, data_folder
+from tests.expected import bag, counted_work, data_folder
 from tests.llm.corpus import ODD_ROWS, prose
 
 
@@ -96,6 +97,32 @@ def test_the_packing_does_not_depend_on_partitions_and_may_be_empty(documents):
     assert pack_documents(documents([]), path, 2).isEmpty()
 
 
+def test_token_ids_are_not_shuffled_and_no_table_is_left_in_the_catalog(spark, frame):
+    texts = frame([(seed, prose(seed, 2000)) for seed in range(40)], "doc_id long, text string")
+    tables = bag(spark.sql("SHOW TABLES"))
+    with counted_work(spark) as work:
+        pieces = pack_documents(texts, jobs.tokenizer_file(jobs.PACKING_TOKENIZER), 2).collect()
+    assert min(piece.doc_tokens for piece in pieces) > 2000
+    assert 0 < work["bytes_shuffled"] < 40 * 500
+    assert bag(spark.sql("SHOW TABLES")) == tables
+
+
+@pytest.mark.parametrize("block_rows", [4, 1 << 16])
+def test_every_row_is_placed_by_its_own_rank_also_with_null_and_repeated_ids(documents, monkeypatch, block_rows):
+    monkeypatch.setattr(packing, "_BLOCK_ROWS", block_rows, raising=False)
+    odd = [(None, None), (None, None), (None, "the"), (7, ""), (7, "the"), (7, "the")]
+    texts, tiers = documents([*odd, *((n, "the " * (n % 3)) for n in range(90))]), [8, 16]
+    hashed = texts.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(512)).alias("slice"), "doc_id")
+    rows = [(len((text or "").split()) + 1, doc_id) for text, _, doc_id in hashed.orderBy("slice", "doc_id").collect()]
+    rows.sort(key=lambda row: row[0])
+    lengths = np.array([length for length, _ in rows])
+    ranks = np.arange(len(rows)) - np.searchsorted(lengths, lengths)
+    placed = PackingPlan(np.bincount(lengths, minlength=16), 0, tiers, 64).place(lengths, ranks)
+    pieces = pack_documents(texts, jobs.tokenizer_file(jobs.PACKING_TOKENIZER), 2, tiers, 64)
+    found = pieces.select("doc_id", "start", "length", "sequence_id", "offset")
+    assert bag(found) == bag((rows[item][1], *place) for item, *place in zip(*placed))
+
+
 def test_the_job_fills_its_sequences_and_cuts_few_documents(spark):
     folder = data_folder("sf0.01")
     pieces, by_document = jobs.packed_pieces(spark, folder).collect(), defaultdict(list)
