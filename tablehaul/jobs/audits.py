@@ -63,8 +63,8 @@ def missed_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     unseen = unchanged_since(read(spark, data_dir, "user_preferences"), DATE_FIELDS, LAST_RUN_START)
     loaded_as = {"preference_value": clean(F.col("preference_value"), WIDTHS["user_preferences"]["preference_value"])}
     target = read(spark, data_dir, "landed_preferences")
-    absent = reconcile.absent_from_target(unseen, target, PREFERENCE_KEY, loaded_as)
-    return absent.select(*PREFERENCE_KEY, "preference_value", F.greatest(*DATE_FIELDS).alias("last_change"), "reason")
+    reported = unseen.select(*PREFERENCE_KEY, "preference_value", F.greatest(*DATE_FIELDS).alias("last_change"))
+    return reconcile.absent_from_target(reported, target, PREFERENCE_KEY, loaded_as)
 
 
 def key_quality(spark: SparkSession, data_dir: str) -> DataFrame:

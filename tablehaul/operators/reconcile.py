@@ -148,14 +148,12 @@ def absent_from_target(
     ``loaded_as`` gives, per compared target column, the value that loading the row would put there.
     The reason is ``never_loaded`` if the target lacks the key and ``outdated`` if it has other values.
     """
-    # Structs compare their nulls as equal, which lets null values match in a plain hash join.
-    wanted = F.struct(*map(column, keys), *(value.alias(name) for name, value in loaded_as.items()))
-    loaded = target.select(packed_key([*keys, *loaded_as]).alias("_version"))
-    absent = (
-        rows.where(has_key(keys))
-        .withColumn("_version", wanted)
-        .join(distinct_keys(loaded, ["_version"]), "_version", "left_anti")
-    )
+    wanted = {f"_loaded_{place}": value for place, value in enumerate([*map(column, keys), *loaded_as.values()])}
+    # Grouped as one struct for the same reason as in ``distinct_keys``, which would drop null values.
+    versions = target.where(has_key(keys)).select(packed_key([*keys, *loaded_as]).alias("_version")).distinct()
+    # What a row would be loaded as is computed in the join, so that no second copy of its values is shuffled.
+    equal = [value.eqNullSafe(F.col(name)) for name, value in wanted.items()]
+    absent = rows.where(has_key(keys)).join(versions.select("_version.*").toDF(*wanted), equal, "left_anti")
     known = distinct_keys(target, keys).withColumn("reason", F.lit("outdated"))
     reason = F.coalesce("reason", F.lit("never_loaded")).alias("reason")
     return absent.join(known, list(keys), "left").select(*map(quote, rows.columns), reason)

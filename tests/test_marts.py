@@ -1,5 +1,6 @@
 """The marts and audits on a few rows whose results were worked out by hand."""
 
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -201,3 +202,35 @@ def test_audits_of_preferences(spark, tables):
     assert ("user_id", 6, 1, 3, 2) in bag(of_source(audits.column_profiles))
     missed = audits.missed_preferences(spark, folder).select("user_id", "preference_value", "reason")
     assert bag(missed) == bag([(2, "None", "outdated"), (3, None, "never_loaded")])
+
+
+def test_missed_preferences_keep_repeats_and_tell_null_from_empty(spark, tables):
+    columns, earlier = "user_id preference_type_id preference_value", NOON - timedelta(days=1)
+    landed = [(1, 1, None), (1, 1, None), (2, 1, ""), (3, 1, "a"), (3, 1, "b"), (None, 0, "x"), (0, None, "x")]
+    loaded = [(1, 1, None), (2, 1, ""), (3, 1, "a"), (3, 1, "b")]
+    source = [
+        *((*row, NOON, None) for row in [*loaded, (None, 1, "y"), (4, None, "y")]),
+        *[(1, 1, "", earlier, NOON)] * 2,
+        (2, 1, None, None, None),
+        (3, 1, "c\n", NOON, earlier),
+        (3, 1, "next run", NOON, JUNE),
+        (0, 0, "x", None, earlier),
+    ]
+    folder = tables(
+        user_preferences=[f"{columns} created_on modified_on", *source], landed_preferences=[columns, *landed]
+    )
+    assert bag(audits.missed_preferences(spark, folder)) == bag(
+        [
+            *[(1, 1, "", NOON, "outdated")] * 2,
+            (2, 1, None, None, "outdated"),
+            (3, 1, "c\n", NOON, "outdated"),
+            (0, 0, "x", earlier, "never_loaded"),
+        ]
+    )
+
+
+def test_missed_preferences_shuffle_only_the_source_columns_that_they_report(spark, tables):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(audits.missed_preferences(spark, tables()))
+    shuffled = [re.findall(r"(\w+)#", names) for names in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+    assert max(shuffled, key=len) == ["user_id", "preference_type_id", "preference_value", "last_change"]

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tablehaul.operators.reconcile import CountCheck, with_count_check
+from tablehaul.operators.reconcile import CountCheck, absent_from_target, with_count_check
 from tablehaul.operators.upsert import latest_versions, not_matching, still_at_source, upsert_steps
 from tablehaul.session import session_settings
 from tests.expected import bag, plan_of
@@ -77,6 +77,23 @@ def test_a_hot_target_key_is_split_when_the_delta_is_too_large_to_broadcast(spar
     assert "skew=true" in plan_of(kept)
 
 
+def test_a_hot_key_is_split_in_both_joins_that_find_absent_rows(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
+    rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("other"))
+    target = rows.select("key", F.nullif("key", F.lit(0)).alias("value"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with session_settings(spark, settings):
+        absent = absent_from_target(rows, target, ["key"], {"value": F.abs("key")})
+        assert bag((row.key, row.reason) for row in absent.collect()) == {(0, "outdated"): 20_000}
+    assert plan_of(absent).partition("== Initial Plan ==")[0].count("skew=true") == 2
+
+
 def test_the_count_check_is_one_sided_and_strict(frame):
     cases = [(100, 99, 0.01, True), (100, 98, 0.02, False), (100, 150, -0.5, True), (0, 0, 0, True), (0, 5, -5, True)]
     checks = [CountCheck(*case[:2]) for case in cases]
